@@ -34,7 +34,7 @@ def judge_runners(raw: DataFrame, max_speed: float = MAX_SPEED_KMH) -> DataFrame
             {
                 "paces": F.when(in_miles, F.transform("paces", cells.pace_per_km)).otherwise(F.col("paces")),
                 "speeds": F.when(in_miles, F.transform("speeds", cells.speed_in_kmh)).otherwise(F.col("speeds")),
-                "latest_mat": F.element_at(labels, F.array_position("times", F.array_max("times")).cast("int")),
+                "latest_mat": F.get(labels, F.array_position("times", F.array_max("times")).cast("int") - 1),
                 "age": categories.age_from_birth_year(F.col("yob"), F.col("race_year")),
             }
         )
