@@ -4,10 +4,14 @@ Spark ML's perceptron does no regression and reports nothing on held-out rows, s
 here by parameter averaging (McDonald, Hall and Mann, 2010). An epoch is one Spark job: every task
 starts from the same weights, runs Adam over its own rows, and Spark averages the outcomes. Tasks
 keep no state, so a lost one is simply run again.
+
+Split times are so strongly correlated that the differences which matter, such as a slowdown, are
+nearly invisible to gradient descent. The features are therefore whitened during training, and the
+whitening ends up as part of the first layer.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -28,6 +32,8 @@ MONITORED_FOLDS = (TRAIN, VALIDATION)
 # A task needs enough rows to make headway within an epoch, and few enough not to hold up the others.
 _ROWS_PER_TASK = (2_000, 250_000)
 _SCORE_BINS = 1000
+# Directions in which the features vary less than this are not blown up any further by whitening.
+_LEAST_VARIANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -39,6 +45,7 @@ class Training:
     batch_rows: int = 32
     learning_rate: float = 0.003
     decay_per_epoch: float = 0.85
+    weight_decay: float = 0.003
     seed: int = 17
 
 
@@ -129,18 +136,68 @@ def train_network(
     shards = checkpoint(rows.repartition(n_tasks, "lot").sortWithinPartitions("lot").drop("lot"))
 
     shape = Network(is_classifier, [width, *training.hidden_units, 1], [])
+    whitening = _Whitening.fit(shards, width)
     state = _Adam.start(_initial_weights(shape, mean, training.seed))
     history, best, least_loss = [], state.weights, math.inf
     # Each pass measures the weights that it starts from, so the last one only measures.
     for epoch in range(training.epochs + 1):
-        tallies, trained = _run_pass(shards, shape, state, training, epoch)
+        tallies, trained = _run_pass(shards, shape, whitening, state, training, epoch)
         measured = {fold: _metrics(tally, is_classifier) for fold, tally in zip(MONITORED_FOLDS, tallies) if tally[0]}
         history += [Measurement(epoch, fold, *item) for fold, metrics in measured.items() for item in metrics.items()]
         loss = measured.get(VALIDATION, measured[TRAIN])["loss"]
         if loss < least_loss:
             best, least_loss = state.weights, loss
         state = trained
-    return Network(is_classifier, shape.layer_sizes, best.tolist()), history
+    return Network(is_classifier, shape.layer_sizes, whitening.absorbed_into(shape, best).tolist()), history
+
+
+class _Examples(NamedTuple):
+    features: np.ndarray
+    truth: np.ndarray
+    is_train: np.ndarray
+
+
+def _sum_over_tasks(shards: DataFrame, summarise: Callable[[Iterator[_Examples]], np.ndarray]) -> np.ndarray:
+    """Have each task reduce its rows to a vector of one fixed length, and add the vectors up in Spark."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = summarise(
+            _Examples(as_matrix(batch["features"]), np.asarray(batch["truth"]), np.asarray(batch["is_train"]))
+            for batch in batches
+        )
+        yield pa.record_batch({"position": np.arange(len(vector)), "value": vector})
+
+    totals = shards.mapInArrow(run, "position bigint, value double").groupBy("position").sum("value")
+    return totals.toArrow().sort_by("position").column(1).to_numpy()
+
+
+class _Whitening(NamedTuple):
+    """The affine map that gives the training rows' features mean 0, variance 1 and no correlation."""
+
+    mean: np.ndarray
+    rotation: np.ndarray
+
+    @classmethod
+    def fit(cls, shards: DataFrame, width: int) -> "_Whitening":
+        def products(batches: Iterator[_Examples]) -> np.ndarray:
+            terms = (np.insert(batch.features[batch.is_train], 0, 1, axis=1) for batch in batches)
+            return sum((rows.T @ rows for rows in terms), np.zeros((width + 1, width + 1))).ravel()
+
+        sums = _sum_over_tasks(shards, products).reshape(width + 1, -1)
+        mean = sums[0, 1:] / sums[0, 0]
+        variances, axes = np.linalg.eigh(sums[1:, 1:] / sums[0, 0] - np.outer(mean, mean))
+        return cls(mean, axes / np.sqrt(np.maximum(variances, 0) + _LEAST_VARIANCE) @ axes.T)
+
+    def apply(self, features: np.ndarray) -> np.ndarray:
+        return (features - self.mean) @ self.rotation
+
+    def absorbed_into(self, shape: Network, weights: np.ndarray) -> np.ndarray:
+        """Weights that do to plain features what the given ones do to whitened features."""
+        absorbed = weights.copy()
+        first = shape.layers(absorbed)[0]
+        first[:-1] = self.rotation @ first[:-1]
+        first[-1] -= self.mean @ first[:-1]
+        return absorbed
 
 
 class _Adam:
@@ -175,32 +232,29 @@ def _initial_weights(shape: Network, mean_outcome: float, seed: int) -> np.ndarr
 
 
 def _run_pass(
-    shards: DataFrame, shape: Network, state: _Adam, training: Training, epoch: int
+    shards: DataFrame, shape: Network, whitening: _Whitening, state: _Adam, training: Training, epoch: int
 ) -> tuple[list[np.ndarray], _Adam]:
     """Each monitored fold's `_tally` under ``state``, and the state after another epoch."""
-    start = state.vector
     rate = training.learning_rate * training.decay_per_epoch**epoch
-
-    def run_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, local = _Adam(start), _Adam(start.copy())
-        random = np.random.default_rng([training.seed, epoch])
-        tallies, n_train = 0.0, 0
-        for batch in batches:
-            features, truth = as_matrix(batch["features"]), batch["truth"].to_numpy()
-            is_train = batch["is_train"].to_numpy(zero_copy_only=False)
-            outputs = shape.forward(before.weights, features)[-1][:, 0]
-            tallies += np.concatenate([_tally(shape, outputs[fold], truth[fold]) for fold in (is_train, ~is_train)])
-            shuffled = random.permutation(np.flatnonzero(is_train))
-            n_train += len(shuffled)
-            for first in range(0, len(shuffled) if epoch < training.epochs else 0, training.batch_rows):
+    decay = np.full_like(state.weights, training.weight_decay)
+    for layer in shape.layers(decay):
+        layer[-1] = 0
+
+    def measure_and_train(batches: Iterator[_Examples]) -> np.ndarray:
+        local, random = _Adam(state.vector.copy()), np.random.default_rng([training.seed, epoch])
+        train_tally, validation_tally = (_tally(shape, np.empty(0), np.empty(0)) for _ in MONITORED_FOLDS)
+        for plain, truth, is_train in batches:
+            features = whitening.apply(plain)
+            outputs = shape.forward(state.weights, features)[-1][:, 0]
+            train_tally += _tally(shape, outputs[is_train], truth[is_train])
+            validation_tally += _tally(shape, outputs[~is_train], truth[~is_train])
+            shuffled = random.permutation(np.flatnonzero(is_train)) if epoch < training.epochs else ()
+            for first in range(0, len(shuffled), training.batch_rows):
                 rows = shuffled[first : first + training.batch_rows]
-                local.step(shape.gradient(local.weights, features[rows], truth[rows]), rate)
-        if np.ndim(tallies):
-            sums = np.concatenate([local.vector * n_train, tallies])
-            yield pa.record_batch({"position": np.arange(len(sums)), "value": sums})
+                local.step(shape.gradient(local.weights, features[rows], truth[rows]) + decay * local.weights, rate)
+        return np.concatenate([local.vector * train_tally[0], train_tally, validation_tally])
 
-    totals = shards.mapInArrow(run_shard, "position bigint, value double").groupBy("position").sum("value")
-    vector, tallies = np.split(totals.toArrow().sort_by("position").column(1).to_numpy(), [len(start)])
+    vector, tallies = np.split(_sum_over_tasks(shards, measure_and_train), [len(state.vector)])
     return np.split(tallies, len(MONITORED_FOLDS)), _Adam(vector / tallies[0])
 
 
