@@ -30,6 +30,10 @@ def judge_runners(raw: DataFrame, max_speed: float = MAX_SPEED_KMH) -> DataFrame
     labels = F.lit([split.label for split in SPLITS])
     standardised = (
         split_arrays.with_parsed_splits(raw)
+        .withColumn("is_blank", split_arrays.all_cells_blank())
+        # Rejects keep their text for the quarantine. As one struct, it is cheap to carry along.
+        .withColumn("cells", F.expr(f"struct({', '.join(SPLIT_COLUMNS)})"))
+        .drop(*SPLIT_COLUMNS)
         .withColumns(
             {
                 "paces": F.when(in_miles, F.transform("paces", cells.pace_per_km)).otherwise(F.col("paces")),
@@ -49,9 +53,7 @@ def judge_runners(raw: DataFrame, max_speed: float = MAX_SPEED_KMH) -> DataFrame
     rules = _drop_rules(max_speed)
     outcome = by_race(lambda race: first_that_holds({name: rules[name](race) for name in race.drop_rules}, KEPT))
     judged = with_settled_column(standardised, "outcome", F.coalesce(outcome, F.lit(UNKNOWN_RACE)))
-    # Only rejects need their text any longer, and the other rows are half as large without it.
-    cells_of_rejects = F.expr(f"IF(outcome = '{KEPT}', NULL, struct({', '.join(SPLIT_COLUMNS)}))")
-    return judged.withColumn("cells", cells_of_rejects).drop("latest_mat", "age", *SPLIT_COLUMNS)
+    return judged.withColumn("cells", F.when(F.col("outcome") != KEPT, F.col("cells"))).drop("latest_mat", "age", "is_blank")
 
 
 def kept_runners(judged: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -96,7 +98,6 @@ def _standard_last_split(race: Race) -> Column:
 
 def _drop_rules(max_speed: float) -> dict[str, Callable[[Race], Column]]:
     """For each rule, the condition under which a row of a race fails it."""
-    no_splits = split_arrays.all_cells_blank()
 
     def incomplete_finisher(race: Race) -> Column:
         gap = _at_any_mat(race, "times[i] IS NULL OR paces[i] IS NULL OR speeds[i] IS NULL")
@@ -104,7 +105,7 @@ def _drop_rules(max_speed: float) -> dict[str, Callable[[Race], Column]]:
 
     return {
         "not_started": lambda race: F.col("race_state").isin(*race.non_starter_states),
-        "no_splits": lambda race: no_splits,
+        "no_splits": lambda race: F.col("is_blank"),
         "no_age": lambda race: F.isnull("age" if race.age_format == "birth_year" else "age_cat"),
         "no_gender": lambda race: F.isnull("gender"),
         "bad_age": lambda race: F.col("age_cat").isin(*race.excluded_ages),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from splitline.operators import quantiles
 from splitline.operators.keyed import broadcast_if_small
+from splitline.operators.split_arrays import array_of
 
 WHISKER_REACH = 1.5
 _FENCE_TOLERANCE = 1e-9
@@ -129,18 +130,20 @@ def sketched_quartiles(rows: DataFrame, key: str, columns: Sequence[str], accura
 
     Only fixed-size sketches are shuffled. Counts and extremes are exact.
     """
-    sketch = F.percentile_approx("value", list(quantiles.QUARTILES.values()), accuracy)
+    shares = ", ".join(map(str, quantiles.QUARTILES.values()))
+    summaries = tuple(
+        f"""struct(count({name}) AS n, double(min({name})) AS min_value, double(max({name})) AS max_value,
+                   percentile_approx(double({name}), array({shares}), {accuracy}) AS sketch)"""
+        for name in columns
+    )
     return (
-        quantiles.long_form(rows, [key], columns)
-        .groupingSets([[key, "column_no"], ["column_no"]], key, "column_no")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("value").alias("min_value"),
-            sketch.alias("sketch"),
-            F.max("value").alias("max_value"),
-        )
+        rows.rollup(key)
+        .agg(array_of(summaries).alias("summaries"))
+        .select(key, F.posexplode("summaries").alias("column_no", "summary"))
+        .select(key, quantiles.column_name(columns), "summary.*")
+        .where("n > 0")
         .withColumns({name: F.get("sketch", index) for index, name in enumerate(quantiles.QUARTILES)})
-        .select(key, quantiles.column_name(columns), "n", "min_value", *quantiles.QUARTILES, "max_value")
+        .select(key, "column_name", "n", "min_value", *quantiles.QUARTILES, "max_value")
     )
 
 

@@ -1,11 +1,14 @@
 """Joining the result feed with the split feed."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitline.course import SPLIT_KEYS, SPLITS
 from splitline.operators.keyed import newest_per_key
 from splitline.operators.ranking import with_places
+from splitline.operators.split_arrays import array_of
 from splitline.sources.schemas import RUNNER_KEY
 
 MAX_HOURS_BETWEEN_HALVES = 7 * 24
@@ -41,18 +44,13 @@ def with_row_ids(runners: DataFrame) -> DataFrame:
 
 def expand_splits(rows: DataFrame) -> DataFrame:
     """Replace each split's list text by its time, pace and speed. Splits the table lacks come out null."""
-    pieces = {
-        key: F.expr(
-            f"split(translate({key}, '{_LIST_CHARACTERS}', '{_THEIR_REPLACEMENTS}'), ',')"
-            if key in rows.columns
-            else "CAST(NULL AS ARRAY<STRING>)"
-        )
-        for key in SPLIT_KEYS
-    }
-    cells = [f"get({split.key}, {index}) AS {name}" for split in SPLITS for index, name in enumerate(split.columns)]
+    texts = array_of(tuple(key if key in rows.columns else "string(NULL)" for key in SPLIT_KEYS))
+    cells = [
+        f"get(pieces[{split.number - 1}], {index}) AS {name}" for split in SPLITS for index, name in enumerate(split.columns)
+    ]
     others = [name for name in rows.columns if name not in SPLIT_KEYS]
     first = next((index for index, name in enumerate(rows.columns) if name in SPLIT_KEYS), len(others))
-    return rows.withColumns(pieces).selectExpr(*others[:first], *cells, *others[first:])
+    return rows.withColumn("pieces", F.transform(texts, _pieces)).selectExpr(*others[:first], *cells, *others[first:])
 
 
 def assemble(results: DataFrame, splits: DataFrame) -> DataFrame:
@@ -95,3 +93,9 @@ def audit_join(results: DataFrame, splits: DataFrame) -> DataFrame:
         F.count_if(pairs > 1).alias("n_repeated"),
         F.sum(pairs).alias("n_joined_rows"),
     )
+
+
+def _pieces(text: Column) -> Column:
+    """Translating is slow and few texts need it, so the others are told apart first."""
+    is_bare = text.rlike(rf"\A[^{re.escape(_LIST_CHARACTERS)}]*+\z")
+    return F.split(F.when(is_bare, text).otherwise(F.translate(text, _LIST_CHARACTERS, _THEIR_REPLACEMENTS)), ",")

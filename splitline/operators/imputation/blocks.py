@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from splitline.course import SPLITS
 from splitline.operators.imputation.block_search import CATEGORY_PENALTY, DISTANCE_DECIMALS
-from splitline.operators.keyed import broadcast_if_small
+from splitline.operators.keyed import broadcast_if_small, with_settled_column
 from splitline.operators.ranking import running_totals
 from splitline.sources.scratch import checkpoint
 
@@ -20,6 +20,8 @@ BOXES_PER_BOX = 32
 
 _POSITIONS = range(len(SPLITS))
 _PROFILE = ("edition_id", "row_id", "gender", "age_cat", "paces", "known")
+_CATEGORIES = ("gender", "age_cat")
+_SIDES = {"min": "double('-inf')", "max": "double('inf')"}
 # Ten paces of six bits fill one sort key; a second key orders the runners within a cell of the first.
 _BITS = 6
 # The curve covers this many interquartile ranges on either side of the median.
@@ -51,83 +53,78 @@ def arrange(donors: DataFrame, seekers: DataFrame, encoding: DataFrame, block_ro
 
 
 def within_reach(seekers: DataFrame, donors: DataFrame, most_blocks: int, slack: float) -> DataFrame:
-    """One row per seeker and ``block`` that may hold a donor ``slack`` times nearer than the seeker's limit."""
+    """One row per seeker and ``block`` that may hold a donor ``slack`` times nearer than the seeker's limit.
+
+    A donor is the smallest box. At a split that it lacks, its box has no bounds: it is as near
+    there as anyone can be.
+    """
     points = donors.selectExpr(
         "edition_id",
         "block AS parent",
-        "known AS in_all",
-        "known AS in_any",
-        *(f"{name} AS {side}_{name}" for name in ("paces", "gender", "age_cat") for side in ("min", "max")),
+        "known AS offered",
+        *(f"{name} AS {side}_{name}" for name in _CATEGORIES for side in _SIDES),
+        *(f"coalesce(paces[{i}], {bound}) AS {side}_{i}" for i in _POSITIONS for side, bound in _SIDES.items()),
     )
     levels = [_enclosing_boxes(points)]
     while BOXES_PER_BOX ** len(levels) < most_blocks:
         levels.append(_enclosing_boxes(levels[-1]))
 
-    is_promising = _is_promising(slack)
-    visits = seekers.withColumn("block", F.lit(0).cast("long"))
+    # Plain columns that can't be null keep the first test short enough for the JVM to compile.
+    flat = seekers.selectExpr(
+        "*",
+        "array_max(limits) AS widest_limit",
+        *(f"coalesce(paces[{i}], 0D) AS pace_{i}" for i in _POSITIONS),
+        *(f"coalesce(getbit(known, {i}) / scales[{i}], 0D) AS weight_{i}" for i in _POSITIONS),
+    )
+    visits = with_settled_column(flat, "block", F.lit(0).cast("long"))
+    is_of_use = _may_beat("array_max(filter(limits, (_, i) -> getbit(offered, i) = 1))", slack)
     for boxes in reversed(levels):
-        visits = (
-            visits.withColumnRenamed("block", "parent")
-            .join(boxes, ["edition_id", "parent"])
-            .where(is_promising)
-            .selectExpr(*seekers.columns, "box AS block")
-        )
-    return visits
+        children = visits.withColumnRenamed("block", "parent").join(boxes, ["edition_id", "parent"])
+        near = with_settled_column(children.where(_may_beat("widest_limit", slack)), "is_of_use", F.expr(is_of_use))
+        visits = near.where("is_of_use").selectExpr(*flat.columns, "box AS block")
+    return visits.selectExpr(*seekers.columns, "block")
 
 
 def _with_curve_keys(runners: DataFrame, encoding: DataFrame) -> DataFrame:
     """Add ``coarse`` and ``fine``, the position on the curve. Missing paces count as the runner's mean."""
-    cells, digits = 1 << 2 * _BITS, 1 << _BITS
-    scaled = [f"(paces[{i}] - centres[{i}]) / scales[{i}]" for i in _POSITIONS]
-    mean = f"({' + '.join(f'coalesce({value}, 0D)' for value in scaled)}) / greatest(size(array_compact(paces)), 1)"
-    cell_numbers = (
-        f"int(least(greatest((coalesce({value}, mean) / {_CURVE_REACH} + 1) * {cells // 2}, 0), {cells - 1})) AS c{i}"
-        for i, value in enumerate(scaled)
-    )
-    spaced_out = (sum((digit >> bit & 1) << bit * len(SPLITS) for bit in range(_BITS)) for digit in range(digits))
+    n_digits = 1 << _BITS
+    n_cells = n_digits * n_digits
+    scaled = "transform(paces, (pace, i) -> (pace - centres[i]) / scales[i])"
+    mean = "aggregate(scaled, 0D, (total, x) -> total + coalesce(x, 0D)) / greatest(size(array_compact(scaled)), 1)"
+    cell = f"int(least(greatest((coalesce(x, mean) / {_CURVE_REACH} + 1) * {n_cells // 2}, 0), {n_cells - 1}))"
+    spaced_out = (sum((digit >> bit & 1) << bit * len(SPLITS) for bit in range(_BITS)) for digit in range(n_digits))
     lookup = f"array({', '.join(f'{bits}L' for bits in spaced_out)})"
 
     def interleaved(digit: str) -> str:
-        return " + ".join(f"shiftleft({lookup}[{digit.format(i)}], {len(SPLITS) - 1 - i})" for i in _POSITIONS)
+        return f"aggregate(cells, 0L, (key, cell) -> key * 2 + {lookup}[{digit}])"
 
+    with_scaled = runners.join(encoding, "edition_id").withColumn("scaled", F.expr(scaled))
     return (
-        runners.join(encoding.select("edition_id", "centres", "scales"), "edition_id")
-        .withColumn("mean", F.expr(mean))
-        .selectExpr(*runners.columns, *cell_numbers)
+        with_settled_column(with_scaled, "mean", F.expr(mean))
+        .withColumn("cells", F.expr(f"transform(scaled, x -> {cell})"))
         .selectExpr(
             *runners.columns,
-            f"{interleaved(f'shiftright(c{{}}, {_BITS})')} AS coarse",
-            f"{interleaved(f'c{{}} % {digits}')} AS fine",
+            f"{interleaved(f'shiftright(cell, {_BITS})')} AS coarse",
+            f"{interleaved(f'cell % {n_digits}')} AS fine",
         )
     )
 
 
 def _enclosing_boxes(boxes: DataFrame) -> DataFrame:
-    """One box around each parent's boxes. ``in_all`` and ``in_any`` say which splits its donors have."""
-    corners = [
-        f"array({', '.join(f'{side}({side}_paces[{i}])' for i in _POSITIONS)}) AS {side}_paces" for side in ("min", "max")
-    ]
-    corners += [f"{side}({side}_{name}) AS {side}_{name}" for name in ("gender", "age_cat") for side in ("min", "max")]
+    """One box around each parent's boxes. ``offered`` has a bit for each split that any donor in it has."""
+    corners = (f"{side}({side}_{name}) AS {side}_{name}" for name in (*_CATEGORIES, *_POSITIONS) for side in _SIDES)
     enclosing = boxes.groupBy("edition_id", F.col("parent").alias("box")).agg(
-        F.bit_and("in_all").alias("in_all"), F.bit_or("in_any").alias("in_any"), *map(F.expr, corners)
+        F.bit_or("offered").alias("offered"), *map(F.expr, corners)
     )
     return broadcast_if_small(enclosing.withColumn("parent", F.expr(f"box DIV {BOXES_PER_BOX}")))
 
 
-def _is_promising(slack: float) -> Column:
-    """Compare the least distance that any donor in a box can have with the seeker's limits.
-
-    A split that some of the box's donors lack adds nothing to the sum, but may add to the divisor.
-    """
-    gaps = (
-        f"(getbit(in_all, {i}) * greatest(min_paces[{i}] - double(paces[{i}]), double(paces[{i}]) - max_paces[{i}], 0D)"
-        f" / coalesce(scales[{i}], 1D))"
-        for i in _POSITIONS
-    )
-    mismatches = (f"IF({name} < min_{name} OR {name} > max_{name}, {CATEGORY_PENALTY}D, 0D)" for name in ("gender", "age_cat"))
-    least = f"({' + '.join([*(f'pow({gap}, 2)' for gap in gaps), *mismatches])}) / (bit_count(known & in_any) + n_categories)"
-    limit = f"greatest({', '.join(f'IF(getbit(in_any, {i}) = 1, limits[{i}], NULL)' for i in _POSITIONS)})"
+def _may_beat(limit: str, slack: float) -> str:
+    """SQL that compares a limit with the least distance that any donor in a box can have."""
+    gaps = (f"pow(greatest(min_{i} - pace_{i}, pace_{i} - max_{i}, 0D) * weight_{i}, 2)" for i in _POSITIONS)
+    mismatches = (f"IF({name} < min_{name} OR {name} > max_{name}, {CATEGORY_PENALTY}D, 0D)" for name in _CATEGORIES)
+    least = f"({' + '.join([*gaps, *mismatches])}) / (bit_count(known & offered) + n_categories)"
     if slack > 1:
-        return F.expr(f"{least} * {slack}D < {limit}")
+        return f"{least} * {slack}D < {limit}"
     # An exact search must also see equally near donors, since ties go to the smaller row_id.
-    return F.expr(f"{least} <= {limit} + 1e-{DISTANCE_DECIMALS}")
+    return f"{least} <= {limit} + 1e-{DISTANCE_DECIMALS}"

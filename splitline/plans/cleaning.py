@@ -76,10 +76,14 @@ def parse_split_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.selectExpr("row_id", "n_blank", *split_arrays.UNPACKED)
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_funnel(spark: SparkSession, data_dir: str, max_speed: float = cleaning.MAX_SPEED_KMH) -> DataFrame:
     """Count, per edition, the rows that each cleaning rule would drop and those that would be kept."""
-    tables = RaceTables(spark, data_dir)
-    return cleaning.funnel(cleaning.judge_runners(tables.with_race(tables.read_for_parsing("raw_runners"), how="left")))
+    return cleaning.funnel(_judged_runners(RaceTables(spark, data_dir), max_speed))
+
+
+def review_dropped_runners(spark: SparkSession, data_dir: str, max_speed: float = cleaning.MAX_SPEED_KMH) -> DataFrame:
+    """List the raw runners that cleaning would drop, as they came in and with the first rule that each fails."""
+    return cleaning.rejected_runners(_judged_runners(RaceTables(spark, data_dir), max_speed))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,3 +174,7 @@ def write_clean_runners(raw: DataFrame, editions: Sequence[Edition], output: Out
         ],
     )
     return clean
+
+
+def _judged_runners(tables: RaceTables, max_speed: float) -> DataFrame:
+    return cleaning.judge_runners(tables.with_race(tables.read_for_parsing("raw_runners"), how="left"), max_speed)

@@ -115,6 +115,11 @@ FUNNEL = f"""
 SELECT edition_id, outcome, count(*) AS n_rows, 100 * count(*) / sum(count(*)) OVER (PARTITION BY edition_id) AS pct
 FROM ({judged("raw_runners")}) GROUP BY edition_id, outcome"""
 
+DROPPED_RUNNERS = f"""
+SELECT r.* EXCLUDE ({SPLIT_COLUMN_LIST}), race, race_year, {SPLIT_COLUMN_LIST}, outcome AS reason
+FROM raw_runners r JOIN (SELECT row_id, race, race_year, outcome FROM ({judged("raw_runners")})) USING (row_id)
+WHERE outcome != 'kept'"""
+
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, edition_id, '{field.name}' AS column_name,
                '{field.dataType.simpleString()}' AS data_type, count(*) AS n_rows, count({field.name}) AS n_non_null,

@@ -29,6 +29,21 @@ def export_result_feeds(
     return written.select(*BY_RACE_AND_YEAR, "idp", *schemas.RESULT_FIELDS)
 
 
+def export_split_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    races: Sequence[str] | None = None,
+    years: Sequence[int] | None = None,
+) -> DataFrame:
+    """Write the split feed as CSV with each race's own fields and splits, and return what the files hold."""
+    tables, output = RaceTables(spark, data_dir, races, years), Output(spark, output_dir)
+    rows = tables.with_race(tables.read("split_rows"))
+    output.write_feed(rows, "split_feed", tables.selected, lambda race: race.split_fields)
+    written = output.read_feed("split_feed", tables.selected, lambda race: race.split_fields)
+    return written.select(*BY_RACE_AND_YEAR, "idp", *schemas.SPLIT_FIELDS)
+
+
 def read_result_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load result CSV files of any field order into one table, and quarantine the bad lines."""
     files, output = RaceTables(spark, data_dir).read_for_parsing("result_files"), Output(spark, output_dir)

@@ -18,6 +18,14 @@ SELECT race, race_year, nullif(idp, '') AS idp, nullif(run_no, '') AS run_no,
 FROM result_rows JOIN editions USING (edition_id)
 WHERE race IN ('aldmere', 'brunhaven', 'corvik', 'dunmarsh', 'eskerlyn', 'fenwarra')"""
 
+EXPORTED_SPLITS = f"""
+SELECT race, race_year, nullif(idp, '') AS idp, if(race = 'brunhaven', NULL, nullif(race_state, '')) AS race_state,
+       if(race IN ('aldmere', 'dunmarsh', 'eskerlyn'), nullif(last_split, ''), NULL) AS last_split,
+       if(race = 'dunmarsh', nullif(age_cat, ''), NULL) AS age_cat, if(race = 'corvik', nullif(yob, ''), NULL) AS yob,
+       {per_split("if(race = 'fenwarra' AND {no} = 4, NULL, nullif({key}, '')) AS {key}")}
+FROM split_rows JOIN editions USING (edition_id)
+WHERE race IN ('aldmere', 'brunhaven', 'corvik', 'dunmarsh', 'eskerlyn', 'fenwarra')"""
+
 CURRENT_RESULTS = """
 SELECT * FROM result_rows
 QUALIFY row_number() OVER (PARTITION BY edition_id, idp ORDER BY scraped_at DESC, batch_no) = 1"""

@@ -70,6 +70,19 @@ def load_extended_races(
     return Study(output).load(EXTENDED, tables.selected, imputer)
 
 
+def export_completed_runners(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    races: Sequence[str] | None = None,
+    years: Sequence[int] | None = None,
+) -> DataFrame:
+    """Write the completed runners as CSV per race, year and imputer for other tools, and read them back typed."""
+    tables, study = RaceTables(spark, data_dir, races, years), Study(Output(spark, output_dir), file_format="csv")
+    study.write_completed(tables.with_race(tables.read("filled_runners")), tables.selected)
+    return study.read(COMPLETED, tables.selected)
+
+
 def publish(completed: DataFrame, tables: RaceTables, output: Output) -> DataFrame:
     """Publish those of the selected editions that qualify, and return the status of each that has rows."""
     known = of_editions(completed.drop(*BY_RACE_AND_YEAR), tables.selected)

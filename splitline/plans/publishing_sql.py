@@ -1,6 +1,6 @@
 """The publishing jobs restated in DuckDB SQL."""
 
-from splitline.course import INTERMEDIATE_SPLITS, WEATHER_COLUMNS
+from splitline.course import INTERMEDIATE_SPLITS, LABEL_COLUMNS, WEATHER_COLUMNS
 from splitline.plans.shared_sql import per_column, percent, runner_type
 from splitline.sources.schemas import EXTENDED_RUNNERS as _EXTENDED_SCHEMA
 
@@ -39,6 +39,10 @@ PAIRED_RUNNERS = """
 SELECT f.*, race, race_year FROM filled_runners f JOIN editions USING (edition_id)
 WHERE imputer IN ('iter', 'knn') QUALIFY count(DISTINCT imputer) OVER (PARTITION BY edition_id) = 2"""
 
+EXPORTED_RUNNERS = f"""
+SELECT f.* REPLACE ({per_column("nullif({name}, '') AS {name}", ("idp", *LABEL_COLUMNS))}), race, race_year
+FROM filled_runners f JOIN editions USING (edition_id) WHERE imputer IN ('iter', 'knn')"""
+
 PUBLISHED_RUNNERS = f"""
 SELECT x.*, race, race_year FROM ({EXTENDED_RUNNERS}) x JOIN editions USING (edition_id)
 WHERE imputer = 'iter' AND edition_id IN (SELECT edition_id FROM ({PUBLICATION_STATUS}) WHERE status = 'published')"""

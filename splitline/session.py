@@ -11,24 +11,35 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles longer methods, and thirty split columns soon generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams that accept any delay hold more state than fits on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or get a session. ``settings`` override the defaults above."""
-    builder = SparkSession.builder.appName("splitline").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or get a session. The SQL defaults give way to ``settings`` and to those of ``spark-submit``."""
+    builder = SparkSession.builder.appName("splitline").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.conf.getAll
+    for name, value in _SQL_DEFAULTS.items():
+        if name not in chosen:
+            spark.conf.set(name, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -52,9 +53,11 @@ class Journal:
         self._folder = folder
 
     def version(self) -> int:
-        """How many times the document has been written."""
-        stems = (name.removesuffix(".json") for name in names_in(self._spark, self._folder))
-        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        """How many times the document has been written. Versions have no gaps, so bisection finds the last."""
+        limit = 1
+        while self._has(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=lambda version: not self._has(version))
 
     def read(self) -> Any | None:
         """The current document, or None if none was ever written."""
@@ -79,5 +82,8 @@ class Journal:
         if system.exists(target) or not system.rename(draft, target):
             raise OSError(f"could not commit {target.toString()}; is another job writing here?")
 
+    def _has(self, version: int) -> bool:
+        return exists(self._spark, self._path(version))
+
     def _path(self, version: int) -> str:
         return f"{self._folder}/{version:08d}.json"

@@ -113,9 +113,11 @@ class Output:
         reader = self.spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format])
         return reader.schema(schema).load(self.path(name)).selectExpr(*schema.names)
 
-    def read_editions(self, name: str, schema: StructType, editions: Sequence[Edition]) -> DataFrame:
+    def read_editions(
+        self, name: str, schema: StructType, editions: Sequence[Edition], file_format: str = "parquet"
+    ) -> DataFrame:
         """The given editions of a table stored by race and year. Other folders are not opened."""
-        return self.read(name, schemas.with_race_and_year(schema)).where(_in_folders_of(editions))
+        return self.read(name, schemas.with_race_and_year(schema), file_format).where(_in_folders_of(editions))
 
     def write_feed(
         self,

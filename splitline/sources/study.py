@@ -22,11 +22,12 @@ _VISIBLE = "published"
 
 
 class Study:
-    """The completed and the extended runners in an output folder."""
+    """The completed and the extended runners in an output folder. Copies as CSV lie in its subfolder ``csv``."""
 
-    def __init__(self, output: Output):
-        self._output = output
-        self._progress = Progress(output)
+    def __init__(self, output: Output, file_format: str = "parquet"):
+        self._output = output if file_format == "parquet" else Output(output.spark, output.path(file_format))
+        self._format = file_format
+        self._progress = Progress(self._output)
 
     @staticmethod
     def check_names(data_set: str, imputer: str | None = None) -> None:
@@ -55,7 +56,7 @@ class Study:
         if data_set == EXTENDED:
             visible = self._progress.finished(_VISIBLE)
             editions = [edition for edition in editions if edition.edition_id in visible]
-        return self._output.read_editions(data_set, _SCHEMAS[data_set], editions)
+        return self._output.read_editions(data_set, _SCHEMAS[data_set], editions, self._format)
 
     def load(
         self, data_set: str, editions: Sequence[Edition], imputer: str | None = None, warn: bool = False
@@ -74,4 +75,6 @@ class Study:
 
     def _replace(self, rows: DataFrame, data_set: str, editions: Sequence[Edition], imputers: Sequence[str]) -> None:
         scope = [edition._asdict() | {"imputer": imputer} for edition in editions for imputer in imputers]
-        self._output.replace_partitions(rows.where(F.col("imputer").isin(*imputers)), data_set, _LAYOUT, scope)
+        columns = schemas.with_race_and_year(_SCHEMAS[data_set]).names
+        wanted = rows.where(F.col("imputer").isin(*imputers)).selectExpr(*columns)
+        self._output.replace_partitions(wanted, data_set, _LAYOUT, scope, self._format)

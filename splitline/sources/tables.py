@@ -64,19 +64,16 @@ class RaceTables:
     @cached_property
     def editions(self) -> DataFrame:
         """Settings of the selected editions."""
-        editions = self._lookup_table("editions")
-        for column, values in self._selection.items():
-            editions = editions.where(F.col(column).isin(values))
-        return editions
+        return self._for_lookup(self._selected_settings, "editions")
 
     @cached_property
     def weather(self) -> DataFrame:
-        return self._lookup_table("race_weather")
+        return self._for_lookup(self._scan("race_weather"), "race_weather")
 
     @cached_property
     def selected(self) -> list[Edition]:
         """The selected editions: one per line of the hand-kept settings, however many runners there are."""
-        return sorted(Edition(*row) for row in self.editions.select(*Edition._fields).collect())
+        return sorted(Edition(*row) for row in self._selected_settings.select(*Edition._fields).collect())
 
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"
@@ -109,9 +106,15 @@ class RaceTables:
         names = self.editions.select(*Edition._fields)
         return rows.join(names, "edition_id", how).selectExpr(*rows.columns, "race", "race_year")
 
-    def _lookup_table(self, name: str) -> DataFrame:
-        """A hand-kept table, marked for broadcast if it is as small as expected."""
-        rows = self._scan(name)
+    @cached_property
+    def _selected_settings(self) -> DataFrame:
+        editions = self._scan("editions")
+        for column, values in self._selection.items():
+            editions = editions.where(F.col(column).isin(values))
+        return editions
+
+    def _for_lookup(self, rows: DataFrame, name: str) -> DataFrame:
+        """Mark rows of a hand-kept table for broadcast, if the table is as small as expected."""
         is_small = files.is_smaller_than(self.spark, self.path(name), MAX_BROADCAST_FILE_BYTES)
         return F.broadcast(rows) if is_small else rows
 
