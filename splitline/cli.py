@@ -24,11 +24,12 @@ from splitline.plans import (
 from splitline.session import build_session
 from splitline.streaming import jobs as streaming
 
-_MODULES = (crawl, feeds, cleaning, imputation, publishing, end_to_end, datasets, training, evaluation, reports, streaming)
+_PREPARING = (crawl, feeds, cleaning, imputation, publishing, end_to_end)
+_ANALYSING = (datasets, training, evaluation, reports)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in (*_PREPARING, *_ANALYSING, streaming)
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and not name.startswith("_")
@@ -70,4 +71,5 @@ def _option_for(parameter: inspect.Parameter) -> dict:
     option = {"type": typing.get_args(kind)[0], "nargs": "+"} if typing.get_origin(kind) is Sequence else {"type": kind}
     if parameter.default is inspect.Parameter.empty:
         return option | {"required": True}
-    return option | {"default": parameter.default, "help": None if parameter.default is None else "default: %(default)s"}
+    hint = None if parameter.default is None else "default: %(default)s"
+    return option | {"default": parameter.default, "help": hint}

@@ -51,7 +51,8 @@ class PowerTransform:
 
     def of_long_form(self, value: str) -> Column:
         """The transform of a column that holds values of whichever column ``column_name`` names."""
-        return F.expr(f"coalesce(transform(array({sql_per_column(self.powers)}), p -> {_forward(value, 'p')})[0], {value})")
+        transformed = f"transform(array({sql_per_column(self.powers)}), power -> {_forward(value, 'power')})[0]"
+        return F.coalesce(F.expr(transformed), value)
 
 
 def _bend(logarithm: str, power: str) -> str:

@@ -24,7 +24,7 @@ MAX_SPEED_KMH = 24.0
 _WORKING_COLUMNS = ("times", "paces", "speeds", "standard_age", "standard_state", "standard_last_split")
 
 
-def judge_runners(raw: DataFrame, max_speed: float = MAX_SPEED_KMH) -> DataFrame:
+def screen_runners(raw: DataFrame, max_speed: float = MAX_SPEED_KMH) -> DataFrame:
     """Add standard values and the ``outcome`` to raw runners that carry ``race`` and ``race_year``."""
     in_miles = race_has(lambda race: race.in_miles)
     labels = F.lit([split.label for split in SPLITS])
@@ -52,26 +52,27 @@ def judge_runners(raw: DataFrame, max_speed: float = MAX_SPEED_KMH) -> DataFrame
     )
     rules = _drop_rules(max_speed)
     outcome = by_race(lambda race: first_that_holds({name: rules[name](race) for name in race.drop_rules}, KEPT))
-    judged = with_settled_column(standardised, "outcome", F.coalesce(outcome, F.lit(UNKNOWN_RACE)))
-    return judged.withColumn("cells", F.when(F.col("outcome") != KEPT, F.col("cells"))).drop("latest_mat", "age", "is_blank")
+    screened = with_settled_column(standardised, "outcome", F.coalesce(outcome, F.lit(UNKNOWN_RACE)))
+    cells_of_rejects = F.when(F.col("outcome") != KEPT, F.col("cells"))
+    return screened.withColumn("cells", cells_of_rejects).drop("latest_mat", "age", "is_blank")
 
 
-def kept_runners(judged: DataFrame, identity: Sequence[str]) -> DataFrame:
+def kept_runners(screened: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The clean table: the ``identity`` columns, four labels, and splits in seconds, s/km and km/h."""
     standard = ("standard_age", "gender", "standard_state", "standard_last_split")
     labels = (f"{source} AS {name}" for source, name in zip(standard, LABEL_COLUMNS))
-    return judged.where(F.col("outcome") == KEPT).selectExpr(*identity, *labels, *split_arrays.UNPACKED)
+    return screened.where(F.col("outcome") == KEPT).selectExpr(*identity, *labels, *split_arrays.UNPACKED)
 
 
-def rejected_runners(judged: DataFrame) -> DataFrame:
+def rejected_runners(screened: DataFrame) -> DataFrame:
     """The dropped rows exactly as they came in, with their ``reason``."""
-    as_given = (name for name in judged.columns if name not in (*_WORKING_COLUMNS, "outcome", "cells"))
-    return judged.where(F.col("outcome") != KEPT).selectExpr(*as_given, "cells.*", "outcome AS reason")
+    as_given = (name for name in screened.columns if name not in (*_WORKING_COLUMNS, "outcome", "cells"))
+    return screened.where(F.col("outcome") != KEPT).selectExpr(*as_given, "cells.*", "outcome AS reason")
 
 
-def funnel(judged: DataFrame) -> DataFrame:
+def funnel(screened: DataFrame) -> DataFrame:
     """Rows per edition and outcome, also as a percentage of the edition."""
-    counts = judged.groupBy("edition_id", "outcome").agg(F.count("*").alias("n_rows"))
+    counts = screened.groupBy("edition_id", "outcome").agg(F.count("*").alias("n_rows"))
     return counts.withColumn("pct", 100.0 * F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("edition_id")))
 
 
@@ -101,7 +102,9 @@ def _drop_rules(max_speed: float) -> dict[str, Callable[[Race], Column]]:
 
     def incomplete_finisher(race: Race) -> Column:
         gap = _at_any_mat(race, "times[i] IS NULL OR paces[i] IS NULL OR speeds[i] IS NULL")
-        return (F.col("standard_state") == FINISHED) & (gap if race.last_split_from_times else gap | F.isnull("last_split"))
+        if not race.last_split_from_times:
+            gap |= F.isnull("last_split")
+        return (F.col("standard_state") == FINISHED) & gap
 
     return {
         "not_started": lambda race: F.col("race_state").isin(*race.non_starter_states),

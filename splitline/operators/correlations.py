@@ -37,7 +37,8 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
     )
     names = F.lit(list(columns))
-    pearson = "try_divide(n * sum_ab - sum_a * sum_b, sqrt((n * sum_aa - sum_a * sum_a) * (n * sum_bb - sum_b * sum_b)))"
+    spread = "sqrt((n * sum_aa - sum_a * sum_a) * (n * sum_bb - sum_b * sum_b))"
+    pearson = f"try_divide(n * sum_ab - sum_a * sum_b, {spread})"
     return totals.select(
         F.get(names, "a").alias("column_a"),
         F.get(names, "b").alias("column_b"),

@@ -1,4 +1,4 @@
-"""Judging predictions. ``keys`` name the groups, typically a model and a fold."""
+"""Evaluating predictions. ``keys`` name the groups, typically a model and a fold."""
 
 from collections.abc import Sequence
 
@@ -15,7 +15,8 @@ DECISION_THRESHOLD = 0.5
 def confusion_matrix(scores: DataFrame, keys: Sequence[str], threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """The four cells of ``label`` against a ``score`` above the threshold, empty ones included."""
     cells = ", ".join(
-        f"struct({actual} AS actual, {predicted} AS predicted, count_if(label = {actual} AND flag = {predicted}) AS n_rows)"
+        f"""struct({actual} AS actual, {predicted} AS predicted,
+                   count_if(label = {actual} AND flag = {predicted}) AS n_rows)"""
         for actual in (0, 1)
         for predicted in (0, 1)
     )

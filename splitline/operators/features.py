@@ -52,7 +52,9 @@ def publication_status(completed: DataFrame, weather: DataFrame) -> DataFrame:
     )
     weather_nulls = weather.select("edition_id", null_cells(WEATHER_COLUMNS).alias("weather_nulls"))
     unpaired = any_of(F.col(f"{name}_rows") == 0 for name in IMPUTERS)
-    nulls = {f"{name}_nulls": F.when(~unpaired, F.expr(f"{name}_nulls + {name}_rows * weather_nulls")) for name in IMPUTERS}
+    nulls = {
+        f"{name}_nulls": F.when(~unpaired, F.expr(f"{name}_nulls + {name}_rows * weather_nulls")) for name in IMPUTERS
+    }
     obstacles = {
         UNPAIRED: unpaired,
         "no_weather": F.isnull("weather_nulls"),

@@ -46,7 +46,9 @@ def expand_splits(rows: DataFrame) -> DataFrame:
     """Replace each split's list text by its time, pace and speed. Splits the table lacks come out null."""
     texts = array_of(tuple(key if key in rows.columns else "string(NULL)" for key in SPLIT_KEYS))
     cells = [
-        f"get(pieces[{split.number - 1}], {index}) AS {name}" for split in SPLITS for index, name in enumerate(split.columns)
+        f"get(pieces[{split.number - 1}], {index}) AS {name}"
+        for split in SPLITS
+        for index, name in enumerate(split.columns)
     ]
     others = [name for name in rows.columns if name not in SPLIT_KEYS]
     first = next((index for index, name in enumerate(rows.columns) if name in SPLIT_KEYS), len(others))

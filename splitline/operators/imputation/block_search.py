@@ -41,13 +41,8 @@ def search_block(seekers: pa.Table, donors: pa.Table, neighbours: int) -> pa.Tab
     """For each seeker and split, its nearest donors in this block that are within its limit for that split."""
     if len(seekers) == 0 or len(donors) == 0:
         return FOUND.empty_table()
-    genders, ages = (as_codes(pa.chunked_array(seekers[name].chunks + donors[name].chunks)) for name in DONOR_COLUMNS[1:3])
-    everyone = _Runners(
-        np.concatenate([seekers["row_id"], donors["row_id"]]),
-        genders,
-        ages,
-        np.vstack([as_matrix(seekers["paces"]), as_matrix(donors["paces"])]),
-    )
+    ids, genders, ages, paces = (pa.chunked_array(seekers[name].chunks + donors[name].chunks) for name in DONOR_COLUMNS)
+    everyone = _Runners(ids.to_numpy(), as_codes(genders), as_codes(ages), as_matrix(paces))
     asking, offering = everyone.take(slice(len(seekers))), everyone.take(slice(len(seekers), None))
     metric = _Metric(offering, as_matrix(seekers["scales"][:1])[0], seekers["n_categories"][0].as_py())
     offered = ~np.isnan(offering.paces)

@@ -7,7 +7,7 @@ larger boxes, so a seeker reaches the blocks near it through a few equi-joins.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitline.course import SPLITS
@@ -37,17 +37,17 @@ class Blocks(NamedTuple):
 
 def arrange(donors: DataFrame, seekers: DataFrame, encoding: DataFrame, block_rows: int) -> Blocks:
     """Sort donors into blocks, and give each seeker a home among donors who have the splits it lacks."""
+    # A seeker is sorted in as if it had the splits that the donors of a wanted split usually have.
     usual = ", ".join(f"mode(IF(paces[{i}] IS NULL, NULL, known), true)" for i in _POSITIONS)
     usual_splits = broadcast_if_small(donors.groupBy("edition_id").agg(F.expr(f"array({usual}) AS usual")))
     suppliers = "explode(array_distinct(filter(usual, (known, i) -> limits[i] IS NOT NULL)))"
-    guests = seekers.join(usual_splits, "edition_id").selectExpr(*_PROFILE[:-1], f"{suppliers} AS known", "0 AS is_donor")
-    everyone = donors.selectExpr(*_PROFILE, "1 AS is_donor").unionByName(guests)
+    guests = seekers.join(usual_splits, "edition_id").withColumn("known", F.expr(suppliers))
+    everyone = donors.selectExpr(*_PROFILE, "1 AS is_donor").union(guests.selectExpr(*_PROFILE, "0 AS is_donor"))
 
     order = ["gender", "age_cat", "known", "coarse", "fine", "row_id", "is_donor"]
-    placed = checkpoint(
-        running_totals(_with_curve_keys(everyone, encoding), ["edition_id"], order, position=F.col("is_donor"))
-        .selectExpr(*_PROFILE, "is_donor", f"greatest(position - 1, 0) DIV {block_rows} AS block")
-    )
+    counted = running_totals(_with_curve_keys(everyone, encoding), ["edition_id"], order, position=F.col("is_donor"))
+    block = f"greatest(position - 1, 0) DIV {block_rows} AS block"
+    placed = checkpoint(counted.selectExpr(*_PROFILE, "is_donor", block))
     homes = placed.where("is_donor = 0").groupBy("edition_id", "row_id").agg(F.collect_set("block").alias("homes"))
     return Blocks(placed.where("is_donor = 1"), checkpoint(seekers.join(homes, ["edition_id", "row_id"])))
 

@@ -25,7 +25,9 @@ def holdout_errors(runners: DataFrame, one_in: int = 20) -> DataFrame:
     truth = runners.where(held_out).selectExpr(
         "edition_id", "row_id", f"stack({len(_SECOND_HALF)}, {hidden}) AS (split_no, true_pace)"
     )
-    masked = runners.withColumns({split.pace: F.when(held_out, None).otherwise(F.col(split.pace)) for split in _SECOND_HALF})
+    masked = runners.withColumns(
+        {split.pace: F.when(held_out, None).otherwise(F.col(split.pace)) for split in _SECOND_HALF}
+    )
     encoding = fit_editions(masked)
 
     def fills_of(method: str) -> DataFrame:
@@ -33,20 +35,23 @@ def holdout_errors(runners: DataFrame, one_in: int = 20) -> DataFrame:
         return fills.select(F.lit(method).alias("method"), "edition_id", "row_id", "split_no", "pace")
 
     all_fills = concurrently(runners.sparkSession, [partial(fills_of, method) for method in IMPUTERS_BY_NAME])
-    error = F.col("pace") - F.col("true_pace")
+    error = F.abs(F.col("pace") - F.col("true_pace"))
     return (
         reduce(DataFrame.union, all_fills)
         .join(truth, ["edition_id", "row_id", "split_no"])
         .groupBy("method", "split_no")
-        .agg(F.count("*").alias("n_cells"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"))
+        .agg(F.count("*").alias("n_cells"), F.avg(error).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"))
     )
 
 
 def finish_disagreement(completed: DataFrame) -> DataFrame:
     """Per edition, how far the finish times that the two imputers gave its drop-outs lie apart."""
-    first_finish = (F.expr(f"min_by({FINISH.time}, row_id) FILTER (WHERE imputer = '{name}') AS {name}") for name in IMPUTERS)
+    first_finish = (
+        F.expr(f"min_by({FINISH.time}, row_id) FILTER (WHERE imputer = '{name}') AS {name}") for name in IMPUTERS
+    )
     iterative, nearest = F.col("iter"), F.col("knn")
     difference = iterative.cast("long") - nearest
+    changes_type = difference.isNotNull() & (runner_type(iterative) != runner_type(nearest))
     return (
         completed.where(dropped_out() & F.col("imputer").isin(*IMPUTERS) & F.isnotnull(FINISH.time))
         .groupBy("edition_id", "idp")
@@ -59,6 +64,6 @@ def finish_disagreement(completed: DataFrame) -> DataFrame:
             F.avg(difference).alias("mean_diff"),
             F.avg(F.abs(difference)).alias("mean_abs_diff"),
             F.max(F.abs(difference)).try_cast("int").alias("max_abs_diff"),
-            F.count_if(difference.isNotNull() & (runner_type(iterative) != runner_type(nearest))).alias("n_type_changes"),
+            F.count_if(changes_type).alias("n_type_changes"),
         )
     )

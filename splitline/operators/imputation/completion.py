@@ -22,9 +22,8 @@ def complete(runners: DataFrame, fills: DataFrame) -> DataFrame:
     Times are carried from split to split unrounded and rounded at the end. Stored values never
     change, and runners without a gap are passed through without being shuffled.
     """
-    by_runner = fills.groupBy(*_ROW).agg(
-        split_arrays.array_of(tuple(f"max(IF(split_no = {split.number}, pace, NULL))" for split in SPLITS)).alias("fills")
-    )
+    in_split_order = tuple(f"max(IF(split_no = {split.number}, pace, NULL))" for split in SPLITS)
+    by_runner = fills.groupBy(*_ROW).agg(split_arrays.array_of(in_split_order).alias("fills"))
     splits = split_arrays.array_of(
         tuple(
             f"""struct({is_missing(split)} AS is_missing, {split.segment_km}D AS km, double({split.time}) AS time,

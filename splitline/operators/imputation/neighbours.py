@@ -114,4 +114,6 @@ def _visit(visits: DataFrame, donors: DataFrame, neighbours: int, block_rows: in
 def _search(seekers: DataFrame, donors: DataFrame, keys: list[str], neighbours: int) -> DataFrame:
     asking = seekers.select(*(F.col(name).alias(name) for name in (*keys, *SEEKER_COLUMNS))).groupBy(*keys)
     offering = donors.select(*(F.col(name).alias(name) for name in (*keys, *DONOR_COLUMNS))).groupBy(*keys)
-    return asking.cogroup(offering).applyInArrow(lambda left, right: search_block(left, right, neighbours), from_arrow_schema(FOUND))
+    return asking.cogroup(offering).applyInArrow(
+        lambda left, right: search_block(left, right, neighbours), from_arrow_schema(FOUND)
+    )

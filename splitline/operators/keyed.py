@@ -20,7 +20,9 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
-def newest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[Column | str], **totals: Column) -> DataFrame:
+def newest_per_key(
+    rows: DataFrame, keys: Sequence[str], recency: Sequence[Column | str], **totals: Column
+) -> DataFrame:
     """Each key's row with the greatest ``recency``, taken whole, and any ``totals`` over all its rows.
 
     This is an aggregate and not a window, so every task reduces a key to one row before the shuffle.

@@ -44,9 +44,9 @@ def parse_records(files: DataFrame) -> DataFrame:
         .withColumn("fields", _fields(line))
         .withColumns({name: value_of(name) for name in RECORD_FIELDS})
     )
-    judged = with_settled_column(records, "reason", first_that_holds(problems))
+    screened = with_settled_column(records, "reason", first_that_holds(problems))
     bad_line = F.when(F.col("reason").isNotNull(), line).alias("line")
-    return judged.select(*WRITE_COLUMNS, *RECORD_FIELDS, bad_line, "reason")
+    return screened.select(*WRITE_COLUMNS, *RECORD_FIELDS, bad_line, "reason")
 
 
 def increments(files: DataFrame, count: int) -> list[tuple[str, DataFrame]]:

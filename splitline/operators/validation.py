@@ -134,8 +134,8 @@ def finish_time_problems(raw: DataFrame) -> DataFrame:
     finishes = split_arrays.with_parsed_splits(raw).withColumns(
         {"list_finish": cells.time_seconds(F.col("finish")), "split_finish": F.element_at("times", FINISH.number)}
     )
-    judged = with_settled_column(finishes, "problem", first_that_holds(problems))
-    return judged.where("problem IS NOT NULL").select("row_id", "edition_id", "problem", listed, measured)
+    screened = with_settled_column(finishes, "problem", first_that_holds(problems))
+    return screened.where("problem IS NOT NULL").select("row_id", "edition_id", "problem", listed, measured)
 
 
 def _has_wrong_classes() -> Column:

@@ -78,12 +78,12 @@ def parse_split_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str, max_speed: float = cleaning.MAX_SPEED_KMH) -> DataFrame:
     """Count, per edition, the rows that each cleaning rule would drop and those that would be kept."""
-    return cleaning.funnel(_judged_runners(RaceTables(spark, data_dir), max_speed))
+    return cleaning.funnel(_screened_runners(RaceTables(spark, data_dir), max_speed))
 
 
 def review_dropped_runners(spark: SparkSession, data_dir: str, max_speed: float = cleaning.MAX_SPEED_KMH) -> DataFrame:
     """List the raw runners that cleaning would drop, as they came in and with the first rule that each fails."""
-    return cleaning.rejected_runners(_judged_runners(RaceTables(spark, data_dir), max_speed))
+    return cleaning.rejected_runners(_screened_runners(RaceTables(spark, data_dir), max_speed))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,20 +161,20 @@ def runner_segment_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_clean_runners(raw: DataFrame, editions: Sequence[Edition], output: Output) -> DataFrame:
-    """Judge raw runners once; write the clean table, the quarantine and the funnel; return the clean rows."""
-    judged = checkpoint(cleaning.judge_runners(raw))
-    clean = cleaning.kept_runners(judged, CLEAN_IDENTITY)
-    rejects = cleaning.rejected_runners(judged).withColumn("stage", F.lit("clean"))
+    """Screen raw runners once; write the clean table, the quarantine and the funnel; return the clean rows."""
+    screened = checkpoint(cleaning.screen_runners(raw))
+    clean = cleaning.kept_runners(screened, CLEAN_IDENTITY)
+    rejects = cleaning.rejected_runners(screened).withColumn("stage", F.lit("clean"))
     concurrently(
         output.spark,
         [
             lambda: output.write_editions(clean, "clean", editions),
             lambda: output.write_editions(rejects, "quarantine/clean", editions, BY_EDITION_ID),
-            lambda: output.report(cleaning.funnel(judged), "cleaning_funnel"),
+            lambda: output.report(cleaning.funnel(screened), "cleaning_funnel"),
         ],
     )
     return clean
 
 
-def _judged_runners(tables: RaceTables, max_speed: float) -> DataFrame:
-    return cleaning.judge_runners(tables.with_race(tables.read_for_parsing("raw_runners"), how="left"), max_speed)
+def _screened_runners(tables: RaceTables, max_speed: float) -> DataFrame:
+    return cleaning.screen_runners(tables.with_race(tables.read_for_parsing("raw_runners"), how="left"), max_speed)

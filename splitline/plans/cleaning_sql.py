@@ -36,10 +36,11 @@ def parsed(raw: str) -> str:
     return f"SELECT * REPLACE ({_PARSED_CELLS}), {_BLANKS} AS n_blank FROM {raw}"
 
 
-def judged(raw: str) -> str:
+def screened(raw: str) -> str:
     """Raw runners with their standard values and their ``outcome``."""
     return rf"""
-    WITH parsed AS MATERIALIZED (SELECT p.*, race, race_year FROM ({parsed(raw)}) p LEFT JOIN editions USING (edition_id)),
+    WITH parsed AS MATERIALIZED (
+        SELECT p.*, race, race_year FROM ({parsed(raw)}) p LEFT JOIN editions USING (edition_id)),
     metric AS MATERIALIZED (
         SELECT * REPLACE ({_FROM_MILES}) FROM parsed WHERE race IN ('dunmarsh', 'fenwarra')
         UNION ALL SELECT * FROM parsed WHERE (race IN ('dunmarsh', 'fenwarra')) IS NOT TRUE),
@@ -102,7 +103,7 @@ PARSED_CELLS = f"SELECT row_id, n_blank, {SPLIT_COLUMN_LIST} FROM ({parsed('raw_
 
 CLEAN_RUNNERS = f"""
 SELECT row_id, edition_id, race, race_year, idp, age_cat, gender, race_state, last_split, {SPLIT_COLUMN_LIST}
-FROM ({judged("raw_runners")}) WHERE outcome = 'kept'"""
+FROM ({screened("raw_runners")}) WHERE outcome = 'kept'"""
 
 CLEAN_ALDMERE = _clean_race("aldmere")
 CLEAN_BRUNHAVEN = _clean_race("brunhaven")
@@ -113,11 +114,11 @@ CLEAN_FENWARRA = _clean_race("fenwarra")
 
 FUNNEL = f"""
 SELECT edition_id, outcome, count(*) AS n_rows, 100 * count(*) / sum(count(*)) OVER (PARTITION BY edition_id) AS pct
-FROM ({judged("raw_runners")}) GROUP BY edition_id, outcome"""
+FROM ({screened("raw_runners")}) GROUP BY edition_id, outcome"""
 
 DROPPED_RUNNERS = f"""
 SELECT r.* EXCLUDE ({SPLIT_COLUMN_LIST}), race, race_year, {SPLIT_COLUMN_LIST}, outcome AS reason
-FROM raw_runners r JOIN (SELECT row_id, race, race_year, outcome FROM ({judged("raw_runners")})) USING (row_id)
+FROM raw_runners r JOIN (SELECT row_id, race, race_year, outcome FROM ({screened("raw_runners")})) USING (row_id)
 WHERE outcome != 'kept'"""
 
 COLUMN_PROFILE = " UNION ALL ".join(
@@ -179,7 +180,8 @@ WITH gaps AS (
     SELECT edition_id, split_no, (time IS NULL)::INT + (pace IS NULL)::INT + (speed IS NULL)::INT AS n_nulls,
            max(n_nulls) OVER (PARTITION BY row_id) = 3 AS is_affected
     FROM {by_split("typed_runners")})
-SELECT edition_id, split_no, count(*) FILTER (n_nulls = 3) AS n_missing, count(*) FILTER (n_nulls IN (1, 2)) AS n_partial,
+SELECT edition_id, split_no, count(*) FILTER (n_nulls = 3) AS n_missing,
+       count(*) FILTER (n_nulls IN (1, 2)) AS n_partial,
        count(*) FILTER (is_affected) AS n_affected, count(*) AS n_rows
 FROM gaps GROUP BY ALL"""
 
@@ -187,7 +189,8 @@ FROM gaps GROUP BY ALL"""
 def invalid_splits(runners: str) -> str:
     return f"""
     SELECT row_id, split_no, time - time_before AS elapsed, {half_even("pace * km")}::INT AS expected,
-           coalesce(abs(elapsed - expected) > 5, false) AS pace_mismatch, coalesce(elapsed <= 0, false) AS not_increasing
+           coalesce(abs(elapsed - expected) > 5, false) AS pace_mismatch,
+           coalesce(elapsed <= 0, false) AS not_increasing
     FROM {by_split(runners)} WHERE split_no > 1 AND (pace_mismatch OR not_increasing)"""
 
 

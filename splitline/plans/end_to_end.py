@@ -26,7 +26,7 @@ def feeds_to_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the two raw feeds to the mean time per segment of valid runners, by gender."""
     tables = RaceTables(spark, data_dir)
     raw = feeds.assemble(tables.read("result_rows"), tables.read_for_parsing("split_rows"))
-    clean = cleaning.kept_runners(cleaning.judge_runners(tables.with_race(raw)), identity=[])
+    clean = cleaning.kept_runners(cleaning.screen_runners(tables.with_race(raw)), identity=[])
     return trends.segment_means(clean, ["gender"])
 
 

@@ -1,12 +1,12 @@
 """The report from the raw feeds, restated in DuckDB SQL."""
 
-from splitline.plans.cleaning_sql import judged
+from splitline.plans.cleaning_sql import screened
 from splitline.plans.feeds_sql import RAW_RUNNERS
 from splitline.plans.shared_sql import by_split
 
 SEGMENT_TIMES_BY_GENDER = f"""
 WITH assembled AS MATERIALIZED ({RAW_RUNNERS}),
-clean AS MATERIALIZED (SELECT * FROM ({judged("assembled")}) WHERE outcome = 'kept')
+clean AS MATERIALIZED (SELECT * FROM ({screened("assembled")}) WHERE outcome = 'kept')
 SELECT gender, split_no, count(time) AS n_times, avg(time) AS mean_time,
        mean_time - lag(mean_time, 1, 0) OVER (PARTITION BY gender ORDER BY split_no) AS segment_time
 FROM {by_split("clean")} GROUP BY gender, split_no"""

@@ -12,7 +12,8 @@ _THRESHOLDS = f"""thresholds AS (
     FROM {_SCORES} WINDOW above AS ({_GROUP} ORDER BY score DESC))"""
 
 CONFUSION_MATRIX = f"""
-SELECT model_name, fold, actual, predicted, count(*) FILTER (label = actual AND (score > 0.5)::INT = predicted) AS n_rows,
+SELECT model_name, fold, actual, predicted,
+       count(*) FILTER (label = actual AND (score > 0.5)::INT = predicted) AS n_rows,
        100 * n_rows / count(*) AS pct
 FROM {_SCORES}, (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) cells(actual, predicted)
 GROUP BY model_name, fold, actual, predicted"""
@@ -52,7 +53,8 @@ WITH ranked AS (
     SELECT *, row_number() OVER ({_GROUP} ORDER BY y_true, row_id) AS r, count(*) OVER ({_GROUP}) AS n,
            min(y_true) OVER ({_GROUP}) AS line_min, max(y_true) OVER ({_GROUP}) AS line_max
     FROM {_FORECASTS})
-SELECT row_id, model_name, fold, y_true, y_pred, line_min, line_max FROM ranked WHERE 100 * r // n > 100 * (r - 1) // n"""
+SELECT row_id, model_name, fold, y_true, y_pred, line_min, line_max
+FROM ranked WHERE 100 * r // n > 100 * (r - 1) // n"""
 
 FORECAST_HISTOGRAMS = histograms(
     f"(SELECT *, unnest(['actual', 'predicted']) AS series, unnest([y_true, y_pred]) AS value FROM {_FORECASTS})",

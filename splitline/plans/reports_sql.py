@@ -63,12 +63,13 @@ SELECT edition_id, column_name, n, q1, q2, q3, least(min(value) FILTER (is_insid
 FROM fenced GROUP BY edition_id, column_name, n, q1, q2, q3"""
 
 SPLIT_CORRELATIONS = f"""
-WITH cells AS MATERIALIZED (
+WITH padded AS (SELECT * FROM typed_runners UNION ALL BY NAME SELECT NULL AS row_id),
+cells AS MATERIALIZED (
     SELECT row_id, column_name, value, list_position({list(SPLIT_COLUMNS)}, column_name) AS column_no
-    FROM {by_column("typed_runners")}),
+    FROM {by_column("padded")}),
 pairs AS (
     SELECT a.column_name AS column_a, b.column_name AS column_b, a.value + 0 * b.value AS x, b.value + 0 * a.value AS y
-    FROM cells a JOIN cells b ON a.row_id = b.row_id AND a.column_no < b.column_no)
+    FROM cells a JOIN cells b ON a.row_id IS NOT DISTINCT FROM b.row_id AND a.column_no < b.column_no)
 SELECT column_a, column_b, count(x) AS n, if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation
 FROM pairs GROUP BY ALL"""
 
@@ -82,7 +83,8 @@ DROPOUT_HAZARD = f"""
 SELECT split_no,
        CASE WHEN pace <= 1.05 * k_5_pace THEN 'steady' WHEN pace <= 1.2 * k_5_pace THEN 'fading'
             ELSE 'struggling' END AS slowdown,
-       count(*) AS n_at_risk, count(*) FILTER (race_state = 'Started' AND lower(last_split) = lower(label)) AS n_stopped,
+       count(*) AS n_at_risk,
+       count(*) FILTER (race_state = 'Started' AND lower(last_split) = lower(label)) AS n_stopped,
        n_stopped / n_at_risk AS hazard
 FROM {by_split("typed_runners")} JOIN {COURSE} USING (split_no)
 WHERE race_state IN ('Started', 'Finished') AND k_5_pace > 0 AND pace IS NOT NULL AND split_no BETWEEN 2 AND 9
@@ -103,4 +105,6 @@ pairs AS (
 SELECT weather_column, outcome, count(x) AS n_editions,
        if(min(x) < max(x) AND min(y) < max(y), corr(y, x), NULL) AS correlation,
        if(min(x) < max(x) AND min(y) < max(y), regr_slope(y, x), NULL) AS slope
-FROM pairs GROUP BY ALL"""
+FROM (SELECT * FROM unnest({list(WEATHER_COLUMNS)}) w(weather_column),
+                    unnest(['dropout_pct', 'median_finish']) o(outcome))
+LEFT JOIN pairs USING (weather_column, outcome) GROUP BY ALL"""

@@ -12,7 +12,7 @@ COURSE = f"""(VALUES {", ".join(f"({split.number}, '{split.label}')" for split i
 
 
 def per_split(template: str, separator: str = ", ", splits: Iterable[Split] = SPLITS) -> str:
-    """Repeat a template for each split, filling in ``key``, ``no``, ``label``, ``km`` and ``before``, the time before it."""
+    """Repeat a template with each split's ``key``, ``no``, ``label``, ``km`` and the time ``before`` it."""
     return separator.join(
         template.format(
             key=split.key,

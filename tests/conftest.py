@@ -10,7 +10,11 @@ from tests.support import builders, damage
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -43,7 +47,7 @@ def damaged_dir(sample_dir, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def empty_dir(sample_dir, tmp_path_factory) -> str:
+def empty_dir(tmp_path_factory) -> str:
     """Editions and weather, but no page, runner or score."""
     tables = dict.fromkeys(TABLES, []) | {"editions": builders.EDITIONS, "race_weather": builders.WEATHER}
     return builders.write_tables(tmp_path_factory.mktemp("empty"), **tables)

@@ -36,8 +36,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     actual, expected = (sorted(rows_of(table), key=_sort_key) for table in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert list(got) == list(wanted), f"columns {list(got)} are not {list(wanted)}"
-        differences = {name: (got[name], wanted[name]) for name in got if not _close(got[name], wanted[name], tolerance)}
-        assert not differences, f"{differences} in {got}"
+        wrong = {name: (got[name], wanted[name]) for name in got if not _close(got[name], wanted[name], tolerance)}
+        assert not wrong, f"{wrong} in {got}"
     assert len(actual) == len(expected), f"{len(actual)} rows are not {len(expected)}"
 
 

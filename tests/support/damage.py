@@ -20,7 +20,7 @@ _LABELS = {
 }
 _TEXT_FIELDS = _LABELS | {"run_no": [None, "", "007", ' a,"b"\n'], "yob": [None, "5", "21", "22", "1990", " 7"]}
 _NUMBERS = {name: [None, None, 0, 7] for name in SPLIT_COLUMNS}
-_STANDARD_LABELS = {"age_cat": ["JB", "ü"], "gender": ["X"]} | {name: _LABELS[name] for name in ("race_state", "last_split")}
+_STANDARD_LABELS = _LABELS | {"age_cat": ["JB", "ü"], "gender": ["X"]}
 _NOT_FINITE = [None, float("nan"), float("inf"), float("-inf")]
 
 _ODD_VALUES = {

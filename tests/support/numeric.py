@@ -64,7 +64,8 @@ def chained_fills(runners: list[dict]) -> Iterator[dict]:
         with_gaps = [split for split in edition.splits if not edition.stored[:, split].all()]
         for split in sorted(with_gaps, key=lambda split: -edition.stored[:, split].sum()) * 10:
             others = scaled[:, edition.splits[edition.splits != split]]
-            inputs, known = np.column_stack([np.ones(len(scaled)), others, edition.indicators]), edition.stored[:, split]
+            inputs = np.column_stack([np.ones(len(scaled)), others, edition.indicators])
+            known = edition.stored[:, split]
             penalty = np.eye(inputs.shape[1])[1:]
             padded = np.concatenate([scaled[known, split], np.zeros(len(penalty))])
             scaled[~known, split] = inputs[~known] @ np.linalg.lstsq(np.vstack([inputs[known], penalty]), padded)[0]

@@ -109,7 +109,8 @@ def unfetched(worklist: Iterator[dict], pages: list[dict]) -> Iterator[dict]:
 def result_feed(data_dir: str) -> Iterator[dict]:
     for page, edition, root in usable_pages(data_dir, "list_pages"):
         is_table = edition["list_layout"] == "table"
-        entries = root.find("tr")[1:] if is_table else [li for li in root.find("li") if " list-group-item row" in li.css]
+        items = [item for item in root.find("li") if " list-group-item row" in item.css]
+        entries = root.find("tr")[1:] if is_table else items
         for entry_no, entry in enumerate(entries, 1):
             holder = nth(entry.children("td"), 4) if is_table else nth(entry.find("h4"))
             if idp := idp_in(nth(holder.find("a")).attributes.get("href", "")):

@@ -31,7 +31,8 @@ KEPT = [
     (BRUNHAVEN, {"k_30_time": "09:00:00"}, {"race_state": "Started", "last_split": "30K"}),
     (BRUNHAVEN, dict.fromkeys(TIME_COLUMNS, "-"), {"race_state": "Started", "last_split": None}),
     (CORVIK, {"yob": "03", "age_cat": None}, {"age_cat": "18-39"}),
-    (DUNMARSH, {"race_state": "Did not finish", "last_split": "21 Miles"}, {"race_state": "Started", "last_split": "30K"}),
+    (DUNMARSH, {"race_state": "Did not finish"}, {"race_state": "Started"}),
+    (DUNMARSH, {"last_split": "21 Miles"}, {"last_split": "30K"}),
     (DUNMARSH, {"race_state": "fINISHED"}, {"race_state": "Finished", "k_5_pace": 298, "k_5_speed": 12.07}),
     (ESKERLYN, {"age_cat": "25-29", "splits_run": 5}, {"age_cat": "18-39", "last_split": "HALF"}),
     (FENWARRA, NO_20K | {"race_state": "DQ - Over 6h"}, {"race_state": "Finished", "k_20_time": None}),
@@ -41,10 +42,11 @@ KEPT = [
 def test_every_row_is_kept_or_quarantined_under_the_first_rule_it_fails(spark, make_tables, out):
     cases = list(enumerate([*REJECTED, *KEPT]))
     raw = [raw_runner(row_id, edition_id, **changes) for row_id, (edition_id, changes, _) in cases]
-    clean = {row.row_id: row.asDict() for row in cleaning.clean_all_races(spark, make_tables(raw_runners=raw), out).collect()}
+    kept = cleaning.clean_all_races(spark, make_tables(raw_runners=raw), out)
+    clean = {row.row_id: row.asDict() for row in kept.collect()}
     quarantine = spark.read.parquet(f"{out}/quarantine/clean").collect()
 
-    assert {row.row_id: row.reason for row in quarantine} == {row_id: case[2] for row_id, case in cases[: len(REJECTED)]}
+    assert {row.row_id: row.reason for row in quarantine} == dict(enumerate(reason for *_, reason in REJECTED))
     assert all(row.k_5_speed == raw[row.row_id]["k_5_speed"] for row in quarantine)
     assert len(clean) == len(KEPT)
     for row_id, (_, _, expected) in cases[len(REJECTED) :]:
@@ -77,8 +79,7 @@ def test_strict_validation_names_the_classes_found(spark, make_tables):
 
 
 def test_five_seconds_are_tolerated_and_strict_mode_refuses_more(spark, make_tables, out):
-    finish = typed_runner(0)["k_finish_time"]
-    runners = [typed_runner(1, k_finish_time=finish + 4), typed_runner(2, k_10_time=3006), typed_runner(3, k_10_time=3005)]
+    runners = [typed_runner(row_id, k_10_time=3000 + off) for row_id, off in ((1, -5), (2, 6), (3, 5))]
     data_dir = make_tables(typed_runners=[*runners, typed_runner(4, k_5_pace=1, k_10_time=None)])
     with pytest.raises(DataQualityError, match="1 runners"):
         cleaning.drop_invalid_splits(spark, data_dir, out, strict=True)

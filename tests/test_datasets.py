@@ -74,7 +74,8 @@ def test_powers_maximise_the_likelihood_for_any_sign_and_size(spark):
     rows = spark.createDataFrame(table)
     counts = value_counts(rows, [], list(table))
     fitted = PowerTransform.fit(counts, describe(counts))
-    assert fitted.powers == pytest.approx({name: numeric.best_power(table[name].to_numpy()) for name in table}, abs=3e-4)
+    expected = {name: numeric.best_power(table[name].to_numpy()) for name in table}
+    assert fitted.powers == pytest.approx(expected, abs=3e-4)
     assert_same_rows(fitted.inverse(fitted.transform(rows)), rows, tolerance=1e-7)
 
 
@@ -167,7 +168,8 @@ def test_folds_depend_on_the_seed_but_not_on_row_order(spark):
 
 
 def test_the_split_jobs_cover_all_iter_rows(spark, sample_dir):
-    stratified, unstratified = (job(spark, sample_dir).toPandas() for job in (datasets.stratified_split, datasets.random_split))
+    stratified = datasets.stratified_split(spark, sample_dir).toPandas()
+    unstratified = datasets.random_split(spark, sample_dir).toPandas()
     n_rows = RaceTables(spark, sample_dir).read("filled_runners").where("imputer = 'iter'").count()
     assert unstratified["fold"].value_counts().to_dict() == expected_sizes(n_rows)
     assert len(stratified) == n_rows

@@ -41,7 +41,8 @@ def test_quartiles_are_exact_however_the_values_lie(spark):
         "tied": chance.integers(-2, 3, 1000) * 1.0,
         "wild": chance.standard_cauchy(998),
     }
-    rows = spark.createDataFrame(pd.concat(pd.DataFrame({"grp": name, "x": values}) for name, values in samples.items()))
+    table = pd.concat(pd.DataFrame({"grp": name, "x": values}) for name, values in samples.items())
+    rows = spark.createDataFrame(table)
     found = quantiles.quartiles(quantiles.value_counts(rows, ["grp"], ["x"]), ["grp"]).collect()
     assert len(found) == len(samples)
     for row in found:
@@ -58,10 +59,12 @@ def test_split_densities(spark, damaged_dir):
 
 def test_prediction_densities(spark, sample_dir):
     scores = pd.DataFrame(read_table(sample_dir, "finish_scores")).dropna().groupby(["model_name", "fold"])
-    curves = evaluation.finish_prediction_density(spark, sample_dir).toPandas().groupby(["model_name", "fold", "series"])
+    points = evaluation.finish_prediction_density(spark, sample_dir).toPandas()
+    curves = points.groupby(["model_name", "fold", "series"])
     assert len(curves) == 2 * len(scores)
     for (*group, series), curve in curves:
-        assert_close_to_exact_density(curve, scores.get_group(tuple(group))["y_true" if series == "actual" else "y_pred"])
+        column = "y_true" if series == "actual" else "y_pred"
+        assert_close_to_exact_density(curve, scores.get_group(tuple(group))[column])
 
 
 def test_density_when_the_grid_misses_the_bulk_and_none_for_a_constant(spark):
@@ -71,9 +74,10 @@ def test_density_when_the_grid_misses_the_bulk_and_none_for_a_constant(spark):
 
 
 def test_sketched_quartiles_are_within_half_a_percent_in_rank(spark, large_dir):
-    runners = pd.DataFrame(read_table(large_dir, "typed_runners")).merge(pd.DataFrame(read_table(large_dir, "editions")))
+    runners = pd.merge(*(pd.DataFrame(read_table(large_dir, name)) for name in ("typed_runners", "editions")))
     found = reports.approx_split_quartiles(spark, large_dir).collect()
-    assert len(found) == (runners.groupby("race")[list(SPLIT_COLUMNS)].count() > 0).to_numpy().sum() + len(SPLIT_COLUMNS)
+    has_values = runners.groupby("race")[list(SPLIT_COLUMNS)].count() > 0
+    assert len(found) == has_values.to_numpy().sum() + len(SPLIT_COLUMNS)
     for row in found:
         values = np.sort((runners[runners["race"] == row.race] if row.race else runners)[row.column_name].dropna())
         assert (row.n, row.min_value, row.max_value) == (len(values), values[0], values[-1])
@@ -85,7 +89,8 @@ def test_sketched_quartiles_are_within_half_a_percent_in_rank(spark, large_dir):
 def test_reports_take_one_measure_or_category_and_reject_others(spark, tiny_dir):
     names = {row.column_name for row in reports.feature_skewness(spark, tiny_dir, measure="pace").collect()}
     assert names == {name for name in SPLIT_COLUMNS if name.endswith("_pace")}
-    assert {row.category for row in reports.non_finishers_by_category(spark, tiny_dir, ["gender"]).collect()} == {"gender"}
+    by_gender = reports.non_finishers_by_category(spark, tiny_dir, ["gender"])
+    assert {row.category for row in by_gender.collect()} == {"gender"}
     with pytest.raises(ValueError, match="unknown measure"):
         reports.split_histograms(spark, tiny_dir, measure="cadence")
     with pytest.raises(ValueError, match="unknown categories"):

@@ -20,14 +20,19 @@ def assemble_and_clean(make_tables, editions, results, splits):
     return raw, run_sql(cleaning_sql.CLEAN_RUNNERS, make_tables(editions=editions, raw_runners=raw))
 
 
+def rows_per_edition(rows):
+    return Counter(row["edition_id"] for row in rows_of(rows))
+
+
 def stop(*arguments):
     raise InterruptedError
 
 
 def test_pages_become_clean_runners_and_a_restart_skips_the_scraping(spark, sample_dir, make_tables, out, monkeypatch):
     fetched = {row["page_id"]: row["fetched_at"] for row in read_table(sample_dir, "list_pages")}
-    results = latest(pages.result_feed(sample_dir), lambda row: (fetched[row["page_id"]], row["page_id"], row["entry_no"]))
-    splits = latest((row for row in pages.details(sample_dir) if row["idp"]), lambda row: (row["fetched_at"], row["page_id"]))
+    entries, details = pages.result_feed(sample_dir), (row for row in pages.details(sample_dir) if row["idp"])
+    results = latest(entries, lambda row: (fetched[row["page_id"]], row["page_id"], row["entry_no"]))
+    splits = latest(details, lambda row: (row["fetched_at"], row["page_id"]))
     _, clean = assemble_and_clean(make_tables, read_table(sample_dir, "editions"), results, splits)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -47,7 +52,8 @@ def test_a_stopped_study_resumes_and_accounts_for_every_row(spark, sample_dir, m
         for name in ("result_rows", "split_rows")
     )
     raw, clean = assemble_and_clean(make_tables, editions, results, splits)
-    by_neighbours = run_sql(imputation_sql.COMPLETED_BY_NEIGHBOURS, make_tables(editions=editions, typed_runners=rows_of(clean)))
+    typed = make_tables(editions=editions, typed_runners=rows_of(clean))
+    by_neighbours = run_sql(imputation_sql.COMPLETED_BY_NEIGHBOURS, typed)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(end_to_end, "publish", stop)
@@ -61,12 +67,10 @@ def test_a_stopped_study_resumes_and_accounts_for_every_row(spark, sample_dir, m
 
     filled = make_tables(editions=editions, race_weather=weather, filled_runners=rows_of(completed))
     status = {row["edition_id"]: row["status"] for row in rows_of(run_sql(publishing_sql.PUBLICATION_STATUS, filled))}
-    n_raw, n_clean, n_knn, n_rejected, n_invalid, n_extended = (
-        Counter(row["edition_id"] for row in rows_of(rows))
-        for rows in (
-            *(raw, clean, by_neighbours),
-            *(spark.read.parquet(f"{out}/{name}") for name in ("quarantine/clean", "quarantine/complete_iter", "extended")),
-        )
+    n_raw, n_clean, n_knn = map(rows_per_edition, (raw, clean, by_neighbours))
+    n_rejected, n_invalid, n_extended = (
+        rows_per_edition(spark.read.parquet(f"{out}/{name}"))
+        for name in ("quarantine/clean", "quarantine/complete_iter", "extended")
     )
     assert len(accounts) == len(editions)
     for account in accounts:

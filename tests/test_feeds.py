@@ -35,7 +35,8 @@ def test_result_files_match_a_csv_reader(spark, sample_dir):
 
 
 def test_bad_lines_are_quarantined_with_their_reason(spark, make_tables, out):
-    lines = ['\N{BOM}"idp",extra,run_no', 'A,x," 0,""7"" "', "", '"idp",extra,run_no', 'B,x,"open', "C,x", '"",x,1', "D,,"]
+    header = '"idp",extra,run_no'
+    lines = ["\N{BOM}" + header, 'A,x," 0,""7"" "', "", header, 'B,x,"open', "C,x", '"",x,1', "D,,"]
     files = [result_file(1, "\r\n".join(lines)), result_file(2, "run_no\n5"), result_file(3, "")]
     good = feeds.read_result_files(spark, make_tables(result_files=files), out)
     assert sorted((row.idp, row.run_no) for row in good.collect()) == [("A", ' 0,"7" '), ("D", None)]
@@ -53,7 +54,11 @@ def test_refresh_keeps_each_paths_latest_write(spark, sample_dir, increments):
 
 
 def test_refresh_ignores_late_and_repeated_writes(spark, make_tables, out):
-    first = [result_file(1, "idp\nA\nA", "kept", 5), result_file(2, "idp", "emptied", 5), result_file(3, "idp\nB", "moved")]
+    first = [
+        result_file(1, "idp\nA\nA", "kept", hours=5),
+        result_file(2, "idp", "emptied", hours=5),
+        result_file(3, "idp\nB", "moved"),
+    ]
     later = [result_file(4, "idp\nold", "emptied", 1), result_file(5, "idp\nC", "moved", edition_id=CORVIK)]
     feeds.refresh_overwritten_files(spark, make_tables(result_files=first), out)
     table = feeds.refresh_overwritten_files(spark, make_tables(result_files=[first[0], *later]), out)

@@ -50,7 +50,8 @@ def test_approximate_donors_are_within_the_slack(spark, make_tables, awkward_run
     assert len(fills) == len(found)
     for edition in numeric.editions_of(awkward_runners):
         for row, split in edition.gaps():
-            fill, exact, distances = fills.pop((edition.ids[row], split)), edition.nearest(row, split), edition.distances(row)
+            fill = fills.pop((edition.ids[row], split))
+            exact, distances = edition.nearest(row, split), edition.distances(row)
             donors = np.searchsorted(edition.ids, fill["donor_ids"])
             assert len(set(donors)) == len(exact) == fill["n_donors"]
             assert fill["pace"] == edition.paces[donors, split].mean()
@@ -95,8 +96,8 @@ def test_the_kept_encoding_undoes_the_preparation(spark, damaged_dir, out):
 
 
 def test_times_are_rebuilt_from_unrounded_paces(spark, make_tables, out):
-    partial = typed_runner(4, 400, k_half_pace=None, k_half_speed=None)
-    runners = [typed_runner(1, 300), typed_runner(2, 301), typed_runner(3, 320, splits_run=7), partial | {"edition_id": 2}]
+    partial = typed_runner(4, 400, edition_id=CORVIK, k_half_pace=None, k_half_speed=None)
+    runners = [typed_runner(1, 300), typed_runner(2, 301), typed_runner(3, 320, splits_run=7), partial]
     data_dir = make_tables(typed_runners=runners)
     rows = {row.row_id: row for row in imputation.complete_splits(spark, data_dir, out).collect()}
     assert (rows[3].k_35_pace, rows[3].k_35_time, rows[3].k_40_time) == (300, 11102, 12605)
@@ -109,14 +110,17 @@ def test_times_are_rebuilt_from_unrounded_paces(spark, make_tables, out):
 
 def test_iterative_completion_keeps_stored_values_and_uses_the_fills(spark, sample_dir):
     stored = {row["row_id"]: row for row in read_table(sample_dir, "typed_runners") if row["edition_id"] <= 10}
-    fills = {(fill["row_id"], PACE_COLUMNS[fill["split_no"] - 1]): fill for fill in numeric.chained_fills([*stored.values()])}
+    fills = {
+        (fill["row_id"], PACE_COLUMNS[fill["split_no"] - 1]): round(fill["pace"])
+        for fill in numeric.chained_fills(list(stored.values()))
+    }
     completed = rows_of(imputation.complete_runners_iterative(spark, sample_dir, races=["aldmere"]))
     assert len(completed) > 0.9 * len(stored)
     for row in completed:
         given = stored[row["row_id"]]
         assert all(row[name] == value for name, value in given.items() if value is not None)
-        assert all(row[name] == round(fills[row["row_id"], name]["pace"]) for name in PACE_COLUMNS if given[name] is None)
-    assert any(row["race_state"] == "Started" and None not in [row[name] for name in SPLIT_COLUMNS] for row in completed)
+        assert all(row[name] == fills[row["row_id"], name] for name in PACE_COLUMNS if given[name] is None)
+    assert any(row["race_state"] == "Started" and all(row[name] for name in SPLIT_COLUMNS) for row in completed)
 
 
 def test_a_restart_skips_editions_already_written(spark, make_tables, out):

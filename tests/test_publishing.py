@@ -42,7 +42,8 @@ def test_only_whole_pairs_are_published(spark, mixed_dir, out):
 
 
 def test_an_edition_that_no_longer_qualifies_is_withdrawn(spark, make_tables, out):
-    publishing.publish_extended_pairs(spark, make_tables(filled_runners=both_sets(10, ALDMERE) + both_sets(20, CORVIK)), out)
+    whole = make_tables(filled_runners=both_sets(10, ALDMERE) + both_sets(20, CORVIK))
+    publishing.publish_extended_pairs(spark, whole, out)
     spoiled = make_tables(filled_runners=both_sets(30, ALDMERE, last_split=None))
     publishing.publish_extended_pairs(spark, spoiled, out, races=["aldmere"])
     assert published_ids(spark, spoiled, out) == [20, 21]
