@@ -55,7 +55,7 @@ def test_a_stop_between_the_two_sets_shows_neither(spark, make_tables, out, monk
     newer = make_tables(filled_runners=both_sets(20, ALDMERE))
     replace = Output.replace_partitions
 
-    def stop_after_one_set(output, rows, name, partition_by, scope):
+    def stop_after_one_set(output, rows, name, partition_by, scope, file_format):
         replace(output, rows.where("imputer = 'iter'"), name, partition_by)
         raise InterruptedError
 

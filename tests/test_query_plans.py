@@ -24,7 +24,8 @@ def is_narrow(plan):
 
 def test_cleaning_needs_no_shuffle_and_parses_each_cell_once(spark, tiny_dir, plan_of):
     tables = RaceTables(spark, tiny_dir, races=["corvik"])
-    plan = plan_of(cleaning.kept_runners(cleaning.screen_runners(tables.with_race(tables.read("raw_runners"))), ["idp"]))
+    screened = cleaning.screen_runners(tables.with_race(tables.read("raw_runners")))
+    plan = plan_of(cleaning.kept_runners(screened, ["idp"]))
     assert is_narrow(plan)
     assert plan.count("transform(array(k_5_time") == 1
     assert "In(edition_id, [20,21,22])" in plan
