@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from splitline.course import AGE_CLASSES, DROPPED_OUT, FINISHED
 from splitline.functions.cells import begins_with_clock_time
-from splitline.functions.conditions import captured, first_that_holds, renamed
+from splitline.functions.conditions import captured, first_that_holds, looked_up
 
 ADULT_AGE = 18
 
@@ -44,7 +44,7 @@ def class_of_coded_age(text: Column) -> Column:
     """The standard class of a coded one. Unknown codes, and text without a code, pass through."""
     number = captured(text, _AGE_CODE)
     code = F.coalesce(F.when(number == "", _MAIN_CLASS_CODE), number, text)
-    return renamed(code, _CLASS_OF_CODE)
+    return looked_up(code, _CLASS_OF_CODE)
 
 
 def age_from_birth_year(two_digits: Column, race_year: Column) -> Column:
@@ -65,7 +65,7 @@ def class_in_age_group(text: Column) -> Column:
 
 def state_of_verdict(verdict: Column) -> Column:
     """A finish time means "Finished"; known verdicts get one spelling each; the rest is "Other"."""
-    spelled = renamed(F.lower(verdict), _STATE_OF_VERDICT, otherwise=F.lit("Other"))
+    spelled = looked_up(F.lower(verdict), _STATE_OF_VERDICT, otherwise=F.lit("Other"))
     return F.when(begins_with_clock_time(verdict), FINISHED).otherwise(spelled)
 
 

@@ -24,13 +24,13 @@ def first_that_holds(conditions: Mapping[str, Column], otherwise: str | None = N
     return chain.otherwise(otherwise)
 
 
-def renamed(value: Column, names: Mapping[str, str], otherwise: Column | None = None) -> Column:
-    """Look ``value`` up in ``names``. Unlisted values stay, or give ``otherwise``."""
-    fallback = value if otherwise is None else otherwise
-    if not names:
+def looked_up(key: Column, table: Mapping[str, str | float], otherwise: Column | None = None) -> Column:
+    """The table's value for ``key``. Unlisted keys stay as they are, or give ``otherwise``."""
+    fallback = key if otherwise is None else otherwise
+    if not table:
         return fallback
-    lookup = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return F.coalesce(F.try_element_at(lookup, value), fallback)
+    entries = F.create_map(*(F.lit(item) for pair in table.items() for item in pair))
+    return F.coalesce(F.try_element_at(entries, key), fallback)
 
 
 def captured(text: Column, pattern: str, group: int = 1) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from splitline.course import COURSE_KM, FINISH, SPLITS, WEATHER_COLUMNS, columns_known_after
 from splitline.functions.categories import dropout_label
+from splitline.functions.conditions import looked_up
 from splitline.models.scaling import OneHot, sql_double
 from splitline.operators.folds import TRAIN, VALIDATION
 from splitline.operators.split_arrays import array_of
@@ -64,10 +65,13 @@ class Inputs:
         columns = (*self.one_hot.categories, *self._weather, *columns_known_after(self.horizon))
         return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
-    def features(self) -> Column:
+    def numeric_features(self) -> tuple[str, ...]:
+        """SQL for the features that come before the indicators."""
         ratios = (_clamped(f"{split.pace} / {self.mean_pace}", _PACE_RATIO_RANGE) for split in SPLITS[: self.horizon])
-        numeric = (f"ln({self.mean_pace})", *(f"ln({ratio})" for ratio in ratios), *self._weather)
-        return F.concat(array_of(numeric), self.one_hot.indicators().cast("array<double>"))
+        return (f"ln({self.mean_pace})", *(f"ln({ratio})" for ratio in ratios), *self._weather)
+
+    def features(self) -> Column:
+        return F.concat(array_of(self.numeric_features()), self.one_hot.indicators().cast("array<double>"))
 
     @property
     def _weather(self) -> tuple[str, ...]:
@@ -132,11 +136,13 @@ class Forecast(ABC):
         return cls(inputs, penalty, fitted.intercept, fitted.coefficients.toArray().tolist())
 
     def _linear_predictor(self) -> Column:
-        total = F.lit(self.intercept)
-        if self.coefficients:
-            weights = array_of(tuple(map(sql_double, self.coefficients)))
-            terms = F.zip_with(self.inputs.features(), weights, lambda feature, weight: feature * weight)
-            total = F.aggregate(terms, total, lambda so_far, term: so_far + term)
+        if not self.coefficients:
+            return F.lit(self.intercept)
+        weights = iter(self.coefficients)
+        terms = [f"{sql_double(next(weights))} * {feature}" for feature in self.inputs.numeric_features()]
+        total = F.expr(" + ".join([sql_double(self.intercept), *terms]))
+        for column, values in self.inputs.one_hot.categories.items():
+            total += looked_up(F.col(column), {value: next(weights) for value in values}, otherwise=F.lit(0.0))
         return total
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from splitline.course import DROPPED_OUT, FINISH, FINISHED, LABEL_COLUMNS, SPLIT_COLUMNS, SPLITS
 from splitline.functions import categories, cells
-from splitline.functions.conditions import first_that_holds, renamed
+from splitline.functions.conditions import first_that_holds, looked_up
 from splitline.operators import split_arrays
 from splitline.operators.keyed import with_settled_column
 from splitline.races import Race, by_race, race_has
@@ -81,20 +81,20 @@ def _standard_age(race: Race) -> Column:
         return categories.class_of_coded_age(F.col("age_cat"))
     if race.age_format == "birth_year":
         return categories.class_of_age(F.col("age"))
-    return renamed(F.col("age_cat"), race.age_merges)
+    return looked_up(F.col("age_cat"), race.age_merges)
 
 
 def _standard_state(race: Race) -> Column:
     if race.state_from_times:
         return F.when(F.col("latest_mat") == FINISH.label, FINISHED).otherwise(DROPPED_OUT)
     reported = F.col("race_state")
-    return renamed(reported, race.state_names, categories.capitalised(reported) if race.capitalise_states else reported)
+    return looked_up(reported, race.state_names, categories.capitalised(reported) if race.capitalise_states else reported)
 
 
 def _standard_last_split(race: Race) -> Column:
     if race.last_split_from_times:
         return F.col("latest_mat")
-    return renamed(F.col("last_split"), race.last_split_names)
+    return looked_up(F.col("last_split"), race.last_split_names)
 
 
 def _drop_rules(max_speed: float) -> dict[str, Callable[[Race], Column]]:

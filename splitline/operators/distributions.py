@@ -21,6 +21,10 @@ _FENCE_TOLERANCE = 1e-9
 _CELLS_PER_BANDWIDTH = 32
 _KERNEL_REACH = 8.5
 
+# A sketch of this size is off by less than 0.15 % in rank in 99 of 100 cases.
+_SKETCH_SIZE = 2048
+_SKETCH_SALTS = 1024
+
 
 def histograms(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], bins: int) -> DataFrame:
     """Equal-width bins from the least to the greatest value, empty ones included."""
@@ -125,25 +129,35 @@ def box_summaries(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     )
 
 
-def sketched_quartiles(rows: DataFrame, key: str, columns: Sequence[str], accuracy: int = 1000) -> DataFrame:
-    """Quartiles within ``1 / accuracy`` in rank, per ``key`` and overall (null), from one scan.
+def sketched_quartiles(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Estimated quartiles per ``key`` and overall (null) from one scan. Counts and extremes are exact.
 
-    Only fixed-size sketches are shuffled. Counts and extremes are exact.
+    Each value enters one KLL sketch (Karnin, Lang and Liberty, 2016). Sketches are merged in two
+    steps, so that no task has to take those of all others. They are randomised: two runs may
+    differ within the error.
     """
-    shares = ", ".join(map(str, quantiles.QUARTILES.values()))
-    summaries = tuple(
-        f"""struct(count({name}) AS n, double(min({name})) AS min_value, double(max({name})) AS max_value,
-                   percentile_approx(double({name}), array({shares}), {accuracy}) AS sketch)"""
+    sketches = tuple(
+        f"""struct(count({name}) AS n, double(min({name})) AS least, double(max({name})) AS greatest,
+                   kll_sketch_agg_double(double({name}), {_SKETCH_SIZE}) AS sketch)"""
         for name in columns
     )
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(quantiles.QUARTILES.values())))
     return (
-        rows.rollup(key)
-        .agg(array_of(summaries).alias("summaries"))
-        .select(key, F.posexplode("summaries").alias("column_no", "summary"))
-        .select(key, quantiles.column_name(columns), "summary.*")
-        .where("n > 0")
-        .withColumns({name: F.get("sketch", index) for index, name in enumerate(quantiles.QUARTILES)})
-        .select(key, "column_name", "n", "min_value", *quantiles.QUARTILES, "max_value")
+        rows.withColumn("salt", F.spark_partition_id() % _SKETCH_SALTS)
+        .groupBy(key, "salt")
+        .agg(array_of(sketches).alias("parts"))
+        .select(key, F.posexplode("parts").alias("column_no", "part"))
+        .where("part.n > 0")
+        .groupingSets([[key, "column_no"], ["column_no"]], key, "column_no")
+        .agg(
+            F.sum("part.n").alias("n"),
+            F.min("part.least").alias("min_value"),
+            F.max("part.greatest").alias("max_value"),
+            F.expr(f"kll_merge_agg_double(part.sketch, {_SKETCH_SIZE}) AS sketch"),
+        )
+        .withColumn("estimates", estimates)
+        .withColumns({name: F.get("estimates", index) for index, name in enumerate(quantiles.QUARTILES)})
+        .select(key, quantiles.column_name(columns), "n", "min_value", *quantiles.QUARTILES, "max_value")
     )
 
 

@@ -53,7 +53,7 @@ def arrange(donors: DataFrame, seekers: DataFrame, encoding: DataFrame, block_ro
 
 
 def within_reach(seekers: DataFrame, donors: DataFrame, most_blocks: int, slack: float) -> DataFrame:
-    """One row per seeker and ``block`` that may hold a donor ``slack`` times nearer than the seeker's limit.
+    """Each seeker's key with every ``block`` that may hold a donor ``slack`` times nearer than its limit.
 
     A donor is the smallest box. At a split that it lacks, its box has no bounds: it is as near
     there as anyone can be.
@@ -71,7 +71,7 @@ def within_reach(seekers: DataFrame, donors: DataFrame, most_blocks: int, slack:
 
     # Plain columns that can't be null keep the first test short enough for the JVM to compile.
     flat = seekers.selectExpr(
-        "*",
+        *("edition_id", "row_id", *_CATEGORIES, "known", "n_categories", "limits"),
         "array_max(limits) AS widest_limit",
         *(f"coalesce(paces[{i}], 0D) AS pace_{i}" for i in _POSITIONS),
         *(f"coalesce(getbit(known, {i}) / scales[{i}], 0D) AS weight_{i}" for i in _POSITIONS),
@@ -82,7 +82,7 @@ def within_reach(seekers: DataFrame, donors: DataFrame, most_blocks: int, slack:
         children = visits.withColumnRenamed("block", "parent").join(boxes, ["edition_id", "parent"])
         near = with_settled_column(children.where(_may_beat("widest_limit", slack)), "is_of_use", F.expr(is_of_use))
         visits = near.where("is_of_use").selectExpr(*flat.columns, "box AS block")
-    return visits.selectExpr(*seekers.columns, "block")
+    return visits.select("edition_id", "row_id", "block")
 
 
 def _with_curve_keys(runners: DataFrame, encoding: DataFrame) -> DataFrame:
@@ -112,7 +112,8 @@ def _with_curve_keys(runners: DataFrame, encoding: DataFrame) -> DataFrame:
 
 def _enclosing_boxes(boxes: DataFrame) -> DataFrame:
     """One box around each parent's boxes. ``offered`` has a bit for each split that any donor in it has."""
-    corners = (f"{side}({side}_{name}) AS {side}_{name}" for name in (*_CATEGORIES, *_POSITIONS) for side in _SIDES)
+    corners = [f"{side}({side}_{name}) AS {side}_{name}" for name in _CATEGORIES for side in _SIDES]
+    corners += [f"coalesce({side}({side}_{i}), {_SIDES[side]}) AS {side}_{i}" for i in _POSITIONS for side in _SIDES]
     enclosing = boxes.groupBy("edition_id", F.col("parent").alias("box")).agg(
         F.bit_or("offered").alias("offered"), *map(F.expr, corners)
     )

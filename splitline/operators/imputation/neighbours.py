@@ -54,12 +54,7 @@ def nearest_donor_fills(
         found = _search(seekers, donors, ["edition_id"], neighbours)
     else:
         arranged = blocks.arrange(donors, seekers, encoding, block_rows)
-        home_visits = arranged.seekers.withColumn("block", F.explode("homes"))
-        at_home = checkpoint(_visit(home_visits, arranged.donors, neighbours, block_rows))
-        limited = checkpoint(arranged.seekers.drop("limits").join(_limits(at_home, neighbours), _SEEKER, "left"))
-        away = blocks.within_reach(_with_limits(limited), arranged.donors, most_blocks, slack)
-        away_visits = away.where("NOT array_contains(homes, block)")
-        found = at_home.union(_visit(away_visits, arranged.donors, neighbours, block_rows))
+        found = _search_blocks(arranged, neighbours, slack, block_rows, most_blocks)
 
     nearest_first = Window.partitionBy(*_SEEKER, "split_no").orderBy("distance", "donor_id")
     fills = (
@@ -84,6 +79,18 @@ def _seekers(profiles: DataFrame, encoding: DataFrame) -> DataFrame:
     return _with_limits(with_gaps.withColumn("found", unlimited)).where("array_max(limits) IS NOT NULL")
 
 
+def _search_blocks(
+    arranged: blocks.Blocks, neighbours: int, slack: float, block_rows: int, most_blocks: int
+) -> DataFrame:
+    """Candidates from each seeker's home blocks, and from the other blocks that those leave within reach."""
+    donors, seekers = arranged
+    at_home = checkpoint(_visit(seekers.withColumn("block", F.explode("homes")), donors, neighbours, block_rows))
+    limited = checkpoint(_with_limits(seekers.join(_limits(at_home, neighbours), _SEEKER, "left")))
+    reachable = checkpoint(blocks.within_reach(limited, donors, most_blocks, slack))
+    away = limited.join(reachable, _SEEKER).where("NOT array_contains(homes, block)")
+    return at_home.union(_visit(away, donors, neighbours, block_rows))
+
+
 def _limits(found: DataFrame, neighbours: int) -> DataFrame:
     """Per seeker, the distance of the k-th donor ``found`` for each split that has so many."""
     return (
