@@ -79,12 +79,15 @@ def assemble_close_scrapes(results: DataFrame, splits: DataFrame, max_delay: str
     return expand_splits(pairs.where(near).where(apart <= MAX_HOURS_BETWEEN_HALVES * 3600 * 10**6))
 
 
+def unmatched_runners(results: DataFrame, splits: DataFrame) -> DataFrame:
+    """The runners that the join loses, with the feed that lacks them as ``reason``."""
+    lost = _rows_per_runner(results, splits).where("results = 0 OR splits = 0")
+    return lost.selectExpr(*RUNNER_KEY, "IF(results = 0, 'no_result_row', 'no_split_row') AS reason")
+
+
 def audit_join(results: DataFrame, splits: DataFrame) -> DataFrame:
     """What the join loses and multiplies in each edition, from counts alone and without joining."""
-    sides = results.selectExpr(*RUNNER_KEY, "true AS is_result").union(splits.selectExpr(*RUNNER_KEY, "false"))
-    runners = sides.groupBy(*RUNNER_KEY).agg(
-        F.expr("count_if(is_result) AS results"), F.expr("count_if(NOT is_result) AS splits")
-    )
+    runners = _rows_per_runner(results, splits)
     pairs = F.col("results") * F.col("splits")
     return runners.groupBy("edition_id").agg(
         F.sum("results").alias("n_result_rows"),
@@ -97,6 +100,13 @@ def audit_join(results: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
+def _rows_per_runner(results: DataFrame, splits: DataFrame) -> DataFrame:
+    sides = results.selectExpr(*RUNNER_KEY, "true AS is_result").union(splits.selectExpr(*RUNNER_KEY, "false"))
+    return sides.groupBy(*RUNNER_KEY).agg(
+        F.expr("count_if(is_result) AS results"), F.expr("count_if(NOT is_result) AS splits")
+    )
+
+
 def _pieces(text: Column) -> Column:
     """Translating is slow and few texts need it, so the others are told apart first."""
     is_bare = text.rlike(rf"\A[^{re.escape(_LIST_CHARACTERS)}]*+\z")

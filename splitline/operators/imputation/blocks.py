@@ -1,7 +1,7 @@
 """Cutting a large edition into bounded blocks of similar runners, and finding the blocks worth searching.
 
 Runners are sorted by category, by which splits they have, and along a Z-order curve through their
-paces; consecutive runners form a block. A block is summarised by its bounding box, and boxes by
+early paces; consecutive runners form a block. A block is summarised by its bounding box, and boxes by
 larger boxes, so a seeker reaches the blocks near it through a few equi-joins.
 """
 
@@ -22,8 +22,10 @@ _POSITIONS = range(len(SPLITS))
 _PROFILE = ("edition_id", "row_id", "gender", "age_cat", "paces", "known")
 _CATEGORIES = ("gender", "age_cat")
 _SIDES = {"min": "double('-inf')", "max": "double('inf')"}
-# Ten paces of six bits fill one sort key; a second key orders the runners within a cell of the first.
-_BITS = 6
+# Most seekers are drop-outs, who have only early paces. Ordering by just those halves the blocks searched.
+_CURVE_SPLITS = 5
+# A pace becomes a cell number of two such digits, so that five paces fit one sort key.
+_DIGIT_BITS = 6
 # The curve covers this many interquartile ranges on either side of the median.
 _CURVE_REACH = 4
 
@@ -44,8 +46,9 @@ def arrange(donors: DataFrame, seekers: DataFrame, encoding: DataFrame, block_ro
     guests = seekers.join(usual_splits, "edition_id").withColumn("known", F.expr(suppliers))
     everyone = donors.selectExpr(*_PROFILE, "1 AS is_donor").union(guests.selectExpr(*_PROFILE, "0 AS is_donor"))
 
-    order = ["gender", "age_cat", "known", "coarse", "fine", "row_id", "is_donor"]
-    counted = running_totals(_with_curve_keys(everyone, encoding), ["edition_id"], order, position=F.col("is_donor"))
+    order = ["gender", "age_cat", "known", "curve", "row_id", "is_donor"]
+    on_curve = _with_curve_position(everyone, encoding)
+    counted = running_totals(on_curve, ["edition_id"], order, position=F.col("is_donor"))
     block = f"greatest(position - 1, 0) DIV {block_rows} AS block"
     placed = checkpoint(counted.selectExpr(*_PROFILE, "is_donor", block))
     homes = placed.where("is_donor = 0").groupBy("edition_id", "row_id").agg(F.collect_set("block").alias("homes"))
@@ -85,28 +88,24 @@ def within_reach(seekers: DataFrame, donors: DataFrame, most_blocks: int, slack:
     return visits.select("edition_id", "row_id", "block")
 
 
-def _with_curve_keys(runners: DataFrame, encoding: DataFrame) -> DataFrame:
-    """Add ``coarse`` and ``fine``, the position on the curve. Missing paces count as the runner's mean."""
-    n_digits = 1 << _BITS
+def _with_curve_position(runners: DataFrame, encoding: DataFrame) -> DataFrame:
+    """Add ``curve``, the interleaved bits of the scaled early paces. For a missing pace, another stands in."""
+    axes, n_digits = range(_CURVE_SPLITS), 1 << _DIGIT_BITS
     n_cells = n_digits * n_digits
-    scaled = "transform(paces, (pace, i) -> (pace - centres[i]) / scales[i])"
-    mean = "aggregate(scaled, 0D, (total, x) -> total + coalesce(x, 0D)) / greatest(size(array_compact(scaled)), 1)"
-    cell = f"int(least(greatest((coalesce(x, mean) / {_CURVE_REACH} + 1) * {n_cells // 2}, 0), {n_cells - 1}))"
-    spaced_out = (sum((digit >> bit & 1) << bit * len(SPLITS) for bit in range(_BITS)) for digit in range(n_digits))
+    stand_ins = ", ".join(f"scaled_{i}" for i in axes)
+    offsets = (f"(coalesce(scaled_{i}, {stand_ins}, 0D) / {_CURVE_REACH} + 1) * {n_cells // 2}" for i in axes)
+    spaced_out = (sum((digit >> bit & 1) << bit * len(axes) for bit in range(_DIGIT_BITS)) for digit in range(n_digits))
     lookup = f"array({', '.join(f'{bits}L' for bits in spaced_out)})"
 
-    def interleaved(digit: str) -> str:
-        return f"aggregate(cells, 0L, (key, cell) -> key * 2 + {lookup}[{digit}])"
+    def bits_of(i: int) -> str:
+        high, low = f"{lookup}[shiftright(cell_{i}, {_DIGIT_BITS})]", f"{lookup}[cell_{i} % {n_digits}]"
+        return f"shiftleft(shiftleft({high}, {_DIGIT_BITS * len(axes)}) | {low}, {len(axes) - 1 - i})"
 
-    with_scaled = runners.join(encoding, "edition_id").withColumn("scaled", F.expr(scaled))
     return (
-        with_settled_column(with_scaled, "mean", F.expr(mean))
-        .withColumn("cells", F.expr(f"transform(scaled, x -> {cell})"))
-        .selectExpr(
-            *runners.columns,
-            f"{interleaved(f'shiftright(cell, {_BITS})')} AS coarse",
-            f"{interleaved(f'cell % {n_digits}')} AS fine",
-        )
+        runners.join(encoding, "edition_id")
+        .selectExpr(*runners.columns, *(f"(paces[{i}] - centres[{i}]) / scales[{i}] AS scaled_{i}" for i in axes))
+        .selectExpr("*", *(f"int(least(greatest({x}, 0), {n_cells - 1})) AS cell_{i}" for i, x in enumerate(offsets)))
+        .selectExpr(*runners.columns, f"{' | '.join(map(bits_of, axes))} AS curve")
     )
 
 

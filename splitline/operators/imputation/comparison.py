@@ -9,8 +9,9 @@ from splitline.course import FINISH, IMPUTERS, SPLITS
 from splitline.functions.categories import dropped_out, runner_type
 from splitline.functions.conditions import all_of
 from splitline.operators.imputation.completion import IMPUTERS_BY_NAME
-from splitline.operators.imputation.encoding import fit_editions
+from splitline.operators.imputation.encoding import IMPUTER_INPUTS, fit_editions
 from splitline.session import concurrently
+from splitline.sources.scratch import checkpoint
 
 _SECOND_HALF = SPLITS[5:]
 
@@ -25,9 +26,8 @@ def holdout_errors(runners: DataFrame, one_in: int = 20) -> DataFrame:
     truth = runners.where(held_out).selectExpr(
         "edition_id", "row_id", f"stack({len(_SECOND_HALF)}, {hidden}) AS (split_no, true_pace)"
     )
-    masked = runners.withColumns(
-        {split.pace: F.when(held_out, None).otherwise(F.col(split.pace)) for split in _SECOND_HALF}
-    )
+    blanked = {split.pace: F.when(held_out, None).otherwise(F.col(split.pace)) for split in _SECOND_HALF}
+    masked = checkpoint(runners.withColumns(blanked).selectExpr(*IMPUTER_INPUTS))
     encoding = fit_editions(masked)
 
     def fills_of(method: str) -> DataFrame:

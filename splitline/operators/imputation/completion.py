@@ -9,6 +9,7 @@ from splitline.operators import split_arrays
 from splitline.operators.imputation.chained import chained_fills
 from splitline.operators.imputation.encoding import has_pace_gap, median_fills
 from splitline.operators.imputation.neighbours import nearest_donor_fills
+from splitline.operators.keyed import with_settled_column
 from splitline.operators.validation import is_missing
 
 IMPUTERS_BY_NAME = {"median": median_fills, "knn": nearest_donor_fills, "iter": chained_fills}
@@ -44,11 +45,12 @@ def complete(runners: DataFrame, fills: DataFrame) -> DataFrame:
             "splits", lambda split: F.when(split["is_missing"], cells.speed_of(split["pace"])).otherwise(split["speed"])
         ),
     }
+    marked = with_settled_column(runners, "has_gap", has_pace_gap())
     rebuilt = (
-        runners.where(has_pace_gap())
+        marked.where("has_gap")
         .join(by_runner, _ROW, "left")
         .withColumn("splits", splits)
         .withColumns(arrays)
         .selectExpr(*(name for name in runners.columns if name not in SPLIT_COLUMNS), *split_arrays.UNPACKED)
     )
-    return runners.where(~has_pace_gap()).unionByName(rebuilt)
+    return marked.where("NOT has_gap").drop("has_gap").unionByName(rebuilt)

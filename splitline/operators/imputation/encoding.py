@@ -8,6 +8,8 @@ from splitline.operators import quantiles
 from splitline.operators.keyed import broadcast_if_small
 from splitline.operators.split_arrays import array_of
 
+IMPUTER_INPUTS = ("edition_id", "row_id", "gender", "age_cat", *PACE_COLUMNS)
+
 _CATEGORY_LISTS = {"gender": "genders", "age_cat": "age_classes"}
 
 
@@ -32,12 +34,9 @@ def fit_editions(runners: DataFrame) -> DataFrame:
     categories = (
         runners.unpivot(["edition_id", "row_id"], list(_CATEGORY_LISTS), "category", "value")
         .groupBy("edition_id", "category", "value")
-        .agg(F.min("row_id").alias("first_row"), F.count("*").alias("n_rows"))
+        .agg(F.min("row_id").alias("first_row"))
         .groupBy("edition_id")
-        .agg(
-            F.expr("sum(n_rows) FILTER (WHERE category = 'gender') AS n_rows"),
-            *(in_order_of_appearance(category).alias(name) for category, name in _CATEGORY_LISTS.items()),
-        )
+        .agg(*(in_order_of_appearance(category).alias(name) for category, name in _CATEGORY_LISTS.items()))
     )
     return broadcast_if_small(categories.join(scaling, "edition_id", "left"))
 

@@ -49,7 +49,8 @@ def nearest_donor_fills(
     donors = checkpoint(pace_profiles(runners).withColumn("copy_no", copy_no).where(F.col("copy_no") <= neighbours))
     seekers = _seekers(donors.where("copy_no = 1"), encoding)
 
-    most_blocks = math.ceil((encoding.agg(F.max("n_rows")).first()[0] or 0) / block_rows)
+    largest_edition = donors.groupBy("edition_id").count().agg(F.max("count")).first()[0] or 0
+    most_blocks = math.ceil(largest_edition / block_rows)
     if most_blocks <= _UNSORTED_BLOCKS:
         found = _search(seekers, donors, ["edition_id"], neighbours)
     else:

@@ -15,7 +15,7 @@ from splitline.plans.crawl import write_result_feed, write_split_feed
 from splitline.plans.imputation import completion_stage, write_completed
 from splitline.plans.publishing import publish
 from splitline.sources import schemas
-from splitline.sources.output import BY_RACE_AND_YEAR, Output
+from splitline.sources.output import BY_EDITION_ID, BY_RACE_AND_YEAR, Output
 from splitline.sources.progress import Progress
 from splitline.sources.scratch import checkpoint
 from splitline.sources.study import COMPLETED, Study
@@ -81,9 +81,15 @@ def rebuild_study_from_feeds(
     """
     tables, output = RaceTables(spark, data_dir, races, years), Output(spark, output_dir)
 
+    def both_feeds(editions: list[Edition]) -> list[DataFrame]:
+        return [of_editions(tables.read(name), editions) for name in ("result_rows", "split_rows")]
+
     def assemble(editions: list[Edition]) -> None:
-        results, splits = (of_editions(tables.read(name), editions) for name in ("result_rows", "split_rows"))
-        _write_raw_runners(feeds.latest_scrapes(results), feeds.latest_scrapes(splits), tables, editions, output)
+        _write_raw_runners(*map(feeds.latest_scrapes, both_feeds(editions)), tables, editions, output)
+
+    def quarantine_unmatched(editions: list[Edition]) -> None:
+        unmatched = feeds.unmatched_runners(*both_feeds(editions)).withColumn("stage", F.lit("raw"))
+        output.write_editions(unmatched, "quarantine/raw", editions, BY_EDITION_ID)
 
     def check(editions: list[Edition]) -> None:
         checks = validation.check_editions(output.read_editions("clean", schemas.TYPED_RUNNERS, editions))
@@ -96,7 +102,7 @@ def rebuild_study_from_feeds(
         publish(Study(output).read(COMPLETED, editions), tables.narrowed_to(editions), output)
 
     steps = [
-        {"raw": assemble},
+        {"raw": assemble, "unmatched": quarantine_unmatched},
         {"clean": partial(_clean, output)},
         {"check": check, **{completion_stage(imputer): partial(impute, imputer) for imputer in IMPUTERS}},
         {"extend": extend},

@@ -10,7 +10,7 @@ from splitline.operators import repairs, validation
 from splitline.operators.imputation import comparison
 from splitline.operators.imputation.chained import chained_fills
 from splitline.operators.imputation.completion import IMPUTERS_BY_NAME, complete
-from splitline.operators.imputation.encoding import encode, fit_editions
+from splitline.operators.imputation.encoding import IMPUTER_INPUTS, encode, fit_editions
 from splitline.operators.imputation.neighbours import nearest_donor_fills
 from splitline.races import race_has
 from splitline.session import concurrently
@@ -156,7 +156,8 @@ def _complete_runners(tables: RaceTables, output: Output, imputer: str, strict:
 
 
 def _complete_and_check(runners: DataFrame, imputer: str, strict: bool) -> DataFrame:
-    fills = IMPUTERS_BY_NAME[imputer](runners, fit_editions(runners))
+    paces = checkpoint(runners.selectExpr(*IMPUTER_INPUTS))
+    fills = IMPUTERS_BY_NAME[imputer](paces, fit_editions(paces))
     checked = checkpoint(validation.with_validity(complete(runners, fills)))
     if strict:
         validation.require_no_losses(validation.losses_by_state(checked))

@@ -11,8 +11,8 @@ from pyspark.sql.types import DoubleType
 from splitline.sources import files, schemas
 
 MAX_BROADCAST_FILE_BYTES = 8 << 20
-# Spark gives a scan no more than one task for this many bytes on disk.
-_MIN_SCAN_TASK_BYTES = 4 << 20
+# The fewest and the most bytes on disk that Spark usually gives to one scan task.
+_BYTES_PER_SCAN_TASK = (4 << 20, 128 << 20)
 
 
 class Edition(NamedTuple):
@@ -92,14 +92,18 @@ class RaceTables:
     def read_for_parsing(self, name: str) -> DataFrame:
         """Like `read`, for text that costs far more to parse than its size on disk suggests.
 
-        A table too small to give every core a scan task is spread over the cores. Larger tables
+        A table too small to give half of the cores a scan task is spread over all. Larger tables
         are not shuffled.
         """
-        rows = self.read(name)
+        rows, path = self.read(name), self.path(name)
         cores = self.spark.sparkContext.defaultParallelism
-        if files.is_smaller_than(self.spark, self.path(name), cores * _MIN_SCAN_TASK_BYTES // 2):
-            return rows.repartition(cores, *rows.columns[:2])
-        return rows
+        least, most = (cores * size // 2 for size in _BYTES_PER_SCAN_TASK)
+        leaves_cores_idle = files.is_smaller_than(self.spark, path, least) or (
+            # Between the two sizes it depends on how many row groups the files have.
+            files.is_smaller_than(self.spark, path, most)
+            and rows.select(F.spark_partition_id()).distinct().count() <= cores // 2
+        )
+        return rows.repartition(cores) if leaves_cores_idle else rows
 
     def with_race(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Append ``race`` and ``race_year``. Rows of unknown editions stay only with ``how="left"``."""

@@ -80,3 +80,4 @@ def test_a_stopped_study_resumes_and_accounts_for_every_row(spark, sample_dir, m
         assert (account["knn_rows"], account["status"]) == (n_knn[key], status.get(key, "unpaired"))
         assert n_extended[key] == (account["knn_rows"] + account["iter_rows"]) * (account["status"] == "published")
     assert spark.read.parquet(f"{out}/edition_checks").count() == len(n_clean)
+    assert spark.read.parquet(f"{out}/quarantine/raw").count() == len(results) + len(splits) - 2 * len(raw)
