@@ -60,9 +60,7 @@ class Scaler:
     scales: dict[str, float | None]
 
     @classmethod
-    def robust(
-        cls, counts: DataFrame, columns: Sequence[str], through: Callable[[str], Column] | None = None
-    ) -> "Scaler":
+    def robust(cls, counts: DataFrame, columns: Sequence[str], through: Callable[[str], Column] = F.col) -> "Scaler":
         """Centre on the median and divide by the interquartile range, of the values ``through`` a function."""
         found = quantiles.quartiles(only_columns(counts, columns), [], through).collect()
         return cls._of(columns, {row.column_name: (row.q2, row.q3 - row.q1) for row in found})

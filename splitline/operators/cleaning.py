@@ -88,7 +88,8 @@ def _standard_state(race: Race) -> Column:
     if race.state_from_times:
         return F.when(F.col("latest_mat") == FINISH.label, FINISHED).otherwise(DROPPED_OUT)
     reported = F.col("race_state")
-    return looked_up(reported, race.state_names, categories.capitalised(reported) if race.capitalise_states else reported)
+    unlisted = categories.capitalised(reported) if race.capitalise_states else reported
+    return looked_up(reported, race.state_names, otherwise=unlisted)
 
 
 def _standard_last_split(race: Race) -> Column:

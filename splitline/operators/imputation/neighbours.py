@@ -120,6 +120,7 @@ def _visit(visits: DataFrame, donors: DataFrame, neighbours: int, block_rows: in
 
 
 def _search(seekers: DataFrame, donors: DataFrame, keys: list[str], neighbours: int) -> DataFrame:
+    # Both sides come from one table, and only fresh aliases let Spark tell their columns apart.
     asking = seekers.select(*(F.col(name).alias(name) for name in (*keys, *SEEKER_COLUMNS))).groupBy(*keys)
     offering = donors.select(*(F.col(name).alias(name) for name in (*keys, *DONOR_COLUMNS))).groupBy(*keys)
     return asking.cogroup(offering).applyInArrow(

@@ -1,7 +1,8 @@
-"""Exact quantiles by selection.
+"""Exact quantiles of groups of any size.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. Here values are counted
-per bucket first, and only the few buckets that hold a wanted rank are ever sorted.
+Spark's ``percentile`` gathers all distinct values of a group in one task, so it is used only after
+checking that they are few. Otherwise quantiles are found by selection: values are counted per
+bucket, and only the few buckets that hold a wanted rank are ever sorted.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,6 +15,7 @@ from splitline.operators.keyed import broadcast_if_small
 from splitline.sources.scratch import checkpoint
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
+MAX_VALUES_PER_TASK = 200_000
 
 # Buckets of about 0.02 % of the value: no range needs to be known, and outliers don't widen them.
 _BUCKETS_PER_E_FOLD = 4096
@@ -42,9 +44,7 @@ def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     return checkpoint(counts.select(*keys, column_name(columns), "value", "weight"))
 
 
-def values_at_ranks(
-    counts: DataFrame, keys: Sequence[str], bucket: Column, ranks: Mapping[str, Column]
-) -> DataFrame:
+def values_at_ranks(counts: DataFrame, keys: Sequence[str], bucket: Column, ranks: Mapping[str, Column]) -> DataFrame:
     """Per group its size ``n`` and, for each rank, the ``value`` there; null if there is no such rank.
 
     Args:
@@ -76,13 +76,25 @@ def values_at_ranks(
 
 
 def quartiles(
-    counts: DataFrame, keys: Sequence[str], through: Callable[[str], Column] | None = None
+    counts: DataFrame,
+    keys: Sequence[str],
+    through: Callable[[str], Column] = F.col,
+    max_values_per_task: int = MAX_VALUES_PER_TASK,
 ) -> DataFrame:
     """``n`` and the linearly interpolated ``q1``, ``q2`` and ``q3`` per group and column of `value_counts`.
 
     ``through`` gives the quartiles of an increasing function of the values instead; it is called
     with the name of a column of values.
     """
+    series = [*keys, "column_name"]
+    if counts.groupBy(*series).count().where(F.col("count") > max_values_per_task).isEmpty():
+        found = F.percentile(through("value"), list(QUARTILES.values()), F.col("weight")).alias("found")
+        named = (f"found[{index}] AS {name}" for index, name in enumerate(QUARTILES))
+        return counts.groupBy(*series).agg(F.sum("weight").alias("n"), found).selectExpr(*series, "n", *named)
+    return _quartiles_by_selection(counts, series, through)
+
+
+def _quartiles_by_selection(counts: DataFrame, keys: Sequence[str], through: Callable[[str], Column]) -> DataFrame:
     value = F.col("value")
     bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_E_FOLD)
     ranks = {
@@ -90,11 +102,9 @@ def quartiles(
         for name, share in QUARTILES.items()
         for side in ("floor", "ceil")
     }
-    found = values_at_ranks(counts, [*keys, "column_name"], bucket, ranks)
-    if through:
-        found = found.withColumns({name: through(name) for name in ranks})
+    found = values_at_ranks(counts, keys, bucket, ranks).withColumns({name: through(name) for name in ranks})
     interpolated = (
         f"{name}_floor + ({name}_ceil - {name}_floor) * ((n - 1) * {share}D % 1) AS {name}"
         for name, share in QUARTILES.items()
     )
-    return found.selectExpr(*keys, "column_name", "n", *interpolated)
+    return found.selectExpr(*keys, "n", *interpolated)

@@ -23,6 +23,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def count_entries(spark: SparkSession, folder: str) -> int:
+    system, location = _open(spark, folder)
+    return len(system.listStatus(location))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if there is no such folder."""
     system, location = _open(spark, folder)

@@ -10,7 +10,7 @@ from splitline.course import IMPUTERS
 from splitline.sources import schemas
 from splitline.sources.output import BY_RACE_AND_YEAR, Output
 from splitline.sources.progress import Progress
-from splitline.sources.tables import Edition
+from splitline.sources.tables import Edition, of_editions
 
 log = logging.getLogger(__name__)
 
@@ -56,17 +56,17 @@ class Study:
         if data_set == EXTENDED:
             visible = self._progress.finished(_VISIBLE)
             editions = [edition for edition in editions if edition.edition_id in visible]
-        return self._output.read_editions(data_set, _SCHEMAS[data_set], editions, self._format)
+        return of_editions(self._output.read_editions(data_set, _SCHEMAS[data_set], editions, self._format), editions)
 
     def load(
         self, data_set: str, editions: Sequence[Edition], imputer: str | None = None, warn: bool = False
     ) -> DataFrame:
         """The rows of one imputer, or of both, in those of the editions that have both sets."""
         self.check_names(data_set, imputer)
-        folders = {tuple(row) for row in self.read(data_set, editions).select(*_LAYOUT).distinct().collect()}
+        stored = set(self.read(data_set, editions).select("edition_id", "imputer").distinct().collect())
         paired = []
         for edition in editions:
-            if lacking := [name for name in IMPUTERS if (edition.race, edition.race_year, name) not in folders]:
+            if lacking := [name for name in IMPUTERS if (edition.edition_id, name) not in stored]:
                 level = logging.WARNING if warn else logging.DEBUG
                 log.log(level, "skipping %s %d: no %s set of %s", edition.race, edition.race_year, data_set, lacking)
             else:

@@ -32,7 +32,8 @@ def test_running_totals_span_ranges_of_a_hot_group(spark):
     assert result["so_far_total"].equals(groups.transform("sum").sort_index())
 
 
-def test_quartiles_are_exact_however_the_values_lie(spark):
+@pytest.mark.parametrize("max_values_per_task", [10, 10_000])
+def test_quartiles_are_exact_however_the_values_lie(spark, max_values_per_task):
     chance = np.random.default_rng(2)
     samples = {
         "one": [3.0],
@@ -43,10 +44,12 @@ def test_quartiles_are_exact_however_the_values_lie(spark):
     }
     table = pd.concat(pd.DataFrame({"grp": name, "x": values}) for name, values in samples.items())
     rows = spark.createDataFrame(table)
-    found = quantiles.quartiles(quantiles.value_counts(rows, ["grp"], ["x"]), ["grp"]).collect()
+    counts = quantiles.value_counts(rows, ["grp"], ["x"])
+    found = quantiles.quartiles(counts, ["grp"], F.cbrt, max_values_per_task).collect()
     assert len(found) == len(samples)
     for row in found:
-        assert (row.q1, row.q2, row.q3) == pytest.approx(np.quantile(samples[row.grp], [0.25, 0.5, 0.75]), rel=1e-14)
+        expected = np.quantile(np.cbrt(samples[row.grp]), [0.25, 0.5, 0.75])
+        assert (row.n, row.q1, row.q2, row.q3) == pytest.approx((len(samples[row.grp]), *expected), rel=1e-14)
 
 
 def test_split_densities(spark, damaged_dir):
