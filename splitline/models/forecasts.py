@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from splitline.course import COURSE_KM, FINISH, SPLITS, WEATHER_COLUMNS, columns_known_after
 from splitline.functions.categories import dropout_label
 from splitline.functions.conditions import looked_up
-from splitline.models.scaling import OneHot, sql_double
+from splitline.functions.sql_text import array_of, sql_double
+from splitline.models.scaling import OneHot
 from splitline.operators.folds import TRAIN, VALIDATION
-from splitline.operators.split_arrays import array_of
 from splitline.session import concurrently
 
 CATEGORY_COLUMNS = ("gender", "age_cat")

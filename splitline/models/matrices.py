@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from splitline.course import DNF_COLUMNS, FINISH, SPLIT_COLUMNS, WEATHER_COLUMNS, columns_known_after
 from splitline.functions.categories import dropout_label
+from splitline.functions.sql_text import array_of
 from splitline.models.power import PowerTransform
 from splitline.models.scaling import OneHot, Scaler, describe
 from splitline.operators.folds import TRAIN, Folds
 from splitline.operators.quantiles import value_counts
-from splitline.operators.split_arrays import array_of
 from splitline.session import concurrently
 
 # The columns that describe a runner's edition, for each kind of model.

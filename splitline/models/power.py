@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from splitline.models.scaling import only_columns, sql_double, sql_per_column
+from splitline.functions.sql_text import sql_double, sql_per_column
+from splitline.models.scaling import only_columns
 
 POWER_RANGE = (-2.0, 2.0)
 MAX_TOLERATED_SKEWNESS = 0.1

@@ -11,23 +11,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from splitline.errors import DataQualityError
+from splitline.functions.sql_text import sql_double, sql_per_column
 from splitline.operators import quantiles
 from splitline.operators.distributions import sample_skewness
 
 MAX_INDICATORS = 10_000
 
 
-def sql_double(value: float | None) -> str:
-    """A SQL literal that reads back as exactly this double."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
-
-
-def sql_per_column(values: Mapping[str, float | None]) -> str:
-    """SQL for the value that belongs to a row's ``column_name``; null for other columns."""
-    pairs = ", ".join(f"'{name}', {sql_double(value)}" for name, value in values.items())
-    return f"try_element_at(map({pairs}), column_name)" if values else sql_double(None)
-
-
 def only_columns(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = ", ".join(f"'{name}'" for name in columns)
     return counts.where(f"column_name IN ({names})")

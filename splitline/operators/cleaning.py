@@ -14,7 +14,7 @@ from splitline.course import DROPPED_OUT, FINISH, FINISHED, LABEL_COLUMNS, SPLIT
 from splitline.functions import categories, cells
 from splitline.functions.conditions import first_that_holds, looked_up
 from splitline.operators import split_arrays
-from splitline.operators.keyed import with_settled_column
+from splitline.operators.hints import with_settled_column
 from splitline.races import Race, by_race, race_has
 
 KEPT = "kept"

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from splitline.functions.sql_text import array_of
 from splitline.operators import quantiles
-from splitline.operators.keyed import broadcast_if_small
-from splitline.operators.split_arrays import array_of
+from splitline.operators.hints import broadcast_if_small
 
 WHISKER_REACH = 1.5
 _FENCE_TOLERANCE = 1e-9
@@ -136,7 +136,7 @@ def sketched_quartiles(rows: DataFrame, key: str, columns: Sequence[str]) -> Dat
     steps, so that no task has to take those of all others. They are randomised: two runs may
     differ within the error.
     """
-    sketches = tuple(
+    sketches = (
         f"""struct(count({name}) AS n, double(min({name})) AS least, double(max({name})) AS greatest,
                    kll_sketch_agg_double(double({name}), {_SKETCH_SIZE}) AS sketch)"""
         for name in columns

@@ -9,8 +9,8 @@ from splitline.course import DNF_COLUMNS, DROPPED_OUT, FINISH, FINISHED, INTERME
 from splitline.functions.categories import dropped_out
 from splitline.functions.cells import rounded_percent
 from splitline.functions.conditions import first_that_holds
+from splitline.functions.sql_text import array_of
 from splitline.operators import quantiles
-from splitline.operators.split_arrays import array_of
 
 # Greatest pace of each kind of slowdown, in percent of the pace over the first five kilometres.
 _SLOWDOWNS = {"steady": 105, "fading": 120}
@@ -55,7 +55,7 @@ def hazard_by_slowdown(runners: DataFrame) -> DataFrame:
     """The share of runners who stop at each split, by how much they have slowed since the start."""
     first_pace = F.col(SPLITS[0].pace).cast("long")
     within = {name: F.col("pace").cast("long") * 100 <= first_pace * limit for name, limit in _SLOWDOWNS.items()}
-    later_paces = array_of(tuple(split.pace for split in INTERMEDIATE_SPLITS[1:]))
+    later_paces = array_of(split.pace for split in INTERMEDIATE_SPLITS[1:])
     return (
         _starters(runners)
         .where(first_pace > 0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitline.functions.categories import runner_type
-from splitline.operators.keyed import broadcast_if_small
+from splitline.operators.hints import broadcast_if_small
 from splitline.operators.ranking import running_totals, with_places
 
 DECISION_THRESHOLD = 0.5

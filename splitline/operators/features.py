@@ -7,7 +7,7 @@ from splitline.course import FINISH, IMPUTERS, WEATHER_COLUMNS
 from splitline.functions.categories import runner_type
 from splitline.functions.conditions import any_of, first_that_holds, null_cells
 from splitline.operators.dropouts import dnf_shares_wide
-from splitline.operators.keyed import broadcast_if_small
+from splitline.operators.hints import broadcast_if_small
 from splitline.sources import schemas
 
 PUBLISHED = "published"

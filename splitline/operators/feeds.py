@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitline.course import SPLIT_KEYS, SPLITS
-from splitline.operators.keyed import newest_per_key
-from splitline.operators.ranking import with_places
-from splitline.operators.split_arrays import array_of
+from splitline.functions.sql_text import array_of
+from splitline.operators.ranking import newest_per_key, with_places
 from splitline.sources.schemas import RUNNER_KEY
 
 MAX_HOURS_BETWEEN_HALVES = 7 * 24
@@ -44,7 +43,7 @@ def with_row_ids(runners: DataFrame) -> DataFrame:
 
 def expand_splits(rows: DataFrame) -> DataFrame:
     """Replace each split's list text by its time, pace and speed. Splits the table lacks come out null."""
-    texts = array_of(tuple(key if key in rows.columns else "string(NULL)" for key in SPLIT_KEYS))
+    texts = array_of(key if key in rows.columns else "string(NULL)" for key in SPLIT_KEYS)
     cells = [
         f"get(pieces[{split.number - 1}], {index}) AS {name}"
         for split in SPLITS

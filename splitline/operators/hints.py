@@ -1,6 +1,4 @@
-"""Joins and per-key selections that hold up when one key has a large share of the rows."""
-
-from collections.abc import Sequence
+"""The two places where the optimizer needs to be told something that it can't know."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +18,6 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
-def newest_per_key(
-    rows: DataFrame, keys: Sequence[str], recency: Sequence[Column | str], **totals: Column
-) -> DataFrame:
-    """Each key's row with the greatest ``recency``, taken whole, and any ``totals`` over all its rows.
-
-    This is an aggregate and not a window, so every task reduces a key to one row before the shuffle.
-    """
-    others = [name for name in rows.columns if name not in keys and name not in totals]
-    newest = F.max_by(F.struct(*others), F.struct(*recency)).alias("newest")
-    grouped = rows.groupBy(*keys).agg(newest, *(total.alias(name) for name, total in totals.items()))
-    return grouped.select(*keys, "newest.*", *totals)
-
-
 def with_settled_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that later filters read instead of recomputing.
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitline.course import SPLITS
+from splitline.operators.hints import broadcast_if_small, with_settled_column
 from splitline.operators.imputation.block_search import CATEGORY_PENALTY, DISTANCE_DECIMALS
-from splitline.operators.keyed import broadcast_if_small, with_settled_column
 from splitline.operators.ranking import running_totals
 from splitline.sources.scratch import checkpoint
 

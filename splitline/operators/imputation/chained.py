@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitline.course import SPLITS
+from splitline.operators.hints import broadcast_if_small
 from splitline.operators.imputation.encoding import has_pace_gap, pace_profiles
-from splitline.operators.keyed import broadcast_if_small
 from splitline.tasks import as_codes, as_lists, as_matrix, send_with_tasks
 
 _COHORT = ["edition_id", "gender", "age_cat", "known"]

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from splitline.course import SPLIT_COLUMNS, SPLITS
 from splitline.functions import cells
+from splitline.functions.sql_text import array_of
 from splitline.operators import split_arrays
+from splitline.operators.hints import with_settled_column
 from splitline.operators.imputation.chained import chained_fills
 from splitline.operators.imputation.encoding import has_pace_gap, median_fills
 from splitline.operators.imputation.neighbours import nearest_donor_fills
-from splitline.operators.keyed import with_settled_column
 from splitline.operators.validation import is_missing
 
 IMPUTERS_BY_NAME = {"median": median_fills, "knn": nearest_donor_fills, "iter": chained_fills}
@@ -23,17 +24,15 @@ def complete(runners: DataFrame, fills: DataFrame) -> DataFrame:
     Times are carried from split to split unrounded and rounded at the end. Stored values never
     change, and runners without a gap are passed through without being shuffled.
     """
-    in_split_order = tuple(f"max(IF(split_no = {split.number}, pace, NULL))" for split in SPLITS)
-    by_runner = fills.groupBy(*_ROW).agg(split_arrays.array_of(in_split_order).alias("fills"))
-    splits = split_arrays.array_of(
-        tuple(
-            f"""struct({is_missing(split)} AS is_missing, {split.segment_km}D AS km, double({split.time}) AS time,
-                       coalesce({split.pace}, fills[{split.number - 1}]) AS pace, {split.speed} AS speed)"""
-            for split in SPLITS
-        )
+    in_split_order = (f"max(IF(split_no = {split.number}, pace, NULL))" for split in SPLITS)
+    by_runner = fills.groupBy(*_ROW).agg(array_of(in_split_order).alias("fills"))
+    splits = array_of(
+        f"""struct({is_missing(split)} AS is_missing, {split.segment_km}D AS km, double({split.time}) AS time,
+                   coalesce({split.pace}, fills[{split.number - 1}]) AS pace, {split.speed} AS speed)"""
+        for split in SPLITS
     )
 
-    def add_time(times, split):
+    def add_time(times: Column, split: Column) -> Column:
         rebuilt = F.element_at(times, -1) + split["pace"] * split["km"]
         return F.concat(times, F.array(F.when(split["is_missing"], rebuilt).otherwise(split["time"])))
 

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitline.course import PACE_COLUMNS
+from splitline.functions.sql_text import array_of
 from splitline.operators import quantiles
-from splitline.operators.keyed import broadcast_if_small
-from splitline.operators.split_arrays import array_of
+from splitline.operators.hints import broadcast_if_small
 
 IMPUTER_INPUTS = ("edition_id", "row_id", "gender", "age_cat", *PACE_COLUMNS)
 
@@ -23,7 +23,7 @@ def fit_editions(runners: DataFrame) -> DataFrame:
 
     def per_split(statistic: str) -> Column:
         picks = (f"max(IF(column_name = '{name}', {statistic}, NULL))" for name in PACE_COLUMNS)
-        return array_of(tuple(picks))
+        return array_of(picks)
 
     def in_order_of_appearance(category: str) -> Column:
         return F.expr(f"sort_array(collect_list(IF(category = '{category}', struct(first_row, value), NULL))).value")

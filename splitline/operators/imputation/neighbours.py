@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from splitline.course import SPLITS
+from splitline.operators.hints import broadcast_if_small
 from splitline.operators.imputation import blocks
 from splitline.operators.imputation.block_search import DONOR_COLUMNS, FOUND, SEEKER_COLUMNS, search_block
 from splitline.operators.imputation.encoding import has_pace_gap, pace_profiles
-from splitline.operators.keyed import broadcast_if_small
 from splitline.sources.scratch import checkpoint
 
 BLOCK_ROWS = 1024

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitline.course import LABEL_COLUMNS
-from splitline.operators.keyed import broadcast_if_small
+from splitline.operators.hints import broadcast_if_small
 from splitline.operators.ranking import with_places
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitline.functions.conditions import any_of
-from splitline.operators.keyed import broadcast_if_small
+from splitline.operators.hints import broadcast_if_small
 from splitline.sources.scratch import checkpoint
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}

@@ -1,4 +1,4 @@
-"""Ranks and running totals within groups that are too large for one task."""
+"""Ranks, running totals and newest rows of groups that are too large for one task."""
 
 from collections.abc import Sequence
 
@@ -38,3 +38,16 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
 def with_places(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number each group's rows from 1 as ``place``; ``place_total`` is the size of the group."""
     return running_totals(rows, keys, order, place=F.lit(1))
+
+
+def newest_per_key(
+    rows: DataFrame, keys: Sequence[str], recency: Sequence[Column | str], **totals: Column
+) -> DataFrame:
+    """Each key's row with the greatest ``recency``, taken whole, and any ``totals`` over all its rows.
+
+    This is an aggregate and not a window, so every task reduces a key to one row before the shuffle.
+    """
+    others = [name for name in rows.columns if name not in keys and name not in totals]
+    newest = F.max_by(F.struct(*others), F.struct(*recency)).alias("newest")
+    grouped = rows.groupBy(*keys).agg(newest, *(total.alias(name) for name, total in totals.items()))
+    return grouped.select(*keys, "newest.*", *totals)

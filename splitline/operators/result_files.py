@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from splitline.functions.conditions import first_that_holds
-from splitline.operators.keyed import newest_per_key, with_settled_column
+from splitline.operators.hints import with_settled_column
+from splitline.operators.ranking import newest_per_key
 from splitline.sources.schemas import RESULT_FIELDS, RESULT_FILES, RESULT_ROWS
 
 RECORD_FIELDS = ("idp", *RESULT_FIELDS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from splitline.course import MEASURE_COLUMNS, SPLIT_COLUMNS, SPLITS
 from splitline.functions import cells
+from splitline.functions.sql_text import array_of
 
 _PARSERS = {"time": cells.time_seconds, "pace": cells.pace_seconds, "speed": cells.speed_value}
 
@@ -17,10 +18,6 @@ UNPACKED = tuple(
 )
 
 
-def array_of(columns: tuple[str, ...]) -> Column:
-    return F.expr(f"array({', '.join(columns)})")
-
-
 def with_parsed_splits(raw: DataFrame) -> DataFrame:
     """Add the three arrays, read from the text cells. Units stay as published."""
     return raw.withColumns(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from splitline.course import FINISH, MEASURE_COLUMNS, SPLITS, Split
 from splitline.functions.categories import runner_type
-from splitline.operators.split_arrays import array_of
+from splitline.functions.sql_text import array_of
 
 CATEGORIES = ("gender", "age_cat", "runner_type")
 _MEASURES = tuple(MEASURE_COLUMNS)
@@ -67,7 +67,7 @@ def _totals(runners: DataFrame, keys: Sequence[str], measures: Sequence[str] = _
         )
         return f"struct({split.number} AS split_no, {', '.join(totals)})"
 
-    grouped = runners.groupBy(*keys).agg(array_of(tuple(map(of_split, SPLITS))).alias("splits"))
+    grouped = runners.groupBy(*keys).agg(array_of(map(of_split, SPLITS)).alias("splits"))
     return grouped.select(*keys, F.inline("splits"))
 
 

@@ -10,7 +10,7 @@ from splitline.errors import DataQualityError
 from splitline.functions import cells
 from splitline.functions.conditions import all_of, first_that_holds, null_cells
 from splitline.operators import split_arrays
-from splitline.operators.keyed import with_settled_column
+from splitline.operators.hints import with_settled_column
 
 # Whole-second paces can be off by 2.5 s over five kilometres, and two clocks by a little more.
 TOLERANCE_SECONDS = 5

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from splitline.course import FINISH, PACE_COLUMNS, SPLIT_COLUMNS
 from splitline.functions.categories import dropout_label
+from splitline.functions.sql_text import sql_per_column
 from splitline.models import matrices
 from splitline.models.matrices import EDITION_FEATURES, ColumnTransform, Matrix, TargetTransform
 from splitline.models.power import PowerTransform
-from splitline.models.scaling import Scaler, describe, sql_per_column
+from splitline.models.scaling import Scaler, describe
 from splitline.operators.folds import Folds
 from splitline.operators.quantiles import value_counts
 from splitline.plans.publishing import model_rows

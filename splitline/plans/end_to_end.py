@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from splitline.course import IMPUTERS
 from splitline.operators import cleaning, features, feeds, trends, validation
-from splitline.operators.keyed import newest_per_key
+from splitline.operators.ranking import newest_per_key
 from splitline.plans.cleaning import write_clean_runners
 from splitline.plans.crawl import write_result_feed, write_split_feed
 from splitline.plans.imputation import completion_stage, write_completed

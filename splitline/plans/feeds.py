@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from splitline.operators import feeds, result_files
 from splitline.session import concurrently
 from splitline.sources import schemas
+from splitline.sources.feed_files import RESULT_FEED, SPLIT_FEED
 from splitline.sources.merged_table import MergedTable
 from splitline.sources.output import BY_EDITION_ID, BY_RACE_AND_YEAR, Output
 from splitline.sources.scratch import checkpoint
@@ -23,10 +24,8 @@ def export_result_feeds(
 ) -> DataFrame:
     """Write the result feed as CSV with each race's own fields, and return what the files hold."""
     tables, output = RaceTables(spark, data_dir, races, years), Output(spark, output_dir)
-    rows = tables.with_race(tables.read("result_rows"))
-    output.write_feed(rows, "result_feed", tables.selected, lambda race: race.result_fields)
-    written = output.read_feed("result_feed", tables.selected, lambda race: race.result_fields)
-    return written.select(*BY_RACE_AND_YEAR, "idp", *schemas.RESULT_FIELDS)
+    RESULT_FEED.write(tables.with_race(tables.read("result_rows")), tables.selected, output)
+    return RESULT_FEED.read(tables.selected, output).select(*BY_RACE_AND_YEAR, "idp", *schemas.RESULT_FIELDS)
 
 
 def export_split_feeds(
@@ -38,10 +37,8 @@ def export_split_feeds(
 ) -> DataFrame:
     """Write the split feed as CSV with each race's own fields and splits, and return what the files hold."""
     tables, output = RaceTables(spark, data_dir, races, years), Output(spark, output_dir)
-    rows = tables.with_race(tables.read("split_rows"))
-    output.write_feed(rows, "split_feed", tables.selected, lambda race: race.split_fields)
-    written = output.read_feed("split_feed", tables.selected, lambda race: race.split_fields)
-    return written.select(*BY_RACE_AND_YEAR, "idp", *schemas.SPLIT_FIELDS)
+    SPLIT_FEED.write(tables.with_race(tables.read("split_rows")), tables.selected, output)
+    return SPLIT_FEED.read(tables.selected, output).select(*BY_RACE_AND_YEAR, "idp", *schemas.SPLIT_FIELDS)
 
 
 def read_result_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

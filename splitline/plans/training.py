@@ -14,7 +14,7 @@ from splitline.models.network import Training, train_network
 from splitline.operators import evaluation
 from splitline.operators.features import edition_weather
 from splitline.operators.folds import TRAIN, Folds
-from splitline.operators.keyed import broadcast_if_small
+from splitline.operators.hints import broadcast_if_small
 from splitline.plans.datasets import write_matrix
 from splitline.plans.publishing import model_rows
 from splitline.session import concurrently

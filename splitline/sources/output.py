@@ -2,20 +2,17 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from splitline.functions.conditions import any_of
-from splitline.races import RACES, Race
-from splitline.session import concurrently
 from splitline.sources import files, schemas, scratch
 from splitline.sources.model_store import ModelStore
-from splitline.sources.tables import Edition, of_editions
+from splitline.sources.tables import Edition
 
 log = logging.getLogger(__name__)
 
@@ -117,38 +114,7 @@ class Output:
         self, name: str, schema: StructType, editions: Sequence[Edition], file_format: str = "parquet"
     ) -> DataFrame:
         """The given editions of a table stored by race and year. Other folders are not opened."""
-        return self.read(name, schemas.with_race_and_year(schema), file_format).where(_in_folders_of(editions))
-
-    def write_feed(
-        self,
-        rows: DataFrame,
-        name: str,
-        editions: Sequence[Edition],
-        fields_of: Callable[[Race], tuple[str, ...]],
-    ) -> None:
-        """Write header CSV per race and year, each race with its own fields in its own order."""
-        layouts = defaultdict(list)
-        for race in RACES:
-            layouts[fields_of(race)] += [edition for edition in editions if edition.race == race.name]
-
-        def write_layout(fields: tuple[str, ...], members: list[Edition]) -> None:
-            feed = of_editions(rows, members).select(*fields, *BY_RACE_AND_YEAR)
-            self.write_editions(feed, name, members, file_format="csv")
-
-        concurrently(self.spark, [partial(write_layout, *layout) for layout in layouts.items() if layout[1]])
-
-    def read_feed(
-        self, name: str, editions: Sequence[Edition], fields_of: Callable[[Race], tuple[str, ...]]
-    ) -> DataFrame:
-        """The inverse of `write_feed`. Fields that a race lacks, and empty ones, are null."""
-
-        def read_race(race: Race) -> DataFrame:
-            text = StructType([StructField(field, StringType()) for field in fields_of(race)])
-            schema = schemas.without(schemas.with_race_and_year(text), "race")
-            return self.read(f"{name}/race={race.name}", schema, "csv").withColumn("race", F.lit(race.name))
-
-        united = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), map(read_race, RACES))
-        return united.where(_in_folders_of(editions))
+        return self.read(name, schemas.with_race_and_year(schema), file_format).where(in_folders_of(editions))
 
     def _stored(self, folder: str, wanted: set[tuple[str, ...]]) -> list[str]:
         """The folders that exist among the wanted chains of ``column=value`` names."""
@@ -167,7 +133,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
-def _in_folders_of(editions: Sequence[Edition]) -> Column:
+def in_folders_of(editions: Sequence[Edition]) -> Column:
+    """A filter on ``race`` and ``race_year`` that Spark answers from folder names alone."""
     years = defaultdict(list)
     for edition in editions:
         years[edition.race].append(str(edition.race_year))

@@ -11,14 +11,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from splitline.course import (
-    DNF_COLUMNS,
-    LABEL_COLUMNS,
-    SPEED_COLUMNS,
-    SPLIT_COLUMNS,
-    SPLIT_KEYS,
-    WEATHER_COLUMNS,
-)
+from splitline.course import DNF_COLUMNS, LABEL_COLUMNS, SPEED_COLUMNS, SPLIT_COLUMNS, SPLIT_KEYS, WEATHER_COLUMNS
 
 _TEXT, _INT, _LONG, _DOUBLE, _TIME = StringType(), IntegerType(), LongType(), DoubleType(), TimestampType()
 

@@ -3,9 +3,9 @@
 import pytest
 
 from splitline.operators import cleaning, detail_pages, list_pages
-from splitline.operators.keyed import broadcast_if_small
-from splitline.plans import cleaning as cleaning_jobs
+from splitline.operators.hints import broadcast_if_small
 from splitline.plans import crawl, datasets, evaluation, publishing
+from splitline.plans import cleaning as cleaning_jobs
 from splitline.sources.tables import RaceTables
 
 
