@@ -49,7 +49,7 @@ def class_of_coded_age(text: Column) -> Column:
 
 def age_from_birth_year(two_digits: Column, race_year: Column) -> Column:
     """Age in the year of the race; null unless the birth year is one or two digits."""
-    year = F.when(two_digits.rlike(r"\A\d\d?\z"), two_digits.cast("int"))
+    year = F.when(two_digits.rlike(r"\A\d\d?\z"), two_digits.cast("long"))
     return race_year - year - F.when(year <= race_year % 100, 2000).otherwise(1900)
 
 

@@ -57,6 +57,10 @@ class _TreeBuilder(HTMLParser):
         self.open[-1].content.append(data)
 
 
+def parse(html: str) -> Element:
+    return _TreeBuilder(html).open[0]
+
+
 def nth(elements: list[Element], position: int = 1) -> Element:
     return elements[position - 1] if len(elements) >= position else Element()
 
@@ -79,7 +83,7 @@ def usable_pages(data_dir: str, table: str) -> Iterator[tuple[dict, dict, Elemen
     editions = {row["edition_id"]: row for row in read_table(data_dir, "editions")}
     for page in read_table(data_dir, table):
         if is_usable(page) and page["edition_id"] in editions:
-            yield page, editions[page["edition_id"]], _TreeBuilder(page["html"]).open[0]
+            yield page, editions[page["edition_id"]], parse(page["html"])
 
 
 def list_urls(data_dir: str) -> Iterator[dict]:
