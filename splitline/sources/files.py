@@ -23,6 +23,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def stamp(spark: SparkSession, path: str) -> dict[str, int]:
+    """Size and time of a file, to tell whether it has been replaced."""
+    system, location = _open(spark, path)
+    status = system.getFileStatus(location)
+    return {"bytes": status.getLen(), "modified": status.getModificationTime()}
+
+
 def count_entries(spark: SparkSession, folder: str) -> int:
     system, location = _open(spark, folder)
     return len(system.listStatus(location))

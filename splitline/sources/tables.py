@@ -1,5 +1,6 @@
 """The input tables of a data folder, optionally narrowed to some races and years."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 from typing import NamedTuple
@@ -10,6 +11,8 @@ from pyspark.sql.types import DoubleType
 
 from splitline.sources import files, schemas
 
+log = logging.getLogger(__name__)
+
 MAX_BROADCAST_FILE_BYTES = 8 << 20
 # The fewest and the most bytes on disk that Spark usually gives to one scan task.
 _BYTES_PER_SCAN_TASK = (4 << 20, 128 << 20)
@@ -73,7 +76,10 @@ class RaceTables:
     @cached_property
     def selected(self) -> list[Edition]:
         """The selected editions: one per line of the hand-kept settings, however many runners there are."""
-        return sorted(Edition(*row) for row in self._selected_settings.select(*Edition._fields).collect())
+        editions = sorted(Edition(*row) for row in self._selected_settings.select(*Edition._fields).collect())
+        for race in set(self._selection.get("race", ())) - {edition.race for edition in editions}:
+            log.warning("no edition of the race %r is selected", race)
+        return editions
 
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"

@@ -50,3 +50,19 @@ def unusual_session(spark):
 )
 def test_results_do_not_depend_on_session_settings(unusual_session, damaged_dir, job, statement):
     assert_same_rows(job(unusual_session, damaged_dir), run_sql(statement, damaged_dir))
+
+
+def test_a_job_survives_losing_all_that_executors_hold(spark, tiny_dir, monkeypatch):
+    frame_class = type(spark.range(0))
+    checkpoint, environment = frame_class.checkpoint, spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def checkpoint_and_lose_executor(rows):
+        stored = checkpoint(rows)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark._jsc.getPersistentRDDs():
+            environment.blockManager().removeRdd(cached)
+        return stored
+
+    monkeypatch.setattr(frame_class, "checkpoint", checkpoint_and_lose_executor)
+    expected = run_sql(imputation_sql.COMPLETED_BY_NEIGHBOURS, tiny_dir)
+    assert_same_rows(imputation.complete_runners_knn(spark, tiny_dir), expected)
