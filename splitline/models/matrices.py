@@ -14,6 +14,7 @@ from splitline.models.scaling import OneHot, Scaler, describe
 from splitline.operators.folds import TRAIN, Folds
 from splitline.operators.quantiles import value_counts
 from splitline.session import concurrently
+from splitline.sources.scratch import checkpoint
 
 # The columns that describe a runner's edition, for each kind of model.
 EDITION_FEATURES = {"classification": (*WEATHER_COLUMNS, *DNF_COLUMNS), "regression": WEATHER_COLUMNS}
@@ -94,7 +95,7 @@ def classification_matrix(
     ``fit_on="train"`` keeps the held-out folds from influencing the transforms.
     """
     last_split = _checked(last_split, FINISH.number)
-    folded = folds.assign(rows.withColumn("label", dropout_label()), stratify_by="label")
+    folded = _with_folds(rows.withColumn("label", dropout_label()), folds, "label")
     columns = ColumnTransform.fit(_fitting_rows(folded, fit_on), "classification", correct_skew=True)
     return _assemble(folded, "label", columns, "classification", last_split)
 
@@ -104,7 +105,7 @@ def regression_matrix(
 ) -> Matrix:
     """Features up to ``last_split`` (None for all before the finish) and finish time as ``target``."""
     last_split = _checked(last_split, FINISH.number - 1)
-    folded = folds.assign(rows)
+    folded = _with_folds(rows, folds)
     fitting = _fitting_rows(folded, fit_on)
     columns, target = concurrently(
         rows.sparkSession, [lambda: ColumnTransform.fit(fitting, "regression"), lambda: TargetTransform.fit(fitting)]
@@ -118,6 +119,11 @@ def _checked(last_split: int | None, latest: int) -> int:
     return last_split or latest
 
 
+def _with_folds(rows: DataFrame, folds: Folds, *stratify_by: str) -> DataFrame:
+    """Telling which rows are model rows takes all columns, so their ids are kept for the passes of the split."""
+    return rows.withColumn("fold", folds.column(checkpoint(rows.select("row_id", *stratify_by)), *stratify_by))
+
+
 def _fitting_rows(folded: DataFrame, fit_on: FitOn) -> DataFrame:
     if fit_on not in ("all", TRAIN):
         raise ValueError(f"fit_on must be 'all' or 'train', not {fit_on!r}")

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitline.operators.quantiles import values_at_ranks
@@ -25,7 +25,11 @@ class Folds:
             raise ValueError("shares must be at least 0 and less than 1")
 
     def assign(self, rows: DataFrame, stratify_by: str | None = None) -> DataFrame:
-        """Add ``fold``. Sizes are rounded up, within each class of the 0/1 column ``stratify_by`` if given.
+        """Add the `column` as ``fold``."""
+        return rows.withColumn("fold", self.column(rows, stratify_by))
+
+    def column(self, rows: DataFrame, stratify_by: str | None = None) -> Column:
+        """Each row's fold. Sizes are rounded up, within each class of the 0/1 column ``stratify_by`` if given.
 
         Each row draws a lot, the seeded hash of its ``row_id``. The two lots at which the folds
         end are found by selection, so the rows themselves are neither sorted nor shuffled, and
@@ -46,7 +50,7 @@ class Folds:
             for last in last_lots.collect()
             for fold in (TEST, VALIDATION)
         )
-        return rows.withColumn("fold", F.coalesce(*held_out, F.lit(TRAIN)))
+        return F.coalesce(*held_out, F.lit(TRAIN))
 
 
 def _share_of(count: str, share: float) -> str:

@@ -99,7 +99,8 @@ def rebuild_study_from_feeds(
         write_completed(output.read_editions("clean", schemas.TYPED_RUNNERS, editions), imputer, editions, output)
 
     def extend(editions: list[Edition]) -> None:
-        publish(Study(output).read(COMPLETED, editions), tables.narrowed_to(editions), output)
+        status = publish(Study(output).read(COMPLETED, editions), tables.narrowed_to(editions), output)
+        output.write_editions(tables.with_race(status), "publication_status", editions)
 
     steps = [
         {"raw": assemble, "unmatched": quarantine_unmatched},
@@ -128,8 +129,7 @@ def _account_for_editions(tables: RaceTables, output: Output) -> DataFrame:
     def count(name: str, schema: StructType, alias: str) -> DataFrame:
         return output.read_editions(name, schema, tables.selected).groupBy("edition_id").agg(F.count("*").alias(alias))
 
-    weather = features.edition_weather(tables.weather, tables.editions)
-    status = features.publication_status(Study(output).read(COMPLETED, tables.selected), weather)
+    status = output.read_editions("publication_status", schemas.PUBLICATION_STATUS, tables.selected)
     parts = (count("raw", schemas.RAW_RUNNERS, "n_assembled"), count("clean", schemas.TYPED_RUNNERS, "n_clean"), status)
     joined = reduce(lambda left, right: left.join(right, "edition_id", "left"), parts, tables.read("editions"))
     counts = (f"coalesce({name}, 0) AS {name}" for name in ("n_assembled", "n_clean", "knn_rows", "iter_rows"))

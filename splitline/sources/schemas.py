@@ -70,6 +70,9 @@ EXTENDED_RUNNERS = _schema(
     _of(_TEXT, "runner_type"),
     _of(_DOUBLE, *DNF_COLUMNS),
 )
+PUBLICATION_STATUS = _schema(
+    _of(_LONG, "edition_id"), _of(_TEXT, "status"), _of(_LONG, "iter_rows", "knn_rows", "iter_nulls", "knn_nulls")
+)
 DROPOUT_SCORES = _schema(_PREDICTION, _of(_INT, "label"), _of(_DOUBLE, "score"))
 FINISH_SCORES = _schema(_PREDICTION, _of(_DOUBLE, "y_true", "y_pred"))
 

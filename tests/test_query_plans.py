@@ -2,7 +2,7 @@
 
 import pytest
 
-from splitline.operators import cleaning, detail_pages, list_pages
+from splitline.operators import cleaning, detail_pages, fetches, list_pages
 from splitline.operators.hints import broadcast_if_small
 from splitline.plans import crawl, datasets, evaluation, publishing
 from splitline.plans import cleaning as cleaning_jobs
@@ -34,7 +34,7 @@ def test_cleaning_needs_no_shuffle_and_parses_each_cell_once(spark, tiny_dir, pl
 def test_pages_are_read_where_they_lie(spark, tiny_dir, plan_of):
     tables = RaceTables(spark, tiny_dir)
     feed = detail_pages.split_feed(detail_pages.read_details(tables.read("detail_pages"), tables.editions))
-    plan = plan_of(detail_pages.accepted_rows(feed))
+    plan = plan_of(fetches.accepted_rows(feed))
     assert is_narrow(plan) and plan.count("box\\-splits") == 1
     assert is_narrow(plan_of(list_pages.list_entries(tables.read("list_pages"), tables.editions)))
 
