@@ -108,5 +108,5 @@ def _rows_per_runner(results: DataFrame, splits: DataFrame) -> DataFrame:
 
 def _pieces(text: Column) -> Column:
     """Translating is slow and few texts need it, so the others are told apart first."""
-    is_bare = text.rlike(rf"\A[^{re.escape(_LIST_CHARACTERS)}]*+\z")
+    is_bare = text.rlike(rf"\A[^{re.escape(_LIST_CHARACTERS)}]*\z")
     return F.split(F.when(is_bare, text).otherwise(F.translate(text, _LIST_CHARACTERS, _THEIR_REPLACEMENTS)), ",")
