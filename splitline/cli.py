@@ -51,6 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or write its result."""
     options = vars(build_parser().parse_args(argv))
     job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
     logging.basicConfig(format="%(levelname)s %(message)s")

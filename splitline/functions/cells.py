@@ -48,6 +48,7 @@ def speed_value(cell: Column) -> Column:
 
 
 def whole_seconds(seconds: Column) -> Column:
+    """Rounded to an integer; null if none is large enough."""
     return F.rint(seconds).try_cast("int")
 
 

@@ -33,6 +33,7 @@ class ColumnTransform:
 
     @classmethod
     def fit(cls, rows: DataFrame, mode: str = "classification", correct_skew: bool = False) -> "ColumnTransform":
+        """Fit all numeric columns from one count of their values. The mode decides which columns there are."""
         if mode not in EDITION_FEATURES:
             raise ValueError(f"unknown mode {mode!r}; choose from {list(EDITION_FEATURES)}")
         counts = value_counts(rows, [], (*SPLIT_COLUMNS, *EDITION_FEATURES[mode]))

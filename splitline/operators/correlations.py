@@ -11,67 +11,60 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splitline.functions.sql_text import array_of
 from splitline.tasks import as_matrix, send_with_tasks
 
-_SUMS = ("n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
-_LEAST, _GREATEST = ("min_a", "min_b"), ("max_a", "max_b")
+_MOMENTS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products", "min_a", "min_b", "max_a", "max_b")
 
 
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n`` and ``correlation`` per pair of columns; null if either is constant on the pair's rows."""
-    # Sums of squares around the means lose no digits when the variance is taken from them.
-    means = rows.selectExpr(*(f"coalesce(avg({name}), 0D)" for name in columns)).first()
-    centred = ", ".join(f"{name} - double('{mean!r}')" for name, mean in zip(columns, means))
-    schema = ", ".join(["a int", "b int", *(f"{name} double" for name in (*_SUMS, *_LEAST, *_GREATEST))])
     # One row of nulls makes sure that every pair is listed, even for an empty table.
     blank = rows.sparkSession.range(1, numPartitions=1).select(F.array_repeat(F.lit(None), len(columns)))
-    totals = (
-        rows.selectExpr(f"array({centred}) AS cells")
-        .union(blank)
-        .mapInArrow(_pair_sums, schema)
-        .groupBy("a", "b")
-        .agg(
-            *(F.sum(name).alias(name) for name in _SUMS),
-            *(F.min(name).alias(name) for name in _LEAST),
-            *(F.max(name).alias(name) for name in _GREATEST),
-        )
-    )
+    cells = rows.select(array_of(f"double({name})" for name in columns).alias("cells")).union(blank)
+    per_task = cells.mapInArrow(_pair_moments, ", ".join(["a int", "b int", *(f"{name} double" for name in _MOMENTS)]))
+
+    # A task's moments are around its own means, and grow by how far those lie from the overall means.
+    pair = "OVER (PARTITION BY a, b)"
+    shifts = (f"mean_{x} - try_divide(sum(n * mean_{x}) {pair}, sum(n) {pair}) AS shift_{x}" for x in "ab")
+    spreads = " * ".join(f"sqrt(sum(squares_{x} + n * shift_{x} * shift_{x}))" for x in "ab")
+    pearson = F.expr(f"try_divide(sum(products + n * shift_a * shift_b), {spreads})")
+    both_vary = F.expr("min(min_a) < max(max_a) AND min(min_b) < max(max_b)")
     names = F.lit(list(columns))
-    spread = "sqrt((n * sum_aa - sum_a * sum_a) * (n * sum_bb - sum_b * sum_b))"
-    pearson = f"try_divide(n * sum_ab - sum_a * sum_b, {spread})"
-    return totals.select(
-        F.get(names, "a").alias("column_a"),
-        F.get(names, "b").alias("column_b"),
-        F.col("n").cast("long"),
-        F.expr(f"IF(min_a < max_a AND min_b < max_b, {pearson}, NULL) AS correlation"),
+    return (
+        per_task.selectExpr("*", *shifts)
+        .groupBy("a", "b")
+        .agg(F.sum("n").cast("long").alias("n"), F.when(both_vary, pearson).alias("correlation"))
+        .select(F.get(names, "a").alias("column_a"), F.get(names, "b").alias("column_b"), "n", "correlation")
     )
 
 
-def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's sums. Element [a, b] of each matrix describes column a on the rows that also have b."""
-    count = total = squares = products = 0.0
-    least, greatest = np.inf, -np.inf
+def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's moments. Element [a, b] of each matrix describes column a on the rows that also have b."""
+    origin, sums, least, greatest = None, 0.0, np.inf, -np.inf
     for batch in batches:
         cells = as_matrix(batch["cells"])
-        present = ~np.isnan(cells)
-        ones, values = present.astype(np.float64), np.where(present, cells, 0.0)
-        count = count + ones.T @ ones
-        total = total + values.T @ ones
-        squares = squares + np.square(values).T @ ones
-        products = products + values.T @ values
-        # Complete rows count alike for every pair, so only the others are taken pair by pair.
-        is_complete = present.all(axis=1)
-        complete = cells[is_complete]
-        extremes = [complete.min(axis=0), complete.max(axis=0)] if len(complete) else []
-        rest = np.vstack([cells[~is_complete], *extremes])
-        subsets = [rest[~np.isnan(column)] for column in rest.T]
-        least = np.minimum(least, np.column_stack([np.fmin.reduce(part, initial=np.inf) for part in subsets]))
-        greatest = np.maximum(greatest, np.column_stack([np.fmax.reduce(part, initial=-np.inf) for part in subsets]))
-    if np.ndim(count):
-        a, b = (index.astype(np.int32) for index in np.triu_indices(len(count), 1))
-        sums = (count[a, b], total[a, b], total[b, a], squares[a, b], squares[b, a], products[a, b])
-        limits = (least[a, b], least[b, a], greatest[a, b], greatest[b, a])
-        yield pa.record_batch([a, b, *sums, *limits], names=["a", "b", *_SUMS, *_LEAST, *_GREATEST])
+        if origin is None:
+            # Sums of squares around a typical value lose no digits when the variance is taken from them.
+            origin = np.ma.median(np.ma.masked_invalid(cells), axis=0).filled(0)
+        ones, values = (~np.isnan(cells)).astype(np.float64), np.nan_to_num(cells - origin)
+        sums += np.stack([ones.T @ ones, values.T @ ones, np.square(values).T @ ones, values.T @ values])
+        least, greatest = np.minimum(least, _pair_minima(cells)), np.maximum(greatest, -_pair_minima(-cells))
+    if origin is None:
+        return
+    count, total, squares, products = sums
+    offset = total / np.maximum(count, 1)
+    mean, squares, products = offset + origin[:, None], squares - total * offset, products - total * offset.T
+    a, b = (index.astype(np.int32) for index in np.triu_indices(len(count), 1))
+    moments = (count, mean, mean.T, squares, squares.T, products, least, least.T, greatest, greatest.T)
+    yield pa.record_batch([a, b, *(matrix[a, b] for matrix in moments)], names=["a", "b", *_MOMENTS])
+
+
+def _pair_minima(cells: np.ndarray) -> np.ndarray:
+    """Complete rows count alike for every pair, so only the others are taken pair by pair."""
+    is_complete = ~np.isnan(cells).any(axis=1)
+    rows = np.vstack([cells[~is_complete], cells[is_complete].min(axis=0, initial=np.inf)])
+    return np.column_stack([np.fmin.reduce(rows[~np.isnan(column)]) for column in rows.T])
 
 
 send_with_tasks(__name__)

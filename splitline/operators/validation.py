@@ -95,10 +95,12 @@ def with_validity(runners: DataFrame) -> DataFrame:
 
 
 def valid_runners(checked: DataFrame) -> DataFrame:
+    """The rows of `with_validity` that passed, as they were."""
     return checked.where("is_valid").drop("is_valid")
 
 
 def invalid_runners(checked: DataFrame) -> DataFrame:
+    """The rows of `with_validity` that failed, with a ``reason`` for the quarantine."""
     return checked.where("NOT is_valid").drop("is_valid").withColumn("reason", F.lit("invalid_split"))
 
 

@@ -124,6 +124,7 @@ def imputation_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completion_stage(imputer: str) -> str:
+    """The name under which an imputer's progress, quarantine and report are kept."""
     return f"complete_{imputer}"
 
 

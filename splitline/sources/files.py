@@ -84,6 +84,7 @@ class Journal:
             stream.close()
 
     def write(self, document: Any) -> None:
+        """Make this the current document."""
         system, target = _open(self._spark, self._path(self.version() + 1))
         _, draft = _open(self._spark, f"{self._folder}/_draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)

@@ -25,6 +25,7 @@ class Progress:
         return set(self._journal(stage).read() or ())
 
     def record(self, stage: str, editions: Iterable[Edition]) -> None:
+        """Mark the editions as having been through the stage."""
         self._journal(stage).write(sorted(self.finished(stage) | _ids(editions)))
 
     def forget(self, stages: Iterable[str], editions: Sequence[Edition]) -> None:

@@ -31,6 +31,7 @@ class Study:
 
     @staticmethod
     def check_names(data_set: str, imputer: str | None = None) -> None:
+        """Raise a `ValueError` for an unknown data set or imputer."""
         if data_set not in _SCHEMAS:
             raise ValueError(f"unknown data set {data_set!r}; choose from {list(_SCHEMAS)}")
         if imputer not in (None, *IMPUTERS):

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from splitline.course import SPLIT_COLUMNS
 from splitline.operators import distributions, quantiles
+from splitline.operators.correlations import pairwise_correlations
 from splitline.operators.ranking import running_totals
 from splitline.plans import evaluation, reports
+from splitline.sources.tables import finite_or_null
 from tests.support.compare import read_table
 
 
@@ -52,6 +54,19 @@ def test_quartiles_are_exact_however_the_values_lie(spark, max_values_per_task):
         assert (row.n, row.q1, row.q2, row.q3) == pytest.approx((len(samples[row.grp]), *expected), rel=1e-14)
 
 
+def test_correlations_survive_large_offsets_and_wild_values(spark):
+    chance = np.random.default_rng(6)
+    signal = chance.normal(size=500)
+    table = pd.DataFrame({"far": 1e9 + signal, "wild": signal + chance.normal(size=500), "flat": 0.1})
+    table.loc[0] = [np.nan, 1e13, 5.0]
+    found = pairwise_correlations(finite_or_null(spark.createDataFrame(table)), list(table)).collect()
+    assert {(row.column_a, row.column_b): (row.n, row.correlation) for row in found} == {
+        ("far", "wild"): (499, pytest.approx(np.corrcoef(signal[1:], table["wild"][1:])[0, 1])),
+        ("far", "flat"): (499, None),
+        ("wild", "flat"): (500, pytest.approx(1)),
+    }
+
+
 def test_split_densities(spark, damaged_dir):
     runners = pd.DataFrame(read_table(damaged_dir, "filled_runners")).groupby("imputer")
     curves = reports.split_density_curves(spark, damaged_dir).toPandas().groupby(["imputer", "column_name"])
