@@ -40,8 +40,9 @@ def parse_records(files: DataFrame) -> DataFrame:
         files.withColumn("lines", F.split(F.regexp_replace("csv_text", r"\A\x{FEFF}", ""), r"\r?\n"))
         .withColumn("header", F.get("lines", 0))
         .withColumn("names", _fields(F.col("header")))
-        .select(*WRITE_COLUMNS, "header", "names", F.explode("lines").alias("line"))
-        .where((line != "") & (line != F.col("header")))
+        # From the outer explode and the null-safe test Spark infers no filter that would split the file again.
+        .select(*WRITE_COLUMNS, "header", "names", F.explode_outer("lines").alias("line"))
+        .where((line != "") & ~line.eqNullSafe(F.col("header")))
         .withColumn("fields", _fields(line))
         .withColumns({name: value_of(name) for name in RECORD_FIELDS})
     )

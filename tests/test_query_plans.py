@@ -39,6 +39,11 @@ def test_pages_are_read_where_they_lie(spark, tiny_dir, plan_of):
     assert is_narrow(plan_of(list_pages.list_entries(tables.read("list_pages"), tables.editions)))
 
 
+@pytest.mark.parametrize("job", [crawl.extract_split_cells, crawl.extract_race_state])
+def test_no_filter_parses_a_page_again(spark, tiny_dir, plan_of, job):
+    assert plan_of(job(spark, tiny_dir)).count("box\\-splits") == 1
+
+
 def test_indexing_urls_reads_no_page_body(spark, tiny_dir, plan_of):
     assert "html" not in plan_of(crawl.extract_url_keys(spark, tiny_dir))
 
