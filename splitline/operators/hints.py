@@ -2,20 +2,27 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, BooleanType, DatetimeType, NumericType, StringType, StructField
 
 from splitline.sources.scratch import checkpoint
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 16 << 20
 
 
-def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Compute a summary that is to be joined back to the rows it came from, and check its size.
 
     A small one is broadcast, so the rows are not shuffled by a key that may be hot. A large one
     takes a shuffle join, whose hot partitions adaptive execution splits.
     """
-    stored = checkpoint(summary)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return hinted_by_size(checkpoint(summary))
+
+
+def hinted_by_size(stored: DataFrame) -> DataFrame:
+    """Like `broadcast_if_small`, for rows that are already stored and cheap to read twice."""
+    row_bytes = sum((_bytes_beyond_slot(field) for field in stored.schema), F.lit(8 * (len(stored.columns) + 1)))
+    total = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(stored) if total <= MAX_BROADCAST_BYTES else stored.hint("merge")
 
 
 def with_settled_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -25,3 +32,11 @@ def with_settled_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     it, which would parse the same text many times. It can't push one below a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _bytes_beyond_slot(field: StructField) -> Column | int:
+    if isinstance(field.dataType, NumericType | BooleanType | DatetimeType):
+        return 0
+    value = F.col(field.name)
+    is_flat = isinstance(field.dataType, StringType | BinaryType)
+    return F.coalesce(F.octet_length(value if is_flat else value.cast("string")), F.lit(0)).cast("long")

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a URI that names its file system, for readers that lack Spark's settings."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = _open(spark, path)
     return system.getFileStatus(location).isDirectory()

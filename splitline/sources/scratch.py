@@ -31,3 +31,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, for plans that read them repeatedly."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like `checkpoint` for large or wide rows: as Parquet, they take less room and are read column by column."""
+    folder = folder or new_run_folder(rows.sparkSession)
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
