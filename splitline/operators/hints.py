@@ -1,6 +1,6 @@
 """The two places where the optimizer needs to be told something that it can't know."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DatetimeType, NumericType, StringType, StructField
 
@@ -15,14 +15,14 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     A small one is broadcast, so the rows are not shuffled by a key that may be hot. A large one
     takes a shuffle join, whose hot partitions adaptive execution splits.
     """
-    return hinted_by_size(checkpoint(summary))
+    size = Observation()
+    stored = checkpoint(summary.observe(size, _total_bytes(summary).alias("bytes")))
+    return _hinted(stored, size.get["bytes"])
 
 
 def hinted_by_size(stored: DataFrame) -> DataFrame:
     """Like `broadcast_if_small`, for rows that are already stored and cheap to read twice."""
-    row_bytes = sum((_bytes_beyond_slot(field) for field in stored.schema), F.lit(8 * (len(stored.columns) + 1)))
-    total = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if total <= MAX_BROADCAST_BYTES else stored.hint("merge")
+    return _hinted(stored, stored.agg(_total_bytes(stored)).first()[0])
 
 
 def with_settled_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -34,6 +34,14 @@ def with_settled_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def _hinted(stored: DataFrame, n_bytes: int | None) -> DataFrame:
+    return F.broadcast(stored) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else stored.hint("merge")
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    return F.sum(sum(map(_bytes_beyond_slot, rows.schema), F.lit(8 * (len(rows.columns) + 1))))
+
+
 def _bytes_beyond_slot(field: StructField) -> Column | int:
     if isinstance(field.dataType, NumericType | BooleanType | DatetimeType):
         return 0

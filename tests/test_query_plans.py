@@ -57,6 +57,9 @@ def test_first_and_last_bibs_are_cut_before_the_shuffle(spark, tiny_dir, plan_of
     assert plan_of(cleaning_jobs.bib_order_head_tail(spark, tiny_dir)).count("row_number(), 5, Partial") == 2
 
 
-def test_only_a_small_summary_is_broadcast(spark, plan_of):
-    assert "broadcast" in plan_of(broadcast_if_small(spark.range(10), max_rows=10), "extended")
-    assert "broadcast" not in plan_of(broadcast_if_small(spark.range(11), max_rows=10), "extended")
+def test_only_a_summary_of_few_bytes_is_broadcast(spark, plan_of):
+    long_arrays = spark.range(3).selectExpr("array_repeat(repeat(id, 1000), 10000) AS classes")
+    for small in (spark.range(1000), spark.range(9).where("id < 0").distinct(), spark.range(9).limit(0)):
+        assert "broadcast" in plan_of(broadcast_if_small(small), "extended")
+    for large in (spark.range(2_000_000), long_arrays):
+        assert "broadcast" not in plan_of(broadcast_if_small(large), "extended")
