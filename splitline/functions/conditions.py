@@ -1,6 +1,6 @@
 """Small combinators for conditions and lookups."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
@@ -38,6 +38,11 @@ def captured(text: Column, pattern: str, group: int = 1) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
+def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, even where the body reads it for every element of an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def null_cells(columns: Iterable[str]) -> Column:
     """How many of the columns are null in a row."""
     return F.expr(" + ".join(f"int({column} IS NULL)" for column in columns))
