@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from splitline.functions.conditions import with_value
 from splitline.llm.batches import in_slices, joined, ranges, run_starts, whole_groups
-from splitline.llm.corpus import content_key, utf8, with_value
+from splitline.llm.corpus import content_key, utf8
 from splitline.llm.hashing import GOLDEN, scramble
 from splitline.llm.suffix_array import repeated_prefixes
 from splitline.llm.workspace import Workspace
@@ -59,14 +60,15 @@ class _Search:
         self._work, self._window, self._segments_per_anchor = work, window, segments_per_anchor
 
     def merge_copies(self, strings: DataFrame, *carried: str) -> DataFrame:
-        merged = strings.groupBy("key", "bytes", *carried).agg(F.sum("copies").alias("copies"))
+        totals = (F.sum("copies").alias("copies"), *(F.max(name).alias(name) for name in carried))
+        merged = strings.groupBy("key", "bytes").agg(*totals)
         return self._work.stage(merged.withColumn("text_no", F.monotonically_increasing_id()))
 
     def covered(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
         """key, start and end of spans that together cover the windows that occur twice among distinct texts."""
         occurrences = self._work.stage(self._shared_segments(texts, anchor_bytes))
-        segments = self.merge_copies(occurrences, "anchor")
-        rivals = self._work.lookup(segments.groupBy("anchor").count().where("count > 1"))
+        segments = self.merge_copies(occurrences, "anchor", "recurs")
+        rivals = self._work.lookup(_repeated_anchors(segments))
         is_crowded = (F.col("count") > self._segments_per_anchor) & F.lit(anchor_bytes < self._window)
 
         shards = segments.join(rivals.where(~is_crowded), "anchor", "left_semi").select("anchor", "key", "bytes")
@@ -84,12 +86,11 @@ class _Search:
 
     def _shared_segments(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
         cut = partial(_cut, window=self._window, anchor_bytes=anchor_bytes)
-        cuts = self._work.stage(
-            texts.select("text_no", "bytes").mapInArrow(cut, "text_no long, at int, length int, anchor long")
-        )
-        shared = self._work.lookup(cuts.groupBy("anchor").count().where("count > 1").select("anchor"))
+        columns = "text_no long, at int, length int, anchor long, recurs boolean"
+        cuts = self._work.stage(texts.select("text_no", "bytes").mapInArrow(cut, columns))
+        shared = self._work.lookup(_repeated_anchors(cuts).select("anchor"))
         wanted = cuts.join(shared, "anchor", "left_semi").groupBy("text_no")
-        wanted = wanted.agg(F.sort_array(F.collect_list(F.struct("at", "length", "anchor"))).alias("cuts"))
+        wanted = wanted.agg(F.sort_array(F.collect_list(F.struct("at", "length", "anchor", "recurs"))).alias("cuts"))
 
         def segments_of(text: Column) -> Column:
             return F.transform("cuts", lambda c: c.withField("bytes", F.substring(text, c["at"] + 1, c["length"])))
@@ -99,6 +100,12 @@ class _Search:
         return found.withColumn("key", content_key("bytes")).drop("length")
 
 
+def _repeated_anchors(segments: DataFrame) -> DataFrame:
+    """Anchors of several segments, with their ``count``, and those that recur within one, as in periodic text."""
+    counted = segments.groupBy("anchor").agg(F.count("*").alias("count"), F.max("recurs").alias("recurs"))
+    return counted.where("count > 1 OR recurs").drop("recurs")
+
+
 def _whole_if_copied(strings: DataFrame) -> DataFrame:
     return strings.where("copies > 1").selectExpr("key", "0L AS start", "bigint(length(bytes)) AS end")
 
@@ -135,20 +142,22 @@ def _slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.nda
     return values
 
 
-def _anchors(data: np.ndarray, window: int, anchor_bytes: int) -> np.ndarray:
-    """The anchor of the window at every position that has one."""
-    anchors = np.empty(len(data) - window + 1, np.int64)
-    for at in range(0, len(anchors), _CUT_BYTES):
-        piece = data[at : at + _CUT_BYTES + window - 1].astype(np.uint64)
-        hashes = scramble(_slide(piece, anchor_bytes, lambda left, right: (left ^ (left >> 29)) * GOLDEN + right))
-        anchors[at : at + _CUT_BYTES] = _slide(hashes.view(np.int64), window - anchor_bytes + 1, np.minimum)
-    return anchors
+def _hashes(data: np.ndarray, width: int) -> np.ndarray:
+    combined = _slide(data.astype(np.uint64), width, lambda left, right: (left ^ (left >> 29)) * GOLDEN + right)
+    return scramble(combined).view(np.int64)
+
+
+def _piecewise(values: np.ndarray, width: int, slide: Callable[[np.ndarray, int], np.ndarray]) -> np.ndarray:
+    """Slide over overlapping pieces that fit in the cache."""
+    starts = range(0, len(values) - width + 1, _CUT_BYTES)
+    return np.concatenate([slide(values[at : at + _CUT_BYTES + width - 1], width) for at in starts])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "bytes", 1 << 20):
         data, offsets = joined(batch["bytes"].to_pylist())
-        anchors = _anchors(data, window, anchor_bytes)
+        hashes = _piecewise(data, anchor_bytes, _hashes)
+        anchors = _piecewise(hashes, window - anchor_bytes + 1, partial(_slide, combine=np.minimum))
         starts = np.union1d(run_starts(anchors), offsets[:-1])
         owners = np.searchsorted(offsets, starts, "right") - 1
         stops = np.minimum(np.append(starts[1:], len(anchors)), offsets[owners + 1] - window + 1)
@@ -157,12 +166,14 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int) -> I
         n_segments = np.maximum(-((starts - stops) // _WINDOWS_PER_SEGMENT), 0)
         starts, stops, owners = (np.repeat(column, n_segments) for column in (starts, stops, owners))
         starts += ranges(0, n_segments) * _WINDOWS_PER_SEGMENT
+        low = np.sort(hashes[hashes <= anchors.max()])
         yield pa.record_batch(
             {
                 "text_no": batch["text_no"].take(owners),
                 "at": (starts - offsets[owners]).astype(np.int32),
                 "length": (np.minimum(stops - starts, _WINDOWS_PER_SEGMENT) + window - 1).astype(np.int32),
                 "anchor": anchors[starts],
+                "recurs": np.isin(anchors[starts], low[1:][low[1:] == low[:-1]]),
             }
         )
 
