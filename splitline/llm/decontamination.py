@@ -29,6 +29,7 @@ _FILTER_BITS_PER_SEED = 256
 _MAX_FILTER_BITS = 1 << 27
 _PROBE_SHIFTS = (0, 32)
 _GAP = 0
+_TILE = pa.struct(dict.fromkeys(("item_at", "doc_at", "length"), pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -178,7 +179,7 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch], overlap: Overlap) -> Iterator
             if _suffices(n_covered, len(item), overlap):
                 rows.append(row)
                 coverages.append(n_covered / len(item))
-                tilings.append([{"item_at": p, "doc_at": places[t], "length": length} for p, t, length in tiles])
+                tilings.append([(p, places[t], length) for p, t, length in tiles])
         if rows:
-            leaks = batch.select(["key", "item_id"]).take(rows)
-            yield leaks.append_column("coverage", pa.array(coverages)).append_column("tiles", pa.array(tilings))
+            leaks = batch.select(["key", "item_id"]).take(rows).append_column("coverage", pa.array(coverages))
+            yield leaks.append_column("tiles", pa.array(tilings, pa.list_(_TILE)))
