@@ -119,14 +119,13 @@ def turns_of_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     fits no layout. A role or text that is missing or null is empty.
     """
     known = broadcast_if_small(catalogue(records, layouts).where("layout IS NOT NULL").select("fingerprint", "layout"))
-    parsed = records.select(F.struct("*").alias("row"), F.try_parse_json("record").alias("parsed"))
-    matched = parsed.withColumn("fingerprint", F.xxhash64(field_paths(F.col("parsed")))).join(known, "fingerprint", "left")
+    parsed, record = records.withColumn("record", F.try_parse_json("record")).drop("layout"), F.col("record")
+    matched = parsed.join(known, F.xxhash64(field_paths(record)) == known["fingerprint"], "left")
 
     def read_as(layout: Layout) -> Column:
-        return F.when(F.col("layout") == layout.name, F.concat(*(part.turns(F.col("parsed")) for part in layout.parts)))
+        return F.when(F.col("layout") == layout.name, F.concat(*(part.turns(record) for part in layout.parts)))
 
-    row = F.col("row").withField("layout", F.col("layout")).withField("turns", F.coalesce(*map(read_as, layouts)))
-    return matched.select(F.inline(F.array(row.dropFields("record"))))
+    return matched.drop(known["fingerprint"]).withColumn("turns", F.coalesce(*map(read_as, layouts))).drop("record")
 
 
 def turns_of_rows(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
