@@ -34,8 +34,3 @@ def in_fold(doc_id: Column | str, fold: int, folds: int) -> Column:
     """Whether the CRC-32 of an id, written as text, leaves this remainder. A null id is in no fold."""
     written = (F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string")
     return (F.crc32(written.cast("binary")) % folds).eqNullSafe(fold)
-
-
-def with_value(value: Column, body) -> Column:
-    """``body(value)`` with the value computed once, even where the body reads it for every element of an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
