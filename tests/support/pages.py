@@ -2,7 +2,9 @@
 
 import re
 from collections.abc import Iterator
+from html import escape
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 from splitline.course import SPLIT_KEYS
 from tests.support.compare import read_table
@@ -16,6 +18,7 @@ _VERDICTS = {
     "DQ - No Reason Was Given": ["dq", "dq -"],
     "DNS -  Did Not Start": ["dns"],
 }
+_VOID_TAGS = ("br", "meta", "img", "hr")
 _CLOCK = re.compile("[0-9]{2}:[0-9]{2}:[0-9]{2}")
 
 
@@ -32,9 +35,11 @@ class Element:
         return [part for part in self.content if isinstance(part, Element) and tag in (None, part.tag)]
 
     def find(self, tag: str, css: str | None = None) -> list["Element"]:
-        found = []
-        for child in self.children():
-            found += [child] * (child.tag == tag and css in (None, child.css)) + child.find(tag, css)
+        found, ahead = [], self.children()
+        while ahead:
+            element = ahead.pop(0)
+            found += [element] * (element.tag == tag and css in (None, element.css))
+            ahead[:0] = element.children()
         return found
 
 
@@ -46,7 +51,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         self.open[-1].content.append(element := Element(tag, attrs))
-        if tag not in ("br", "meta", "img", "hr"):
+        if tag not in _VOID_TAGS:
             self.open.append(element)
 
     def handle_endtag(self, tag):
@@ -61,6 +66,23 @@ def parse(html: str) -> Element:
     return _TreeBuilder(html).open[0]
 
 
+class Wrapped(NamedTuple):
+    """Content inside so many nested elements."""
+
+    content: list
+    depth: int
+
+
+def markup_of(part: Element | Wrapped | str) -> str:
+    if isinstance(part, str):
+        return escape(part)
+    content = "".join(map(markup_of, part.content))
+    if isinstance(part, Wrapped):
+        return "<span>" * part.depth + content + "</span>" * part.depth
+    attributes = "".join(f' {name}="{escape(value or "")}"' for name, value in part.attributes.items())
+    return f"<{part.tag}{attributes}>" + ("" if part.tag in _VOID_TAGS else f"{content}</{part.tag}>")
+
+
 def nth(elements: list[Element], position: int = 1) -> Element:
     return elements[position - 1] if len(elements) >= position else Element()
 
