@@ -9,15 +9,8 @@ from splitline.tasks import as_codes, as_matrix, send_with_tasks
 
 DONOR_COLUMNS = ("row_id", "gender", "age_cat", "paces")
 SEEKER_COLUMNS = (*DONOR_COLUMNS, "scales", "n_categories", "limits")
-FOUND = pa.schema(
-    {
-        "edition_id": pa.int64(),
-        "row_id": pa.int64(),
-        "split_no": pa.int32(),
-        "distance": pa.float64(),
-        "donor_id": pa.int64(),
-        "pace": pa.float64(),
-    }
+FOUND = pa.list_(
+    pa.struct({"split_no": pa.int32(), "distance": pa.float64(), "donor_id": pa.int64(), "pace": pa.float64()})
 )
 
 # Differing in a category changes two of its indicators.
@@ -37,10 +30,10 @@ class _Runners(NamedTuple):
         return _Runners(*(values[index] for values in self))
 
 
-def search_block(seekers: pa.Table, donors: pa.Table, neighbours: int) -> pa.Table:
-    """For each seeker and split, its nearest donors in this block that are within its limit for that split."""
+def search_block(seekers: pa.Table, donors: pa.Table, neighbours: int) -> pa.Array:
+    """For each seeker, its nearest donors of each split in this block that are within its limit for that split."""
     if len(seekers) == 0 or len(donors) == 0:
-        return FOUND.empty_table()
+        return pa.array([[]] * len(seekers), FOUND)
     ids, genders, ages, paces = (pa.chunked_array(seekers[name].chunks + donors[name].chunks) for name in DONOR_COLUMNS)
     everyone = _Runners(ids.to_numpy(), as_codes(genders), as_codes(ages), as_matrix(paces))
     asking, offering = everyone.take(slice(len(seekers))), everyone.take(slice(len(seekers), None))
@@ -65,16 +58,9 @@ def search_block(seekers: pa.Table, donors: pa.Table, neighbours: int) -> pa.Tab
         parts.append((seeker[pair], donor[pair], split, distance[pair]))
 
     seeker, donor, split, distance = (np.concatenate(column) for column in zip(*parts))
-    return pa.table(
-        {
-            "edition_id": seekers["edition_id"].take(seeker),
-            "row_id": asking.ids[seeker],
-            "split_no": split.astype(np.int32) + 1,
-            "distance": distance,
-            "donor_id": offering.ids[donor],
-            "pace": offering.paces[donor, split],
-        }
-    )
+    fields = [split.astype(np.int32) + 1, distance, offering.ids[donor], offering.paces[donor, split]]
+    bounds = np.searchsorted(seeker, np.arange(len(seekers) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, type=FOUND.value_type))
 
 
 class _Metric:

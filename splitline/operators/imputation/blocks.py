@@ -1,13 +1,13 @@
-"""Cutting a large edition into bounded blocks of similar runners, and finding the blocks worth searching.
+"""Cutting editions into bounded blocks of similar runners, and finding the blocks worth searching.
 
 Runners are sorted by category, by which splits they have, and along a Z-order curve through their
 early paces; consecutive runners form a block. A block is summarised by its bounding box, and boxes by
 larger boxes, so a seeker reaches the blocks near it through a few equi-joins.
 """
 
-from typing import NamedTuple
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from splitline.course import SPLITS
@@ -20,6 +20,7 @@ BOXES_PER_BOX = 32
 
 _POSITIONS = range(len(SPLITS))
 _PROFILE = ("edition_id", "row_id", "gender", "age_cat", "paces", "known")
+_REQUEST_ONLY = ("supplier", "limits", "scales", "n_categories")
 _CATEGORIES = ("gender", "age_cat")
 _SIDES = {"min": "double('-inf')", "max": "double('inf')"}
 # Most seekers are drop-outs, who have only early paces. Ordering by just those halves the blocks searched.
@@ -28,67 +29,80 @@ _CURVE_SPLITS = 5
 _DIGIT_BITS = 6
 # The curve covers this many interquartile ranges on either side of the median.
 _CURVE_REACH = 4
+# Many boxes touch a runner, so blocks are ranked by the distance to their box and this much of that to their mean.
+_WEIGHT_OF_MEAN = 0.1
 
 
-class Blocks(NamedTuple):
-    """``donors`` with their ``block``, and ``seekers`` with the ``homes`` they would be sorted into."""
-
-    donors: DataFrame
-    seekers: DataFrame
+class Layout:
+    """``rows`` holds donors and requests with their ``block``.
 
+    A request is for those of a runner's gaps whose donors usually have the splits in ``supplier``, and it is
+    sorted in among such donors. Its ``limits`` are infinite at these gaps and null elsewhere. Donors have neither.
+    """
 
-def arrange(donors: DataFrame, seekers: DataFrame, encoding: DataFrame, block_rows: int) -> Blocks:
-    """Sort donors into blocks, and give each seeker a home among donors who have the splits it lacks."""
-    # A seeker is sorted in as if it had the splits that the donors of a wanted split usually have.
+    def __init__(self, profiles: DataFrame, encoding: DataFrame, block_rows: int):
+        everyone = _with_curve_position(_with_requests(profiles, encoding))
+        order = ["gender", "age_cat", F.coalesce("supplier", "known"), "curve", "row_id", "supplier"]
+        counted = running_totals(everyone.drop("centres"), ["edition_id"], order, position=F.lit(1))
+        placed = counted.selectExpr(*_PROFILE, *_REQUEST_ONLY, f"(position - 1) DIV {block_rows} AS block")
+        greatest = Observation()
+        self.rows = checkpoint(placed.observe(greatest, F.max("block").alias("block")))
+        self.donors = self.rows.where("supplier IS NULL")
+
+        # A donor is the smallest box. At a split that it lacks, it has no bounds: it is as near as anyone can be.
+        points = self.donors.selectExpr(
+            "edition_id",
+            "block AS parent",
+            "known AS offered",
+            *(f"{name} AS {side}_{name}" for name in _CATEGORIES for side in _SIDES),
+            *(f"coalesce(paces[{i}], {bound}) AS {side}_{i}" for i in _POSITIONS for side, bound in _SIDES.items()),
+            *(f"paces[{i}] AS mean_{i}" for i in _POSITIONS),
+        )
+        self._levels = [_enclosing_boxes(points)]
+        while BOXES_PER_BOX ** len(self._levels) <= (greatest.get["block"] or 0):
+            self._levels.append(_enclosing_boxes(self._levels[-1]))
+
+    def within_reach(self, requests: DataFrame) -> DataFrame:
+        """Each request with every ``block`` not yet ``visited`` that may hold a donor within its limits.
+
+        Blocks of less ``remoteness`` are likelier to.
+        """
+        # Plain columns that can't be null keep the first test short enough for the JVM to compile.
+        flat = requests.selectExpr(
+            "*",
+            "array_max(limits) AS widest_limit",
+            *(f"coalesce(paces[{i}], 0D) AS pace_{i}" for i in _POSITIONS),
+            *(f"coalesce(getbit(known, {i}) / scales[{i}], 0D) AS weight_{i}" for i in _POSITIONS),
+        )
+        near = with_settled_column(flat, "box", F.lit(0).cast("long"))
+        is_of_use = _may_beat("array_max(filter(limits, (_, i) -> getbit(offered, i) = 1))")
+        for boxes in reversed(self._levels):
+            children = near.selectExpr(*flat.columns, "box AS parent").join(boxes, ["edition_id", "parent"])
+            near = with_settled_column(children.where(_may_beat("widest_limit")), "is_of_use", F.expr(is_of_use))
+            near = near.where("is_of_use")
+        to_mean = _per_term(f"coalesce(pow((mean_{i} - pace_{i}) * weight_{i}, 2), 0D)" for i in _POSITIONS)
+        remoteness = f"{_least_distance()} + {_WEIGHT_OF_MEAN}D * {to_mean} AS remoteness"
+        return near.where("NOT array_contains(visited, box)").selectExpr(*requests.columns, "box AS block", remoteness)
+
+
+def _with_requests(profiles: DataFrame, encoding: DataFrame) -> DataFrame:
     usual = ", ".join(f"mode(IF(paces[{i}] IS NULL, NULL, known), true)" for i in _POSITIONS)
-    usual_splits = broadcast_if_small(donors.groupBy("edition_id").agg(F.expr(f"array({usual}) AS usual")))
-    suppliers = "explode(array_distinct(filter(usual, (known, i) -> limits[i] IS NOT NULL)))"
-    guests = seekers.join(usual_splits, "edition_id").withColumn("known", F.expr(suppliers))
-    everyone = donors.selectExpr(*_PROFILE, "1 AS is_donor").union(guests.selectExpr(*_PROFILE, "0 AS is_donor"))
-
-    order = ["gender", "age_cat", "known", "curve", "row_id", "is_donor"]
-    on_curve = _with_curve_position(everyone, encoding)
-    counted = running_totals(on_curve, ["edition_id"], order, position=F.col("is_donor"))
-    block = f"greatest(position - 1, 0) DIV {block_rows} AS block"
-    placed = checkpoint(counted.selectExpr(*_PROFILE, "is_donor", block))
-    homes = placed.where("is_donor = 0").groupBy("edition_id", "row_id").agg(F.collect_set("block").alias("homes"))
-    return Blocks(placed.where("is_donor = 1"), checkpoint(seekers.join(homes, ["edition_id", "row_id"])))
-
-
-def within_reach(seekers: DataFrame, donors: DataFrame, most_blocks: int, slack: float) -> DataFrame:
-    """Each seeker's key with every ``block`` that may hold a donor ``slack`` times nearer than its limit.
-
-    A donor is the smallest box. At a split that it lacks, its box has no bounds: it is as near
-    there as anyone can be.
-    """
-    points = donors.selectExpr(
-        "edition_id",
-        "block AS parent",
-        "known AS offered",
-        *(f"{name} AS {side}_{name}" for name in _CATEGORIES for side in _SIDES),
-        *(f"coalesce(paces[{i}], {bound}) AS {side}_{i}" for i in _POSITIONS for side, bound in _SIDES.items()),
-    )
-    levels = [_enclosing_boxes(points)]
-    while BOXES_PER_BOX ** len(levels) < most_blocks:
-        levels.append(_enclosing_boxes(levels[-1]))
-
-    # Plain columns that can't be null keep the first test short enough for the JVM to compile.
-    flat = seekers.selectExpr(
-        *("edition_id", "row_id", *_CATEGORIES, "known", "n_categories", "limits"),
-        "array_max(limits) AS widest_limit",
-        *(f"coalesce(paces[{i}], 0D) AS pace_{i}" for i in _POSITIONS),
-        *(f"coalesce(getbit(known, {i}) / scales[{i}], 0D) AS weight_{i}" for i in _POSITIONS),
+    usual_splits = broadcast_if_small(profiles.groupBy("edition_id").agg(F.expr(f"array({usual}) AS usual")))
+    suppliers = ", ".join(f"IF(paces[{i}] IS NULL AND copy_no = 1, usual[{i}], NULL)" for i in _POSITIONS)
+    limits = ", ".join(f"IF(paces[{i}] IS NULL AND usual[{i}] = supplier, double('inf'), NULL)" for i in _POSITIONS)
+    return (
+        profiles.join(usual_splits, "edition_id")
+        .join(encoding, "edition_id")
+        .withColumn("supplier", F.expr(f"explode(array_distinct(array(NULL, {suppliers})))"))
+        .selectExpr(
+            *(*_PROFILE, "supplier", "centres", "scales"),
+            "size(genders) + size(age_classes) AS n_categories",
+            f"IF(supplier IS NULL, NULL, array({limits})) AS limits",
+        )
     )
-    visits = with_settled_column(flat, "block", F.lit(0).cast("long"))
-    is_of_use = _may_beat("array_max(filter(limits, (_, i) -> getbit(offered, i) = 1))", slack)
-    for boxes in reversed(levels):
-        children = visits.withColumnRenamed("block", "parent").join(boxes, ["edition_id", "parent"])
-        near = with_settled_column(children.where(_may_beat("widest_limit", slack)), "is_of_use", F.expr(is_of_use))
-        visits = near.where("is_of_use").selectExpr(*flat.columns, "box AS block")
-    return visits.select("edition_id", "row_id", "block")
 
 
-def _with_curve_position(runners: DataFrame, encoding: DataFrame) -> DataFrame:
+def _with_curve_position(runners: DataFrame) -> DataFrame:
     """Add ``curve``, the interleaved bits of the scaled early paces. For a missing pace, another stands in."""
     axes, n_digits = range(_CURVE_SPLITS), 1 << _DIGIT_BITS
     n_cells = n_digits * n_digits
@@ -102,10 +116,10 @@ def _with_curve_position(runners: DataFrame, encoding: DataFrame) -> DataFrame:
         return f"shiftleft(shiftleft({high}, {_DIGIT_BITS * len(axes)}) | {low}, {len(axes) - 1 - i})"
 
     return (
-        runners.join(encoding, "edition_id")
-        .selectExpr(*runners.columns, *(f"(paces[{i}] - centres[{i}]) / scales[{i}] AS scaled_{i}" for i in axes))
+        runners.selectExpr("*", *(f"(paces[{i}] - centres[{i}]) / scales[{i}] AS scaled_{i}" for i in axes))
         .selectExpr("*", *(f"int(least(greatest({x}, 0), {n_cells - 1})) AS cell_{i}" for i, x in enumerate(offsets)))
         .selectExpr(*runners.columns, f"{' | '.join(map(bits_of, axes))} AS curve")
+        .withColumn("scales", F.expr("IF(supplier IS NULL, NULL, scales)"))
     )
 
 
@@ -113,18 +127,24 @@ def _enclosing_boxes(boxes: DataFrame) -> DataFrame:
     """One box around each parent's boxes. ``offered`` has a bit for each split that any donor in it has."""
     corners = [f"{side}({side}_{name}) AS {side}_{name}" for name in _CATEGORIES for side in _SIDES]
     corners += [f"coalesce({side}({side}_{i}), {_SIDES[side]}) AS {side}_{i}" for i in _POSITIONS for side in _SIDES]
+    corners += [f"avg(mean_{i}) AS mean_{i}" for i in _POSITIONS]
     enclosing = boxes.groupBy("edition_id", F.col("parent").alias("box")).agg(
         F.bit_or("offered").alias("offered"), *map(F.expr, corners)
     )
     return broadcast_if_small(enclosing.withColumn("parent", F.expr(f"box DIV {BOXES_PER_BOX}")))
 
 
-def _may_beat(limit: str, slack: float) -> str:
-    """SQL that compares a limit with the least distance that any donor in a box can have."""
+def _per_term(squares: Iterable[str]) -> str:
+    return f"({' + '.join(squares)}) / (bit_count(known & offered) + n_categories)"
+
+
+def _least_distance() -> str:
+    """SQL for the least distance that any donor in a box can have."""
     gaps = (f"pow(greatest(min_{i} - pace_{i}, pace_{i} - max_{i}, 0D) * weight_{i}, 2)" for i in _POSITIONS)
     mismatches = (f"IF({name} < min_{name} OR {name} > max_{name}, {CATEGORY_PENALTY}D, 0D)" for name in _CATEGORIES)
-    least = f"({' + '.join([*gaps, *mismatches])}) / (bit_count(known & offered) + n_categories)"
-    if slack > 1:
-        return f"{least} * {slack}D < {limit}"
-    # An exact search must also see equally near donors, since ties go to the smaller row_id.
-    return f"{least} <= {limit} + 1e-{DISTANCE_DECIMALS}"
+    return _per_term([*gaps, *mismatches])
+
+
+def _may_beat(limit: str) -> str:
+    """Equally near donors count too, since ties go to the smaller row_id."""
+    return f"{_least_distance()} <= {limit} + 1e-{DISTANCE_DECIMALS}"

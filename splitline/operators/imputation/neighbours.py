@@ -1,22 +1,22 @@
 """Imputation from the most similar runners of the same edition, without comparing all pairs.
 
-A *seeker* is a runner with missing paces, and every runner is a *donor* of the paces it has.
+Every runner is a *donor* of the paces that it has, and makes a *request* for those that it lacks.
 
-1. Runners with identical profiles are searched for once, and only the first k of them can donate.
-2. Donors are cut into bounded blocks of similar runners. Editions of a few thousand are one block.
-3. Each seeker searches its home block. The k-th distance found there limits the further search.
-4. It then searches those other blocks whose bounding box is within that limit.
+1. Runners with identical profiles ask once, and only the first k of them can donate.
+2. Donors and requests are sorted into bounded blocks of similar runners.
+3. A request searches its own block. The k-th distance found so far is its limit.
+4. It visits the few most promising blocks whose bounding box is within the limit, which tightens it.
+5. The exact search then visits all blocks that are still within the limit.
 
-No donor that could be among the nearest is skipped, and no task holds more than one block.
+Editions of all sizes take the same steps, no task holds more than one block, and no edition affects another.
 """
 
-import math
-
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
-from splitline.course import SPLITS
 from splitline.operators.hints import broadcast_if_small
 from splitline.operators.imputation import blocks
 from splitline.operators.imputation.block_search import DONOR_COLUMNS, FOUND, SEEKER_COLUMNS, search_block
@@ -24,105 +24,106 @@ from splitline.operators.imputation.encoding import has_pace_gap, pace_profiles
 from splitline.sources.scratch import checkpoint
 
 BLOCK_ROWS = 1024
-# Sorting into blocks pays only if some edition fills more than this many.
-_UNSORTED_BLOCKS = 4
+PROBES = 3
+_VISITORS_PER_TASK = 4096
 
 _PROFILE = ["edition_id", "gender", "age_cat", "paces"]
-_SEEKER = ["edition_id", "row_id"]
+_REQUEST = ["edition_id", "row_id", "supplier"]
 _BLOCK = ["edition_id", "block"]
+_FOUND = StructField("found", from_arrow_type(FOUND))
 
 
 def nearest_donor_fills(
-    runners: DataFrame, encoding: DataFrame, neighbours: int = 5, slack: float = 1.0, block_rows: int = BLOCK_ROWS
+    runners: DataFrame,
+    encoding: DataFrame,
+    neighbours: int = 5,
+    probes: int = PROBES,
+    exact: bool = True,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Fill each null pace with the mean of its nearest donors, listed in ``n_donors`` and ``donor_ids``.
 
     The squared distance of two runners is the mean squared difference over their shared scaled
     paces and the indicators of gender and age class. Ties go to the smaller ``row_id``.
 
-    A ``slack`` above 1 searches fewer blocks. No donor's squared distance is then more than
-    ``slack`` times that of the farthest donor of the exact search.
+    Unless it is ``exact``, the search stops after ``probes`` blocks for every request that has found enough donors.
     """
-    if neighbours < 1 or slack < 1:
-        raise ValueError("neighbours and slack must be at least 1")
+    if neighbours < 1 or probes < 1:
+        raise ValueError("neighbours and probes must be at least 1")
     copy_no = F.row_number().over(Window.partitionBy(*_PROFILE).orderBy("row_id"))
-    donors = checkpoint(pace_profiles(runners).withColumn("copy_no", copy_no).where(F.col("copy_no") <= neighbours))
-    seekers = _seekers(donors.where("copy_no = 1"), encoding)
-
-    largest_edition = donors.groupBy("edition_id").count().agg(F.max("count")).first()[0] or 0
-    most_blocks = math.ceil(largest_edition / block_rows)
-    if most_blocks <= _UNSORTED_BLOCKS:
-        found = _search(seekers, donors, ["edition_id"], neighbours)
-    else:
-        arranged = blocks.arrange(donors, seekers, encoding, block_rows)
-        found = _search_blocks(arranged, neighbours, slack, block_rows, most_blocks)
-
-    nearest_first = Window.partitionBy(*_SEEKER, "split_no").orderBy("distance", "donor_id")
-    fills = (
-        found.withColumn("place", F.row_number().over(nearest_first))
-        .where(F.col("place") <= neighbours)
-        .groupBy(*_SEEKER, "split_no")
-        .agg(
-            F.avg("pace").alias("pace"),
-            F.count("*").cast("int").alias("n_donors"),
-            F.sort_array(F.collect_list("donor_id")).alias("donor_ids"),
+    profiles = checkpoint(pace_profiles(runners).withColumn("copy_no", copy_no).where(F.col("copy_no") <= neighbours))
+    layout = blocks.Layout(profiles, encoding, block_rows)
+    requests = checkpoint(_settled(_search_at_home(layout.rows, neighbours), neighbours))
+
+    by_promise = F.row_number().over(Window.partitionBy(*_REQUEST).orderBy("remoteness", "block"))
+    nearest = layout.within_reach(requests).withColumn("place", by_promise).where(F.col("place") <= probes)
+    requests = _after_visits(requests, nearest, layout.donors, neighbours)
+
+    # Only a request that used all of its probes can have a block left to visit.
+    unfinished = requests.where(F.size("visited") > probes).where("true" if exact else "array_max(limits) = 'inf'")
+    requests = _after_visits(requests, layout.within_reach(unfinished), layout.donors, neighbours)
+
+    fills = pace_profiles(runners.where(has_pace_gap())).join(requests.select(*_PROFILE, "found"), _PROFILE)
+    return (
+        fills.withColumn("split_no", F.explode(F.array_distinct("found.split_no")))
+        .withColumn("donors", F.expr("filter(found, donor -> donor.split_no = split_no)"))
+        .selectExpr(
+            *("edition_id", "row_id", "split_no"),
+            "aggregate(donors.pace, 0D, (total, pace) -> total + pace) / size(donors) AS pace",
+            "size(donors) AS n_donors",
+            "sort_array(donors.donor_id) AS donor_ids",
         )
     )
-    by_profile = fills.join(seekers.select("row_id", *_PROFILE), _SEEKER).drop("row_id")
-    return pace_profiles(runners.where(has_pace_gap())).join(by_profile, _PROFILE).select(*fills.columns)
 
 
-def _seekers(profiles: DataFrame, encoding: DataFrame) -> DataFrame:
-    """The profiles with a gap that can be filled. Their ``limits`` are infinite there and null elsewhere."""
-    editions = encoding.selectExpr("edition_id", "scales", "size(genders) + size(age_classes) AS n_categories")
-    unlimited = F.lit(None).cast("map<int, double>")
-    with_gaps = profiles.where(F.col("known") < (1 << len(SPLITS)) - 1).join(editions, "edition_id")
-    return _with_limits(with_gaps.withColumn("found", unlimited)).where("array_max(limits) IS NOT NULL")
+def _search_at_home(placed: DataFrame, neighbours: int) -> DataFrame:
+    def search(rows: pa.Table) -> pa.Table:
+        asking, donors = rows.filter(rows["supplier"].is_valid()), rows.filter(rows["supplier"].is_null())
+        return asking.append_column("found", search_block(asking, donors, neighbours))
 
+    searched = placed.groupBy(*_BLOCK).applyInArrow(search, StructType([*placed.schema, _FOUND]))
+    return searched.withColumn("visited", F.array("block")).drop("block")
 
-def _search_blocks(
-    arranged: blocks.Blocks, neighbours: int, slack: float, block_rows: int, most_blocks: int
-) -> DataFrame:
-    """Candidates from each seeker's home blocks, and from the other blocks that those leave within reach."""
-    donors, seekers = arranged
-    at_home = checkpoint(_visit(seekers.withColumn("block", F.explode("homes")), donors, neighbours, block_rows))
-    limited = checkpoint(_with_limits(seekers.join(_limits(at_home, neighbours), _SEEKER, "left")))
-    reachable = checkpoint(blocks.within_reach(limited, donors, most_blocks, slack))
-    away = limited.join(reachable, _SEEKER).where("NOT array_contains(homes, block)")
-    return at_home.union(_visit(away, donors, neighbours, block_rows))
 
-
-def _limits(found: DataFrame, neighbours: int) -> DataFrame:
-    """Per seeker, the distance of the k-th donor ``found`` for each split that has so many."""
+def _settled(requests: DataFrame, neighbours: int) -> DataFrame:
+    """Keep the k nearest donors ``found`` for each split, and make the k-th distance its limit."""
+    is_among_nearest = f"get(found, i - {neighbours}).split_no IS DISTINCT FROM donor.split_no"
+    last_distance = f"get(filter(found, donor -> donor.split_no = i + 1), {neighbours - 1}).distance"
     return (
-        found.groupBy(*_SEEKER, "split_no")
-        .agg(F.get(F.sort_array(F.collect_list("distance")), neighbours - 1).alias("distance"))
-        .groupBy(*_SEEKER)
-        .agg(F.map_from_entries(F.collect_list(F.struct("split_no", "distance"))).alias("found"))
+        requests.withColumn("found", F.sort_array("found"))
+        .withColumn("found", F.expr(f"filter(found, (donor, i) -> {is_among_nearest})"))
+        .withColumn("limits", F.expr(f"transform(limits, (before, i) -> coalesce({last_distance}, before))"))
     )
 
 
-def _with_limits(seekers: DataFrame) -> DataFrame:
-    limit = "IF(pace IS NULL AND scales[i] IS NOT NULL, coalesce(try_element_at(found, i + 1), double('inf')), NULL)"
-    return seekers.withColumn("limits", F.expr(f"transform(paces, (pace, i) -> {limit})")).drop("found")
+def _after_visits(requests: DataFrame, visits: DataFrame, donors: DataFrame, neighbours: int) -> DataFrame:
+    """The requests with what they find in the blocks that they visit."""
+    visits = checkpoint(visits.select(*_BLOCK, "supplier", *SEEKER_COLUMNS))
+    if visits.isEmpty():
+        return requests
+    gathered = (
+        _visit(visits, donors, neighbours)
+        .groupBy(*_REQUEST)
+        .agg(F.flatten(F.collect_list("found")).alias("more_found"), F.collect_list("block").alias("more_visited"))
+    )
+    extended = {name: F.coalesce(F.concat(name, f"more_{name}"), name) for name in ("found", "visited")}
+    merged = requests.join(gathered, _REQUEST, "left").withColumns(extended).select(*requests.columns)
+    return checkpoint(_settled(merged, neighbours))
 
 
-def _visit(visits: DataFrame, donors: DataFrame, neighbours: int, block_rows: int) -> DataFrame:
+def _visit(visits: DataFrame, donors: DataFrame, neighbours: int) -> DataFrame:
     """Search each visit's block. A popular block is copied, so that its visitors spread over many tasks."""
-    visitors_per_copy = _UNSORTED_BLOCKS * block_rows
-    demand = broadcast_if_small(visits.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / visitors_per_copy).alias("copies")))
-    return _search(
-        visits.join(demand, _BLOCK).withColumn("copy", F.pmod(F.xxhash64("row_id"), "copies")),
-        donors.join(demand, _BLOCK).withColumn("copy", F.explode(F.expr("sequence(0L, copies - 1)"))),
-        [*_BLOCK, "copy"],
-        neighbours,
-    )
+    demand = broadcast_if_small(visits.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / _VISITORS_PER_TASK).alias("copies")))
+    visitors = visits.join(demand, _BLOCK).withColumn("copy", F.pmod(F.xxhash64("row_id"), "copies"))
+    hosts = donors.join(demand, _BLOCK).withColumn("copy", F.explode(F.expr("sequence(0L, copies - 1)")))
+    keys, answer = [*_BLOCK, "copy"], [*_REQUEST, "block"]
 
+    def grouped(rows: DataFrame, *columns: str):
+        # Both sides come from one table, and only fresh aliases let Spark tell their columns apart.
+        return rows.select(*(F.col(name).alias(name) for name in (*keys, *columns))).groupBy(*keys)
 
-def _search(seekers: DataFrame, donors: DataFrame, keys: list[str], neighbours: int) -> DataFrame:
-    # Both sides come from one table, and only fresh aliases let Spark tell their columns apart.
-    asking = seekers.select(*(F.col(name).alias(name) for name in (*keys, *SEEKER_COLUMNS))).groupBy(*keys)
-    offering = donors.select(*(F.col(name).alias(name) for name in (*keys, *DONOR_COLUMNS))).groupBy(*keys)
-    return asking.cogroup(offering).applyInArrow(
-        lambda left, right: search_block(left, right, neighbours), from_arrow_schema(FOUND)
-    )
+    def search(asking: pa.Table, offering: pa.Table) -> pa.Table:
+        return asking.select(answer).append_column("found", search_block(asking, offering, neighbours))
+
+    meetings = grouped(visitors, "supplier", *SEEKER_COLUMNS).cogroup(grouped(hosts, *DONOR_COLUMNS))
+    return meetings.applyInArrow(search, StructType([*visits.select(*answer).schema, _FOUND]))

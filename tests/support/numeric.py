@@ -43,6 +43,16 @@ def editions_of(runners: list[dict]) -> Iterator[EditionMatrix]:
     return (EditionMatrix(list(rows)) for _, rows in groupby(ordered, lambda row: row["edition_id"]))
 
 
+def resampled(runners: list[dict], count: int, edition_id: int) -> list[dict]:
+    """A made-up edition of any size: random runners, each a little faster or slower and with noise on every pace."""
+    chance, made = np.random.default_rng(edition_id), []
+    for number, index in enumerate(chance.integers(len(runners), size=count)):
+        row, factors = runners[index], chance.normal(1, 0.03) * chance.normal(1, 0.015, len(PACE_COLUMNS))
+        paces = {name: row[name] and round(row[name] * factor) for name, factor in zip(PACE_COLUMNS, factors.tolist())}
+        made.append(row | paces | {"row_id": (edition_id << 32) + number, "edition_id": edition_id})
+    return made
+
+
 def median_fills(runners: list[dict]) -> Iterator[dict]:
     for edition in editions_of(runners):
         yield from (edition.fill(row, split, edition.centres[split]) for row, split in edition.gaps())
