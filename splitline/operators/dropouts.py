@@ -18,15 +18,37 @@ _SLOWDOWNS = {"steady": 105, "fading": 120}
 
 def dnf_shares(runners: DataFrame) -> DataFrame:
     """Per edition and split before the finish, the drop-outs last seen there and their share of all."""
+    return dnf_tallies(runners).drop("n_all")
+
+
+def dnf_tallies(runners: DataFrame) -> DataFrame:
+    """`dnf_shares` with ``n_all``, the edition's drop-outs, so that they can be added up."""
+    counted = _count_dropouts(runners, ["edition_id"]).select("*", F.posexplode("by_split").alias("at", "n_dropouts"))
+    return _with_dnf_pct(counted.selectExpr("edition_id", "at + 1 AS split_no", "n_dropouts", "n_all"))
+
+
+def added_tallies(tallies: DataFrame) -> DataFrame:
+    """Sum `dnf_tallies` per edition and split. Of any further column the greatest value is kept."""
+    keys, counts = ("edition_id", "split_no"), ("n_dropouts", "n_all")
+    totals = ((F.sum if name in counts else F.max)(name).alias(name) for name in tallies.columns if name not in keys)
+    return _with_dnf_pct(tallies.groupBy(*keys).agg(*totals))
+
+
+def outcomes(runners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group its runners, finishers and drop-outs, and the exact median finish time of either kind."""
+    has_finished = F.col("race_state") == FINISHED
+    times = {"median_finish": has_finished, "median_dropout_finish": dropped_out()}
+    timed = runners.withColumns({name: F.when(among, F.col(FINISH.time)) for name, among in times.items()})
+    medians = quantiles.quartiles(quantiles.value_counts(timed, keys, list(times)), keys)
     return (
-        _count_dropouts(runners, ["edition_id"])
-        .select("edition_id", "n_all", F.posexplode("by_split").alias("position", "n_dropouts"))
-        .select(
-            "edition_id",
-            (F.col("position") + 1).alias("split_no"),
-            "n_dropouts",
-            rounded_percent(F.col("n_dropouts"), F.col("n_all")).alias("dnf_pct"),
+        runners.groupBy(*keys)
+        .agg(
+            F.count("*").alias("n_runners"),
+            F.count_if(has_finished).alias("n_finishers"),
+            F.count_if(dropped_out()).alias("n_dropouts"),
         )
+        .withColumn("dropout_pct", F.expr("try_divide(100D * n_dropouts, n_dropouts + n_finishers)"))
+        .join(medians.groupBy(*keys).pivot("column_name", list(times)).max("q2"), list(keys), "left")
     )
 
 
@@ -88,6 +110,10 @@ def weather_effects(runners: DataFrame, weather: DataFrame) -> DataFrame:
     return editions.agg(F.expr(f"array({effects}) AS effects")).select(F.inline("effects"))
 
 
+def _with_dnf_pct(tallies: DataFrame) -> DataFrame:
+    return tallies.withColumn("dnf_pct", rounded_percent(F.col("n_dropouts"), F.col("n_all")))
+
+
 def _stopped_at() -> Column:
     """Number of the split where a drop-out was last seen: 0 if it isn't a standard one, null for others."""
     labels = F.lit([split.label.lower() for split in INTERMEDIATE_SPLITS])

@@ -1,11 +1,12 @@
 """Joining the result feed with the split feed."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitline.course import SPLIT_KEYS, SPLITS
+from splitline.course import IMPUTERS, SPLIT_KEYS, SPLITS
 from splitline.functions.sql_text import array_of
 from splitline.operators.ranking import newest_per_key, with_places
 from splitline.sources.schemas import RUNNER_KEY
@@ -35,10 +36,21 @@ def join_feeds(results: DataFrame, splits: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def with_row_ids(runners: DataFrame) -> DataFrame:
-    """Give distinct runners a ``row_id`` that follows ``idp`` and doesn't depend on other editions."""
+def with_row_ids(runners: DataFrame, edition_ids: Iterable[int]) -> DataFrame:
+    """Give distinct runners a ``row_id`` that follows ``idp`` and doesn't depend on other editions' runners.
+
+    ``edition_ids`` are all that the study may hold. Each has a range of its own, after its id where that is free.
+    Ids are spaced so that a runner can have a different one under each imputer.
+    """
+    n_ranges, owners = 1 << (63 - _PLACE_BITS), {}
+    for edition_id in sorted(edition_ids, key=lambda edition_id: (abs(edition_id), edition_id)):
+        number = edition_id % n_ranges
+        while number in owners:
+            number = (number + 1) % n_ranges
+        owners[number] = edition_id
+    first_ids = ", ".join(f"{edition_id}L, {number << _PLACE_BITS}L" for number, edition_id in owners.items())
     placed = with_places(runners, ["edition_id"], ["idp"])
-    return placed.selectExpr(f"shiftleft(edition_id, {_PLACE_BITS}) + place AS row_id", *runners.columns)
+    return placed.selectExpr(f"map({first_ids})[edition_id] + place * {len(IMPUTERS)} AS row_id", *runners.columns)
 
 
 def expand_splits(rows: DataFrame) -> DataFrame:
@@ -59,23 +71,13 @@ def assemble(results: DataFrame, splits: DataFrame) -> DataFrame:
     return expand_splits(join_feeds(results, splits))
 
 
-def assemble_close_scrapes(results: DataFrame, splits: DataFrame, max_delay: str | None = None) -> DataFrame:
-    """Like `assemble`, for distinct scrapes made within a week of each other. Also works on streams.
-
-    Without ``max_delay``, a stream remembers every scrape and rows count however late they come.
-    With it, say ``"35 days"``, older scrapes are forgotten and later arrivals are ignored.
-    """
-
-    def scrapes(feed: DataFrame, time_column: str) -> DataFrame:
-        timed = feed.drop("batch_no").withColumnRenamed("scraped_at", time_column)
-        return (timed.withWatermark(time_column, max_delay) if max_delay else timed).dropDuplicates()
-
-    week = f"INTERVAL {MAX_HOURS_BETWEEN_HALVES} HOURS"
-    pairs = join_feeds(scrapes(results, "result_at"), scrapes(splits, "split_at"), "result_at", "split_at")
-    # Calendar arithmetic tells Spark which state may go, with slack for clock changes; the instants decide.
-    near = f"split_at BETWEEN result_at - {week} - INTERVAL 2 HOURS AND result_at + {week} + INTERVAL 2 HOURS"
+def assemble_close_scrapes(results: DataFrame, splits: DataFrame) -> DataFrame:
+    """Like `assemble`, for scrapes made within a week of each other, whose times are added."""
+    results = results.withColumnRenamed("scraped_at", "result_at")
+    splits = splits.withColumnRenamed("scraped_at", "split_at")
     apart = F.abs(F.unix_micros("result_at") - F.unix_micros("split_at"))
-    return expand_splits(pairs.where(near).where(apart <= MAX_HOURS_BETWEEN_HALVES * 3600 * 10**6))
+    pairs = join_feeds(results, splits, "result_at", "split_at")
+    return expand_splits(pairs.where(apart <= MAX_HOURS_BETWEEN_HALVES * 3600 * 10**6))
 
 
 def unmatched_runners(results: DataFrame, splits: DataFrame) -> DataFrame:

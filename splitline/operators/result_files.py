@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from splitline.functions.conditions import first_that_holds
 from splitline.operators.hints import with_settled_column
 from splitline.operators.ranking import newest_per_key
+from splitline.sources.merged_table import MERGE_NO
 from splitline.sources.schemas import RESULT_FIELDS, RESULT_FILES, RESULT_ROWS
 
 RECORD_FIELDS = ("idp", *RESULT_FIELDS)
@@ -75,19 +76,15 @@ def current_contents(files: DataFrame) -> DataFrame:
     return records.unionByName(latest.select(*WRITE_COLUMNS), allowMissingColumns=True)
 
 
-def keep_latest_writes(stored: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Merge two results of `current_contents`: each path keeps the rows of its later write."""
-    stored_writes, loaded_writes = (rows.where("idp IS NULL") for rows in (stored, loaded))
-    winners = _latest_writes(stored_writes.unionByName(loaded_writes))
-    newcomers = winners.join(stored_writes, ["file_path", "file_id"], "left_anti")
-    return stored.join(newcomers, "file_path", "left_anti").unionByName(
-        loaded.join(newcomers, ["file_path", "file_id"], "left_semi")
-    )
+def keep_latest_writes(contents: DataFrame) -> DataFrame:
+    """Resolve merged `current_contents`: each path keeps the rows of its latest write, as they were loaded last."""
+    winners = _latest_writes(contents.where("idp IS NULL"), MERGE_NO)
+    return contents.join(winners, winners.columns, "left_semi")
 
 
-def _latest_writes(writes: DataFrame) -> DataFrame:
-    versions = writes.select("file_path", "written_at", "file_id")
-    return newest_per_key(versions, ["file_path"], ["written_at", "file_id"]).drop("written_at")
+def _latest_writes(writes: DataFrame, *tie_breakers: str) -> DataFrame:
+    recency = ["written_at", "file_id", *tie_breakers]
+    return newest_per_key(writes.select("file_path", *recency), ["file_path"], recency).drop("written_at")
 
 
 def _fields(line: Column) -> Column:

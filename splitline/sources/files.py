@@ -49,6 +49,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    system, location = _open(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def is_smaller_than(spark: SparkSession, path: str, limit_bytes: int) -> bool:
     """Whether a file or folder stays under the limit. The listing stops as soon as it doesn't."""
     system, location = _open(spark, path)

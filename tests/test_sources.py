@@ -6,29 +6,55 @@ from unittest.mock import Mock
 import pytest
 
 from splitline.models.scaling import OneHot, Scaler
-from splitline.operators.feeds import expand_splits
+from splitline.operators.feeds import expand_splits, with_row_ids
 from splitline.sources import scratch
-from splitline.sources.merged_table import MergedTable, replacing
+from splitline.sources.merged_table import MergedTable, last_merged
 from splitline.sources.output import Output
+from splitline.sources.progress import Progress
 from splitline.sources.tables import Edition
 
 
-def test_a_merge_rewrites_only_the_shards_it_touches(spark, out):
-    def rows(*pairs):
-        return spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, pairs))} AS changes(id, text)")
+def test_merges_keep_snapshots_and_compact_only_small_parts(spark, out):
+    def rows(text, start, stop):
+        return spark.range(start, stop, numPartitions=1).selectExpr("id", f"'{text}' AS text", "hash(id) AS filler")
 
-    table = MergedTable(spark, out, rows((0, "")).schema, shard_by="id")
+    def texts(table):
+        return dict(table.groupBy("text").count().collect())
+
+    table = MergedTable(spark, out, rows("", 0, 0).schema, last_merged("id"))
     assert table.read().count() == 0
-    assert table.merge("first", rows((1, "a"), (2, "b")), replacing("id"))
-    assert table.merge("second", rows((2, "c")), replacing("id"))
-    assert not table.merge("first", rows((1, "again")), replacing("id"))
+    assert table.merge("load", rows("old", 0, 50_000))
+    assert not table.merge("load", rows("again", 0, 1))
     snapshot = table.read()
-    assert spark.read.parquet(f"{out}/v00000002").count() == 1
+    for number in range(8):
+        assert table.merge(f"change {number}", rows(f"new {number}", number // 4, 2))
+
+    assert (texts(snapshot), texts(table.read())) == ({"old": 50_000}, {"old": 49_998, "new 3": 1, "new 7": 1})
+    assert texts(table.read(keys=spark.range(1, 3))) == {"old": 1, "new 7": 1}
+    assert table.applied() == ["load", *(f"change {number}" for number in range(8))]
+    assert table.superseded_folders() == [f"{out}/v{number:08d}" for number in range(2, 10)]
+    assert spark.read.parquet(f"{out}/v00000010").count() == 2
+
+
+def test_a_stop_undoes_only_the_editions_at_work(spark, out):
+    editions, worked = [Edition(number, "aldmere", 2000 + number) for number in range(5)], []
+
+    def work(some):
+        worked.append([edition.edition_id for edition in some])
+        if len(worked) == 2:
+            raise InterruptedError
+
+    progress = Progress(Output(spark, out), editions_at_once=2)
+    with pytest.raises(InterruptedError):
+        progress.run_all([{"stage": work}], editions)
+    progress.run_all([{"stage": work}], editions)
+    assert worked == [[0, 1], [2, 3], [2, 3], [4]]
+
 
-    table.merge("third", rows((2, "d")), replacing("id"))
-    assert (dict(snapshot.collect()), dict(table.read().collect())) == ({1: "a", 2: "c"}, {1: "a", 2: "d"})
-    assert table.applied() == ["first", "second", "third"]
-    assert table.superseded_folders() == [f"{out}/v00000002"]
+def test_row_ids_differ_whatever_the_edition_ids(spark):
+    edition_ids = [5, 5 + 2**23, 5 + 2**24, 6, -5, 2**63 - 1, -1]
+    runners = spark.createDataFrame([(n, idp) for n in edition_ids for idp in "AB"], "edition_id long, idp string")
+    assert with_row_ids(runners, edition_ids).select("row_id").distinct().count() == 14
 
 
 def test_race_names_that_need_escaping_are_replaced_like_any_other(spark, out):
