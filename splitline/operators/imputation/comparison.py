@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from splitline.course import FINISH, IMPUTERS, SPLITS
 from splitline.functions.categories import dropped_out, runner_type
 from splitline.functions.conditions import all_of
-from splitline.operators.imputation.completion import IMPUTERS_BY_NAME
+from splitline.operators.imputation.completion import METHODS, ImputerSettings
 from splitline.operators.imputation.encoding import IMPUTER_INPUTS, fit_editions
 from splitline.session import concurrently
 from splitline.sources.scratch import checkpoint
@@ -16,7 +16,7 @@ from splitline.sources.scratch import checkpoint
 _SECOND_HALF = SPLITS[5:]
 
 
-def holdout_errors(runners: DataFrame, one_in: int = 20) -> DataFrame:
+def holdout_errors(runners: DataFrame, settings: ImputerSettings, one_in: int = 20) -> DataFrame:
     """Hide the second-half paces of one runner in ``one_in``, and measure how well each imputer finds them.
 
     The last digits of the first split time are as good as random, and pick the same runners every time.
@@ -31,10 +31,10 @@ def holdout_errors(runners: DataFrame, one_in: int = 20) -> DataFrame:
     encoding = fit_editions(masked)
 
     def fills_of(method: str) -> DataFrame:
-        fills = IMPUTERS_BY_NAME[method](masked, encoding)
+        fills = settings.fills(method, masked, encoding)
         return fills.select(F.lit(method).alias("method"), "edition_id", "row_id", "split_no", "pace")
 
-    all_fills = concurrently(runners.sparkSession, [partial(fills_of, method) for method in IMPUTERS_BY_NAME])
+    all_fills = concurrently(runners.sparkSession, [partial(fills_of, method) for method in METHODS])
     error = F.abs(F.col("pace") - F.col("true_pace"))
     return (
         reduce(DataFrame.union, all_fills)

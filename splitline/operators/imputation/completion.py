@@ -1,5 +1,7 @@
 """From filled paces back to whole runners."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,28 @@ from splitline.operators.imputation.encoding import has_pace_gap, median_fills
 from splitline.operators.imputation.neighbours import nearest_donor_fills
 from splitline.operators.validation import is_missing
 
-IMPUTERS_BY_NAME = {"median": median_fills, "knn": nearest_donor_fills, "iter": chained_fills}
+METHODS = ("median", "knn", "iter")
 
 _ROW = ["edition_id", "row_id"]
 
 
+@dataclass(frozen=True)
+class ImputerSettings:
+    """The donors that "knn" averages, and the sweeps and ridge penalty of "iter"."""
+
+    neighbours: int = 5
+    sweeps: int = 10
+    penalty: float = 1.0
+
+    def fills(self, method: str, runners: DataFrame, encoding: DataFrame) -> DataFrame:
+        """The paces that one of the `METHODS` puts into the gaps."""
+        if method == "knn":
+            return nearest_donor_fills(runners, encoding, self.neighbours)
+        if method == "iter":
+            return chained_fills(runners, encoding, self.sweeps, self.penalty)
+        return median_fills(runners, encoding)
+
+
 def complete(runners: DataFrame, fills: DataFrame) -> DataFrame:
     """Put the fills in, and give each wholly missing split the time and speed that its pace implies.
 

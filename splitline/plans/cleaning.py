@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from splitline.operators import cleaning, profiling, split_arrays, validation
 from splitline.session import concurrently
 from splitline.sources.output import BY_EDITION_ID, BY_RACE_AND_YEAR, Output
-from splitline.sources.scratch import checkpoint
-from splitline.sources.tables import Edition, RaceTables
+from splitline.sources.scratch import staged
+from splitline.sources.tables import Edition, RaceTables, ids_of
 
 CLEAN_IDENTITY = ("row_id", "edition_id", *BY_RACE_AND_YEAR, "idp")
 
@@ -20,11 +20,12 @@ def clean_all_races(
     output_dir: str | None = None,
     races: Sequence[str] | None = None,
     years: Sequence[int] | None = None,
+    max_speed: float = cleaning.MAX_SPEED_KMH,
 ) -> DataFrame:
     """Clean the raw runners of all races into one standard table, and quarantine the rest with a reason."""
     tables = RaceTables(spark, data_dir, races, years)
     raw = tables.with_race(tables.read_for_parsing("raw_runners"), how="left")
-    return write_clean_runners(raw, tables.selected, Output(spark, output_dir))
+    return write_clean_runners(raw, tables.selected, Output(spark, output_dir), max_speed)
 
 
 def clean_reported_state_race(
@@ -160,9 +161,9 @@ def runner_segment_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return RaceTables(spark, data_dir).read("typed_runners").selectExpr("row_id", *validation.segment_times())
 
 
-def write_clean_runners(raw: DataFrame, editions: Sequence[Edition], output: Output) -> DataFrame:
+def write_clean_runners(raw: DataFrame, editions: Sequence[Edition], output: Output, max_speed: float) -> DataFrame:
     """Screen raw runners once; write the clean table, the quarantine and the funnel; return the clean rows."""
-    screened = checkpoint(cleaning.screen_runners(raw))
+    screened = staged(cleaning.screen_runners(raw, max_speed))
     clean = cleaning.kept_runners(screened, CLEAN_IDENTITY)
     rejects = cleaning.rejected_runners(screened).withColumn("stage", F.lit("clean"))
     concurrently(
@@ -170,7 +171,7 @@ def write_clean_runners(raw: DataFrame, editions: Sequence[Edition], output: Out
         [
             lambda: output.write_editions(clean, "clean", editions),
             lambda: output.write_editions(rejects, "quarantine/clean", editions, BY_EDITION_ID),
-            lambda: output.report(cleaning.funnel(screened), "cleaning_funnel"),
+            lambda: output.report_editions(cleaning.funnel(screened), "cleaning_funnel", ids_of(editions)),
         ],
     )
     return clean

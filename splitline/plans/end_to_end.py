@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from splitline.course import IMPUTERS
 from splitline.operators import cleaning, features, feeds, trends, validation
+from splitline.operators.imputation.completion import ImputerSettings
 from splitline.operators.ranking import newest_per_key
 from splitline.plans.cleaning import write_clean_runners
 from splitline.plans.crawl import write_result_feed, write_split_feed
@@ -17,7 +18,7 @@ from splitline.plans.publishing import publish
 from splitline.sources import schemas
 from splitline.sources.output import BY_EDITION_ID, BY_RACE_AND_YEAR, Output
 from splitline.sources.progress import Progress
-from splitline.sources.scratch import checkpoint
+from splitline.sources.scratch import staged
 from splitline.sources.study import COMPLETED, Study
 from splitline.sources.tables import Edition, RaceTables, of_editions
 
@@ -61,7 +62,7 @@ def pages_to_clean_runners(
             "split_feed": partial(scrape, write_split_feed, ["fetched_at", "page_id"], "latest_splits"),
         },
         {"raw_from_pages": assemble},
-        {"clean_from_pages": partial(_clean, output)},
+        {"clean_from_pages": partial(_clean, output, cleaning.MAX_SPEED_KMH)},
     ]
     Progress(output).run_all(steps, tables.selected, redo)
     return output.read_editions("clean", schemas.TYPED_RUNNERS, tables.selected).drop("row_id", *BY_RACE_AND_YEAR)
@@ -74,12 +75,17 @@ def rebuild_study_from_feeds(
     races: Sequence[str] | None = None,
     years: Sequence[int] | None = None,
     redo: bool = False,
+    max_speed: float = cleaning.MAX_SPEED_KMH,
+    settings: ImputerSettings = ImputerSettings(),
+    editions_at_once: int | None = None,
 ) -> DataFrame:
     """From the raw feeds to published extended runners, with each edition's rows after every stage.
 
-    Stages that an earlier run finished in the same output folder are skipped, unless ``redo`` is set.
+    Stages that an earlier run finished in the same output folder are skipped, whatever limit and settings
+    it had, unless ``redo`` is set. Finished editions are recorded ``editions_at_once``.
     """
     tables, output = RaceTables(spark, data_dir, races, years), Output(spark, output_dir)
+    Study(output).begin()
 
     def both_feeds(editions: list[Edition]) -> list[DataFrame]:
         return [of_editions(tables.read(name), editions) for name in ("result_rows", "split_rows")]
@@ -96,7 +102,9 @@ def rebuild_study_from_feeds(
         output.write_editions(tables.with_race(checks), "edition_checks", editions)
 
     def impute(imputer: str, editions: list[Edition]) -> None:
-        write_completed(output.read_editions("clean", schemas.TYPED_RUNNERS, editions), imputer, editions, output)
+        clean = output.read_editions("clean", schemas.TYPED_RUNNERS, editions)
+        renumbered = clean.withColumn("row_id", F.col("row_id") + IMPUTERS.index(imputer))
+        write_completed(renumbered, imputer, settings, editions, output)
 
     def extend(editions: list[Edition]) -> None:
         status = publish(Study(output).read(COMPLETED, editions), tables.narrowed_to(editions), output)
@@ -104,23 +112,23 @@ def rebuild_study_from_feeds(
 
     steps = [
         {"raw": assemble, "unmatched": quarantine_unmatched},
-        {"clean": partial(_clean, output)},
+        {"clean": partial(_clean, output, max_speed)},
         {"check": check, **{completion_stage(imputer): partial(impute, imputer) for imputer in IMPUTERS}},
         {"extend": extend},
     ]
-    Progress(output).run_all(steps, tables.selected, redo)
+    Progress(output, editions_at_once).run_all(steps, tables.selected, redo)
     return _account_for_editions(tables, output)
 
 
 def _write_raw_runners(
     results: DataFrame, splits: DataFrame, tables: RaceTables, editions: list[Edition], output: Output
 ) -> None:
-    numbered = feeds.with_row_ids(checkpoint(feeds.join_feeds(results, splits)))
+    numbered = feeds.with_row_ids(staged(feeds.join_feeds(results, splits)), tables.all_edition_ids)
     output.write_editions(tables.with_race(feeds.expand_splits(numbered)), "raw", editions)
 
 
-def _clean(output: Output, editions: list[Edition]) -> None:
-    write_clean_runners(output.read_editions("raw", schemas.RAW_RUNNERS, editions), editions, output)
+def _clean(output: Output, max_speed: float, editions: list[Edition]) -> None:
+    write_clean_runners(output.read_editions("raw", schemas.RAW_RUNNERS, editions), editions, output, max_speed)
 
 
 def _account_for_editions(tables: RaceTables, output: Output) -> DataFrame:

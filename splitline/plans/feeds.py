@@ -11,7 +11,7 @@ from splitline.sources import schemas
 from splitline.sources.feed_files import RESULT_FEED, SPLIT_FEED
 from splitline.sources.merged_table import MergedTable
 from splitline.sources.output import BY_EDITION_ID, BY_RACE_AND_YEAR, Output
-from splitline.sources.scratch import checkpoint
+from splitline.sources.scratch import checkpoint, staged
 from splitline.sources.tables import RaceTables
 
 
@@ -44,7 +44,7 @@ def export_split_feeds(
 def read_result_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load result CSV files of any field order into one table, and quarantine the bad lines."""
     files, output = RaceTables(spark, data_dir).read_for_parsing("result_files"), Output(spark, output_dir)
-    records = checkpoint(result_files.parse_records(files))
+    records = staged(result_files.parse_records(files))
     good = records.where("reason IS NULL").select("file_id", "edition_id", *result_files.RECORD_FIELDS)
     bad = records.where("reason IS NOT NULL").select("file_id", "edition_id", "file_path", "line", "reason")
     concurrently(
@@ -64,16 +64,22 @@ def assemble_raw_runners(
     tables, output = RaceTables(spark, data_dir), Output(spark, output_dir)
     wanted = F.lit(True) if edition_ids is None else F.col("edition_id").isin(list(edition_ids))
     results, splits = (tables.read(name).where(wanted) for name in ("result_rows", "split_rows"))
-    raw = checkpoint(feeds.assemble(results, splits))
-    scope = [{"edition_id": edition_id} for edition_id in edition_ids or ()]
+    joined, audit = concurrently(
+        spark, [lambda: staged(feeds.join_feeds(results, splits)), lambda: checkpoint(feeds.audit_join(results, splits))]
+    )
+    if edition_ids is None:
+        edition_ids = [row.edition_id for row in audit.collect()]
+    scope = [{"edition_id": edition_id} for edition_id in edition_ids]
     concurrently(
         spark,
         [
-            lambda: output.replace_partitions(raw, "raw_csv", BY_EDITION_ID, scope, "csv", sort_by=("run_no", "idp")),
-            lambda: output.report(feeds.audit_join(results, splits), "feed_join"),
+            lambda: output.replace_partitions(
+                joined, "raw_csv", BY_EDITION_ID, scope, "csv", sort_by=("run_no", "idp"), widen=feeds.expand_splits
+            ),
+            lambda: output.report_editions(audit, "feed_join", edition_ids),
         ],
     )
-    return raw
+    return feeds.expand_splits(joined)
 
 
 def upsert_result_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,10 +88,9 @@ def upsert_result_rows(spark: SparkSession, data_dir: str, output_dir: str | Non
     Deliveries that an earlier run merged into the same output folder are skipped.
     """
     rows = RaceTables(spark, data_dir).read("result_rows")
-    table = MergedTable(spark, Output(spark, output_dir).path("current_results"), rows.schema, shard_by="edition_id")
+    table = MergedTable(spark, Output(spark, output_dir).path("current_results"), rows.schema, feeds.latest_scrapes)
     for (batch_no,) in sorted(rows.select("batch_no").distinct().collect()):
-        delivery = rows.where(F.col("batch_no") == batch_no)
-        table.merge(f"delivery {batch_no}", delivery, lambda stored, new: feeds.latest_scrapes(stored.union(new)))
+        table.merge(f"delivery {batch_no}", rows.where(F.col("batch_no") == batch_no))
     return table.read()
 
 
@@ -99,10 +104,10 @@ def refresh_overwritten_files(
     """
     files = RaceTables(spark, data_dir).read("result_files")
     folder = Output(spark, output_dir).path("current_file_contents")
-    table = MergedTable(spark, folder, result_files.CONTENTS_SCHEMA, shard_by="file_path")
+    table = MergedTable(spark, folder, result_files.CONTENTS_SCHEMA, result_files.keep_latest_writes)
     for name, writes in result_files.increments(files, increments):
         if name not in table.applied():
-            table.merge(name, checkpoint(result_files.current_contents(writes)), result_files.keep_latest_writes)
+            table.merge(name, checkpoint(result_files.current_contents(writes)))
     return table.read().where("idp IS NOT NULL").drop("written_at")
 
 

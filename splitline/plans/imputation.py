@@ -9,17 +9,17 @@ from splitline.course import SPLIT_BY_KEY, SPLITS
 from splitline.operators import repairs, validation
 from splitline.operators.imputation import comparison
 from splitline.operators.imputation.chained import chained_fills
-from splitline.operators.imputation.completion import IMPUTERS_BY_NAME, complete
+from splitline.operators.imputation.completion import ImputerSettings, complete
 from splitline.operators.imputation.encoding import IMPUTER_INPUTS, encode, fit_editions
-from splitline.operators.imputation.neighbours import nearest_donor_fills
+from splitline.operators.imputation.neighbours import PROBES, nearest_donor_fills
 from splitline.races import race_has
 from splitline.session import concurrently
 from splitline.sources import schemas
 from splitline.sources.output import BY_EDITION_ID, Output
 from splitline.sources.progress import Progress
-from splitline.sources.scratch import checkpoint
+from splitline.sources.scratch import checkpoint, staged
 from splitline.sources.study import COMPLETED, Study
-from splitline.sources.tables import Edition, RaceTables, of_editions
+from splitline.sources.tables import Edition, RaceTables, ids_of, of_editions
 
 
 def derive_missing_20k(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,10 +56,13 @@ def knn_impute_paces(spark: SparkSession, data_dir: str, neighbours: int = 5) ->
     return nearest_donor_fills(runners, fit_editions(runners), neighbours).drop("edition_id", "donor_ids")
 
 
-def approx_knn_impute(spark: SparkSession, data_dir: str, neighbours: int = 5, slack: float = 1.5) -> DataFrame:
-    """Fill each missing pace from donors whose squared distance is within ``slack`` times the exact search's."""
+def approx_knn_impute(spark: SparkSession, data_dir: str, neighbours: int = 5, probes: int = PROBES) -> DataFrame:
+    """Fill each missing pace from nearly nearest runners, at a cost in proportion to the number of runners.
+
+    A runner searches its own block of similar runners and the ``probes`` most promising others.
+    """
     runners = RaceTables(spark, data_dir).read("typed_runners")
-    return nearest_donor_fills(runners, fit_editions(runners), neighbours, slack).drop("edition_id")
+    return nearest_donor_fills(runners, fit_editions(runners), neighbours, probes, exact=False).drop("edition_id")
 
 
 def iterative_impute_paces(spark: SparkSession, data_dir: str, sweeps: int = 10) -> DataFrame:
@@ -75,7 +78,8 @@ def complete_splits(
 
     In strict mode an invalid split or a remaining null raises a `DataQualityError`.
     """
-    checked = _complete_and_check(RaceTables(spark, data_dir).read("typed_runners"), "median", strict)
+    runners = RaceTables(spark, data_dir).read("typed_runners")
+    checked = _complete_and_check(runners, "median", ImputerSettings(), strict)
     Output(spark, output_dir).report(validation.losses_by_state(checked), completion_stage("median"))
     return validation.valid_runners(checked)
 
@@ -88,13 +92,17 @@ def complete_runners_knn(
     years: Sequence[int] | None = None,
     strict: bool = False,
     redo: bool = False,
+    settings: ImputerSettings = ImputerSettings(),
+    editions_at_once: int | None = None,
 ) -> DataFrame:
     """Repair runners, complete them from their nearest neighbours, and write the "knn" data set.
 
-    Editions already written to the output folder are skipped, or overwritten with ``redo``. In
-    strict mode an invalid split or a remaining null raises a `DataQualityError`.
+    Editions already written to the output folder are skipped, or overwritten with ``redo``; they are
+    recorded ``editions_at_once``. In strict mode an invalid split or a remaining null raises a
+    `DataQualityError`, also in an edition that is skipped.
     """
-    return _complete_runners(RaceTables(spark, data_dir, races, years), Output(spark, output_dir), "knn", strict, redo)
+    tables, output = RaceTables(spark, data_dir, races, years), Output(spark, output_dir)
+    return _complete_runners(tables, output, "knn", settings, strict, redo, editions_at_once)
 
 
 def complete_runners_iterative(
@@ -105,12 +113,15 @@ def complete_runners_iterative(
     years: Sequence[int] | None = None,
     strict: bool = False,
     redo: bool = False,
+    settings: ImputerSettings = ImputerSettings(),
+    editions_at_once: int | None = None,
 ) -> DataFrame:
     """Repair runners, complete them by chained regression, and write the "iter" data set.
 
     Restarts and strict mode work as in `complete_runners_knn`.
     """
-    return _complete_runners(RaceTables(spark, data_dir, races, years), Output(spark, output_dir), "iter", strict, redo)
+    tables, output = RaceTables(spark, data_dir, races, years), Output(spark, output_dir)
+    return _complete_runners(tables, output, "iter", settings, strict, redo, editions_at_once)
 
 
 def compare_imputers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +129,11 @@ def compare_imputers(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.finish_disagreement(RaceTables(spark, data_dir).read("filled_runners"))
 
 
-def imputation_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def imputation_holdout_error(
+    spark: SparkSession, data_dir: str, settings: ImputerSettings = ImputerSettings()
+) -> DataFrame:
     """Hide known second-half paces and measure how well each imputer recovers them."""
-    return comparison.holdout_errors(RaceTables(spark, data_dir).read("typed_runners"))
+    return comparison.holdout_errors(RaceTables(spark, data_dir).read("typed_runners"), settings)
 
 
 def completion_stage(imputer: str) -> str:
@@ -129,11 +142,16 @@ def completion_stage(imputer: str) -> str:
 
 
 def write_completed(
-    runners: DataFrame, imputer: str, editions: Sequence[Edition], output: Output, strict: bool = False
+    runners: DataFrame,
+    imputer: str,
+    settings: ImputerSettings,
+    editions: Sequence[Edition],
+    output: Output,
+    strict: bool = False,
 ) -> None:
     """Repair and complete runners with one imputer, and write its data set, its quarantine and its losses."""
     stage = completion_stage(imputer)
-    checked = _complete_and_check(repairs.repair(runners), imputer, strict)
+    checked = _complete_and_check(repairs.repair(runners), imputer, settings, strict)
     valid = validation.valid_runners(checked).withColumn("imputer", F.lit(imputer))
     invalid = validation.invalid_runners(checked).withColumn("stage", F.lit(stage))
     concurrently(
@@ -141,25 +159,37 @@ def write_completed(
         [
             lambda: Study(output).write_completed(valid, editions, [imputer]),
             lambda: output.write_editions(invalid, f"quarantine/{stage}", editions, BY_EDITION_ID),
-            lambda: output.report(validation.losses_by_state(checked), stage),
+            lambda: output.report_editions(validation.losses_by_state(checked), stage, ids_of(editions)),
         ],
     )
 
 
-def _complete_runners(tables: RaceTables, output: Output, imputer: str, strict: bool, redo: bool) -> DataFrame:
+def _complete_runners(
+    tables: RaceTables,
+    output: Output,
+    imputer: str,
+    settings: ImputerSettings,
+    strict: bool,
+    redo: bool,
+    editions_at_once: int | None,
+) -> DataFrame:
     def work(editions: list[Edition]) -> None:
         runners = tables.with_race(of_editions(tables.read("typed_runners"), editions))
-        write_completed(runners, imputer, editions, output, strict)
+        write_completed(runners, imputer, settings, editions, output, strict)
 
-    Progress(output).run_all([{completion_stage(imputer): work}], tables.selected, redo)
+    stage = completion_stage(imputer)
+    Progress(output, editions_at_once).run_all([{stage: work}], tables.selected, redo)
+    if strict:
+        losses = output.read(f"reports/{stage}", schemas.LOSSES_BY_STATE, "json")
+        validation.require_no_losses(of_editions(losses, tables.selected))
     written = Study(output).read(COMPLETED, tables.selected).where(F.col("imputer") == imputer)
     return written.selectExpr(*schemas.TYPED_RUNNERS.names)
 
 
-def _complete_and_check(runners: DataFrame, imputer: str, strict: bool) -> DataFrame:
+def _complete_and_check(runners: DataFrame, imputer: str, settings: ImputerSettings, strict: bool) -> DataFrame:
     paces = checkpoint(runners.selectExpr(*IMPUTER_INPUTS))
-    fills = IMPUTERS_BY_NAME[imputer](paces, fit_editions(paces))
-    checked = checkpoint(validation.with_validity(complete(runners, fills)))
+    fills = settings.fills(imputer, paces, fit_editions(paces))
+    checked = staged(validation.with_validity(complete(runners, fills)))
     if strict:
         validation.require_no_losses(validation.losses_by_state(checked))
     return checked

@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -31,7 +31,7 @@ _CSV_OPTIONS = {
     # A file with quoted line breaks is read by a single task, so none may grow large.
     "maxRecordsPerFile": 1_000_000,
 }
-_FORMAT_OPTIONS = {"csv": _CSV_OPTIONS, "parquet": {}}
+_FORMAT_OPTIONS = {"csv": _CSV_OPTIONS, "json": {"ignoreNullFields": False}, "parquet": {}}
 
 
 class Output:
@@ -56,6 +56,11 @@ class Output:
         summary.write.mode("overwrite").json(path, ignoreNullFields=False)
         log.info("wrote report %s", path)
 
+    def report_editions(self, summary: DataFrame, name: str, edition_ids: Iterable[int]) -> None:
+        """Like `report`, for a job that may run for some editions: the lines of the others stay."""
+        scope = [{"edition_id": edition_id} for edition_id in edition_ids]
+        self.replace_partitions(summary, f"reports/{name}", BY_EDITION_ID, scope, "json")
+
     def write_names(self, names: Sequence[str], name: str) -> None:
         """Write the names of an array column's elements as a table of ``position`` and ``name``."""
         numbered = F.posexplode(F.lit(list(names)).cast("array<string>")).alias("position", "name")
@@ -81,11 +86,13 @@ class Output:
         scope: Iterable[Mapping[str, object]] = (),
         file_format: str = "parquet",
         sort_by: Sequence[str] = (),
+        widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the others that ``scope`` names.
 
         Small partitions become one file each and a large one is written by many tasks. With
         ``sort_by``, a partition's files, taken in name order, hold its rows in order, nulls last.
+        ``widen`` adds columns only after the rows have been shuffled.
         """
         path = self.path(name)
         wanted = {tuple(f"{column}={values[column]}" for column in partition_by) for values in scope}
@@ -96,12 +103,12 @@ class Output:
             arranged = rows.repartitionByRange(*order).sortWithinPartitions(*partition_by, *order[len(partition_by) :])
         else:
             arranged = rows.hint("rebalance", *partition_by)
-        writer = _overwriting(arranged, file_format).option("partitionOverwriteMode", "dynamic")
+        writer = _overwriting(widen(arranged), file_format).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partition_by).save(path)
 
         for folder, names in before.items():
             if files.names_in(self.spark, folder) == names:
-                _overwriting(rows.drop(*partition_by).limit(0), file_format).save(folder)
+                _overwriting(widen(rows).drop(*partition_by).limit(0), file_format).save(folder)
 
     def read(self, name: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
         """Read a table back; one that was never written has no rows."""

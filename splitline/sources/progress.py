@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
+from itertools import batched
 
 from splitline.session import concurrently
 from splitline.sources.files import Journal
 from splitline.sources.output import Output
-from splitline.sources.tables import Edition
+from splitline.sources.tables import Edition, ids_of
 
 log = logging.getLogger(__name__)
 
@@ -15,10 +16,14 @@ Work = Callable[[list[Edition]], object]
 
 
 class Progress:
-    """The record of finished stages in an output folder. Each stage has a journal of its own."""
+    """The record of finished stages in an output folder. Each stage has a journal of its own.
 
-    def __init__(self, output: Output):
+    A stage takes all pending editions together, or ``editions_at_once``, which bounds what a stop can undo.
+    """
+
+    def __init__(self, output: Output, editions_at_once: int | None = None):
         self._output = output
+        self._editions_at_once = editions_at_once
 
     def finished(self, stage: str) -> set[int]:
         """Ids of the editions that have been through the stage."""
@@ -26,14 +31,14 @@ class Progress:
 
     def record(self, stage: str, editions: Iterable[Edition]) -> None:
         """Mark the editions as having been through the stage."""
-        self._journal(stage).write(sorted(self.finished(stage) | _ids(editions)))
+        self._journal(stage).write(sorted(self.finished(stage) | ids_of(editions)))
 
     def forget(self, stages: Iterable[str], editions: Sequence[Edition]) -> None:
         """Mark the editions as not having been through the stages."""
         for stage in stages:
             finished = self.finished(stage)
-            if finished & _ids(editions):
-                self._journal(stage).write(sorted(finished - _ids(editions)))
+            if finished & ids_of(editions):
+                self._journal(stage).write(sorted(finished - ids_of(editions)))
 
     def run_all(self, steps: Sequence[Mapping[str, Work]], editions: Sequence[Edition], redo: bool = False) -> None:
         """Run the steps in order, and the named stages within a step side by side.
@@ -51,13 +56,9 @@ class Progress:
         finished = self.finished(stage)
         pending = [edition for edition in editions if edition.edition_id not in finished]
         log.info("stage %s: %d of %d editions to do", stage, len(pending), len(editions))
-        if pending:
-            work(pending)
-            self.record(stage, pending)
+        for some in batched(pending, self._editions_at_once or len(editions) or 1):
+            work(list(some))
+            self.record(stage, some)
 
     def _journal(self, stage: str) -> Journal:
         return Journal(self._output.spark, self._output.path(f"_progress/{stage}"))
-
-
-def _ids(editions: Iterable[Edition]) -> set[int]:
-    return {edition.edition_id for edition in editions}

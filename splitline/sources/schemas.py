@@ -70,6 +70,9 @@ EXTENDED_RUNNERS = _schema(
     _of(_TEXT, "runner_type"),
     _of(_DOUBLE, *DNF_COLUMNS),
 )
+LOSSES_BY_STATE = _schema(
+    _of(_LONG, "edition_id"), _of(_TEXT, "race_state"), _of(_LONG, "n_rows", "n_dropped", "n_kept", "n_nulls_left")
+)
 PUBLICATION_STATUS = _schema(
     _of(_LONG, "edition_id"), _of(_TEXT, "status"), _of(_LONG, "iter_rows", "knn_rows", "iter_nulls", "knn_nulls")
 )

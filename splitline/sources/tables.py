@@ -26,6 +26,10 @@ class Edition(NamedTuple):
     race_year: int
 
 
+def ids_of(editions: Iterable[Edition]) -> set[int]:
+    return {edition.edition_id for edition in editions}
+
+
 def of_editions(rows: DataFrame, editions: Iterable[Edition]) -> DataFrame:
     """The rows of the given editions, by a filter that reaches the scan."""
     ids = ", ".join(str(edition.edition_id) for edition in editions)
@@ -81,6 +85,11 @@ class RaceTables:
             log.warning("no edition of the race %r is selected", race)
         return editions
 
+    @cached_property
+    def all_edition_ids(self) -> list[int]:
+        """Of the unselected editions too."""
+        return [edition_id for (edition_id,) in self._scan("editions").select("edition_id").collect()]
+
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"
 

@@ -86,3 +86,11 @@ def test_five_seconds_are_tolerated_and_strict_mode_refuses_more(spark, make_tab
     cleaning.drop_invalid_splits(spark, data_dir, out)
     assert sorted(row.row_id for row in spark.read.parquet(f"{out}/valid_runners").collect()) == [1, 3, 4]
     assert [row.row_id for row in spark.read.parquet(f"{out}/quarantine/invalid_splits").collect()] == [2]
+
+
+def test_a_rerun_with_another_speed_limit_replaces_only_its_own_funnel(spark, make_tables, out):
+    data_dir = make_tables(raw_runners=[raw_runner(1, ALDMERE), raw_runner(2, CORVIK)])
+    cleaning.clean_all_races(spark, data_dir, out)
+    cleaning.clean_all_races(spark, data_dir, out, races=["corvik"], max_speed=11)
+    funnel = spark.read.json(f"{out}/reports/cleaning_funnel").select("edition_id", "outcome")
+    assert sorted(funnel.collect()) == [(ALDMERE, "kept"), (CORVIK, "overspeed")]

@@ -119,3 +119,26 @@ def test_upsert_resumes_after_a_stop_and_never_shows_half_a_delivery(spark, make
         ("newest", None),
         ("untouched", None),
     ]
+
+
+def test_a_delivery_writes_its_own_rows_and_not_the_table(spark, sample_dir, make_tables, out):
+    def rows_on_disk():
+        return spark.read.parquet(f"{out}/current_results/v*").count()
+
+    n_runners, before = feeds.upsert_result_rows(spark, sample_dir, out).count(), rows_on_disk()
+    one_per_edition = {row["edition_id"]: row for row in read_table(sample_dir, "result_rows")}
+    delivery = [row | {"batch_no": 99, "scraped_at": at(90_000), "run_no": "new"} for row in one_per_edition.values()]
+    table = feeds.upsert_result_rows(spark, make_tables(result_rows=delivery), out)
+    assert rows_on_disk() - before == table.where("run_no = 'new'").count() == len(delivery)
+    assert table.count() == n_runners
+
+
+def test_a_full_rerun_empties_an_edition_whose_feeds_no_longer_meet(spark, make_tables, out):
+    results = [feed_row("A"), feed_row("B", edition_id=CORVIK)]
+    feeds.assemble_raw_runners(spark, make_tables(result_rows=results, split_rows=results), out)
+    feeds.assemble_raw_runners(spark, make_tables(result_rows=results, split_rows=results[:1]), out)
+    assert [row.idp for row in spark.read.csv(f"{out}/raw_csv", header=True).collect()] == ["A"]
+
+    feeds.assemble_raw_runners(spark, make_tables(result_rows=results, split_rows=[]), out, edition_ids=[CORVIK])
+    report = spark.read.json(f"{out}/reports/feed_join").select("edition_id", "n_joined_rows")
+    assert dict(report.collect()) == {ALDMERE: 1, CORVIK: 0}

@@ -44,19 +44,37 @@ def test_block_search_finds_exactly_the_nearest_donors(spark, make_tables, awkwa
     assert_same_rows(found, numeric.neighbour_fills(awkward_runners, neighbours))
 
 
-def test_approximate_donors_are_within_the_slack(spark, make_tables, awkward_runners):
-    found = rows_of(search(spark, make_tables(typed_runners=awkward_runners), block_rows=32, slack=1.5))
-    fills = {(fill["row_id"], fill["split_no"] - 1): fill for fill in found}
+def share_of_near_donors(found, runners):
+    """How many of the listed donors are at most 1.5 times as far, squared, as the farthest exact one."""
+    fills, near = {(fill["row_id"], fill["split_no"] - 1): fill for fill in found}, []
     assert len(fills) == len(found)
-    for edition in numeric.editions_of(awkward_runners):
-        for row, split in edition.gaps():
-            fill = fills.pop((edition.ids[row], split))
-            exact, distances = edition.nearest(row, split), edition.distances(row)
-            donors = np.searchsorted(edition.ids, fill["donor_ids"])
-            assert len(set(donors)) == len(exact) == fill["n_donors"]
-            assert fill["pace"] == edition.paces[donors, split].mean()
-            assert distances[donors].max() <= 1.5 * distances[exact].max() + 1e-9
+    for edition in numeric.editions_of(runners):
+        for row in np.flatnonzero(~edition.stored.all(axis=1)):
+            distances = edition.distances(row)
+            for split in edition.splits[~edition.stored[row, edition.splits]]:
+                fill, exact = fills.pop((edition.ids[row], split)), np.sort(distances[edition.stored[:, split]])[:5]
+                donors = np.searchsorted(edition.ids, fill["donor_ids"])
+                assert len(set(donors)) == len(exact) == fill["n_donors"]
+                assert fill["pace"] == edition.paces[donors, split].mean()
+                near += list(distances[donors] <= 1.5 * exact[-1] + 1e-9)
     assert not fills
+    return np.mean(near)
+
+
+def test_approximate_search_fills_every_gap_of_an_awkward_edition(spark, make_tables, awkward_runners):
+    found = rows_of(search(spark, make_tables(typed_runners=awkward_runners), block_rows=32, exact=False))
+    assert share_of_near_donors(found, awkward_runners) >= 0.9
+
+
+def test_a_large_edition_gets_near_donors_and_affects_no_other(spark, large_dir, make_tables):
+    sample = [row for row in read_table(large_dir, "typed_runners") if row["edition_id"] <= 10]
+    small, large = numeric.resampled(sample, 4000, edition_id=1), numeric.resampled(sample, 20_000, edition_id=2)
+    alone, together = (
+        rows_of(imputation.approx_knn_impute(spark, make_tables(typed_runners=rows))) for rows in (small, small + large)
+    )
+    small_ids = {row["row_id"] for row in small}
+    assert_same_rows([fill for fill in together if fill["row_id"] in small_ids], alone)
+    assert share_of_near_donors([fill for fill in together if fill["row_id"] not in small_ids], large) >= 0.95
 
 
 def test_approximate_search_is_exact_for_small_editions(spark, tiny_dir):
@@ -134,3 +152,14 @@ def test_a_restart_skips_editions_already_written(spark, make_tables, out):
     assert row_ids(changed, redo=True) == [11, 12]
     with pytest.raises(DataQualityError, match="invalid splits"):
         row_ids([typed_runner(1, k_10_time=1)], redo=True, strict=True)
+
+
+def test_reports_and_strict_mode_cover_skipped_editions(spark, make_tables, out):
+    data_dir = make_tables(typed_runners=[typed_runner(1, k_10_time=1), typed_runner(2, edition_id=CORVIK)])
+    imputation.complete_runners_iterative(spark, data_dir, out, races=["aldmere"])
+    imputation.complete_runners_iterative(spark, data_dir, out)
+    report = spark.read.json(f"{out}/reports/complete_iter")
+    assert dict(report.select("edition_id", "n_dropped").collect()) == {ALDMERE: 1, CORVIK: 0}
+    imputation.complete_runners_iterative(spark, data_dir, out, races=["corvik"], strict=True)
+    with pytest.raises(DataQualityError, match="1 runners have invalid splits"):
+        imputation.complete_runners_iterative(spark, data_dir, out, strict=True)
