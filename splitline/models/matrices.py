@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from splitline.course import DNF_COLUMNS, FINISH, SPLIT_COLUMNS, WEATHER_COLUMNS, columns_known_after
 from splitline.functions.categories import dropout_label
 from splitline.functions.sql_text import array_of
-from splitline.models.power import PowerTransform
+from splitline.models.power import PowerTransform, SkewLimits
 from splitline.models.scaling import OneHot, Scaler, describe
 from splitline.operators.folds import TRAIN, Folds
 from splitline.operators.quantiles import value_counts
@@ -32,22 +32,29 @@ class ColumnTransform:
     one_hot: OneHot
 
     @classmethod
-    def fit(cls, rows: DataFrame, mode: str = "classification", correct_skew: bool = False) -> "ColumnTransform":
-        """Fit all numeric columns from one count of their values. The mode decides which columns there are."""
+    def fit(cls, rows: DataFrame, mode: str = "classification", skew: SkewLimits | None = None) -> "ColumnTransform":
+        """Fit the columns that the mode has, correcting those beyond the limits of ``skew`` if there are any.
+
+        The rows are read twice: for the counts of split values, and for the counts per edition and category.
+        """
         if mode not in EDITION_FEATURES:
             raise ValueError(f"unknown mode {mode!r}; choose from {list(EDITION_FEATURES)}")
-        counts = value_counts(rows, [], (*SPLIT_COLUMNS, *EDITION_FEATURES[mode]))
-        power = PowerTransform.fit_skewed(counts, describe(counts)) if correct_skew else PowerTransform({})
-        unskewed = counts.withColumn("value", power.of_long_form("value"))
-        robust, standard, one_hot = concurrently(
-            rows.sparkSession,
-            [
-                lambda: Scaler.robust(counts, SPLIT_COLUMNS, through=power.of_long_form),
-                lambda: Scaler.standard(unskewed, EDITION_FEATURES[mode]),
-                lambda: OneHot.fit(rows, CATEGORY_COLUMNS),
-            ],
-        )
-        return cls(power, robust | standard, one_hot)
+
+        def power_for(counts: DataFrame) -> PowerTransform:
+            return PowerTransform.fit_skewed(counts, describe(counts), skew) if skew else PowerTransform({})
+
+        def fit_splits() -> tuple[PowerTransform, Scaler]:
+            power = power_for(counts := value_counts(rows, [], SPLIT_COLUMNS))
+            return power, Scaler.robust(counts, SPLIT_COLUMNS, through=power.of_long_form)
+
+        def fit_rest() -> ColumnTransform:
+            cohorts = checkpoint(rows.groupBy(*EDITION_FEATURES[mode], *CATEGORY_COLUMNS).count())
+            power = power_for(counts := value_counts(cohorts, [], EDITION_FEATURES[mode], weight="count"))
+            scaler = Scaler.standard(counts.withColumn("value", power.of_long_form("value")), EDITION_FEATURES[mode])
+            return cls(power, scaler, OneHot.fit(cohorts, CATEGORY_COLUMNS))
+
+        (power, robust), rest = concurrently(rows.sparkSession, [fit_splits, fit_rest])
+        return cls(PowerTransform(power.powers | rest.power.powers), robust | rest.scaler, rest.one_hot)
 
     def scale(self, rows: DataFrame) -> DataFrame:
         """Transform the numeric columns in place."""
@@ -89,7 +96,11 @@ class Matrix(NamedTuple):
 
 
 def classification_matrix(
-    rows: DataFrame, last_split: int | None = None, folds: Folds = Folds(), fit_on: FitOn = "all"
+    rows: DataFrame,
+    last_split: int | None = None,
+    folds: Folds = Folds(),
+    fit_on: FitOn = "all",
+    skew: SkewLimits = SkewLimits(),
 ) -> Matrix:
     """Features up to ``last_split`` (None for all) and the ``label`` 1 for drop-outs, in stratified folds.
 
@@ -97,7 +108,7 @@ def classification_matrix(
     """
     last_split = _checked(last_split, FINISH.number)
     folded = _with_folds(rows.withColumn("label", dropout_label()), folds, "label")
-    columns = ColumnTransform.fit(_fitting_rows(folded, fit_on), "classification", correct_skew=True)
+    columns = ColumnTransform.fit(_fitting_rows(folded, fit_on), "classification", skew)
     return _assemble(folded, "label", columns, "classification", last_split)
 
 

@@ -2,8 +2,9 @@
 
 Spark ML's perceptron does no regression and reports nothing on held-out rows, so training is done
 here by parameter averaging (McDonald, Hall and Mann, 2010). An epoch is one Spark job: every task
-starts from the same weights, runs Adam over its own rows, and Spark averages the outcomes. Tasks
-keep no state, so a lost one is simply run again.
+starts from the same weights, runs Adam over its own shard, and Spark averages the outcomes. Tasks
+keep no state, so a lost one is simply run again. The shards follow from the rows and the seed
+alone, so every cluster learns the same network.
 
 Split times are so strongly correlated that the differences which matter, such as a slowdown, are
 nearly invisible to gradient descent. The features are therefore whitened during training, and the
@@ -11,7 +12,7 @@ whitening ends up as part of the first layer.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -22,26 +23,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from splitline.operators.evaluation import DECISION_THRESHOLD
+from splitline.operators.evaluation import DECISION_THRESHOLD, ranking_quality
 from splitline.operators.folds import TRAIN, VALIDATION
 from splitline.sources.scratch import checkpoint
-from splitline.tasks import as_matrix, send_with_tasks
+from splitline.tasks import as_matrix, send_with_tasks, sum_over_tasks
 
 MONITORED_FOLDS = (TRAIN, VALIDATION)
 
-# A task needs enough rows to make headway within an epoch, and few enough not to hold up the others.
-_ROWS_PER_TASK = (2_000, 250_000)
-_SCORE_BINS = 1000
 # Directions in which the features vary less than this are not blown up any further by whitening.
 _LEAST_VARIANCE = 1e-3
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a network is shaped and trained."""
+    """How a network is shaped and trained. Larger shards learn more per epoch, and smaller ones use more cores."""
 
     hidden_units: tuple[int, ...] = (64, 32)
     epochs: int = 12
+    shard_rows: int = 20_000
     batch_rows: int = 32
     learning_rate: float = 0.003
     decay_per_epoch: float = 0.85
@@ -130,15 +129,13 @@ def train_network(
     n_train, mean, width = rows.where("is_train").agg(F.count("*"), F.avg("truth"), F.max(F.size("features"))).first()
     if n_train == 0:
         return None, []
-    fewest, most = _ROWS_PER_TASK
-    cores = matrix.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(math.ceil(n_train / fewest), cores), math.ceil(n_train / most))
-    shards = checkpoint(rows.repartition(n_tasks, "lot").sortWithinPartitions("lot").drop("lot"))
+    n_shards = math.ceil(n_train / training.shard_rows)
+    shards = checkpoint(rows.repartition(n_shards, "lot").sortWithinPartitions("lot").drop("lot"))
 
     shape = Network(is_classifier, [width, *training.hidden_units, 1], [])
     whitening = _Whitening.fit(shards, width)
     state = _Adam.start(_initial_weights(shape, mean, training.seed))
-    history, best, least_loss = [], state.weights, math.inf
+    history, visited, best, least_loss = [], [], state.weights, math.inf
     # Each pass measures the weights that it starts from, so the last one only measures.
     for epoch in range(training.epochs + 1):
         tallies, trained = _run_pass(shards, shape, whitening, state, training, epoch)
@@ -147,28 +144,25 @@ def train_network(
         loss = measured.get(VALIDATION, measured[TRAIN])["loss"]
         if loss < least_loss:
             best, least_loss = state.weights, loss
+        visited.append(state.weights)
         state = trained
+    if is_classifier:
+        history += _roc_areas(shards, shape, whitening, visited)
     return Network(is_classifier, shape.layer_sizes, whitening.absorbed_into(shape, best).tolist()), history
 
 
-class _Examples(NamedTuple):
+class _Shard(NamedTuple):
     features: np.ndarray
     truth: np.ndarray
     is_train: np.ndarray
 
-
-def _sum_over_tasks(shards: DataFrame, summarise: Callable[[Iterator[_Examples]], np.ndarray]) -> np.ndarray:
-    """Have each task reduce its rows to a vector of one fixed length, and add the vectors up in Spark."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = summarise(
-            _Examples(as_matrix(batch["features"]), np.asarray(batch["truth"]), np.asarray(batch["is_train"]))
-            for batch in batches
-        )
-        yield pa.record_batch({"position": np.arange(len(vector)), "value": vector})
-
-    totals = shards.mapInArrow(run, "position bigint, value double").groupBy("position").sum("value")
-    return totals.toArrow().sort_by("position").column(1).to_numpy()
+    @classmethod
+    def of(cls, batches: Iterator[pa.RecordBatch], width: int) -> "_Shard":
+        """A task's rows in one piece, so that the size of Arrow's batches has no say in their order."""
+        if not (batches := list(batches)):
+            return cls(np.zeros((0, width)), np.zeros(0), np.zeros(0, bool))
+        rows = pa.Table.from_batches(batches)
+        return cls(as_matrix(rows["features"]), np.asarray(rows["truth"]), np.asarray(rows["is_train"]))
 
 
 class _Whitening(NamedTuple):
@@ -179,11 +173,12 @@ class _Whitening(NamedTuple):
 
     @classmethod
     def fit(cls, shards: DataFrame, width: int) -> "_Whitening":
-        def products(batches: Iterator[_Examples]) -> np.ndarray:
-            terms = (np.insert(batch.features[batch.is_train], 0, 1, axis=1) for batch in batches)
-            return sum((rows.T @ rows for rows in terms), np.zeros((width + 1, width + 1))).ravel()
+        def products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            shard = _Shard.of(batches, width)
+            terms = np.insert(shard.features[shard.is_train], 0, 1, axis=1)
+            return (terms.T @ terms).ravel()
 
-        sums = _sum_over_tasks(shards, products).reshape(width + 1, -1)
+        sums = sum_over_tasks(shards, products).reshape(width + 1, -1)
         mean = sums[0, 1:] / sums[0, 0]
         variances, axes = np.linalg.eigh(sums[1:, 1:] / sums[0, 0] - np.outer(mean, mean))
         return cls(mean, axes / np.sqrt(np.maximum(variances, 0) + _LEAST_VARIANCE) @ axes.T)
@@ -240,31 +235,47 @@ def _run_pass(
     for layer in shape.layers(decay):
         layer[-1] = 0
 
-    def measure_and_train(batches: Iterator[_Examples]) -> np.ndarray:
+    def measure_and_train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         local, random = _Adam(state.vector.copy()), np.random.default_rng([training.seed, epoch])
-        train_tally, validation_tally = (_tally(shape, np.empty(0), np.empty(0)) for _ in MONITORED_FOLDS)
-        for plain, truth, is_train in batches:
-            features = whitening.apply(plain)
-            outputs = shape.forward(state.weights, features)[-1][:, 0]
-            train_tally += _tally(shape, outputs[is_train], truth[is_train])
-            validation_tally += _tally(shape, outputs[~is_train], truth[~is_train])
-            shuffled = random.permutation(np.flatnonzero(is_train)) if epoch < training.epochs else ()
-            for first in range(0, len(shuffled), training.batch_rows):
-                rows = shuffled[first : first + training.batch_rows]
-                local.step(shape.gradient(local.weights, features[rows], truth[rows]) + decay * local.weights, rate)
-        return np.concatenate([local.vector * train_tally[0], train_tally, validation_tally])
-
-    vector, tallies = np.split(_sum_over_tasks(shards, measure_and_train), [len(state.vector)])
+        plain, truth, is_train = _Shard.of(batches, shape.layer_sizes[0])
+        features = whitening.apply(plain)
+        outputs = shape.forward(state.weights, features)[-1][:, 0]
+        shuffled = random.permutation(np.flatnonzero(is_train)) if epoch < training.epochs else ()
+        for first in range(0, len(shuffled), training.batch_rows):
+            rows = shuffled[first : first + training.batch_rows]
+            local.step(shape.gradient(local.weights, features[rows], truth[rows]) + decay * local.weights, rate)
+        tallies = (_tally(shape, outputs[rows], truth[rows]) for rows in (is_train, ~is_train))
+        return np.concatenate([local.vector * is_train.sum(), *tallies])
+
+    vector, tallies = np.split(sum_over_tasks(shards, measure_and_train), [len(state.vector)])
     return np.split(tallies, len(MONITORED_FOLDS)), _Adam(vector / tallies[0])
 
 
+def _roc_areas(
+    shards: DataFrame, shape: Network, whitening: _Whitening, weights: Sequence[np.ndarray]
+) -> list[Measurement]:
+    """The exact ROC area needs all scores in order, so the weights of all epochs are scored and ranked in one go."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plain, truth, is_train = _Shard.of(batches, shape.layer_sizes[0])
+        features = whitening.apply(plain)
+        for epoch, of_epoch in enumerate(weights):
+            scores = shape.activate(shape.forward(of_epoch, features)[-1][:, 0])
+            columns = [np.full(len(truth), epoch), is_train, truth.astype(np.int64), scores]
+            yield pa.record_batch(columns, names=["epoch", "is_train", "label", "score"])
+
+    scored = checkpoint(shards.mapInArrow(score, "epoch long, is_train boolean, label long, score double"))
+    areas = ranking_quality(scored, ["epoch", "is_train"]).collect()
+    return sorted(Measurement(at.epoch, TRAIN if at.is_train else VALIDATION, "roc_area", at.roc_area) for at in areas)
+
+
 def _tally(shape: Network, outputs: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    """Sums that add up across tasks: rows, loss, then absolute error or a histogram of scores per label."""
+    """Sums that add up across tasks: rows, loss, then absolute error or the positives, flagged rows and hits."""
     totals = [len(truth), shape.losses(outputs, truth).sum()]
     if not shape.is_classifier:
         return np.array([*totals, np.abs(outputs - truth).sum()])
-    bins = np.maximum(np.ceil(shape.activate(outputs) * _SCORE_BINS) - 1, 0) + truth * _SCORE_BINS
-    return np.concatenate([totals, np.bincount(bins.astype(int), minlength=2 * _SCORE_BINS)])
+    is_flagged = shape.activate(outputs) > DECISION_THRESHOLD
+    return np.array([*totals, truth.sum(), is_flagged.sum(), truth[is_flagged].sum()])
 
 
 def _metrics(tally: np.ndarray, is_classifier: bool) -> dict[str, float | None]:
@@ -274,15 +285,12 @@ def _metrics(tally: np.ndarray, is_classifier: bool) -> dict[str, float | None]:
     n_rows, loss = tally[0], float(tally[1] / tally[0])
     if not is_classifier:
         return {"loss": loss, "mae": share(tally[2], n_rows), "rmse": math.sqrt(2 * loss)}
-    negatives, positives = np.split(tally[2:], 2)
-    flagged = slice(round(DECISION_THRESHOLD * _SCORE_BINS), None)
-    hits, false_alarms = positives[flagged].sum(), negatives[flagged].sum()
+    positives, flagged, hits = tally[2:]
     return {
         "loss": loss,
-        "accuracy": share(hits + negatives.sum() - false_alarms, n_rows),
-        "precision": share(hits, hits + false_alarms),
-        "recall": share(hits, positives.sum()),
-        "roc_area": share(positives @ (negatives.cumsum() - negatives / 2), positives.sum() * negatives.sum()),
+        "accuracy": share(n_rows - (positives - hits) - (flagged - hits), n_rows),
+        "precision": share(hits, flagged),
+        "recall": share(hits, positives),
     }
 
 

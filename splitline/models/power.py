@@ -12,13 +12,27 @@ from splitline.functions.sql_text import sql_double, sql_per_column
 from splitline.models.scaling import only_columns
 
 POWER_RANGE = (-2.0, 2.0)
-MAX_TOLERATED_SKEWNESS = 0.1
 
 # The likelihood is concave in the power, so each pass may narrow the grid to its best point's neighbours.
 _GRID_POINTS = 33
 _PASSES = 2
 
 
+@dataclass(frozen=True)
+class SkewLimits:
+    """A column whose skewness lies between these limits is left as it is."""
+
+    least_skewness: float = -0.1
+    greatest_skewness: float = 0.1
+
+    def __post_init__(self):
+        if self.least_skewness > self.greatest_skewness:
+            raise ValueError("the least skewness must not exceed the greatest")
+
+    def exclude(self, skewness: float | None) -> bool:
+        return skewness is not None and not self.least_skewness <= skewness <= self.greatest_skewness
+
+
 @dataclass(frozen=True)
 class PowerTransform:
     """The power of each column that is transformed."""
@@ -37,11 +51,9 @@ class PowerTransform:
         return cls(dict(sorted(powers.items())))
 
     @classmethod
-    def fit_skewed(
-        cls, counts: DataFrame, described: Mapping[str, Row], tolerance: float = MAX_TOLERATED_SKEWNESS
-    ) -> "PowerTransform":
-        """Fit only the columns whose skewness lies beyond the tolerance on either side."""
-        return cls.fit(counts, {name: row for name, row in described.items() if abs(row.skewness or 0) > tolerance})
+    def fit_skewed(cls, counts: DataFrame, described: Mapping[str, Row], limits: SkewLimits) -> "PowerTransform":
+        """Fit only the columns whose skewness lies beyond the limits."""
+        return cls.fit(counts, {name: row for name, row in described.items() if limits.exclude(row.skewness)})
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(_forward(name, sql_double(p))) for name, p in self.powers.items()})

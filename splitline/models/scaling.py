@@ -4,19 +4,17 @@ Numeric fits take the `quantiles.value_counts` of the rows, so several of them s
 Spark ML's scalers are not used: they take approximate quartiles and the sample deviation.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from splitline.errors import DataQualityError
 from splitline.functions.sql_text import sql_double, sql_per_column
 from splitline.operators import quantiles
 from splitline.operators.distributions import sample_skewness
 
-MAX_INDICATORS = 10_000
-
 
 def only_columns(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = ", ".join(f"'{name}'" for name in columns)
@@ -96,11 +94,8 @@ class OneHot:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "OneHot":
-        """List each column's values by code point."""
-        distinct = rows.unpivot([], list(columns), "column_name", "value").dropna().distinct()
-        found = distinct.limit(MAX_INDICATORS + 1).collect()
-        if len(found) > MAX_INDICATORS:
-            raise DataQualityError(f"{list(columns)} have over {MAX_INDICATORS} values; clean them before encoding")
+        """List each column's values by code point. They are as many as one encoded row has indicators."""
+        found = rows.unpivot([], list(columns), "column_name", "value").dropna().distinct().collect()
         return cls({name: sorted(row.value for row in found if row.column_name == name) for name in columns})
 
     @property
@@ -112,5 +107,10 @@ class OneHot:
 
     def indicators(self) -> Column:
         """An array of 0 and 1 in the order of ``names``."""
-        flags = (F.col(column).eqNullSafe(value) for column, values in self.categories.items() for value in values)
-        return F.array(*flags).cast("array<int>")
+
+        def flags(column: str) -> Column:
+            # As one constant, the values add nothing to the size of the plan or of its generated code.
+            values = F.from_json(F.lit(json.dumps(self.categories[column])), "array<string>")
+            return F.transform(values, lambda value: value.eqNullSafe(F.col(column)).cast("int"))
+
+        return F.concat(*map(flags, self.categories))

@@ -34,13 +34,15 @@ def column_name(columns: Sequence[str]) -> Column:
     return F.expr(f"array({names})[column_no] AS column_name")
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], weight: str = "1") -> DataFrame:
     """How often each value occurs: ``keys``, ``column_name``, ``value`` and ``weight``.
 
     Times and paces repeat heavily, so this is usually far smaller than the rows. It is
-    checkpointed, and statistics that take several passes make them over it.
+    checkpointed, and statistics that take several passes make them over it. Rows that are
+    counts already name their ``weight``.
     """
-    counts = long_form(rows, keys, columns).groupBy(*keys, "column_no", "value").agg(F.count("*").alias("weight"))
+    cells = long_form(rows, [*keys, f"{weight} AS weight"], columns)
+    counts = cells.groupBy(*keys, "column_no", "value").agg(F.sum("weight").alias("weight"))
     return checkpoint(counts.select(*keys, column_name(columns), "value", "weight"))
 
 

@@ -1,10 +1,12 @@
 """Support for the few steps that run NumPy inside Spark tasks."""
 
 import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 
 def send_with_tasks(module_name: str) -> None:
@@ -12,6 +14,17 @@ def send_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def sum_over_tasks(rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """Have each task reduce its rows to a vector of one fixed length, and add the vectors up in Spark."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = summarise(batches)
+        yield pa.record_batch({"position": np.arange(len(vector)), "value": vector})
+
+    totals = rows.mapInArrow(run, "position bigint, value double").groupBy("position").sum("value")
+    return totals.toArrow().sort_by("position").column(1).to_numpy()
+
+
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long numeric arrays as a matrix of doubles, with NaN for null."""
     whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists

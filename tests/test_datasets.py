@@ -1,13 +1,11 @@
 """Power transforms, folds and model matrices against plain NumPy."""
 
-import math
-
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from splitline.course import DNF_COLUMNS, PACE_COLUMNS, SPLIT_COLUMNS, WEATHER_COLUMNS, columns_known_after
+from splitline.course import DNF_COLUMNS, PACE_COLUMNS, SPLIT_COLUMNS, WEATHER_COLUMNS
 from splitline.models.matrices import ColumnTransform, TargetTransform
 from splitline.models.power import PowerTransform
 from splitline.models.scaling import Scaler, describe
@@ -20,6 +18,7 @@ from splitline.sources.tables import RaceTables
 from tests.support import numeric
 from tests.support.builders import typed_runner
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.matrices import expected_features, expected_sizes
 
 NUMERIC = (*SPLIT_COLUMNS, *WEATHER_COLUMNS, *DNF_COLUMNS)
 
@@ -33,28 +32,6 @@ def by_row_id(rows):
     return rows.toPandas().set_index("row_id").sort_index()
 
 
-def expected_sizes(n):
-    test = math.ceil(n / 5)
-    validation = math.ceil((n - test) / 4)
-    sizes = {"test": test, "validation": validation, "train": n - test - validation}
-    return {fold: size for fold, size in sizes.items() if size}
-
-
-def expected_features(rows, of_edition, last_split, correct_skew):
-    def scaled(name):
-        values = rows[name].to_numpy(float)
-        if correct_skew and abs(numeric.skewness(values)) > 0.1:
-            values = numeric.yeo_johnson(values, numeric.best_power(values))
-        if name in SPLIT_COLUMNS:
-            low, median, high = np.quantile(values, [0.25, 0.5, 0.75])
-            return ((values - median) / (high - low or 1)).astype(float)
-        return ((values - values.mean()) / (values.std() or 1)).astype(float)
-
-    indicators = pd.get_dummies(rows[["age_cat", "gender", "runner_type"]], dtype=float).drop(columns="gender_M")
-    leading = pd.DataFrame({name: scaled(name) for name in of_edition}, rows.index)
-    return leading.join(indicators).assign(**{name: scaled(name) for name in columns_known_after(last_split)})
-
-
 def feature_names(spark, folder):
     return [row.name for row in spark.read.parquet(folder).orderBy("position").collect()]
 
@@ -181,3 +158,10 @@ def test_a_saved_scaler_can_be_inverted(spark, sample_dir, out):
     scaled = datasets.apply_saved_scaler(spark, sample_dir, out, name="paces")
     stored = RaceTables(spark, sample_dir).read("filled_runners").select("row_id", "imputer", *PACE_COLUMNS)
     assert_same_rows(Output(spark, out).models.load("paces", Scaler).inverse(scaled), stored.to(scaled.schema))
+
+
+def test_over_ten_thousand_categories_are_encoded(spark, make_tables):
+    runners = [typed_runner(row_id, imputer="iter", age_cat=f"class {row_id:05d}") for row_id in range(10_001)]
+    encoded = datasets.transform_columns(spark, make_tables(filled_runners=runners))
+    for row in encoded.where("row_id IN (0, 7777, 10000)").collect():
+        assert np.flatnonzero(row.indicators).tolist() == [row.row_id, 10_001, 10_002]
