@@ -1,11 +1,12 @@
 """The command line. Every job is a command, and its keyword arguments are the options."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,50 +20,74 @@ from splitline.plans import (
     imputation,
     publishing,
     reports,
+    studies,
     training,
 )
 from splitline.session import build_session
 from splitline.streaming import jobs as streaming
 
-_PREPARING = (crawl, feeds, cleaning, imputation, publishing, end_to_end)
-_ANALYSING = (datasets, training, evaluation, reports)
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (*_PREPARING, *_ANALYSING, streaming)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+_FOLDERS = {"data_dir": "folder that holds the input tables", "study_dir": "folder that holds a published study"}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="splitline", description="Marathon results and split times on Spark.")
+def jobs_in(*modules: types.ModuleType) -> Jobs:
+    """The public functions that take a session and a folder."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and not name.startswith("_")
+        and any(list(inspect.signature(function).parameters)[:2] == ["spark", folder] for folder in _FOLDERS)
+    }
+
+
+JOBS = jobs_in(
+    *(crawl, feeds, cleaning, imputation, publishing, end_to_end),
+    *(studies, datasets, training, evaluation, reports, streaming),
+)
+
+
+def build_parser(jobs: Jobs = JOBS, program: str = "splitline") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Runs one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job)
+    for name, job in jobs.items():
+        description, (_, folder, *options) = inspect.getdoc(job), _plain_parameters(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="folder that holds the input tables")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        command.add_argument(folder.name, help=_FOLDERS[folder.name])
+        for parameter in options:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option_for(parameter))
         command.add_argument("--result-dir", help="new folder for the whole result as Parquet, instead of a preview")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str = "splitline") -> None:
     """Run the job that the arguments name, and show or write its result."""
-    options = vars(build_parser().parse_args(argv))
-    job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
+    options = vars(build_parser(jobs, program).parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("splitline").setLevel(logging.INFO)
-    result = job(build_session(), **options)
-    if result_dir:
-        result.write.parquet(result_dir)
+    result = _call(jobs[options["job"]], options | {"spark": build_session()})
+    if options["result_dir"]:
+        result.write.parquet(options["result_dir"])
     else:
         result.show()
 
 
+def _plain_parameters(function: Callable) -> Iterator[inspect.Parameter]:
+    """A group of settings, which is a dataclass, gives one option per field."""
+    for parameter in inspect.signature(function).parameters.values():
+        yield from _plain_parameters(kind) if dataclasses.is_dataclass(kind := parameter.annotation) else [parameter]
+
+
+def _call(function: Callable, options: Mapping[str, object]):
+    def argument(parameter: inspect.Parameter) -> object:
+        is_group = dataclasses.is_dataclass(parameter.annotation)
+        return _call(parameter.annotation, options) if is_group else options[parameter.name]
+
+    return function(*map(argument, inspect.signature(function).parameters.values()))
+
+
 def _option_for(parameter: inspect.Parameter) -> dict:
     kind = parameter.annotation
     if isinstance(kind, types.UnionType):

@@ -35,11 +35,6 @@ def extend(completed: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def model_rows(completed: DataFrame, weather: DataFrame, imputer: str = "iter") -> DataFrame:
-    """The rows that models learn from: one imputer's extended runners without any null."""
-    return extend(completed.where(F.col("imputer") == imputer), weather).dropna()
-
-
 def publication_status(completed: DataFrame, weather: DataFrame) -> DataFrame:
     """Per edition, whether its two extended data sets may be published, with their rows and null cells.
 

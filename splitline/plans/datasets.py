@@ -1,5 +1,7 @@
 """Jobs that scale, transform and split runners into data sets for modelling."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,32 +10,41 @@ from splitline.functions.categories import dropout_label
 from splitline.functions.sql_text import sql_per_column
 from splitline.models import matrices
 from splitline.models.matrices import EDITION_FEATURES, ColumnTransform, Matrix, TargetTransform
-from splitline.models.power import PowerTransform
+from splitline.models.power import PowerTransform, SkewLimits
 from splitline.models.scaling import Scaler, describe
 from splitline.operators.folds import Folds
 from splitline.operators.quantiles import value_counts
-from splitline.plans.publishing import model_rows
 from splitline.session import concurrently
 from splitline.sources.output import Output
-from splitline.sources.tables import RaceTables
+from splitline.sources.selection import Selection
 
 
 def apply_saved_scaler(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str = "pace_scaler"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    name: str = "pace_scaler",
+    selection: Selection = Selection(),
 ) -> DataFrame:
-    """Fit a robust pace scaler on the "iter" runners, save it, and scale all runners with the reloaded one."""
-    completed, models = RaceTables(spark, data_dir).read("filled_runners"), Output(spark, output_dir).models
-    counts = value_counts(_iteratively_completed(spark, data_dir), [], PACE_COLUMNS)
+    """Fit a robust pace scaler on one imputer's runners, save it, and scale all runners with the reloaded one."""
+    completed, models = replace(selection, imputer=None).completed(spark, data_dir), Output(spark, output_dir).models
+    counts = value_counts(selection.of_one_imputer().completed(spark, data_dir), [], PACE_COLUMNS)
     models.save(name, Scaler.robust(counts, PACE_COLUMNS))
     return models.load(name, Scaler).transform(completed.select("row_id", "imputer", *PACE_COLUMNS))
 
 
-def yeo_johnson_skewed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def yeo_johnson_skewed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    skew: SkewLimits = SkewLimits(),
+    selection: Selection = Selection(),
+) -> DataFrame:
     """Write the model rows with every skewed feature power-transformed, and say what that did to each."""
-    rows, columns = model_rows(RaceTables(spark, data_dir)), (*SPLIT_COLUMNS, *EDITION_FEATURES["classification"])
+    rows, columns = selection.model_rows(spark, data_dir), (*SPLIT_COLUMNS, *EDITION_FEATURES["classification"])
     counts = value_counts(rows, [], columns)
     before = describe(counts)
-    power = PowerTransform.fit_skewed(counts, before)
+    power = PowerTransform.fit_skewed(counts, before, skew)
     after, _ = concurrently(
         spark,
         [
@@ -58,9 +69,11 @@ def yeo_johnson_skewed(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
-def yeo_johnson_target(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def yeo_johnson_target(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = Selection()
+) -> DataFrame:
     """Normalise finish times as a regression target, save the transform, and show that it can be undone."""
-    rows = model_rows(RaceTables(spark, data_dir)).select("row_id", FINISH.time)
+    rows = selection.model_rows(spark, data_dir).select("row_id", FINISH.time)
     transform = TargetTransform.fit(rows)
     Output(spark, output_dir).models.save("finish_target", transform)
     power = F.lit(transform.power.powers.get("target")).cast("double")
@@ -69,13 +82,17 @@ def yeo_johnson_target(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def transform_columns(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: str = "classification"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    mode: str = "classification",
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """Scale the numeric columns of the model rows and encode their categories.
 
     The mode "regression" leaves out the drop-out shares.
     """
-    rows = model_rows(RaceTables(spark, data_dir))
+    rows = selection.model_rows(spark, data_dir)
     transform = ColumnTransform.fit(rows, mode)
     Output(spark, output_dir).write_names(transform.one_hot.names, "indicator_names")
     encoded = transform.scale(rows).withColumn("indicators", transform.one_hot.indicators())
@@ -83,18 +100,28 @@ def transform_columns(
 
 
 def stratified_split(
-    spark: SparkSession, data_dir: str, test_share: float = 0.2, validation_share: float = 0.25, seed: int = 17
+    spark: SparkSession,
+    data_dir: str,
+    test_share: float = 0.2,
+    validation_share: float = 0.25,
+    seed: int = 17,
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """Assign runners to train, validation and test folds that have the same share of drop-outs."""
-    labelled = _iteratively_completed(spark, data_dir).select("row_id", dropout_label().alias("label"))
+    labelled = selection.of_one_imputer().completed(spark, data_dir).select("row_id", dropout_label().alias("label"))
     return Folds(test_share, validation_share, seed).assign(labelled, stratify_by="label")
 
 
 def random_split(
-    spark: SparkSession, data_dir: str, test_share: float = 0.2, validation_share: float = 0.25, seed: int = 17
+    spark: SparkSession,
+    data_dir: str,
+    test_share: float = 0.2,
+    validation_share: float = 0.25,
+    seed: int = 17,
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """Assign runners at random to train, validation and test folds of exact sizes."""
-    runners = _iteratively_completed(spark, data_dir).select("row_id", "edition_id")
+    runners = selection.of_one_imputer().completed(spark, data_dir).select("row_id", "edition_id")
     return Folds(test_share, validation_share, seed).assign(runners)
 
 
@@ -107,10 +134,12 @@ def classification_dataset(
     validation_share: float = 0.25,
     seed: int = 17,
     fit_on: str = "all",
+    skew: SkewLimits = SkewLimits(),
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """Write the folds, feature names and fitted transforms for learning who drops out."""
     folds = Folds(test_share, validation_share, seed)
-    matrix = matrices.classification_matrix(model_rows(RaceTables(spark, data_dir)), last_split, folds, fit_on)
+    matrix = matrices.classification_matrix(selection.model_rows(spark, data_dir), last_split, folds, fit_on, skew)
     return write_matrix(matrix, "classification", Output(spark, output_dir))
 
 
@@ -123,10 +152,11 @@ def regression_dataset(
     validation_share: float = 0.25,
     seed: int = 17,
     fit_on: str = "all",
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """Write the folds, feature names and fitted transforms for learning finish time from earlier splits."""
     folds = Folds(test_share, validation_share, seed)
-    matrix = matrices.regression_matrix(model_rows(RaceTables(spark, data_dir)), last_split, folds, fit_on)
+    matrix = matrices.regression_matrix(selection.model_rows(spark, data_dir), last_split, folds, fit_on)
     return write_matrix(matrix, "regression", Output(spark, output_dir))
 
 
@@ -143,7 +173,3 @@ def write_matrix(matrix: Matrix, name: str, output: Output) -> DataFrame:
     if matrix.target:
         output.models.save(f"{name}_target", matrix.target)
     return output.read(f"{name}/folds", matrix.rows.schema)
-
-
-def _iteratively_completed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RaceTables(spark, data_dir).read("filled_runners").where("imputer = 'iter'")

@@ -93,8 +93,3 @@ def publish(completed: DataFrame, tables: RaceTables, output: Output) -> DataFra
     extended = features.extend(of_editions(known, accepted), weather)
     Study(output).publish(tables.with_race(extended), tables.selected, accepted)
     return status
-
-
-def model_rows(tables: RaceTables) -> DataFrame:
-    """The iteratively completed, extended runners without a null, which all models start from."""
-    return features.model_rows(tables.read("filled_runners"), features.edition_weather(tables.weather, tables.editions))

@@ -3,51 +3,72 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from splitline.course import SPLIT_COLUMNS, split_columns
-from splitline.functions.categories import dropped_out
+from splitline.course import AGE_CLASSES, DROPPED_OUT, FINISHED, GENDERS, SPLIT_COLUMNS, SPLITS, split_columns
+from splitline.functions.categories import dropout_label, dropped_out
+from splitline.models.odds import odds_ratios
 from splitline.operators import distributions, dropouts, features, trends
 from splitline.operators.correlations import pairwise_correlations
+from splitline.operators.hints import broadcast_if_small
+from splitline.sources.selection import Selection
 from splitline.sources.tables import RaceTables
 
 
-def split_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_trend(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """Show how mean time, segment time, pace and speed develop along the course, per imputer."""
-    return trends.split_means(_completed(spark, data_dir), ["imputer"]).drop("n_times")
+    return trends.split_means(selection.completed(spark, data_dir), ["imputer"]).drop("n_times")
 
 
-def split_trend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_trend_by_category(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """Show the trend along the course by gender, by age class and by runner type."""
-    return trends.split_means_by_category(_completed(spark, data_dir), ["imputer"]).drop("n_times")
+    return trends.split_means_by_category(selection.completed(spark, data_dir), ["imputer"]).drop("n_times")
 
 
-def runner_distribution(spark: SparkSession, data_dir: str, categories: Sequence[str] = trends.CATEGORIES) -> DataFrame:
+def runner_distribution(
+    spark: SparkSession,
+    data_dir: str,
+    categories: Sequence[str] = trends.CATEGORIES,
+    selection: Selection = Selection(),
+) -> DataFrame:
     """Count runners by gender, age class and runner type, most frequent first."""
-    return trends.count_by_category(_completed(spark, data_dir), ["imputer"], categories)
+    return trends.count_by_category(selection.completed(spark, data_dir), ["imputer"], categories)
 
 
 def non_finishers_by_category(
-    spark: SparkSession, data_dir: str, categories: Sequence[str] = trends.CATEGORIES
+    spark: SparkSession,
+    data_dir: str,
+    categories: Sequence[str] = trends.CATEGORIES,
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """Count drop-outs by gender, age class and runner type, most frequent first."""
-    return trends.count_by_category(_completed(spark, data_dir).where(dropped_out()), ["imputer"], categories)
+    return trends.count_by_category(selection.completed(spark, data_dir).where(dropped_out()), ["imputer"], categories)
 
 
-def feature_skewness(spark: SparkSession, data_dir: str, measure: str | None = None) -> DataFrame:
+def feature_skewness(
+    spark: SparkSession, data_dir: str, measure: str | None = None, selection: Selection = Selection()
+) -> DataFrame:
     """Rank the split columns by skewness, to see which need a transform."""
-    return distributions.skewness_ranking(_completed(spark, data_dir), ["imputer"], split_columns(measure))
+    return distributions.skewness_ranking(selection.completed(spark, data_dir), ["imputer"], split_columns(measure))
 
 
-def split_histograms(spark: SparkSession, data_dir: str, measure: str | None = None, bins: int = 50) -> DataFrame:
+def split_histograms(
+    spark: SparkSession, data_dir: str, measure: str | None = None, bins: int = 50, selection: Selection = Selection()
+) -> DataFrame:
     """Build histograms of time, pace and speed at every split."""
-    return distributions.histograms(_completed(spark, data_dir), ["imputer"], split_columns(measure), bins)
+    return distributions.histograms(selection.completed(spark, data_dir), ["imputer"], split_columns(measure), bins)
 
 
 def split_density_curves(
-    spark: SparkSession, data_dir: str, measure: str | None = None, points: int = 200
+    spark: SparkSession,
+    data_dir: str,
+    measure: str | None = None,
+    points: int = 200,
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """Estimate smooth density curves of time, pace and speed at every split."""
-    return distributions.density_curves(_completed(spark, data_dir), ["imputer"], split_columns(measure), points)
+    runners = selection.completed(spark, data_dir)
+    return distributions.density_curves(runners, ["imputer"], split_columns(measure), points)
 
 
 def split_box_summary(spark: SparkSession, data_dir: str, measure: str | None = None) -> DataFrame:
@@ -90,9 +111,23 @@ def weather_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return dropouts.weather_effects(tables.read("typed_runners"), weather)
 
 
-def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RaceTables(spark, data_dir).read("typed_runners")
+def dropout_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how gender, age class, race, opening pace and weather each change the odds of dropping out.
+
+    Starters of the standard genders and age classes are used, unless they lack one of the values.
+    """
+    tables, numeric = RaceTables(spark, data_dir), [SPLITS[0].pace, "medium_temp", "avg_humidity", "avg_windspeed"]
+    weather = broadcast_if_small(features.edition_weather(tables.weather, tables.editions))
+    starters = (
+        tables.with_race(tables.read("typed_runners"))
+        .where(F.col("race_state").isin(DROPPED_OUT, FINISHED))
+        .where(F.col("gender").isin(*GENDERS) & F.col("age_cat").isin(*AGE_CLASSES))
+        .join(weather, "edition_id")
+        .dropna(subset=numeric)
+    )
+    effects = odds_ratios(starters.withColumn("label", dropout_label()), numeric, ["gender", "age_cat", "race"])
+    return spark.createDataFrame(effects, "term string, odds_ratio double, std_error double, n_rows long")
 
 
-def _completed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RaceTables(spark, data_dir).read("filled_runners")
+def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RaceTables(spark, data_dir).read("typed_runners")

@@ -16,10 +16,10 @@ from splitline.operators.features import edition_weather
 from splitline.operators.folds import TRAIN, Folds
 from splitline.operators.hints import broadcast_if_small
 from splitline.plans.datasets import write_matrix
-from splitline.plans.publishing import model_rows
 from splitline.session import concurrently
 from splitline.sources.output import Output
 from splitline.sources.scratch import checkpoint
+from splitline.sources.selection import Selection
 from splitline.sources.tables import RaceTables, of_editions
 
 HALFWAY = SPLIT_BY_KEY["k_half"].number
@@ -30,10 +30,12 @@ _EARLY_HORIZON = SPLIT_BY_KEY["k_15"].number
 _UNTUNED = PENALTIES[:1]
 
 
-def train_dropout_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_dropout_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = Selection()
+) -> DataFrame:
     """Learn at halfway who will drop out, score every runner, and write each fold's confusion matrix and curve."""
     output = Output(spark, output_dir)
-    scores = _dropout_scores(RaceTables(spark, data_dir), output, [HALFWAY], PENALTIES).drop("horizon")
+    scores = _dropout_scores(selection.model_rows(spark, data_dir), output, [HALFWAY], PENALTIES).drop("horizon")
     concurrently(
         spark,
         [
@@ -45,28 +47,36 @@ def train_dropout_classifier(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def dropout_risk_by_horizon(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizons: Sequence[int] = (2, 4, 7)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    horizons: Sequence[int] = (2, 4, 7),
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """Score drop-out risk after 10, 20 and 30 km, to see how early drop-outs can be recognised."""
     output = Output(spark, output_dir)
-    scores = _dropout_scores(RaceTables(spark, data_dir), output, horizons, _UNTUNED)
+    scores = _dropout_scores(selection.model_rows(spark, data_dir), output, horizons, _UNTUNED)
     output.report(evaluation.ranking_quality(scores, ["horizon", "fold"]), "dropout_risk_by_horizon")
     return scores
 
 
-def train_finish_time_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_finish_time_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = Selection()
+) -> DataFrame:
     """Learn to predict finish time at halfway, and give every finisher a prediction in seconds."""
     output = Output(spark, output_dir)
-    forecasts = _finish_forecasts(RaceTables(spark, data_dir), output, [HALFWAY], PENALTIES).drop("horizon")
+    forecasts = _finish_forecasts(selection.model_rows(spark, data_dir), output, [HALFWAY], PENALTIES).drop("horizon")
     output.report(evaluation.regression_errors(forecasts, ["fold"]), "finish_time_errors")
     return forecasts
 
 
-def finish_time_by_horizon(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def finish_time_by_horizon(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = Selection()
+) -> DataFrame:
     """Predict finish time after each of the first nine splits, to see how early a forecast can be trusted."""
     output = Output(spark, output_dir)
     horizons = [split.number for split in INTERMEDIATE_SPLITS]
-    forecasts = _finish_forecasts(RaceTables(spark, data_dir), output, horizons, _UNTUNED)
+    forecasts = _finish_forecasts(selection.model_rows(spark, data_dir), output, horizons, _UNTUNED)
     output.report(evaluation.regression_errors(forecasts, ["horizon", "fold"]), "finish_time_by_horizon")
     return forecasts
 
@@ -77,13 +87,14 @@ def score_with_saved_model(
     output_dir: str | None = None,
     name: str = EARLY_MODEL,
     last_training_year: int = 2021,
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """Learn finish time at 15 km from past years, save the model, and forecast later editions with it."""
     tables, output = RaceTables(spark, data_dir), Output(spark, output_dir)
     past = [edition for edition in tables.selected if edition.race_year <= last_training_year]
     finishers = (
-        of_editions(tables.read("filled_runners"), past)
-        .where((F.col("imputer") == "iter") & (F.col("race_state") == FINISHED))
+        of_editions(selection.of_one_imputer().completed(spark, data_dir), past)
+        .where(F.col("race_state") == FINISHED)
         .dropna(subset=[*CATEGORY_COLUMNS, *columns_known_after(_EARLY_HORIZON), FINISH.time])
         .withColumn("fold", F.lit(TRAIN))
     )
@@ -117,13 +128,17 @@ def forecast_finish_times(
 
 
 def train_network_with_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = Training.epochs
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    epochs: int = Training.epochs,
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """Train a neural network on each model matrix, and give its train and validation metrics for every epoch.
 
     The matrices, the history, and each task's best network with its predictions are written.
     """
-    rows, output = model_rows(RaceTables(spark, data_dir)), Output(spark, output_dir)
+    rows, output = selection.model_rows(spark, data_dir), Output(spark, output_dir)
 
     def train(task: str, build_matrix: Callable[[DataFrame], matrices.Matrix], outcome: str) -> list[tuple]:
         matrix = write_matrix(build_matrix(rows), task, output)
@@ -147,18 +162,18 @@ def train_network_with_history(
 
 
 def _dropout_scores(
-    tables: RaceTables, output: Output, horizons: Sequence[int], penalties: Sequence[float]
+    runners: DataFrame, output: Output, horizons: Sequence[int], penalties: Sequence[float]
 ) -> DataFrame:
-    labelled = _for_training(model_rows(tables), horizons).withColumn("label", dropout_label())
+    labelled = _for_training(runners, horizons).withColumn("label", dropout_label())
     rows = Folds().assign(labelled, stratify_by="label")
     scored = _save_and_score(DropoutModel.fit(rows, horizons, penalties), "dropout", rows, output)
     return checkpoint(scored.selectExpr("row_id", "horizon", "fold", "label", "prediction AS score"))
 
 
 def _finish_forecasts(
-    tables: RaceTables, output: Output, horizons: Sequence[int], penalties: Sequence[float]
+    runners: DataFrame, output: Output, horizons: Sequence[int], penalties: Sequence[float]
 ) -> DataFrame:
-    rows = Folds().assign(_for_training(model_rows(tables).where(F.col("race_state") == FINISHED), horizons))
+    rows = Folds().assign(_for_training(runners.where(F.col("race_state") == FINISHED), horizons))
     scored = _save_and_score(FinishTimeModel.fit(rows, horizons, penalties), "finish_time", rows, output)
     return checkpoint(scored.selectExpr("row_id", "horizon", "fold", f"{FINISH.time} y_true", "prediction y_pred"))
 

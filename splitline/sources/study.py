@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from splitline.course import IMPUTERS
 from splitline.sources import schemas
+from splitline.sources.files import Journal
 from splitline.sources.output import BY_RACE_AND_YEAR, Output
 from splitline.sources.progress import Progress
 from splitline.sources.tables import Edition, of_editions
@@ -28,6 +29,7 @@ class Study:
         self._output = output if file_format == "parquet" else Output(output.spark, output.path(file_format))
         self._format = file_format
         self._progress = Progress(self._output)
+        self._submitted = Journal(output.spark, self._output.path("_editions"))
 
     @staticmethod
     def check_names(data_set: str, imputer: str | None = None) -> None:
@@ -49,8 +51,38 @@ class Study:
         """
         self._progress.forget([_VISIBLE], editions)
         self._replace(rows, EXTENDED, editions, IMPUTERS)
+        by_id = {edition[0]: list(edition) for edition in (*(self._submitted.read() or ()), *editions)}
+        self._submitted.write(sorted(by_id.values()))
         self._progress.record(_VISIBLE, accepted)
 
+    def published(
+        self,
+        imputers: Sequence[str] = IMPUTERS,
+        races: Sequence[str] | None = None,
+        years: Sequence[int] | None = None,
+        warn: bool = False,
+    ) -> DataFrame:
+        """The extended runners of the published editions. This needs nothing but the study's own folder."""
+        for imputer in imputers:
+            self.check_names(EXTENDED, imputer)
+        if (submitted := self._submitted.read()) is None:
+            raise FileNotFoundError(f"no study has been published in {self._output.folder}")
+        wanted = [
+            edition
+            for edition in map(Edition._make, submitted)
+            if (races is None or edition.race in races) and (years is None or edition.race_year in years)
+        ]
+        visible, level = self._progress.finished(_VISIBLE), logging.WARNING if warn else logging.DEBUG
+        for edition in wanted:
+            if edition.edition_id not in visible:
+                log.log(level, "skipping %s %d: it is not published", edition.race, edition.race_year)
+        return self.read(EXTENDED, wanted).where(F.col("imputer").isin(list(imputers)))
+
+    def begin(self) -> None:
+        """Make the folder a study, so that it can be loaded even if no edition is ever published in it."""
+        if self._submitted.version() == 0:
+            self._submitted.write([])
+
     def read(self, data_set: str, editions: Sequence[Edition]) -> DataFrame:
         """Whatever is stored for the editions, paired or not."""
         self.check_names(data_set)

@@ -15,6 +15,10 @@ def test_options_follow_the_jobs_signatures():
         "years": [2021],
         "strict": True,
         "redo": False,
+        "neighbours": 5,
+        "sweeps": 10,
+        "penalty": 1.0,
+        "editions_at_once": None,
         "result_dir": None,
     }
 
@@ -29,3 +33,8 @@ def test_help_lists_every_job(capsys):
 def test_a_job_writes_its_result(spark, tiny_dir, out):
     cli.main(["split_histograms", tiny_dir, "--measure", "pace", "--bins", "4", "--result-dir", out])
     assert spark.read.parquet(out).count() == 2 * 10 * 4
+
+
+def test_grouped_settings_reach_the_job(spark, tiny_dir, out):
+    cli.main(["split_trend", tiny_dir, "--imputer", "knn", "--races", "aldmere", "--result-dir", out])
+    assert [row.imputer for row in spark.read.parquet(out).collect()] == ["knn"] * 10

@@ -2,8 +2,17 @@
 
 import pytest
 
-from splitline.plans import cleaning, cleaning_sql, datasets, end_to_end, imputation, imputation_sql, reports, training
-from splitline.sources.scratch import checkpoint
+from splitline.plans import (
+    cleaning,
+    cleaning_sql,
+    datasets,
+    end_to_end,
+    imputation,
+    imputation_sql,
+    reports,
+    studies,
+    training,
+)
 from splitline.streaming import jobs, jobs_sql
 from tests.support.compare import assert_same_rows, run_sql
 
@@ -13,6 +22,9 @@ from tests.support.compare import assert_same_rows, run_sql
     [
         (end_to_end.pages_to_clean_runners, 0),
         (end_to_end.rebuild_study_from_feeds, 6),
+        (studies.feeds_to_model_matrices, 0),
+        (studies.report_published_study, 0),
+        (reports.dropout_odds_ratios, 0),
         (datasets.yeo_johnson_skewed, 45),
         (reports.split_feature_correlations, 435),
         (reports.weather_effects, 12),
