@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 _LETTER_BITS = 18
 _GRAM_BITS = 3 * _LETTER_BITS
 _TEXTS_AT_ONCE = 1 << (63 - _GRAM_BITS)
+_CHARACTERS_AT_ONCE = 1 << 19
 _BLANK = ord(" ")
 
 
@@ -77,16 +78,26 @@ def _letters() -> np.ndarray:
 
 def _count_grams(texts: Sequence[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, n-gram and count, ordered by the first two, for up to `_TEXTS_AT_ONCE` texts."""
-    points = np.frombuffer(f" {' '.join(texts)} ".encode("utf-32-le"), np.uint32)
-    codes = letters.take(points, mode="clip").astype(np.int64)
-    is_letter = codes != _BLANK
-    tagged = codes[1:] | np.repeat(np.arange(len(texts)) << _GRAM_BITS, [len(text) + 1 for text in texts])
-    twos = tagged | codes[:-1] << _LETTER_BITS
-    threes = twos[1:] | codes[:-2] << 2 * _LETTER_BITS
-    keys = np.concatenate([tagged[is_letter[1:]], twos[is_letter[1:] | is_letter[:-1]], threes[is_letter[1:-1]]])
-    keys.sort()
+    points = np.frombuffer(f"  {' '.join(texts)} ".encode("utf-32-le"), np.uint32)
+    owners = np.repeat(np.arange(len(texts), dtype=np.int16), [len(text) + 1 for text in texts])
+    keys, counts = _count_piece(points, owners, letters)
+    for at in range(_CHARACTERS_AT_ONCE, len(owners), _CHARACTERS_AT_ONCE):
+        more_keys, more_counts = _count_piece(points[at:], owners[at:], letters)
+        keys, places = np.unique(np.append(keys, more_keys), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, more_counts)).astype(np.int64)
+    return keys >> _GRAM_BITS, keys & ((1 << _GRAM_BITS) - 1), counts
+
+
+def _count_piece(points: np.ndarray, owners: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts the n-grams that end at one of the next characters. ``points`` begins two characters earlier."""
+    codes = letters.take(points[: _CHARACTERS_AT_ONCE + 2], mode="clip").astype(np.int64)
+    is_letter, follows_letter = codes[2:] != _BLANK, codes[1:-1] != _BLANK
+    ones = codes[2:] | owners[:_CHARACTERS_AT_ONCE].astype(np.int64) << _GRAM_BITS
+    twos = ones | codes[1:-1] << _LETTER_BITS
+    threes = twos | codes[:-2] << 2 * _LETTER_BITS
+    keys = np.sort(np.concatenate([ones[is_letter], twos[is_letter | follows_letter], threes[follows_letter]]))
     firsts = run_starts(keys)
-    return *np.divmod(keys[firsts], 1 << _GRAM_BITS), np.diff(firsts, append=len(keys))
+    return keys[firsts], np.diff(firsts, append=len(keys))
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch], letters: np.ndarray) -> Iterator[pa.RecordBatch]:

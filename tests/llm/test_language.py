@@ -37,7 +37,8 @@ def labelled(rng):
 def test_distances_match_plain_counting(spark, rng, labelled):
     profiles = learn_profiles(documents(spark, [*labelled, (50, None, "en"), (51, "zzz " * 900, None)]), size=60)
     plain = {lang: profile([text for _, text, own in labelled if own == lang], 60) for lang in LANGUAGES}
-    texts = [*ODD_TEXTS, "漢字", prose(rng, 60_000, "fr"), *(prose(rng, 1 + n % 9, LANGUAGES[n % 3]) for n in range(1800))]
+    texts = [*ODD_TEXTS, "漢字", prose(rng, 200_000, "fr")]
+    texts += [prose(rng, 1 + n % 9, LANGUAGES[n % 3]) for n in range(1800)]
     found = documents(spark, list(enumerate(texts))).select("doc_id", identify("text", profiles)).collect()
     assert [tuple(row[1]) for row in sorted(found)] == [nearest(text, plain, 60) for text in texts]
 
@@ -57,7 +58,8 @@ def test_held_out_labels_are_not_learned(spark, labelled, tmp_path):
 
 
 def test_only_texts_like_no_language_are_rejected(spark, labelled):
-    docs = documents(spark, [*labelled, (None, "the", None), (90, None, "en"), (91, "12 ?", "en"), (92, "漢字 кот", None)])
+    unreadable = [(90, None, "en"), (91, "12 ?", "en"), (92, "漢字 кот", None)]
+    docs = documents(spark, [*labelled, (None, "the", None), *unreadable])
     kept = keep_identified(docs, learn_profiles(docs))
     assert kept.columns == docs.columns
     assert {row.doc_id for row in kept.collect()} == {*range(45), None}
