@@ -61,7 +61,7 @@ class Mixer:
 
             strata = ["source_no", "octave"]
             candidates = _by_source(self._sized, allocated, "size").where("inclusion > 0 AND n_drawn > 0")
-            ranked = work.stage(candidates.select(*strata, "n_drawn", _rank("draw", "inclusion").alias("last_rank")))
+            ranked = work.stage(candidates.select(*strata, "n_drawn", _rank().alias("last_rank")))
             last_drawn = with_places(ranked, strata, ["last_rank"]).where("place = n_drawn")
             plan = allocated.join(work.lookup(last_drawn.select(*strata, "last_rank")), strata, "left")
             columns = ("source", "size", "source_size", "target", "certain", "inclusion", "last_rank")
@@ -70,16 +70,16 @@ class Mixer:
     def decisions(self, plan: DataFrame) -> DataFrame:
         """For every row: doc_id, size, source_size, target, taken (words, repeats counted), copies and source."""
         planned = _by_source(self._sized, plan, "size")
-        copies = _copies(planned, F.col("draw"))
-        taken = (copies * F.col("size")).alias("taken")
-        return planned.select("doc_id", "size", "source_size", "target", taken, copies.alias("copies"), "source")
+        taken = (_copies() * F.col("size")).alias("taken")
+        return planned.select("doc_id", "size", "source_size", "target", taken, _copies().alias("copies"), "source")
 
     def documents(self, plan: DataFrame) -> DataFrame:
         """The rows with all their columns, each as often as it is taken."""
         row = F.struct(self._docs["*"]).alias("row")
         rows = self._docs.select(row, "source", self._size().alias("size"), self._draw().alias("draw"))
         planned = _by_source(rows, plan, "size")
-        return planned.select(F.inline(F.array_repeat("row", _copies(planned, F.col("draw")).cast("int"))))
+        each_copy = F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))
+        return planned.select("row", each_copy).select("row.*")
 
     def _size(self) -> Column:
         return F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long")
@@ -97,14 +97,13 @@ def _by_source(rows: DataFrame, facts: DataFrame, *also_by: str) -> DataFrame:
     return matched.drop(*(f"their_{key}" for key in keys))
 
 
-def _rank(draw: Column | str, inclusion: Column | str) -> Column:
-    draw, inclusion = (F.col(value) if isinstance(value, str) else value for value in (draw, inclusion))
-    return F.try_divide(draw / (1 - draw), inclusion / (1 - inclusion))
+def _rank() -> Column:
+    """Random odds over inclusion odds; null for a document that can't be drawn."""
+    return F.expr("try_divide(draw / (1 - draw), inclusion / (1 - inclusion))")
 
 
-def _copies(plan: DataFrame, draw: Column) -> Column:
-    is_drawn = F.coalesce(_rank(draw, plan["inclusion"]) <= plan["last_rank"], F.lit(False))
-    return plan["certain"] + is_drawn.cast("long")
+def _copies() -> Column:
+    return F.col("certain") + F.when(_rank() <= F.col("last_rank"), 1).otherwise(0)
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_copies: int, work: Workspace) -> DataFrame:

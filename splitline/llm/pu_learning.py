@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitline.functions.sql_text import sql_double
-from splitline.tasks import as_matrix
+from splitline.tasks import as_matrix, sum_over_tasks
 
 _MAX_PASSES = 40
 _TOLERANCE = 1e-6
@@ -50,12 +50,11 @@ def estimate_prior(rows: DataFrame, n_features: int, penalty: float) -> float:
     unlabelled ones are positive too, so the ratio of the two sets' shares there is the prior. The threshold
     with the least upper confidence bound of that ratio is taken.
     """
-    weights = _minimise(
-        rows,
-        np.zeros(n_features),
-        lambda losses, ridge: _sum((0.5, losses.positive_as_positive), (0.5, losses.unlabelled_as_negative), (1, ridge)),
-        penalty,
-    )
+
+    def confusion(losses: Losses, ridge: Expansion) -> Expansion:
+        return _sum((0.5, losses.positive_as_positive), (0.5, losses.unlabelled_as_negative), (1, ridge))
+
+    weights = _minimise(rows, np.zeros(n_features), confusion, penalty)
     bins = rows.groupBy(F.floor(probability(weights) * _SCORE_BINS))
     counts = bins.agg(F.count_if("is_positive"), F.count_if("is_unlabelled")).collect()
     positive, unlabelled = np.cumsum(np.array(sorted(counts, reverse=True))[:, 1:], axis=0).T
@@ -119,14 +118,12 @@ def _minimise(
 
 
 def _losses(rows: DataFrame, weights: np.ndarray) -> Losses:
-    sums = rows.mapInArrow(partial(_sum_losses, weights=weights), "entry long, value double")
-    totals = sums.groupBy("entry").agg(F.sum("value").alias("value")).toArrow().sort_by("entry")["value"].to_numpy()
-    n = len(weights)
+    totals, n = sum_over_tasks(rows, partial(_sum_losses, weights=weights)), len(weights)
     means = (each[1:] / each[0] for each in totals.reshape(3, -1))
     return Losses(*(Expansion(mean[0], mean[1 : 1 + n], mean[1 + n :].reshape(n, n)) for mean in means))
 
 
-def _sum_losses(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _sum_losses(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> np.ndarray:
     """For each of the `Losses`: the number of rows, and the sums of the loss, its gradient and its Hessian."""
     totals = np.zeros((3, 2 + len(weights) + len(weights) ** 2))
     for batch in batches:
@@ -136,4 +133,4 @@ def _sum_losses(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Itera
             loss = np.logaddexp(0, x @ weights)
             slope = -np.expm1(-loss)
             total += np.concatenate([[len(x), loss.sum()], slope @ x, (x.T * (slope * (1 - slope)) @ x).ravel()])
-    yield pa.record_batch({"entry": np.arange(totals.size), "value": totals.ravel()})
+    return totals.ravel()
