@@ -36,9 +36,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixer.documents(mixer.plan(mixer.cycling_weights(jobs.SOURCE_WEIGHTS), jobs.MIX_BUDGET, jobs.MAX_COPIES))
 
 
-def pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row's token ids, repeated rows again, and return doc_id, start, n_tokens, ids_crc32 and folder."""
-    return jobs.pack_documents(docs)
+def pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every row's token ids, repeated rows again, and return doc_id, start, n_tokens and ids_crc32.
+
+    A null text gives the end id alone.
+    """
+    return jobs.pack_documents(docs, output_dir)
 
 
 STAGES = [
@@ -50,11 +53,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result as Parquet and reading it again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, writing each result as Parquet and reading it again.
+
+    The token files go to ``output_dir``, or else to a new folder within the cluster's shared one.
+    """
     *filters, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with Workspace(spark) as work:
         for _, stage in filters:
             docs = work.stage(stage(spark, docs, sf_dir))
-        return work.result(last(spark, docs, sf_dir))
+        return work.result(last(spark, docs, sf_dir, output_dir))

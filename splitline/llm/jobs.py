@@ -1,5 +1,6 @@
 """Each operator over the whole tables of a data folder."""
 
+import logging
 import os
 from collections.abc import Sequence
 
@@ -15,6 +16,8 @@ from splitline.llm.quality_classifier import score_quality
 from splitline.llm.repeats import remove_repeats
 from splitline.sources.scratch import new_run_folder, staged
 
+log = logging.getLogger(__name__)
+
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 MIX_BUDGET = 1.5
 MAX_COPIES = 2
@@ -99,8 +102,9 @@ def pack_documents(
     """`pack_token_ids` for any documents. Without ``output_dir`` the files go to a new shared folder."""
     folder = output_dir or new_run_folder(docs.sparkSession)
     token_files.write_tokens(docs, folder, tokenizer_file or default_tokenizer_file(), end_id)
+    log.info("wrote token ids to %s", folder)
     stored = token_files.read_tokens(docs.sparkSession, folder)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), F.lit(folder).alias("folder"))
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def classify_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:

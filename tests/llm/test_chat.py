@@ -15,8 +15,8 @@ EXCHANGE = [("user", "Q"), ("assistant", "A")]
 
 
 def records(spark, values):
-    rows = [(n, value if value is None or isinstance(value, str) else json.dumps(value)) for n, value in enumerate(values)]
-    return spark.createDataFrame(rows, "conv_id long, record string")
+    texts = (value if isinstance(value, str | None) else json.dumps(value) for value in values)
+    return spark.createDataFrame(list(enumerate(texts)), "conv_id long, record string")
 
 
 def digests(turns):
@@ -27,19 +27,22 @@ def digests(turns):
 
 def test_every_layout_gives_the_same_turns(spark):
     in_pieces = [{"type": "text", "text": "Q"}, {"type": "image"}]
+    answer, question = {"role": "assistant", "content": "A"}, {"role": "user", "parts": [{"text": "Q"}]}
+    unreadable = ({"meta": {"prompt": "Q", "completion": "A"}}, {}, [1], "{broken", "", None)
     cases = [
-        ({"messages": [{"role": "user", "content": "Q"}, {"role": "assistant", "content": "A"}], "prompt": "x"}, EXCHANGE),
-        ({"messages": [{"role": "user", "content": in_pieces}, {"role": "assistant", "content": "A"}]}, EXCHANGE),
+        ({"messages": [{"role": "user", "content": "Q"}, answer], "prompt": "x"}, EXCHANGE),
+        ({"messages": [{"role": "user", "content": in_pieces}, answer]}, EXCHANGE),
         ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, EXCHANGE),
-        ({"contents": [{"role": "user", "parts": [{"text": "Q"}]}, {"role": "model", "parts": [{"text": "A"}]}]}, EXCHANGE),
+        ({"contents": [question, {"role": "model", "parts": [{"text": "A"}]}]}, EXCHANGE),
         ({"instruction": "Q", "input": "", "output": "A"}, EXCHANGE),
         ({"prompt": "Q", "completion": "A", "meta": {"question": 1.5, "odd: <name>": []}}, EXCHANGE),
         ({"question": "Q", "answer": 42, "system_prompt": "S"}, [("system", "S"), ("user", "Q"), ("assistant", "42")]),
         ({"instruction": "Q", "context": "C", "response": None}, [("user", "Q\n\nC"), ("assistant", "")]),
         ({"messages": [{"role": None, "content": None}, {"role": "tool"}]}, [("", ""), ("tool", "")]),
-        *((unreadable, None) for unreadable in ({"meta": {"prompt": "Q", "completion": "A"}}, {}, [1], "{broken", "", None)),
+        *((record, None) for record in unreadable),
     ]
-    given = records(spark, [record for record, _ in cases]).selectExpr("*", "1 AS fingerprint", "2 AS row", "3 AS turns")
+    given = records(spark, [record for record, _ in cases])
+    given = given.selectExpr("*", "1 AS fingerprint", "2 AS row", "3 AS turns")
     found = turns_of_records(given).orderBy("conv_id").collect()
     assert [row.turns and list(map(tuple, row.turns)) for row in found] == [turns for _, turns in cases]
     assert all((row.layout is None) == (row.turns is None) and (row.fingerprint, row.row) == (1, 2) for row in found)
@@ -80,15 +83,15 @@ def test_hostile_texts_survive_the_round_trip(spark, rng):
     chats.append([("assistant", "<\\" * 300_000 + "</s>")])
     formatted = format_chats(spark.createDataFrame(list(enumerate(chats)), CHATS))
     text = F.col("formatted")
-    escaped = F.transform("turns.text", escape)
-    for n, turns, trained, texts in formatted.select("conv_id", parse_turns(text), trained_texts(text, F.col("loss_spans")), escaped).collect():
+    views = (parse_turns(text), trained_texts(text, F.col("loss_spans")), F.transform("turns.text", escape))
+    for n, turns, trained, texts in formatted.select("conv_id", *views).collect():
         assert turns == chats[n] and trained == [said for by, said in chats[n] if by == "assistant"]
         assert not any(control in own for own in texts for control in CONTROL_STRINGS)
 
 
 def test_odd_rows_and_long_conversations_read_back_in_order(spark, capsys):
     long_one = [(1, turn, ("user", "assistant")[turn % 2], f"text {turn}") for turn in range(-5, 40)]
-    odd = [(2, 0, None, None), (2, 1, "assistant", "a"), (2, 1, "assistant", "a"), (2, 1, "user", ""), (2, None, "user", "z")]
+    odd = [(2, 0, None, None), *[(2, 1, "assistant", "a")] * 2, (2, 1, "user", ""), (2, None, "user", "z")]
     rows = table(spark, "conversations", [*long_one, *odd, (None, 0, "user", "x")]).withColumn("part", F.lit("theirs"))
     chats = format_chats(turns_of_rows(rows, turns_per_part=8))
     assert chats.agg(F.max(F.size("turns"))).first()[0] == 8

@@ -71,13 +71,14 @@ def test_every_similar_pair_is_listed_once(spark, crowded_texts):
     for row in members.where("set_no IS NOT NULL").collect():
         docs_of[row.set_no].append(row.doc_id)
     sets = {set_no: shingles(crowded_texts[ids[0]], 5) for set_no, ids in docs_of.items()}
-    assert sorted(sets.values(), key=sorted) == sorted({shingles(t, 5) for t in crowded_texts.values()} - {frozenset()}, key=sorted)
+    different_sets = {shingles(text, 5) for text in crowded_texts.values()} - {frozenset()}
+    assert sorted(sets.values(), key=sorted) == sorted(different_sets, key=sorted)
     assert sorted(map(tuple, links.collect())) == sorted((*pair, n) for pair, n in all_links(sets, 80).items())
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark, rng):
     a, b, c = (prose(rng, 200) for _ in range(3))
-    rows = [(5, a), (3, edited(rng, a, 1)), (None, a), (7, b), (7, b), (None, c), (8, None), (9, None), (3, "other text")]
+    rows = [(5, a), (3, edited(rng, a, 1)), (None, a), (7, b), (7, b), (None, c), (8, None), (9, None), (3, "other")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -25,14 +25,16 @@ def plain_counts(doc_id, text):
 
 def with_symbols(spark, rows):
     """Measures of (stratum, symbols per thousand words, quality), and their labels."""
-    numbered = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, stratum string, n_symbols long, quality int")
+    columns = "doc_id long, stratum string, n_symbols long, quality int"
+    numbered = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], columns)
     zeros = dict.fromkeys(("n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_non_letters"), F.lit(0))
-    measured = numbered.withColumns(zeros | {"n_words": F.lit(1000), "word_chars": F.lit(5000), "base_failed": F.lit(False)})
+    measured = numbered.withColumns(zeros).selectExpr("*", "1000 n_words", "5000 word_chars", "false base_failed")
     return measured.drop("quality"), numbered.select("doc_id", "quality")
 
 
 def test_counts_match_plain_python(spark, rng):
-    texts = ["".join(rng.choices(["a", "b", "é😀", "<#", " ", " ", "\n", "\r", "\xa0"], k=rng.randrange(250))) for _ in range(300)]
+    pieces = ["a", "b", "é😀", "<#", " ", " ", "\n", "\r", "\xa0"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(250))) for _ in range(300)]
     texts += [*ODD_TEXTS, "a a a", "a a a a", "ab c d a bc d", prose(rng, 49), prose(rng, 50), prose(rng, 100_000)]
     rows = [*enumerate(texts), (None, "x\nx"), (None, "x\nx")]
     found = measure(documents(spark, rows)).select(*COUNTS).collect()
@@ -42,10 +44,11 @@ def test_counts_match_plain_python(spark, rng):
 def test_the_sample_loses_its_bad_documents_and_keeps_the_good(spark, large_dir):
     result = jobs.apply_quality_rules(spark, large_dir)
     found = {row.doc_id: row for row in result.collect()}
-    assert all(found[doc["doc_id"]][:7] == plain_counts(doc["doc_id"], doc["text"]) for doc in stored(large_dir, "documents"))
+    for doc in stored(large_dir, "documents"):
+        assert found[doc["doc_id"]][:7] == plain_counts(doc["doc_id"], doc["text"])
     assert not any(row.kept and row.base_failed for row in found.values())
     judged = [(label["quality"], found[label["doc_id"]]) for label in stored(large_dir, "labels")]
-    good, bad = ([row.kept for quality, row in judged if quality == wanted and not row.base_failed] for wanted in (1, 0))
+    good, bad = ([row.kept for label, row in judged if label == wanted and not row.base_failed] for wanted in (1, 0))
     assert sum(good) >= 0.98 * len(good) and sum(bad) <= 0.1 * len(bad)
 
 
@@ -59,7 +62,8 @@ def test_no_python_runs_in_tasks(spark, capsys):
 
 @pytest.mark.parametrize("chance", [Fraction(1, 20), Fraction(7, 10)])
 def test_the_binomial_distribution_is_exact(spark, chance):
-    cases = [(k, n) for n in (0, 1, 20, 21, 90, 2000) for k in {0, min(1, n), n // 25, n // 19, 2 * n // 3, 5 * n // 7, n}]
+    sizes = (0, 1, 20, 21, 90, 2000)
+    cases = [(k, n) for n in sizes for k in {0, min(1, n), n // 25, n // 19, 2 * n // 3, 5 * n // 7, n}]
     cdf = binomial_cdf(F.col("k"), F.col("n"), float(chance))
     for k, n, found in spark.createDataFrame(cases, "k long, n long").select("*", cdf).collect():
         hits, misses = chance.numerator, chance.denominator - chance.numerator

@@ -74,7 +74,8 @@ def test_random_patterns_accept_what_regular_expressions_do(rng):
         for number, pattern in enumerate(patterns):
             ends = [end for end in range(len(text) + 1) if re.fullmatch(pattern, text[:end])]
             assert list(Matcher(pattern).ends(text.encode(), 0)) == ends
-            assert [rules >> number & 1 for rules in beginning] == [bool(re.match(pattern, text[at:])) for at in range(14)]
+            begins = [bool(re.match(pattern, text[at:])) for at in range(len(text))]
+            assert [rules >> number & 1 for rules in beginning] == begins
 
 
 def test_automata_are_minimal():

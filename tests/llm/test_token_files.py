@@ -28,7 +28,7 @@ def test_the_sample_reads_back_as_the_tokenizer_encodes_it(spark, sample_dir):
     ids = [np.array([*own, 1], "<u4") for own in encoded("word_bpe_49k", [doc["text"] for doc in docs])]
     starts = accumulate(map(len, ids), initial=0)
     expected = [(doc["doc_id"], start, len(own), zlib.crc32(own)) for doc, start, own in zip(docs, starts, ids)]
-    assert sorted(map(tuple, jobs.pack_token_ids(spark, sample_dir).drop("folder").collect())) == expected
+    assert sorted(map(tuple, jobs.pack_token_ids(spark, sample_dir).collect())) == expected
 
 
 @pytest.mark.parametrize("name, end_id, bits", [("word_bpe_49k", 1, 16), ("byte_bpe_50k", 70_000, 17)])
@@ -68,6 +68,14 @@ def test_remembering_words_changes_no_id(rng, monkeypatch):
         assert encoder.encode(pa.array(["", *texts])[1:]).to_pylist() == encoded("word_bpe_49k", texts)
 
 
+def test_words_of_any_letters_get_the_librarys_ids(rng):
+    encoder = encoders.encoder_for(Path(tokenizer_file("word_bpe_49k")).read_text())
+    characters = [chr(point) for point in range(0x21, 0x600)]
+    endings = ["", "Σ", ".", '!")']
+    words = ["".join(rng.choices(characters, k=rng.randint(1, 4))) + rng.choice(endings) for _ in range(30_000)]
+    assert encoder.encode(pa.array(words + characters)).to_pylist() == encoded("word_bpe_49k", words + characters)
+
+
 def test_the_fewest_bits_are_used():
     assert [bits_for(n) for n in (0, 1, 2, 255, 256, 49_407)] == [1, 1, 2, 8, 9, 16]
     with pytest.raises(ValueError):
