@@ -65,7 +65,8 @@ def assemble_raw_runners(
     wanted = F.lit(True) if edition_ids is None else F.col("edition_id").isin(list(edition_ids))
     results, splits = (tables.read(name).where(wanted) for name in ("result_rows", "split_rows"))
     joined, audit = concurrently(
-        spark, [lambda: staged(feeds.join_feeds(results, splits)), lambda: checkpoint(feeds.audit_join(results, splits))]
+        spark,
+        [lambda: staged(feeds.join_feeds(results, splits)), lambda: checkpoint(feeds.audit_join(results, splits))],
     )
     if edition_ids is None:
         edition_ids = [row.edition_id for row in audit.collect()]

@@ -60,7 +60,8 @@ def test_late_paces_come_from_the_times(spark, make_tables):
         typed_runner(2, edition_id=22, **times),
         typed_runner(3, edition_id=22, **times | {"k_35_time": 9000, "k_40_time": None}),
     ]
-    data_dir = make_tables(editions=[edition(DUNMARSH, "dunmarsh"), edition(22, "dunmarsh", 2022)], typed_runners=runners)
+    editions = [edition(DUNMARSH, "dunmarsh"), edition(22, "dunmarsh", 2022)]
+    data_dir = make_tables(editions=editions, typed_runners=runners)
     assert_rows(
         imputation.recompute_late_paces(spark, data_dir),
         [(1, 321, 11.21, 300, 12.0, 400, 9.0), (2, 321, 11.21, 360, 10.0, 400, 9.0), (3, 0, *[None] * 5)],
@@ -86,7 +87,9 @@ def test_dropout_rates_and_hazards(spark, make_tables):
     ]
     data_dir = make_tables(typed_runners=runners)
     by_gender = reports.dropout_prevalence(spark, data_dir).where("coalesce(race, string(race_year), age_cat) IS NULL")
-    assert_rows(by_gender.drop("race", "race_year", "age_cat"), [(None, 3, 2, 200 / 3), ("M", 1, 1, 100), ("W", 2, 1, 50)])
+    assert_rows(
+        by_gender.drop("race", "race_year", "age_cat"), [(None, 3, 2, 200 / 3), ("M", 1, 1, 100), ("W", 2, 1, 50)]
+    )
     assert_rows(
         reports.dropout_hazard_by_split(spark, data_dir).where("split_no <= 3"),
         [(2, "fading", 2, 1, 0.5), (2, "steady", 1, 0, 0), (3, "steady", 1, 0, 0), (3, "struggling", 1, 1, 1)],
@@ -238,7 +241,10 @@ def test_trends_are_differences_of_means(spark, make_tables):
     assert_rows(women.select("split_no", "mean_time", "segment_time"), [(1, 2000, 2000), (2, 3500, 1500)])
     assert_rows(
         reports.runner_distribution(spark, data_dir).drop("imputer", "category"),
-        [("18-39", 3, 1), ("M", 1, 2), ("W", 2, 1), ("elite", 1, 1), ("recreational-fast", 1, 2), ("recreational-slow", 1, 3)],
+        [
+            *(("18-39", 3, 1), ("M", 1, 2), ("W", 2, 1)),
+            *(("elite", 1, 1), ("recreational-fast", 1, 2), ("recreational-slow", 1, 3)),
+        ],
     )
     assert_rows(
         reports.non_finishers_by_category(spark, data_dir).select("category_value", "n_runners"),
@@ -257,7 +263,9 @@ def test_feeds_give_segment_times_of_valid_runners(spark, make_tables):
     ]
     result_rows = [feed_row(row["idp"], age_cat="18-39", gender="W") for row in split_rows]
     report = end_to_end.feeds_to_segment_report(spark, make_tables(result_rows=result_rows, split_rows=split_rows))
-    assert_rows(report.where("split_no <= 3"), [("W", 1, 2, 1650, 1650), ("W", 2, 1, 3000, 1350), ("W", 3, 0, None, None)])
+    assert_rows(
+        report.where("split_no <= 3"), [("W", 1, 2, 1650, 1650), ("W", 2, 1, 3000, 1350), ("W", 3, 0, None, None)]
+    )
 
 
 def test_exports_keep_values_and_only_the_races_own_fields(spark, make_tables):
