@@ -23,14 +23,14 @@ _PROFILE = ("edition_id", "row_id", "gender", "age_cat", "paces", "known")
 _REQUEST_ONLY = ("supplier", "limits", "scales", "n_categories")
 _CATEGORIES = ("gender", "age_cat")
 _SIDES = {"min": "double('-inf')", "max": "double('inf')"}
-# Most seekers are drop-outs, who have only early paces. Ordering by just those halves the blocks searched.
-_CURVE_SPLITS = 5
-# A pace becomes a cell number of two such digits, so that five paces fit one sort key.
-_DIGIT_BITS = 6
+# Most requests come from drop-outs, who lack the last paces, so these have no say in the order.
+_CURVE_SPLITS = 7
+# A pace becomes a cell number of three digits of three bits, so that seven paces fit one sort key.
+_DIGITS, _DIGIT_BITS = 3, 3
 # The curve covers this many interquartile ranges on either side of the median.
 _CURVE_REACH = 4
-# Many boxes touch a runner, so blocks are ranked by the distance to their box and this much of that to their mean.
-_WEIGHT_OF_MEAN = 0.1
+# Blocks are ranked by the distance to their box. Many boxes touch a runner, so that to their mean breaks ties.
+_WEIGHT_OF_MEAN = 0.001
 
 
 class Layout:
@@ -105,15 +105,16 @@ def _with_requests(profiles: DataFrame, encoding: DataFrame) -> DataFrame:
 def _with_curve_position(runners: DataFrame) -> DataFrame:
     """Add ``curve``, the interleaved bits of the scaled early paces. For a missing pace, another stands in."""
     axes, n_digits = range(_CURVE_SPLITS), 1 << _DIGIT_BITS
-    n_cells = n_digits * n_digits
+    n_cells = n_digits**_DIGITS
     stand_ins = ", ".join(f"scaled_{i}" for i in axes)
     offsets = (f"(coalesce(scaled_{i}, {stand_ins}, 0D) / {_CURVE_REACH} + 1) * {n_cells // 2}" for i in axes)
     spaced_out = (sum((digit >> bit & 1) << bit * len(axes) for bit in range(_DIGIT_BITS)) for digit in range(n_digits))
     lookup = f"array({', '.join(f'{bits}L' for bits in spaced_out)})"
 
     def bits_of(i: int) -> str:
-        high, low = f"{lookup}[shiftright(cell_{i}, {_DIGIT_BITS})]", f"{lookup}[cell_{i} % {n_digits}]"
-        return f"shiftleft(shiftleft({high}, {_DIGIT_BITS * len(axes)}) | {low}, {len(axes) - 1 - i})"
+        digits = (f"{lookup}[shiftright(cell_{i}, {place * _DIGIT_BITS}) % {n_digits}]" for place in range(_DIGITS))
+        shifts = (place * _DIGIT_BITS * len(axes) + len(axes) - 1 - i for place in range(_DIGITS))
+        return " | ".join(f"shiftleft({digit}, {shift})" for digit, shift in zip(digits, shifts))
 
     return (
         runners.selectExpr("*", *(f"(paces[{i}] - centres[{i}]) / scales[{i}] AS scaled_{i}" for i in axes))

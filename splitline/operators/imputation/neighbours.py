@@ -24,7 +24,7 @@ from splitline.operators.imputation.encoding import has_pace_gap, pace_profiles
 from splitline.sources.scratch import checkpoint
 
 BLOCK_ROWS = 1024
-PROBES = 3
+PROBES = 4
 _VISITORS_PER_TASK = 4096
 
 _PROFILE = ["edition_id", "gender", "age_cat", "paces"]
