@@ -26,7 +26,7 @@ _KIND_OF_BYTE = np.array(
     [next((n for n, kind in enumerate(_CHARACTER_KINDS, 1) if chr(byte) in kind), 0) for byte in range(256)]
 )
 _WORD_LENGTH_EDGES = (2, 4, 7, 11, 21)
-_N_SHARES = len(_CHARACTER_KINDS) + len(_WORD_LENGTH_EDGES) + 4
+_N_SHARES = len(_CHARACTER_KINDS) + len(_WORD_LENGTH_EDGES) + 5
 _N_FEATURES = 1 + 2 * _N_SHARES
 # The least spread of a share's square root, for those that hardly ever differ among trusted documents.
 _LEAST_SPREAD = 0.01
@@ -71,12 +71,12 @@ def score_quality(
 
 
 def _departures(means: Sequence[float], spreads: Sequence[float]) -> Column:
-    """A constant, and per share and direction a value that is 0 within one spread of the mean and tends to 1."""
+    """A constant, and per share and direction a value that is 0 within three spreads of the mean and tends to 1."""
     standardised = [
         f"(shares[{place}] - {sql_double(mean)}) / {sql_double(max(spread, _LEAST_SPREAD))}"
         for place, (mean, spread) in enumerate(zip(means, spreads))
     ]
-    return array_of(["1D", *(f"tanh(greatest({sign}{z} - 1, 0) / 8)" for z in standardised for sign in "+-")])
+    return array_of(["1D", *(f"tanh(greatest({sign}{z} - 3, 0) / 4)" for z in standardised for sign in "+-")])
 
 
 def _root_shares(column: pa.Array) -> pa.Array:
@@ -91,11 +91,13 @@ def _root_shares(column: pa.Array) -> pa.Array:
         counts = np.bincount(owner * n_kinds + kind, minlength=len(texts) * n_kinds).reshape(-1, n_kinds)
         return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
-    windows = (window_hashes(words, 3) for words in word_hashes(texts))
+    words = word_hashes(texts)
+    windows = (window_hashes(own, 3) for own in words)
     lines = (list(filter(bytes.strip, text.split(b"\n"))) for text in texts)
     columns = [
         shares(owners, _KIND_OF_BYTE[data], len(_CHARACTER_KINDS) + 1),
         shares(owners[edges[::2]], word_kinds, len(_WORD_LENGTH_EDGES) + 1),
+        [np.count_nonzero(own[1:] == own[:-1]) / max(len(own), 1) for own in words],
         [(len(own) - len(distinct(own))) / max(len(own), 1) for own in windows],
         [(len(own) - len(set(own))) / max(len(own), 1) for own in lines],
     ]
