@@ -60,7 +60,7 @@ def identify(text: Column | str, profiles: Profiles) -> Column:
     return per_slice(nearest, "struct<lang: string, score: double>")(_valid(text))
 
 
-def keep_identified(docs: DataFrame, profiles: Profiles, min_score: float = 0.1) -> DataFrame:
+def keep_identified(docs: DataFrame, profiles: Profiles, min_score: float = 0.25) -> DataFrame:
     """The rows, with all their columns, whose text resembles one of the languages. ``min_score`` is above 0."""
     return docs.where(identify("text", profiles)["score"] >= min_score)
 
