@@ -1,25 +1,25 @@
 """Token ids of many texts from a ``tokenizers`` definition."""
 
 import json
-from itertools import chain
+import re
+from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from splitline.llm.batches import offsets_of, slice_bounds
-
 REMEMBERED_WORDS = 1 << 21
 REMEMBERED_BYTES = 32 << 20
 
-# Parts of a definition that are known to treat the text between two blanks on its own.
+# Parts of a definition that are known to drop blanks, to part letters from punctuation, and to look no further.
 _WORDWISE_NORMALIZERS = (
-    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
+    *({"type": name} for name in ("NFC", "NFD", "Lowercase")),
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_BLANK_DROPPING_SPLITTERS = (
-    *({"type": name} for name in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")),
+_WORDWISE_SPLITTERS = (
+    *({"type": name} for name in ("Whitespace", "BertPreTokenizer")),
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -27,7 +27,10 @@ _BLANK_DROPPING_SPLITTERS = (
         "invert": True,
     },
 )
-_PIECEWISE_STEPS = ("ByteLevel", "Digits", "Punctuation", "Split")
+_BYTEWISE_SPELLING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+# Latin, Greek and Cyrillic letters, of which no two compose into one.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_PUNCTUATION = '.,;:!?")*#$%&'
 
 
 class TextEncoder:
@@ -39,22 +42,30 @@ class TextEncoder:
         self._tokenizer.no_truncation()
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        slices = [self._encode_slice(texts[start:stop]) for start, stop in slice_bounds(texts, 32 << 10)]
-        return pa.concat_arrays(slices) if slices else self._encode_slice(texts)
+        ids, offsets = array("I"), array("q", [0])
+        for text in texts.to_pylist():
+            ids.extend(self._ids_of(text))
+            offsets.append(len(ids))
+        return pa.LargeListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
 
-    def _encode_slice(self, texts: pa.Array) -> pa.LargeListArray:
-        ids = [each.ids for each in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-        offsets = offsets_of(list(map(len, ids)))
-        return pa.LargeListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32, offsets[-1]))
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 class WordEncoder(TextEncoder):
-    """Gives the same ids for a tokenizer that drops blanks, but encodes only words that it has not seen of late."""
+    """Gives the same ids for a tokenizer that drops blanks, but encodes only words that it has not seen of late.
+
+    Most of the library's time per word goes into normalising and splitting it. A word of letters, maybe with
+    punctuation after them, needs neither: it is spelt as the library spells each letter and given to its model.
+    """
 
     def __init__(self, definition: str):
         super().__init__(definition)
         self._words = pa.array([], pa.large_string())
         self._ids = super().encode(self._words)
+        self._spellings = {ord(letter): spelt for letter in _LETTERS if (spelt := self._spelling(letter))}
+        self._plain_word = re.compile(f"([{''.join(map(chr, self._spellings))}]+)([{re.escape(_PUNCTUATION)}]*)")
+        self._ids_of_punctuation = lru_cache(1024)(super()._ids_of)
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
@@ -64,6 +75,18 @@ class WordEncoder(TextEncoder):
         self._forget_oldest()
         return pa.LargeListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
 
+    def _ids_of(self, text: str) -> list[int]:
+        if not (plain := self._plain_word.fullmatch(text)):
+            return super()._ids_of(text)
+        tokens = self._tokenizer.model.tokenize(plain[1].translate(self._spellings))
+        return [token.id for token in tokens] + self._ids_of_punctuation(plain[2])
+
+    def _spelling(self, letter: str) -> str | None:
+        """What the model gets for a letter, unless normalising makes it something else than letters."""
+        normalizer = self._tokenizer.normalizer
+        normal = normalizer.normalize_str(letter) if normalizer is not None else letter
+        return self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)[0][0] if normal.isalpha() else None
+
     def _bring_to_front(self, wanted: pa.Array) -> np.ndarray:
         """Make some distinct words the first that are remembered, and return their places."""
         found = pc.index_in(self._words, wanted).fill_null(-1).to_numpy()
@@ -95,12 +118,15 @@ def _encodes_words_alone(parts: dict) -> bool:
     def steps(name: str, members: str) -> list[dict]:
         return parts[name].get(members, [parts[name]]) if parts.get(name) else []
 
+    def is_apart_from_words(token: dict) -> bool:
+        return token["content"].split() == [token["content"]] and bool(token["content"].strip(_LETTERS + _PUNCTUATION))
+
     splitters = steps("pre_tokenizer", "pretokenizers")
     return (
         bool(splitters)
-        and splitters[0] in _BLANK_DROPPING_SPLITTERS
-        and all(step["type"] in _PIECEWISE_STEPS for step in splitters[1:])
+        and splitters[0] in _WORDWISE_SPLITTERS
+        and all(step.items() >= _BYTEWISE_SPELLING.items() for step in splitters[1:])
         and all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and all(token["content"].split() == [token["content"]] for token in parts.get("added_tokens", ()))
+        and all(map(is_apart_from_words, parts.get("added_tokens", ())))
         and not parts["model"].get("dropout")
     )
