@@ -64,12 +64,10 @@ def assemble_raw_runners(
     tables, output = RaceTables(spark, data_dir), Output(spark, output_dir)
     wanted = F.lit(True) if edition_ids is None else F.col("edition_id").isin(list(edition_ids))
     results, splits = (tables.read(name).where(wanted) for name in ("result_rows", "split_rows"))
-    joined, audit = concurrently(
-        spark,
-        [lambda: staged(feeds.join_feeds(results, splits)), lambda: checkpoint(feeds.audit_join(results, splits))],
-    )
+    joined = feeds.join_feeds(results, splits)
     if edition_ids is None:
-        edition_ids = [row.edition_id for row in audit.collect()]
+        in_either_feed = results.select("edition_id").union(splits.select("edition_id")).distinct()
+        edition_ids = [row.edition_id for row in in_either_feed.collect()] if output.holds("raw_csv") else []
     scope = [{"edition_id": edition_id} for edition_id in edition_ids]
     concurrently(
         spark,
@@ -77,7 +75,7 @@ def assemble_raw_runners(
             lambda: output.replace_partitions(
                 joined, "raw_csv", BY_EDITION_ID, scope, "csv", sort_by=("run_no", "idp"), widen=feeds.expand_splits
             ),
-            lambda: output.report_editions(audit, "feed_join", edition_ids),
+            lambda: output.report_editions(feeds.audit_join(results, splits), "feed_join", edition_ids),
         ],
     )
     return feeds.expand_splits(joined)

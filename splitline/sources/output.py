@@ -45,6 +45,9 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def holds(self, name: str) -> bool:
+        return files.exists(self.spark, self.path(name))
+
     def write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Replace a whole Parquet table."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -112,7 +115,7 @@ class Output:
 
     def read(self, name: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
         """Read a table back; one that was never written has no rows."""
-        if not files.exists(self.spark, self.path(name)):
+        if not self.holds(name):
             return no_rows(self.spark, schema)
         reader = self.spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format])
         return reader.schema(schema).load(self.path(name)).selectExpr(*schema.names)
