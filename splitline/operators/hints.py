@@ -1,10 +1,10 @@
 """The two places where the optimizer needs to be told something that it can't know."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DatetimeType, NumericType, StringType, StructField
 
-from splitline.sources.scratch import checkpoint
+from splitline.sources.scratch import checkpoint_with_total
 
 MAX_BROADCAST_BYTES = 16 << 20
 
@@ -15,9 +15,7 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     A small one is broadcast, so the rows are not shuffled by a key that may be hot. A large one
     takes a shuffle join, whose hot partitions adaptive execution splits.
     """
-    size = Observation()
-    stored = checkpoint(summary.observe(size, _total_bytes(summary).alias("bytes")))
-    return _hinted(stored, size.get["bytes"])
+    return _hinted(*checkpoint_with_total(summary, _total_bytes(summary)))
 
 
 def hinted_by_size(stored: DataFrame) -> DataFrame:

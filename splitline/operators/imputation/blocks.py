@@ -6,15 +6,16 @@ larger boxes, so a seeker reaches the blocks near it through a few equi-joins.
 """
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitline.course import SPLITS
 from splitline.operators.hints import broadcast_if_small, with_settled_column
 from splitline.operators.imputation.block_search import CATEGORY_PENALTY, DISTANCE_DECIMALS
 from splitline.operators.ranking import running_totals
-from splitline.sources.scratch import checkpoint
+from splitline.sources.scratch import checkpoint_with_total
 
 BOXES_PER_BOX = 32
 
@@ -45,10 +46,10 @@ class Layout:
         order = ["gender", "age_cat", F.coalesce("supplier", "known"), "curve", "row_id", "supplier"]
         counted = running_totals(everyone.drop("centres"), ["edition_id"], order, position=F.lit(1))
         placed = counted.selectExpr(*_PROFILE, *_REQUEST_ONLY, f"(position - 1) DIV {block_rows} AS block")
-        greatest = Observation()
-        self.rows = checkpoint(placed.observe(greatest, F.max("block").alias("block")))
+        self.rows, self._last_block = checkpoint_with_total(placed, F.max("block"))
         self.donors = self.rows.where("supplier IS NULL")
 
+    def boxes(self) -> "BoxTree":
         # A donor is the smallest box. At a split that it lacks, it has no bounds: it is as near as anyone can be.
         points = self.donors.selectExpr(
             "edition_id",
@@ -58,9 +59,16 @@ class Layout:
             *(f"coalesce(paces[{i}], {bound}) AS {side}_{i}" for i in _POSITIONS for side, bound in _SIDES.items()),
             *(f"paces[{i}] AS mean_{i}" for i in _POSITIONS),
         )
-        self._levels = [_enclosing_boxes(points)]
-        while BOXES_PER_BOX ** len(self._levels) <= (greatest.get["block"] or 0):
-            self._levels.append(_enclosing_boxes(self._levels[-1]))
+        levels = [_enclosing_boxes(points)]
+        while BOXES_PER_BOX ** len(levels) <= (self._last_block or 0):
+            levels.append(_enclosing_boxes(levels[-1]))
+        return BoxTree(levels)
+
+
+class BoxTree(NamedTuple):
+    """The boxes around the blocks' donors, then those around these boxes, and so on."""
+
+    levels: list[DataFrame]
 
     def within_reach(self, requests: DataFrame) -> DataFrame:
         """Each request with every ``block`` not yet ``visited`` that may hold a donor within its limits.
@@ -76,7 +84,7 @@ class Layout:
         )
         near = with_settled_column(flat, "box", F.lit(0).cast("long"))
         is_of_use = _may_beat("array_max(filter(limits, (_, i) -> getbit(offered, i) = 1))")
-        for boxes in reversed(self._levels):
+        for boxes in reversed(self.levels):
             children = near.selectExpr(*flat.columns, "box AS parent").join(boxes, ["edition_id", "parent"])
             near = with_settled_column(children.where(_may_beat("widest_limit")), "is_of_use", F.expr(is_of_use))
             near = near.where("is_of_use")

@@ -21,6 +21,7 @@ from splitline.operators.hints import broadcast_if_small
 from splitline.operators.imputation import blocks
 from splitline.operators.imputation.block_search import DONOR_COLUMNS, FOUND, SEEKER_COLUMNS, search_block
 from splitline.operators.imputation.encoding import has_pace_gap, pace_profiles
+from splitline.session import concurrently
 from splitline.sources.scratch import checkpoint
 
 BLOCK_ROWS = 1024
@@ -53,15 +54,17 @@ def nearest_donor_fills(
     copy_no = F.row_number().over(Window.partitionBy(*_PROFILE).orderBy("row_id"))
     profiles = checkpoint(pace_profiles(runners).withColumn("copy_no", copy_no).where(F.col("copy_no") <= neighbours))
     layout = blocks.Layout(profiles, encoding, block_rows)
-    requests = checkpoint(_settled(_search_at_home(layout.rows, neighbours), neighbours))
+    at_home = _settled(_search_at_home(layout.rows, neighbours), neighbours)
+    requests, boxes = concurrently(runners.sparkSession, [lambda: checkpoint(at_home), layout.boxes])
 
     by_promise = F.row_number().over(Window.partitionBy(*_REQUEST).orderBy("remoteness", "block"))
-    nearest = layout.within_reach(requests).withColumn("place", by_promise).where(F.col("place") <= probes)
+    nearest = boxes.within_reach(requests).withColumn("place", by_promise).where(F.col("place") <= probes)
     requests = _after_visits(requests, nearest, layout.donors, neighbours)
 
     # Only a request that used all of its probes can have a block left to visit.
     unfinished = requests.where(F.size("visited") > probes).where("true" if exact else "array_max(limits) = 'inf'")
-    requests = _after_visits(requests, layout.within_reach(unfinished), layout.donors, neighbours)
+    if not unfinished.isEmpty():
+        requests = _after_visits(requests, boxes.within_reach(unfinished), layout.donors, neighbours)
 
     fills = pace_profiles(runners.where(has_pace_gap())).join(requests.select(*_PROFILE, "found"), _PROFILE)
     return (

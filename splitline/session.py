@@ -23,6 +23,8 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles longer methods, and thirty split columns soon generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Spark describes the plan anew after every stage, and in full that is slow for such wide tables.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
 _LOCK = threading.Lock()
@@ -33,6 +33,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with_total(rows: DataFrame, total: Column) -> tuple[DataFrame, int | None]:
+    """`checkpoint`, with one aggregate of the rows that is gathered on the way and so needs no job of its own."""
+    observed = rows.observe("total", total)
+    stored = checkpoint(observed)
+    # An `Observation` would wait for a listener event, and a busy session may drop those.
+    return stored, observed._jdf.queryExecution().observedMetrics().apply("total").get(0)
+
+
 def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like `checkpoint` for large or wide rows: as Parquet, they take less room and are read column by column."""
     folder = folder or new_run_folder(rows.sparkSession)
