@@ -81,7 +81,8 @@ class _Search:
             crowded = self._work.stage(segments.join(rivals.where(is_crowded), "anchor", "left_semi").drop("anchor"))
             nearly_whole = self._window - self._window // 8
             found = found.union(self.covered(crowded, nearly_whole if anchor_bytes < nearly_whole else self._window))
-        placed = occurrences.join(self._work.lookup(found), "key")
+        runs = self._work.lookup(_maximal_runs(found))
+        placed = occurrences.join(runs, "key").select("owner", "at", F.inline("removed"))
         return placed.selectExpr("owner AS key", "at + start AS start", "at + end AS end")
 
     def _shared_segments(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
