@@ -21,8 +21,7 @@ def extend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = RaceTables(spark, data_dir)
     completed, weather = tables.read("filled_runners"), features.edition_weather(tables.weather, tables.editions)
-    unmatched = tables.with_race(completed.select("edition_id").distinct().join(weather, "edition_id", "left_anti"))
-    for edition in unmatched.collect():
+    for edition in tables.read("editions").join(tables.weather, list(BY_RACE_AND_YEAR), "left_anti").collect():
         log.error("no weather for %s %d; its runners are left out", edition.race, edition.race_year)
     return features.extend(completed, weather)
 
