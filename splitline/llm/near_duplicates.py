@@ -207,7 +207,10 @@ class _Join:
         return _unit_columns(lefts.unionByName(rights.withColumn("is_right", F.lit(True))))
 
     def _search(self, units: DataFrame, spanning: bool) -> DataFrame:
-        loaded = self._shingled.join(self._work.lookup(units), "set_no").repartition(*_UNIT)
+        # A bucket's tiles are the largest units. They are dealt in turn, because hashing would pile some up.
+        n_tasks = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        task = F.expr(f"int(pmod(hash(bucket, other_tile - tile) + tile, {n_tasks}))")
+        loaded = self._shingled.join(self._work.lookup(units), "set_no").repartitionById(n_tasks, task)
         search = partial(_join_units, percent=self._similarity.percent, spanning=spanning)
         return self._work.stage(loaded.sortWithinPartitions(*_UNIT).mapInArrow(search, "a long, b long, overlap long"))
 
