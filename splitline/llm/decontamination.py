@@ -1,9 +1,10 @@
 """Finding documents that hold most of a benchmark item, even in pieces and in another order.
 
 Words are runs of letters and digits in lower case, and a *seed* is ``min_tile`` words in a row. A tile
-consists of seeds that document and item share. So one scan reduces each document to its *trace*, the words
-within seeds that the benchmark may have, and the texts are never shuffled. Traces and items are joined on
-seeds, and each pair that meets is tiled.
+consists of seeds that document and item share. So one scan reduces each document to its *trace*, the places
+of seeds that the benchmark may have, and the texts are never shuffled. Traces and items are joined on
+seeds, and each pair that meets is tiled from the seeds that it shares. A page that quotes a whole benchmark
+therefore costs no more than as many pages that quote one item each.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from splitline.llm.batches import distinct, in_slices, list_column, offsets_of
+from splitline.llm.batches import in_slices, list_column, offsets_of, run_starts
 from splitline.llm.corpus import content_key, or_empty, utf8
 from splitline.llm.hashing import ALPHANUMERIC_OR_WIDE, window_hashes, word_hashes
 from splitline.llm.tiling import greedy_tiles
@@ -92,18 +93,27 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, work: Worksp
 
     trace = partial(_trace, seed_filter=_seed_filter(item_seeds), width=width)
     traces = docs.select(content_key(utf8("text")).alias("key"), text)
-    traces = traces.mapInArrow(trace, "key binary, words array<long>, places array<long>, seeds array<long>")
+    traces = traces.mapInArrow(trace, "key binary, seeds array<long>, places array<array<long>>")
     traces = work.stage(traces.dropDuplicates(["key"]))
     doc_seeds = traces.select("key", F.explode("seeds").alias("seed"))
 
     telling = work.lookup(_telling_seeds(item_seeds, work.lookup(doc_seeds.groupBy("seed").count()), overlap))
     pairs = doc_seeds.join(telling, "seed").select("key", "item_no").distinct()
-    loaded = pairs.join(traces.drop("seeds"), "key").join(hinted_by_size(items.drop("seeds")), "item_no")
+    loaded = _shared_seeds(pairs, traces, items).join(hinted_by_size(items.drop("seeds")), "item_no")
     tiles = "tiles array<struct<item_at: long, doc_at: long, length: long>>"
     tile = partial(_tile_pairs, overlap=overlap)
     return loaded.repartition("key", "item_no").mapInArrow(tile, f"key binary, item_id long, coverage double, {tiles}")
 
 
+def _shared_seeds(pairs: DataFrame, traces: DataFrame, items: DataFrame) -> DataFrame:
+    """Each pair with the ``shared`` seeds of its two sides and their places in the document."""
+    sought = pairs.join(hinted_by_size(items.select("item_no", "seeds")), "item_no")
+    sought = sought.select("key", "item_no", F.explode(F.array_distinct("seeds")).alias("seed"))
+    placed = traces.select("key", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "places"))
+    shared = sought.join(placed.hint("merge"), ["key", "seed"])
+    return shared.groupBy("key", "item_no").agg(F.collect_list(F.struct("seed", "places")).alias("shared"))
+
+
 def _telling_seeds(item_seeds: DataFrame, in_corpus: DataFrame, overlap: Overlap) -> DataFrame:
     """Leave out an item's commonest seeds for as long as these alone cover too little of it.
 
@@ -148,33 +158,52 @@ def _read_items(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
 def _trace(batches: Iterator[pa.RecordBatch], seed_filter: Broadcast, width: int) -> Iterator[pa.RecordBatch]:
     bloom = seed_filter.value
     for batch in in_slices(batches, "text"):
-        per_text = _words(batch["text"])
-        words, offsets = np.concatenate(per_text), offsets_of(list(map(len, per_text)))
-        seeds = window_hashes(words, width)
+        words = _words(batch["text"])
+        seeds, offsets = window_hashes(np.concatenate(words), width), offsets_of(list(map(len, words)))
         hits = np.arange(len(seeds))
         for shift in _PROBE_SHIFTS:
             bits = (seeds[hits] >> shift) & (64 * len(bloom) - 1)
             hits = hits[(bloom[bits >> 6] >> (bits & 63)) & 1 > 0]
         owners = np.searchsorted(offsets, hits, "right") - 1
         is_within = hits + width <= offsets[owners + 1]
-        rows, firsts = np.unique(owners[is_within], return_index=True)
+        hits, owners = hits[is_within], owners[is_within]
+        order = np.lexsort((seeds[hits], owners))
+        hits, owners = hits[order], owners[order]
+
+        per_seed = run_starts(owners, seeds[hits])
+        per_text = run_starts(owners[per_seed])
+        yield pa.record_batch(
+            {
+                "key": batch["key"].take(owners[per_seed[per_text]]),
+                "seeds": _cut_at(per_text, seeds[hits[per_seed]]),
+                "places": _cut_at(per_text, _cut_at(per_seed, hits - offsets[owners])),
+            }
+        )
+
+
+def _cut_at(starts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
+
 
-        traces: dict[str, list[np.ndarray]] = {"words": [], "places": [], "seeds": []}
-        for row, own in zip(rows, np.split(hits[is_within], firsts[1:])):
-            places = distinct(np.add.outer(own, np.arange(width)).ravel())
-            gaps = np.flatnonzero(np.diff(places) > 1) + 1
-            traces["words"].append(np.insert(words[places], gaps, _GAP))
-            traces["places"].append(np.insert(places - offsets[row], gaps, -1))
-            traces["seeds"].append(distinct(seeds[own]))
-        yield pa.record_batch({"key": batch["key"].take(rows)} | {name: list_column(of) for name, of in traces.items()})
+def _excerpt(item: np.ndarray, shared: pa.StructArray, width: int) -> tuple[list[int], list[int]]:
+    """The document's words within the shared seeds, with a gap between two runs, and the places of these words."""
+    seeds, first_in_item = np.unique(window_hashes(item, width), return_index=True)
+    in_item = first_in_item[seeds.searchsorted(shared.field("seed").to_numpy())]
+    in_item = np.repeat(in_item, shared.field("places").value_lengths().to_numpy())
+    in_document, shifts = shared.field("places").flatten().to_numpy(), np.arange(width)
+    places, chosen = np.unique(np.add.outer(in_document, shifts), return_index=True)
+    words = item[np.add.outer(in_item, shifts).ravel()[chosen]]
+    gaps = np.flatnonzero(np.diff(places) > 1) + 1
+    return np.insert(words, gaps, _GAP).tolist(), np.insert(places, gaps, -1).tolist()
 
 
 def _tile_pairs(batches: Iterator[pa.RecordBatch], overlap: Overlap) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, coverages, tilings = [], [], []
         for row in range(len(batch)):
-            item, words, places = (batch[name][row].values.to_numpy().tolist() for name in ("item", "words", "places"))
-            tiles = greedy_tiles(item, words, overlap.min_tile)
+            item = batch["item"][row].values.to_numpy()
+            words, places = _excerpt(item, batch["shared"][row].values, overlap.min_tile)
+            tiles = greedy_tiles(item.tolist(), words, overlap.min_tile)
             n_covered = sum(tile.length for tile in tiles)
             if _suffices(n_covered, len(item), overlap):
                 rows.append(row)
