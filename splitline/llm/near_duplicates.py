@@ -86,15 +86,18 @@ def groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group, with all its columns: that with the least doc_id, nulls last.
 
-    Ties go by a hash of the text. Of rows with equal doc_id and text, one stays.
+    Ties go by a hash of the text. Of rows with equal doc_id and text, the one that is least when written
+    out stays. Only such rows are shuffled to choose among them.
     """
     with Workspace(docs.sparkSession) as work:
         rows = _Join(docs, similarity, work).rows_with_first()
         counted = rows.groupBy("doc_id", "key", (F.col("first") == _precedence()).alias("stays")).count()
-        special = work.result(counted.where("count > 1 OR NOT stays"))
-    dropped = hinted_by_size(special.where("NOT stays").select("doc_id", "key"))
-    kept = docs.join(dropped, _is_same_document(docs, dropped), "left_anti")
-    return kept if special.where("stays").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+        special = work.result(counted.where("count > 1 OR NOT stays").drop("count"))
+    single, repeated = _matching(docs, special, "left_anti"), special.where("stays")
+    if repeated.isEmpty():
+        return single
+    least = F.min_by(F.struct("*"), F.struct("*").cast("string")).alias("row")
+    return single.union(_matching(docs, repeated, "left_semi").groupBy("doc_id", "text").agg(least).select("row.*"))
 
 
 class _Join:
@@ -223,6 +226,11 @@ def _is_same_document(docs: DataFrame, keyed: DataFrame) -> Column:
     return docs["doc_id"].eqNullSafe(keyed["doc_id"]) & (content_key(utf8(docs["text"])) == keyed["key"])
 
 
+def _matching(docs: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+    keyed = hinted_by_size(keyed.select("doc_id", "key"))
+    return docs.join(keyed, _is_same_document(docs, keyed), how)
+
+
 def _with_group(sets: DataFrame, known: DataFrame) -> DataFrame:
     return sets.join(known.toDF("set_no", "group"), "set_no", "left").withColumn("group", F.coalesce("group", "set_no"))
 

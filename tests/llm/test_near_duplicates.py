@@ -85,6 +85,14 @@ def test_one_row_of_each_group_stays_with_its_columns(spark, rng):
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order([rows[1], *rows[4:]])
 
 
+def test_the_choice_among_repeated_rows_does_not_depend_on_their_order(spark, rng):
+    text, other = prose(rng, 50), (2, prose(rng, 50), "en", "web")
+    rows = [*((1, text, "en", f"source {n}") for n in range(9)), other]
+    for ordered in (rows, rows[::-1]):
+        kept = drop_near_duplicates(documents(spark, ordered).selectExpr("*", "map(1, 2) AS `a.map`"))
+        assert sorted(row[:4] for row in kept.collect()) == [rows[0], other]
+
+
 def test_a_pair_exactly_on_the_threshold_links():
     def is_linked(shared, own):
         sets = [np.arange(shared + own), np.arange(shared)]
