@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from splitline.llm.corpus import or_empty
 from splitline.operators.hints import broadcast_if_small
+from splitline.sources.scratch import checkpoint
 
 # One step through the text that `schema_of_variant` gives: maybe a field's name and then a type, or a closing bracket.
 _SCHEMA_STEP = r"(?:(`(?:[^`]|``)*+`|\w+): )?(OBJECT<|ARRAY<|[A-Z_]+(?:\([0-9,]+\))?)|>"
@@ -87,7 +88,10 @@ LAYOUTS = (
 
 def field_paths(record: Column) -> Column:
     """The sorted paths to the leaves of a variant. Neither values nor the order of fields matter."""
+    return _paths_in(F.schema_of_variant(record))
 
+
+def _paths_in(schema: Column) -> Column:
     def step(state: Column, token: Column) -> Column:
         name, kind = (F.regexp_extract(token, _SCHEMA_STEP, group) for group in (1, 2))
         opened = state["open"]
@@ -100,16 +104,13 @@ def field_paths(record: Column) -> Column:
         )
 
     start = F.struct(F.array(F.lit("")), F.array()).cast("struct<open: array<string>, paths: array<string>>")
-    tokens = F.regexp_extract_all(F.schema_of_variant(record), F.lit(_SCHEMA_STEP), 0)
+    tokens = F.regexp_extract_all(schema, F.lit(_SCHEMA_STEP), 0)
     return F.aggregate(tokens, start, step, lambda state: F.sort_array(state["paths"]))
 
 
 def catalogue(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """The kinds of JSON in the column ``record``: fingerprint, paths, n_records, and layout, null if none fits."""
-    kinds = records.groupBy(field_paths(F.try_parse_json("record")).alias("paths")).agg(F.count("*").alias("n_records"))
-    fitting = (F.when(F.size(F.array_except(F.lit(list(each.needs)), "paths")) == 0, each.name) for each in layouts)
-    layout = F.coalesce(*fitting).alias("layout")
-    return kinds.select(F.xxhash64("paths").alias("fingerprint"), "paths", "n_records", layout)
+    return _kinds(_fingerprinted_schemas(records), layouts)
 
 
 def turns_of_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -118,14 +119,16 @@ def turns_of_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     Every row stays. Both are null for a record that is null, is not JSON, is too large for a variant or
     fits no layout. A role or text that is missing or null is empty.
     """
-    known = broadcast_if_small(catalogue(records, layouts).where("layout IS NOT NULL").select("fingerprint", "layout"))
+    schemas = checkpoint(_fingerprinted_schemas(records))
+    known = schemas.join(_kinds(schemas, layouts).where("layout IS NOT NULL"), "fingerprint")
+    known = broadcast_if_small(known.select("schema_key", "layout"))
     parsed, record = records.withColumn("record", F.try_parse_json("record")).drop("layout"), F.col("record")
-    matched = parsed.join(known, F.xxhash64(field_paths(record)) == known["fingerprint"], "left")
+    matched = parsed.join(known, F.xxhash64(F.schema_of_variant(record)) == known["schema_key"], "left")
 
     def read_as(layout: Layout) -> Column:
         return F.when(F.col("layout") == layout.name, F.concat(*(part.turns(record) for part in layout.parts)))
 
-    return matched.drop(known["fingerprint"]).withColumn("turns", F.coalesce(*map(read_as, layouts))).drop("record")
+    return matched.drop(known["schema_key"]).withColumn("turns", F.coalesce(*map(read_as, layouts))).drop("record")
 
 
 def turns_of_rows(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
@@ -139,6 +142,20 @@ def turns_of_rows(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
     return rows.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(numbered))["said"].alias("turns"))
 
 
+def _fingerprinted_schemas(records: DataFrame) -> DataFrame:
+    """Walking a schema costs far more than printing it, so it is done once for all records that share one."""
+    schema = F.schema_of_variant(F.try_parse_json("record")).alias("schema")
+    counted = records.groupBy(schema).agg(F.count("*").alias("n_records"))
+    walked = counted.withColumns({"schema_key": F.xxhash64("schema"), "paths": _paths_in(F.col("schema"))})
+    return walked.withColumn("fingerprint", F.xxhash64("paths")).drop("schema")
+
+
+def _kinds(schemas: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    kinds = schemas.groupBy("fingerprint", "paths").agg(F.sum("n_records").alias("n_records"))
+    fitting = (F.when(F.size(F.array_except(F.lit(list(each.needs)), "paths")) == 0, each.name) for each in layouts)
+    return kinds.withColumn("layout", F.coalesce(*fitting))
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(or_empty(role).alias("role"), or_empty(text).alias("text"))
 
