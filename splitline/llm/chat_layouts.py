@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from splitline.llm.corpus import or_empty
 from splitline.operators.hints import broadcast_if_small
+from splitline.operators.ranking import with_places
 from splitline.sources.scratch import checkpoint
 
 # One step through the text that `schema_of_variant` gives: maybe a field's name and then a type, or a closing bracket.
@@ -132,14 +133,22 @@ def turns_of_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
 
 def turns_of_rows(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
-    """conv_id, part and ``turns`` from a table that has a row per turn.
+    """conv_id, part, piece and ``turns`` from a table that has a row per turn.
 
     A long conversation becomes several parts, by its turn numbers, so that no task gathers all of it. Rows
     without a number come last, in part null. Rows with equal numbers all stay, ordered by role and text.
+    A part that such rows overfill is cut into pieces, numbered from 0, so no row has over ``turns_per_part``.
     """
     part = F.expr(f"(turn - pmod(turn, {turns_per_part})) div {turns_per_part}").alias("part")
-    numbered = F.struct("turn", _turn(F.col("role"), F.col("text")).alias("said"))
-    return rows.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(numbered))["said"].alias("turns"))
+    turn = F.struct("turn", _turn(F.col("role"), F.col("text")).alias("said")).alias("turn")
+    turns = rows.select(F.struct("conv_id", part).alias("within"), F.lit(0).cast("long").alias("piece"), turn)
+    overfull = broadcast_if_small(turns.groupBy("within").count().where(F.col("count") > turns_per_part))
+    if not overfull.isEmpty():
+        placed = with_places(turns.join(overfull, "within", "left_semi"), ["within"], ["turn"])
+        cut = placed.selectExpr("within", f"(place - 1) div {turns_per_part} AS piece", "turn")
+        turns = turns.join(overfull, "within", "left_anti").unionByName(cut)
+    pieces = turns.select("within.*", "piece", "turn").groupBy("conv_id", "part", "piece")
+    return pieces.agg(F.sort_array(F.collect_list("turn"))["said"].alias("turns"))
 
 
 def _fingerprinted_schemas(records: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def trained_texts(formatted: Column, loss_spans: Column) -> Column:
 
 
 def read_back(chats: DataFrame) -> DataFrame:
-    """Digests of what a trainer will find in formatted chats (conv_id, part), to hold against their source.
+    """Digests of what a trainer will find in formatted chats (conv_id, part, piece), to hold against their source.
 
     Per conversation: n_turns; turns_sha256 of role, newline, text, newline for each turn; loss_chars and
     loss_sha256 of the text under the mask; and formatted_chars. SHA-256 can't be put together from parts,
@@ -102,12 +102,13 @@ def read_back(chats: DataFrame) -> DataFrame:
     parts = chats.select(
         "conv_id",
         "part",
+        "piece",
         parse_turns(formatted).alias("turns"),
         F.array_join(trained_texts(formatted, F.col("loss_spans")), "").alias("loss"),
         F.length(formatted).alias("n_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    texts = F.struct(F.col("part").isNull(), "part", F.array_join(lines, "").alias("lines"), "loss")
+    texts = F.struct(F.col("part").isNull(), "part", "piece", F.array_join(lines, "").alias("lines"), "loss")
     whole = parts.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sort_array(F.collect_list(texts)).alias("texts"),

@@ -110,3 +110,15 @@ def test_the_sample_reads_back(spark, sample_dir):
         chats.setdefault(row["conv_id"], []).append((row["role"], row["text"]))
     found = read_back(jobs.format_conversations(spark, sample_dir)).collect()
     assert {row.conv_id: row[1:5] for row in found} == {conv_id: digests(turns) for conv_id, turns in chats.items()}
+
+
+def test_turns_with_equal_or_no_numbers_are_cut_into_bounded_pieces_in_order(spark, nothing_is_small):
+    # These turns are made up for the test.
+    crowded = [(None, turn, "user", f"text {n // 3:02}") for turn in (1, None) for n in range(50)]
+    rows = table(spark, "conversations", [*crowded, (7, 0, "user", "alone")])
+    found = turns_of_rows(rows, turns_per_part=8)
+    pieces = found.orderBy(F.asc_nulls_first("conv_id"), F.asc_nulls_last("part"), "piece").collect()
+    assert max(len(piece.turns) for piece in pieces) == 8
+    assert [turn.text for piece in pieces for turn in piece.turns] == [*(row[3] for row in crowded), "alone"]
+    in_pieces, whole = (read_back(format_chats(chats)).collect() for chats in (found, turns_of_rows(rows)))
+    assert set(in_pieces) == set(whole)
