@@ -13,7 +13,10 @@ from splitline.llm.workspace import Workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, have no letter, or resemble none of the languages that ``lang`` names."""
+    """Drop documents that are null, have no letter, or resemble none of the languages that ``lang`` names.
+
+    If ``lang`` is null throughout, every document with a letter stays.
+    """
     return language.keep_identified(docs, language.learn_profiles(docs))
 
 

@@ -61,7 +61,12 @@ def identify(text: Column | str, profiles: Profiles) -> Column:
 
 
 def keep_identified(docs: DataFrame, profiles: Profiles, min_score: float = 0.25) -> DataFrame:
-    """The rows, with all their columns, whose text resembles one of the languages. ``min_score`` is above 0."""
+    """The rows, with all their columns, whose text resembles one of the languages. ``min_score`` is above 0.
+
+    If no language was learned, nothing speaks against any text, and only those without a letter go.
+    """
+    if not profiles.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(identify("text", profiles)["score"] >= min_score)
 
 

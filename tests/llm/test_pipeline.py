@@ -53,6 +53,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, rng, tmp_path)
     assert after["token_ids"] == after["source_mixing"]
 
 
+def test_a_corpus_without_language_labels_loses_only_texts_without_letters(spark, rng, tmp_path):
+    docs = documents(spark, [(1, prose(rng, 80)), (2, "漢字"), (3, None), (4, ""), (5, "12 34")])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [1, 2]
+
+
 def test_a_workspace_leaves_only_its_results(spark):
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(setting)
