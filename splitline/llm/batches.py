@@ -1,5 +1,6 @@
 """Handing Arrow batches to NumPy in pieces of bounded size."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -13,6 +14,13 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 256 << 10
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would hold its peak while it idles."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def slice_bounds(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges that exceed ``max_bytes`` by one text at most. Texts are never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
@@ -23,6 +31,7 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = S
     for batch in batches:
         for start, stop in slice_bounds(batch[column], max_bytes):
             yield batch[start:stop]
+        give_back_memory()
 
 
 def per_slice(
@@ -31,7 +40,9 @@ def per_slice(
     """A column function that runs a kernel over slices of texts."""
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[start:stop]) for start, stop in slice_bounds(texts, max_bytes)])
+        results = pa.concat_arrays([kernel(texts[start:stop]) for start, stop in slice_bounds(texts, max_bytes)])
+        give_back_memory()
+        return results
 
     return F.arrow_udf(run, returns)
 
@@ -47,6 +58,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
         open_group = rows[bounds[-1] :] if bounds else None
     if open_group is not None:
         yield open_group, [0, len(open_group)]
+    give_back_memory()
 
 
 def joined(texts: Sequence[bytes], separator: bytes = b"") -> tuple[np.ndarray, np.ndarray]:

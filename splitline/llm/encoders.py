@@ -3,7 +3,7 @@
 import json
 import re
 from array import array
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +49,7 @@ class TextEncoder:
         return pa.LargeListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
 
     def _ids_of(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return _library_ids(self._tokenizer, text)
 
 
 class WordEncoder(TextEncoder):
@@ -65,7 +65,7 @@ class WordEncoder(TextEncoder):
         self._ids = super().encode(self._words)
         self._spellings = {ord(letter): spelt for letter in _LETTERS if (spelt := self._spelling(letter))}
         self._plain_word = re.compile(f"([{''.join(map(chr, self._spellings))}]+)([{re.escape(_PUNCTUATION)}]*)")
-        self._ids_of_punctuation = lru_cache(1024)(super()._ids_of)
+        self._ids_of_punctuation = lru_cache(1024)(partial(_library_ids, self._tokenizer))
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
@@ -114,6 +114,10 @@ def greatest_id(definition: str) -> int:
     return max(Tokenizer.from_str(definition).get_vocab().values())
 
 
+def _library_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
 def _encodes_words_alone(parts: dict) -> bool:
     def steps(name: str, members: str) -> list[dict]:
         return parts[name].get(members, [parts[name]]) if parts.get(name) else []

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitline.llm.batches import in_slices, run_starts
+from splitline.llm.batches import give_back_memory, in_slices, run_starts
 from splitline.llm.corpus import or_empty
 from splitline.llm.encoders import encoder_for, greatest_id
 from splitline.llm.shard_file import ShardReader, ShardWriter, bits_for
@@ -26,7 +26,7 @@ from splitline.llm.workspace import Workspace
 from splitline.operators.ranking import running_totals
 from splitline.sources import files
 
-_ENCODED_BYTES = 8 << 20
+_ENCODED_BYTES = 4 << 20
 _IDS_AT_ONCE = 1 << 18
 
 
@@ -138,3 +138,4 @@ def _read_shards(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
                         "ids": pa.Array.from_buffers(pa.binary(), stop - first, buffers),
                     }
                 )
+        give_back_memory()
