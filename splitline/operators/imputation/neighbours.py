@@ -22,7 +22,7 @@ from splitline.operators.imputation import blocks
 from splitline.operators.imputation.block_search import DONOR_COLUMNS, FOUND, SEEKER_COLUMNS, search_block
 from splitline.operators.imputation.encoding import has_pace_gap, pace_profiles
 from splitline.session import concurrently
-from splitline.sources.scratch import checkpoint
+from splitline.sources.scratch import checkpoint, checkpoint_with_total
 
 BLOCK_ROWS = 1024
 PROBES = 4
@@ -59,12 +59,14 @@ def nearest_donor_fills(
 
     by_promise = F.row_number().over(Window.partitionBy(*_REQUEST).orderBy("remoteness", "block"))
     nearest = boxes.within_reach(requests).withColumn("place", by_promise).where(F.col("place") <= probes)
-    requests = _after_visits(requests, nearest, layout.donors, neighbours)
+    probed = _after_visits(requests, nearest, layout.donors, neighbours)
 
     # Only a request that used all of its probes can have a block left to visit.
-    unfinished = requests.where(F.size("visited") > probes).where("true" if exact else "array_max(limits) = 'inf'")
-    if not unfinished.isEmpty():
-        requests = _after_visits(requests, boxes.within_reach(unfinished), layout.donors, neighbours)
+    is_unfinished = (F.size("visited") > probes) & F.expr("true" if exact else "array_max(limits) = 'inf'")
+    requests, n_unfinished = checkpoint_with_total(probed, F.count_if(is_unfinished))
+    if n_unfinished:
+        remaining = boxes.within_reach(requests.where(is_unfinished))
+        requests = checkpoint(_after_visits(requests, remaining, layout.donors, neighbours))
 
     fills = pace_profiles(runners.where(has_pace_gap())).join(requests.select(*_PROFILE, "found"), _PROFILE)
     return (
@@ -101,8 +103,8 @@ def _settled(requests: DataFrame, neighbours: int) -> DataFrame:
 
 def _after_visits(requests: DataFrame, visits: DataFrame, donors: DataFrame, neighbours: int) -> DataFrame:
     """The requests with what they find in the blocks that they visit."""
-    visits = checkpoint(visits.select(*_BLOCK, "supplier", *SEEKER_COLUMNS))
-    if visits.isEmpty():
+    visits, n_visits = checkpoint_with_total(visits.select(*_BLOCK, "supplier", *SEEKER_COLUMNS), F.count("*"))
+    if not n_visits:
         return requests
     gathered = (
         _visit(visits, donors, neighbours)
@@ -111,7 +113,7 @@ def _after_visits(requests: DataFrame, visits: DataFrame, donors: DataFrame, nei
     )
     extended = {name: F.coalesce(F.concat(name, f"more_{name}"), name) for name in ("found", "visited")}
     merged = requests.join(gathered, _REQUEST, "left").withColumns(extended).select(*requests.columns)
-    return checkpoint(_settled(merged, neighbours))
+    return _settled(merged, neighbours)
 
 
 def _visit(visits: DataFrame, donors: DataFrame, neighbours: int) -> DataFrame:
