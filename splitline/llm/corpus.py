@@ -8,6 +8,7 @@ TABLES = {
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
     "conversations": "conv_id long, turn long, role string, text string",
+    "pages": "page_id long, url string, html string",
 }
 WORD = r"[^\x20\x09-\x0D]+"
 

@@ -7,13 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitline.llm import decontamination, language, near_duplicates, quality_rules, secret_scan, token_files
+from splitline.llm import (
+    chat_repair,
+    decontamination,
+    language,
+    merkle,
+    near_duplicates,
+    quality_rules,
+    secret_scan,
+    token_files,
+    web_archive,
+)
 from splitline.llm.chat_layouts import turns_of_rows
 from splitline.llm.chat_template import format_chats
 from splitline.llm.corpus import in_fold, read_table
 from splitline.llm.mixing import Mixer
 from splitline.llm.quality_classifier import score_quality
 from splitline.llm.repeats import remove_repeats
+from splitline.llm.turn_lattice import Costs
 from splitline.sources.scratch import new_run_folder, staged
 
 log = logging.getLogger(__name__)
@@ -138,3 +149,47 @@ def find_contamination(spark: SparkSession, data_dir: str, min_tile: int = 4, pe
     """Flag the documents that hold so many percent of a benchmark item, in pieces of any order."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.flag_contaminated(docs, benchmark, decontamination.Overlap(min_tile, percent))
+
+
+def archive_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_revisit_bytes: int = web_archive.MIN_REVISIT_BYTES,
+) -> DataFrame:
+    """Write all pages as packaged WARC records, storing equal payloads once, and list what the packages hold."""
+    folder = output_dir or new_run_folder(spark)
+    web_archive.write_archive(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes)
+    log.info("wrote web archives to %s", folder)
+    return list_archived_pages(spark, folder)
+
+
+def list_archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every record of a folder of packages, and give the size and SHA-1 of the payload that it stands for."""
+    records = web_archive.read_records(web_archive.read_index(web_archive.packages_in(spark, data_dir)))
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    resolved = web_archive.with_originals(records.withColumns(measures).drop("payload"), *measures)
+    return resolved.selectExpr("page_id", *measures, "record_type", "original_page_id AS refers_to", "url", "problem")
+
+
+def repair_conversations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, costs: Costs = Costs()
+) -> DataFrame:
+    """Report each conversation's faults and cheapest repair. The repaired table goes to ``output_dir``, if given."""
+    edits = chat_repair.plan_repairs(read_table(spark, data_dir, "conversations"), costs)
+    if output_dir:
+        chat_repair.repaired_turns(edits).write.parquet(f"{output_dir}/conversations.parquet")
+    return chat_repair.repair_report(edits)
+
+
+def seal_documents(spark: SparkSession, data_dir: str, scheme: merkle.Scheme = merkle.Scheme()) -> DataFrame:
+    """Make the Merkle manifest of all documents: a leaf and a proof for each, under one root."""
+    return merkle.build_manifest(read_table(spark, data_dir, "documents"), scheme)
+
+
+def verify_documents(
+    spark: SparkSession, data_dir: str, manifest_dir: str, scheme: merkle.Scheme = merkle.Scheme()
+) -> DataFrame:
+    """Check every document of a stored manifest against its root."""
+    docs, manifest = read_table(spark, data_dir, "documents"), spark.read.parquet(manifest_dir)
+    return merkle.verify(docs, manifest, scheme).drop("proof")

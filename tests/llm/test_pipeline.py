@@ -19,6 +19,9 @@ JOBS = [
     jobs.remove_repeated_strings,
     jobs.format_conversations,
     jobs.find_contamination,
+    jobs.archive_pages,
+    jobs.repair_conversations,
+    jobs.seal_documents,
     corpus_pipeline.run,
 ]
 
