@@ -1,10 +1,15 @@
-"""The innermost step of the neighbour search: some seekers against one bounded block of donors."""
+"""The innermost step of the neighbour search: some seekers against one bounded block of donors.
+
+The block is cut further into *leaves*. A seeker is compared with the donors of its nearest leaves first, and then
+only with those of leaves whose bounds still leave room for a nearer one.
+"""
 
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from splitline.operators.imputation.median_cuts import N_SPLITS, coordinates, parts
 from splitline.tasks import as_codes, as_matrix, send_with_tasks
 
 DONOR_COLUMNS = ("row_id", "gender", "age_cat", "paces")
@@ -16,8 +21,12 @@ FOUND = pa.list_(
 # Differing in a category changes two of its indicators.
 CATEGORY_PENALTY = 2.0
 DISTANCE_DECIMALS = 9
+# Boxes are widened and bounds lowered by this share, which is far more than their rounding errors.
+BOUND_SLACK = 1e-12
+LEAF_ROWS = 512
 
-_PAIRS_AT_ONCE = 1 << 18
+_SEEKERS_AT_ONCE = 4096
+_FIRST_LEAVES, _GROWTH = 2, 4
 
 
 class _Runners(NamedTuple):
@@ -30,37 +39,116 @@ class _Runners(NamedTuple):
         return _Runners(*(values[index] for values in self))
 
 
-def search_block(seekers: pa.Table, donors: pa.Table, neighbours: int) -> pa.Array:
+class _Matches(NamedTuple):
+    """Seekers and donors by their positions, with the split that is donated."""
+
+    seeker: np.ndarray
+    donor: np.ndarray
+    split: np.ndarray
+    distance: np.ndarray
+
+    @staticmethod
+    def joined(several: list["_Matches"]) -> "_Matches":
+        return _Matches(*map(np.concatenate, zip([np.zeros(0, np.int64)] * 3 + [np.zeros(0)], *several)))
+
+    def take(self, index: np.ndarray) -> "_Matches":
+        return _Matches(*(values[index] for values in self))
+
+
+def search_block(seekers: pa.Table, donors: pa.Table, neighbours: int, leaf_rows: int = LEAF_ROWS) -> pa.Array:
     """For each seeker, its nearest donors of each split in this block that are within its limit for that split."""
     if len(seekers) == 0 or len(donors) == 0:
         return pa.array([[]] * len(seekers), FOUND)
     ids, genders, ages, paces = (pa.chunked_array(seekers[name].chunks + donors[name].chunks) for name in DONOR_COLUMNS)
     everyone = _Runners(ids.to_numpy(), as_codes(genders), as_codes(ages), as_matrix(paces))
     asking, offering = everyone.take(slice(len(seekers))), everyone.take(slice(len(seekers), None))
-    metric = _Metric(offering, as_matrix(seekers["scales"][:1])[0], seekers["n_categories"][0].as_py())
-    offered = ~np.isnan(offering.paces)
-    limits = np.where(offered.any(axis=0), as_matrix(seekers["limits"]), np.nan)
-
-    parts = []
-    step = max(1, _PAIRS_AT_ONCE // len(donors))
-    for start in range(0, len(seekers), step):
-        chunk = slice(start, start + step)
-        seeker, donor = _shortlist(*metric.estimate(asking.take(chunk)), limits[chunk], offered, neighbours)
-        seeker += start
-        distance = metric.exact(asking.take(seeker), offering.take(donor))
-        order = np.lexsort((offering.ids[donor], distance, seeker))
+    leaves = _Leaves(offering, as_matrix(seekers["scales"][:1])[0], seekers["n_categories"][0].as_py(), leaf_rows)
+
+    # Seekers of one category need the same leaves, so they search together.
+    order, limits, several = np.lexsort((asking.ages, asking.genders)), as_matrix(seekers["limits"]), []
+    for some in np.array_split(order, len(order) // _SEEKERS_AT_ONCE + 1):
+        matches = leaves.nearest(asking.take(some), limits[some], neighbours)
+        several.append(matches._replace(seeker=some[matches.seeker]))
+    matches = _Matches.joined(several)
+    seeker, donor, split, distance = matches.take(np.argsort(matches.seeker, kind="stable"))
+
+    fields = [split.astype(np.int32) + 1, distance, offering.ids[donor], offering.paces[donor, split]]
+    bounds = np.searchsorted(seeker, np.arange(len(seekers) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, type=FOUND.value_type))
+
+
+class _Leaves:
+    """A block's donors in small parts, each with the box around its categories and coordinates."""
+
+    def __init__(self, donors: _Runners, scales: np.ndarray, n_categories: int, leaf_rows: int):
+        self._donors, self._scales, self._n_categories = donors, scales, n_categories
+        has_pace, places = ~np.isnan(donors.paces), self._places(donors)
+        labels = donors.genders * (donors.ages.max() + 1.0) + donors.ages, has_pace @ (1 << np.arange(N_SPLITS))
+        self._members = list(parts(np.column_stack([*labels, np.nan_to_num(places[:, :-2])]), leaf_rows))
+        self._offered = np.array([has_pace[members].any(axis=0) for members in self._members])
+        # An axis that any of the donors lacks is NaN here, and then bounds nothing.
+        low, high = (np.array([side(places[members], axis=0) for members in self._members]) for side in (np.min, np.max))
+        self._low, self._high = (low - np.abs(low) * BOUND_SLACK).T.copy(), (high + np.abs(high) * BOUND_SLACK).T.copy()
+
+    def nearest(self, seekers: _Runners, limits: np.ndarray, neighbours: int) -> _Matches:
+        """Search the leaves in rounds of rising bounds. Each round tightens the ``limits``, in place, for the next."""
+        bounds, best, width = self._least_distances(seekers), _Matches.joined([]), _FIRST_LEAVES
+        offers, offer_of_leaf = np.unique(self._offered, axis=0, return_inverse=True)
+        while True:
+            reach = np.column_stack([np.fmax.reduce(limits[:, offer], axis=1, initial=-1) for offer in offers])
+            seeker, leaf = np.nonzero(bounds <= reach[:, offer_of_leaf.ravel()] + 10.0**-DISTANCE_DECIMALS)
+            if not len(seeker):
+                return best
+            due = np.lexsort((bounds[seeker, leaf], seeker))[_places_within(seeker) < width]
+            seeker, leaf = seeker[due], leaf[due]
+            bounds[seeker, leaf], width = np.nan, width * _GROWTH
+
+            more = [self._compare(seekers, seeker[leaf == one], one, limits, neighbours) for one in np.unique(leaf)]
+            best = _Matches.joined([best, *more])
+            gap = best.seeker * N_SPLITS + best.split
+            order = np.lexsort((self._donors.ids[best.donor], best.distance, gap))
+            place = _places_within(gap[order])
+            best, last = best.take(order[place < neighbours]), best.take(order[place == neighbours - 1])
+            limits[last.seeker, last.split] = last.distance
+
+    def _places(self, runners: _Runners) -> np.ndarray:
+        return np.column_stack([coordinates(runners.paces, self._scales), runners.genders, runners.ages])
+
+    def _least_distances(self, seekers: _Runners) -> np.ndarray:
+        """For each seeker and leaf. Up to each split, two runners are at least as far apart as their radii."""
+        places = self._places(seekers)
+
+        def gap(axis: int) -> np.ndarray:
+            own = places[:, axis, None]
+            return np.fmax(np.maximum(self._low[axis] - own, own - self._high[axis]), 0)
+
+        total = np.square(gap(0))
+        for split in range(1, N_SPLITS):
+            total = np.maximum(total + np.square(gap(split)), np.square(gap(N_SPLITS + split)))
+        total += CATEGORY_PENALTY * (np.sign(gap(-2)) + np.sign(gap(-1)))
+        most_shared = (~np.isnan(seekers.paces)).astype(np.float64) @ self._offered.T
+        return (1 - BOUND_SLACK) * total / (most_shared + self._n_categories)
+
+    def _compare(self, seekers: _Runners, some: np.ndarray, leaf: int, limits: np.ndarray, neighbours: int) -> _Matches:
+        """For some of the seekers, the nearest donors of each split in one leaf that are within the limits."""
+        asking, donors = seekers.take(some), self._donors.take(self._members[leaf])
+        limits, offered = np.where(self._offered[leaf], limits[some], np.nan), ~np.isnan(donors.paces)
+        metric = _Metric(donors, self._scales, self._n_categories)
+        seeker, donor = _shortlist(*metric.estimate(asking), limits, offered, neighbours)
+        distance = metric.exact(asking.take(seeker), donors.take(donor))
+        order = np.lexsort((donors.ids[donor], distance, seeker))
         seeker, donor, distance = seeker[order], donor[order], distance[order]
 
         eligible = offered[donor] & (distance[:, None] <= limits[seeker])
         seen_before = np.cumsum(eligible, axis=0) - eligible
         rank = seen_before - seen_before[np.searchsorted(seeker, seeker)]
         pair, split = np.nonzero(eligible & (rank < neighbours))
-        parts.append((seeker[pair], donor[pair], split, distance[pair]))
+        return _Matches(some[seeker[pair]], self._members[leaf][donor[pair]], split, distance[pair])
 
-    seeker, donor, split, distance = (np.concatenate(column) for column in zip(*parts))
-    fields = [split.astype(np.int32) + 1, distance, offering.ids[donor], offering.paces[donor, split]]
-    bounds = np.searchsorted(seeker, np.arange(len(seekers) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, type=FOUND.value_type))
+
+def _places_within(groups: np.ndarray) -> np.ndarray:
+    """Each element's place among its equals in a sorted array, from 0."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
 
 
 class _Metric:

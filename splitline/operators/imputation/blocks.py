@@ -1,68 +1,74 @@
 """Cutting editions into bounded blocks of similar runners, and finding the blocks worth searching.
 
-Runners are sorted by category, by which splits they have, and along a Z-order curve through their
-early paces; consecutive runners form a block. A block is summarised by its bounding box, and boxes by
-larger boxes, so a seeker reaches the blocks near it through a few equi-joins.
+Every edition starts as one block. In each round, the blocks that are too large get a tree of `median_cuts` from a
+bounded sample, and their runners follow it without being shuffled. A block's name is its path through these trees.
+
+A block is summarised by the box around its runners' coordinates, and so is every path towards it, so a seeker
+reaches the blocks near it through one equi-join per round. The sample decides only how even the blocks are.
 """
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from splitline.course import SPLITS
-from splitline.operators.hints import broadcast_if_small, with_settled_column
-from splitline.operators.imputation.block_search import CATEGORY_PENALTY, DISTANCE_DECIMALS
-from splitline.operators.ranking import running_totals
-from splitline.sources.scratch import checkpoint_with_total
-
-BOXES_PER_BOX = 32
-
-_POSITIONS = range(len(SPLITS))
-_PROFILE = ("edition_id", "row_id", "gender", "age_cat", "paces", "known")
-_REQUEST_ONLY = ("supplier", "limits", "scales", "n_categories")
-_CATEGORIES = ("gender", "age_cat")
-_SIDES = {"min": "double('-inf')", "max": "double('inf')"}
-# Most requests come from drop-outs, who lack the last paces, so these have no say in the order.
-_CURVE_SPLITS = 7
-# A pace becomes a cell number of three digits of three bits, so that seven paces fit one sort key.
-_DIGITS, _DIGIT_BITS = 3, 3
-# The curve covers this many interquartile ranges on either side of the median.
-_CURVE_REACH = 4
+from splitline.functions.sql_text import array_of
+from splitline.operators.hints import broadcast_if_small, hinted_by_size, with_settled_column
+from splitline.operators.imputation.block_search import BOUND_SLACK, CATEGORY_PENALTY, DISTANCE_DECIMALS
+from splitline.operators.imputation.median_cuts import N_SPLITS, cut_tree
+from splitline.sources.scratch import checkpoint, checkpoint_with_total
+from splitline.tasks import as_matrix
+
+BLOCK = ["edition_id", "block"]
+
+# A round makes up to 256 blocks of one, and adds two hexadecimal digits to their names.
+_CUTS_PER_ROUND, _DIGITS_PER_ROUND = 8, 2
+_SAMPLE_ROWS = 16_384
+# Blocks are planned smaller than allowed, so that the sample's error seldom costs another round.
+_PLANNED_FILL = 0.8
+
+_POSITIONS, _AXES = range(N_SPLITS), range(2 * N_SPLITS)
+_CATEGORIES = ("gender", "age_cat", "category")
+_SIDES = {"min": "-", "max": "+"}
 # Blocks are ranked by the distance to their box. Many boxes touch a runner, so that to their mean breaks ties.
 _WEIGHT_OF_MEAN = 0.001
 
 
 class Layout:
-    """``rows`` holds donors and requests with their ``block``.
+    """``rows`` are the given profiles, with their ``scales``, and their ``block`` after so many ``rounds``.
 
-    A request is for those of a runner's gaps whose donors usually have the splits in ``supplier``, and it is
-    sorted in among such donors. Its ``limits`` are infinite at these gaps and null elsewhere. Donors have neither.
+    No more than ``block_rows`` profiles may be identical.
     """
 
-    def __init__(self, profiles: DataFrame, encoding: DataFrame, block_rows: int):
-        everyone = _with_curve_position(_with_requests(profiles, encoding))
-        order = ["gender", "age_cat", F.coalesce("supplier", "known"), "curve", "row_id", "supplier"]
-        counted = running_totals(everyone.drop("centres"), ["edition_id"], order, position=F.lit(1))
-        placed = counted.selectExpr(*_PROFILE, *_REQUEST_ONLY, f"(position - 1) DIV {block_rows} AS block")
-        self.rows, self._last_block = checkpoint_with_total(placed, F.max("block"))
-        self.donors = self.rows.where("supplier IS NULL")
+    def __init__(self, profiles: DataFrame, block_rows: int):
+        self.rows, self.rounds = checkpoint(profiles.withColumn("block", F.lit(""))), 0
+        while True:
+            sizes = self.rows.groupBy(*BLOCK).agg(F.count("*").alias("n_rows"))
+            too_large, n_blocks = checkpoint_with_total(sizes.where(F.col("n_rows") > block_rows), F.count("*"))
+            if not n_blocks:
+                break
+            trees = _cut_trees(self.rows.join(hinted_by_size(too_large), BLOCK), block_rows)
+            self.rows, self.rounds = checkpoint(_routed(self.rows, broadcast_if_small(trees))), self.rounds + 1
 
     def boxes(self) -> "BoxTree":
-        # A donor is the smallest box. At a split that it lacks, it has no bounds: it is as near as anyone can be.
-        points = self.donors.selectExpr(
+        # A donor is the smallest box. On an axis that it lacks, it has no bounds: it is as near as anyone can be.
+        points = _with_coordinates(self.rows).selectExpr(
             "edition_id",
             "block AS parent",
             "known AS offered",
             *(f"{name} AS {side}_{name}" for name in _CATEGORIES for side in _SIDES),
-            *(f"coalesce(paces[{i}], {bound}) AS {side}_{i}" for i in _POSITIONS for side, bound in _SIDES.items()),
-            *(f"paces[{i}] AS mean_{i}" for i in _POSITIONS),
+            *(
+                f"coalesce(at_{i} {sign} abs(at_{i}) * {BOUND_SLACK}D, double('{sign}inf')) AS {side}_{i}"
+                for i in _AXES
+                for side, sign in _SIDES.items()
+            ),
+            *(f"at_{i} AS mean_{i}" for i in _POSITIONS),
         )
-        levels = [_enclosing_boxes(points)]
-        while BOXES_PER_BOX ** len(levels) <= (self._last_block or 0):
+        levels = [points]
+        for _ in range(self.rounds):
             levels.append(_enclosing_boxes(levels[-1]))
-        return BoxTree(levels)
+        return BoxTree(levels[1:])
 
 
 class BoxTree(NamedTuple):
@@ -70,90 +76,94 @@ class BoxTree(NamedTuple):
 
     levels: list[DataFrame]
 
-    def within_reach(self, requests: DataFrame) -> DataFrame:
+    def within_reach(self, requests: DataFrame, most: int | None = None) -> DataFrame:
         """Each request with every ``block`` not yet ``visited`` that may hold a donor within its limits.
 
-        Blocks of less ``remoteness`` are likelier to.
+        With ``most``, it follows only so many boxes of each level, which bounds its work even if it has no limits
+        yet. The best boxes offer most of the splits for which it still lacks donors, and then are the nearest.
         """
-        # Plain columns that can't be null keep the first test short enough for the JVM to compile.
-        flat = requests.selectExpr(
-            "*",
-            "array_max(limits) AS widest_limit",
-            *(f"coalesce(paces[{i}], 0D) AS pace_{i}" for i in _POSITIONS),
-            *(f"coalesce(getbit(known, {i}) / scales[{i}], 0D) AS weight_{i}" for i in _POSITIONS),
-        )
-        near = with_settled_column(flat, "box", F.lit(0).cast("long"))
-        is_of_use = _may_beat("array_max(filter(limits, (_, i) -> getbit(offered, i) = 1))")
+        limit = f"greatest({', '.join(f'IF(getbit(offered, {i}) = 1, limits[{i}], NULL)' for i in _POSITIONS)})"
+        n_unmet = " + ".join(f"IF(getbit(offered, {i}) = 0 AND limits[{i}] = double('inf'), 1, 0)" for i in _POSITIONS)
+        to_mean = _per_term(" + ".join(f"coalesce(pow(mean_{i} - at_{i}, 2), 0D)" for i in _POSITIONS))
+        promise = (f"{n_unmet} AS n_unmet", f"{_least_distance()} + {_WEIGHT_OF_MEAN}D * {to_mean} AS remoteness")
+        place = F.row_number().over(Window.partitionBy("edition_id", "row_id").orderBy("n_unmet", "remoteness", "box"))
+
+        near = with_settled_column(requests, "box", F.lit(""))
         for boxes in reversed(self.levels):
-            children = near.selectExpr(*flat.columns, "box AS parent").join(boxes, ["edition_id", "parent"])
-            near = with_settled_column(children.where(_may_beat("widest_limit")), "is_of_use", F.expr(is_of_use))
-            near = near.where("is_of_use")
-        to_mean = _per_term(f"coalesce(pow((mean_{i} - pace_{i}) * weight_{i}, 2), 0D)" for i in _POSITIONS)
-        remoteness = f"{_least_distance()} + {_WEIGHT_OF_MEAN}D * {to_mean} AS remoteness"
-        return near.where("NOT array_contains(visited, box)").selectExpr(*requests.columns, "box AS block", remoteness)
-
-
-def _with_requests(profiles: DataFrame, encoding: DataFrame) -> DataFrame:
-    usual = ", ".join(f"mode(IF(paces[{i}] IS NULL, NULL, known), true)" for i in _POSITIONS)
-    usual_splits = broadcast_if_small(profiles.groupBy("edition_id").agg(F.expr(f"array({usual}) AS usual")))
-    suppliers = ", ".join(f"IF(paces[{i}] IS NULL AND copy_no = 1, usual[{i}], NULL)" for i in _POSITIONS)
-    limits = ", ".join(f"IF(paces[{i}] IS NULL AND usual[{i}] = supplier, double('inf'), NULL)" for i in _POSITIONS)
-    return (
-        profiles.join(usual_splits, "edition_id")
-        .join(encoding, "edition_id")
-        .withColumn("supplier", F.expr(f"explode(array_distinct(array(NULL, {suppliers})))"))
-        .selectExpr(
-            *(*_PROFILE, "supplier", "centres", "scales"),
-            "size(genders) + size(age_classes) AS n_categories",
-            f"IF(supplier IS NULL, NULL, array({limits})) AS limits",
-        )
-    )
+            near = (
+                _with_coordinates(near.withColumnRenamed("box", "parent"))
+                .join(boxes, ["edition_id", "parent"])
+                # Equally near donors count too, since ties go to the smaller row_id.
+                .where(f"{_least_distance()} <= {limit} + 1e-{DISTANCE_DECIMALS} AND NOT array_contains(visited, box)")
+                .selectExpr(*requests.columns, "box", *(promise if most else ()))
+            )
+            if most:
+                near = near.withColumn("place", place).where(f"place <= {most}").select(*requests.columns, "box")
+        return near.withColumnRenamed("box", "block")
 
 
-def _with_curve_position(runners: DataFrame) -> DataFrame:
-    """Add ``curve``, the interleaved bits of the scaled early paces. For a missing pace, another stands in."""
-    axes, n_digits = range(_CURVE_SPLITS), 1 << _DIGIT_BITS
-    n_cells = n_digits**_DIGITS
-    stand_ins = ", ".join(f"scaled_{i}" for i in axes)
-    offsets = (f"(coalesce(scaled_{i}, {stand_ins}, 0D) / {_CURVE_REACH} + 1) * {n_cells // 2}" for i in axes)
-    spaced_out = (sum((digit >> bit & 1) << bit * len(axes) for bit in range(_DIGIT_BITS)) for digit in range(n_digits))
-    lookup = f"array({', '.join(f'{bits}L' for bits in spaced_out)})"
-
-    def bits_of(i: int) -> str:
-        digits = (f"{lookup}[shiftright(cell_{i}, {place * _DIGIT_BITS}) % {n_digits}]" for place in range(_DIGITS))
-        shifts = (place * _DIGIT_BITS * len(axes) + len(axes) - 1 - i for place in range(_DIGITS))
-        return " | ".join(f"shiftleft({digit}, {shift})" for digit, shift in zip(digits, shifts))
-
-    return (
-        runners.selectExpr("*", *(f"(paces[{i}] - centres[{i}]) / scales[{i}] AS scaled_{i}" for i in axes))
-        .selectExpr("*", *(f"int(least(greatest({x}, 0), {n_cells - 1})) AS cell_{i}" for i, x in enumerate(offsets)))
-        .selectExpr(*runners.columns, f"{' | '.join(map(bits_of, axes))} AS curve")
-        .withColumn("scales", F.expr("IF(supplier IS NULL, NULL, scales)"))
-    )
+def _with_coordinates(runners: DataFrame) -> DataFrame:
+    """Add the number of the ``category``, and `median_cuts.coordinates` as ``at_0`` and so on, with null for NaN."""
+    scaled = (f"IF(scales[{i}] IS NULL, 0D, paces[{i}] / scales[{i}]) AS at_{i}" for i in _POSITIONS)
+    squares = [f"at_{i} * at_{i}" for i in _POSITIONS]
+    radii = (f"sqrt({' + '.join(squares[: i + 1])}) AS at_{N_SPLITS + i}" for i in _POSITIONS)
+    return runners.selectExpr("*", "double(xxhash64(gender, age_cat)) AS category", *scaled).selectExpr("*", *radii)
+
+
+def _with_points(runners: DataFrame) -> DataFrame:
+    axes = ["category", "double(known)", *(f"coalesce(at_{i}, 0D)" for i in _AXES)]
+    return _with_coordinates(runners).select(*runners.columns, array_of(axes).alias("point"))
+
+
+def _cut_trees(crowded: DataFrame, block_rows: int) -> DataFrame:
+    """The ``axes`` and ``thresholds`` of a tree for each block. The sample goes by row_id, so reruns agree."""
+
+    def plant(sample: pa.Table) -> pa.Table:
+        planned_points = block_rows * _PLANNED_FILL * len(sample) / sample["n_rows"][0].as_py()
+        axes, thresholds = zip(*cut_tree(as_matrix(sample["point"]), planned_points, _CUTS_PER_ROUND))
+        block = sample.select(BLOCK)[:1].append_column("axes", pa.array([axes], pa.list_(pa.int32())))
+        return block.append_column("thresholds", pa.array([thresholds]))
+
+    sample = _with_points(crowded.where(f"pmod(xxhash64(block, row_id), n_rows) < {_SAMPLE_ROWS}"))
+    by_block = sample.select(*BLOCK, "n_rows", "point").groupBy(*BLOCK)
+    return by_block.applyInArrow(plant, "edition_id long, block string, axes array<int>, thresholds array<double>")
+
+
+def _routed(runners: DataFrame, trees: DataFrame) -> DataFrame:
+    """Extend each runner's ``block`` by its leaf in that block's tree; the first, if there is no tree."""
+    walking = _with_points(runners).join(trees, BLOCK, "left").withColumn("node", F.lit(1))
+    for _ in range(_CUTS_PER_ROUND):
+        walking = walking.withColumn("node", F.expr("2 * node + IF(get(point, axes[node]) >= thresholds[node], 1, 0)"))
+    block = F.expr(f"concat(block, right(hex(node), {_DIGITS_PER_ROUND}))")
+    return walking.withColumn("block", block).select(*runners.columns)
 
 
 def _enclosing_boxes(boxes: DataFrame) -> DataFrame:
     """One box around each parent's boxes. ``offered`` has a bit for each split that any donor in it has."""
-    corners = [f"{side}({side}_{name}) AS {side}_{name}" for name in _CATEGORIES for side in _SIDES]
-    corners += [f"coalesce({side}({side}_{i}), {_SIDES[side]}) AS {side}_{i}" for i in _POSITIONS for side in _SIDES]
+    corners = [f"{side}({side}_{axis}) AS {side}_{axis}" for axis in (*_CATEGORIES, *_AXES) for side in _SIDES]
     corners += [f"avg(mean_{i}) AS mean_{i}" for i in _POSITIONS]
     enclosing = boxes.groupBy("edition_id", F.col("parent").alias("box")).agg(
         F.bit_or("offered").alias("offered"), *map(F.expr, corners)
     )
-    return broadcast_if_small(enclosing.withColumn("parent", F.expr(f"box DIV {BOXES_PER_BOX}")))
+    return broadcast_if_small(enclosing.withColumn("parent", F.expr(f"left(box, length(box) - {_DIGITS_PER_ROUND})")))
 
 
-def _per_term(squares: Iterable[str]) -> str:
-    return f"({' + '.join(squares)}) / (bit_count(known & offered) + n_categories)"
+def _per_term(total: str) -> str:
+    return f"({total}) / (bit_count(known & offered) + n_categories)"
 
 
 def _least_distance() -> str:
-    """SQL for the least distance that any donor in a box can have."""
-    gaps = (f"pow(greatest(min_{i} - pace_{i}, pace_{i} - max_{i}, 0D) * weight_{i}, 2)" for i in _POSITIONS)
-    mismatches = (f"IF({name} < min_{name} OR {name} > max_{name}, {CATEGORY_PENALTY}D, 0D)" for name in _CATEGORIES)
-    return _per_term([*gaps, *mismatches])
+    """SQL for the least distance that any donor in a box can have.
+
+    Up to each split, two runners are at least as far apart as their radii, by the triangle inequality.
+    """
 
+    def gap(axis: int) -> str:
+        return f"pow(greatest(min_{axis} - at_{axis}, at_{axis} - max_{axis}, 0D), 2)"
 
-def _may_beat(limit: str) -> str:
-    """Equally near donors count too, since ties go to the smaller row_id."""
-    return f"{_least_distance()} <= {limit} + 1e-{DISTANCE_DECIMALS}"
+    total = gap(0)
+    for i in _POSITIONS[1:]:
+        total = f"greatest({total} + {gap(i)}, {gap(N_SPLITS + i)})"
+    gender, age, either = (f"IF({name} < min_{name} OR {name} > max_{name}, 1, 0)" for name in _CATEGORIES)
+    penalty = f"{CATEGORY_PENALTY}D * greatest({gender} + {age}, {either})"
+    return f"{1 - BOUND_SLACK}D * {_per_term(f'{total} + {penalty}')}"

@@ -3,9 +3,9 @@
 Every runner is a *donor* of the paces that it has, and makes a *request* for those that it lacks.
 
 1. Runners with identical profiles ask once, and only the first k of them can donate.
-2. Donors and requests are sorted into bounded blocks of similar runners.
+2. The runners are cut at medians into bounded `blocks` of similar ones.
 3. A request searches its own block. The k-th distance found so far is its limit.
-4. It visits the few most promising blocks whose bounding box is within the limit, which tightens it.
+4. It visits the most promising block within the limit, and then the next few. Each round tightens the limit.
 5. The exact search then visits all blocks that are still within the limit.
 
 Editions of all sizes take the same steps, no task holds more than one block, and no edition affects another.
@@ -17,20 +17,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from splitline.course import SPLITS
+from splitline.functions.sql_text import array_of
 from splitline.operators.hints import broadcast_if_small
-from splitline.operators.imputation import blocks
 from splitline.operators.imputation.block_search import DONOR_COLUMNS, FOUND, SEEKER_COLUMNS, search_block
+from splitline.operators.imputation.blocks import BLOCK, Layout
 from splitline.operators.imputation.encoding import has_pace_gap, pace_profiles
 from splitline.session import concurrently
 from splitline.sources.scratch import checkpoint, checkpoint_with_total
 
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 32_768
 PROBES = 4
-_VISITORS_PER_TASK = 4096
+_VISITORS_PER_TASK = 16_384
 
+_POSITIONS = range(len(SPLITS))
 _PROFILE = ["edition_id", "gender", "age_cat", "paces"]
-_REQUEST = ["edition_id", "row_id", "supplier"]
-_BLOCK = ["edition_id", "block"]
+_REQUEST = ["edition_id", "row_id"]
 _FOUND = StructField("found", from_arrow_type(FOUND))
 
 
@@ -52,21 +54,12 @@ def nearest_donor_fills(
     if neighbours < 1 or probes < 1:
         raise ValueError("neighbours and probes must be at least 1")
     copy_no = F.row_number().over(Window.partitionBy(*_PROFILE).orderBy("row_id"))
-    profiles = checkpoint(pace_profiles(runners).withColumn("copy_no", copy_no).where(F.col("copy_no") <= neighbours))
-    layout = blocks.Layout(profiles, encoding, block_rows)
-    at_home = _settled(_search_at_home(layout.rows, neighbours), neighbours)
-    requests, boxes = concurrently(runners.sparkSession, [lambda: checkpoint(at_home), layout.boxes])
-
-    by_promise = F.row_number().over(Window.partitionBy(*_REQUEST).orderBy("remoteness", "block"))
-    nearest = boxes.within_reach(requests).withColumn("place", by_promise).where(F.col("place") <= probes)
-    probed = _after_visits(requests, nearest, layout.donors, neighbours)
-
-    # Only a request that used all of its probes can have a block left to visit.
-    is_unfinished = (F.size("visited") > probes) & F.expr("true" if exact else "array_max(limits) = 'inf'")
-    requests, n_unfinished = checkpoint_with_total(probed, F.count_if(is_unfinished))
-    if n_unfinished:
-        remaining = boxes.within_reach(requests.where(is_unfinished))
-        requests = checkpoint(_after_visits(requests, remaining, layout.donors, neighbours))
+    metric = encoding.selectExpr("edition_id", "scales", "size(genders) + size(age_classes) AS n_categories")
+    profiles = pace_profiles(runners).withColumn("copy_no", copy_no).where(F.col("copy_no") <= neighbours)
+    layout = Layout(profiles.join(metric, "edition_id"), max(block_rows, neighbours))
+    requests = _settled(_search_at_home(layout.rows, neighbours), neighbours)
+    if layout.rounds:
+        requests = _search_other_blocks(requests, layout, neighbours, probes, exact)
 
     fills = pace_profiles(runners.where(has_pace_gap())).join(requests.select(*_PROFILE, "found"), _PROFILE)
     return (
@@ -82,12 +75,30 @@ def nearest_donor_fills(
 
 
 def _search_at_home(placed: DataFrame, neighbours: int) -> DataFrame:
+    """The requests with what they find in their own block. ``limits`` are null, but for the gaps that have donors."""
+
     def search(rows: pa.Table) -> pa.Table:
-        asking, donors = rows.filter(rows["supplier"].is_valid()), rows.filter(rows["supplier"].is_null())
-        return asking.append_column("found", search_block(asking, donors, neighbours))
+        asking = rows.filter(rows["limits"].is_valid())
+        return asking.append_column("found", search_block(asking, rows, neighbours))
+
+    limits = array_of(f"IF(paces[{i}] IS NULL AND scales[{i}] IS NOT NULL, double('inf'), NULL)" for i in _POSITIONS)
+    is_asking = (F.col("copy_no") == 1) & F.array_max(limits).isNotNull()
+    rows = placed.withColumns({"limits": F.when(is_asking, limits), "scales": F.when(is_asking, F.col("scales"))})
+    searched = rows.groupBy(*BLOCK).applyInArrow(search, StructType([*rows.schema, _FOUND]))
+    return searched.withColumn("visited", F.array("block")).drop("block", "copy_no")
+
+
+def _search_other_blocks(at_home: DataFrame, layout: Layout, neighbours: int, probes: int, exact: bool) -> DataFrame:
+    requests, boxes = concurrently(at_home.sparkSession, [lambda: checkpoint(at_home), layout.boxes])
+
+    def search_on(requests: DataFrame, which: str = "true", most: int | None = None) -> DataFrame:
+        seekers = requests.where(which).select("edition_id", "known", "visited", *SEEKER_COLUMNS)
+        return _after_visits(requests, boxes.within_reach(seekers, most), layout.rows, neighbours)
 
-    searched = placed.groupBy(*_BLOCK).applyInArrow(search, StructType([*placed.schema, _FOUND]))
-    return searched.withColumn("visited", F.array("block")).drop("block")
+    requests = search_on(requests, most=1)
+    if probes > 1:
+        requests = search_on(requests, most=probes - 1)
+    return search_on(requests, "true" if exact else "array_max(limits) = double('inf')")
 
 
 def _settled(requests: DataFrame, neighbours: int) -> DataFrame:
@@ -103,7 +114,7 @@ def _settled(requests: DataFrame, neighbours: int) -> DataFrame:
 
 def _after_visits(requests: DataFrame, visits: DataFrame, donors: DataFrame, neighbours: int) -> DataFrame:
     """The requests with what they find in the blocks that they visit."""
-    visits, n_visits = checkpoint_with_total(visits.select(*_BLOCK, "supplier", *SEEKER_COLUMNS), F.count("*"))
+    visits, n_visits = checkpoint_with_total(visits.select(*BLOCK, *SEEKER_COLUMNS), F.count("*"))
     if not n_visits:
         return requests
     gathered = (
@@ -113,15 +124,15 @@ def _after_visits(requests: DataFrame, visits: DataFrame, donors: DataFrame, nei
     )
     extended = {name: F.coalesce(F.concat(name, f"more_{name}"), name) for name in ("found", "visited")}
     merged = requests.join(gathered, _REQUEST, "left").withColumns(extended).select(*requests.columns)
-    return _settled(merged, neighbours)
+    return checkpoint(_settled(merged, neighbours))
 
 
 def _visit(visits: DataFrame, donors: DataFrame, neighbours: int) -> DataFrame:
     """Search each visit's block. A popular block is copied, so that its visitors spread over many tasks."""
-    demand = broadcast_if_small(visits.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / _VISITORS_PER_TASK).alias("copies")))
-    visitors = visits.join(demand, _BLOCK).withColumn("copy", F.pmod(F.xxhash64("row_id"), "copies"))
-    hosts = donors.join(demand, _BLOCK).withColumn("copy", F.explode(F.expr("sequence(0L, copies - 1)")))
-    keys, answer = [*_BLOCK, "copy"], [*_REQUEST, "block"]
+    demand = broadcast_if_small(visits.groupBy(*BLOCK).agg(F.ceil(F.count("*") / _VISITORS_PER_TASK).alias("copies")))
+    visitors = visits.join(demand, BLOCK).withColumn("copy", F.pmod(F.xxhash64("row_id"), "copies"))
+    hosts = donors.join(demand, BLOCK).withColumn("copy", F.explode(F.expr("sequence(0L, copies - 1)")))
+    keys, answer = [*BLOCK, "copy"], [*_REQUEST, "block"]
 
     def grouped(rows: DataFrame, *columns: str):
         # Both sides come from one table, and only fresh aliases let Spark tell their columns apart.
@@ -130,5 +141,5 @@ def _visit(visits: DataFrame, donors: DataFrame, neighbours: int) -> DataFrame:
     def search(asking: pa.Table, offering: pa.Table) -> pa.Table:
         return asking.select(answer).append_column("found", search_block(asking, offering, neighbours))
 
-    meetings = grouped(visitors, "supplier", *SEEKER_COLUMNS).cogroup(grouped(hosts, *DONOR_COLUMNS))
+    meetings = grouped(visitors, *SEEKER_COLUMNS).cogroup(grouped(hosts, *DONOR_COLUMNS))
     return meetings.applyInArrow(search, StructType([*visits.select(*answer).schema, _FOUND]))
