@@ -82,3 +82,10 @@ def _two_digits(cell: Column, position: int) -> Column:
 def _any_duration(text: Column) -> Column:
     groups = F.split(F.substring_index(text, ".", 1), ":").cast("array<int>")
     return F.when(text.rlike(_DURATION), groups[0] * 3600 + groups[1] * 60 + groups[2])
+
+
+def feed_text(texts: Column) -> Column:
+    """``time,pace,speed``, or a printed list such as ``['00:20:01', None, None]`` if a cell is empty."""
+    quoted = F.transform(texts, lambda text: F.concat(F.lit("'"), text, F.lit("'")))
+    printed = F.concat(F.lit("["), F.array_join(quoted, ", ", "None"), F.lit("]"))
+    return F.when(F.exists(texts, F.isnull), printed).otherwise(F.array_join(texts, ","))
