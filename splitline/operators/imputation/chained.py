@@ -22,13 +22,21 @@ from splitline.tasks import as_codes, as_lists, as_matrix, send_with_tasks
 _COHORT = ["edition_id", "gender", "age_cat", "known"]
 # A runner's terms are the constant 1 and the stored paces, so term i belongs to split i.
 _N_TERMS = len(SPLITS) + 1
+# Shape and rate of the nearly flat gamma priors on the precisions of the noise and of the coefficients.
+_PRIOR = 1e-6
+# A perfect fit would drive the penalty to 0, where the indicators make the equations singular.
+_LEAST_PENALTY = 1e-6
+_EVIDENCE_STEPS, _EVIDENCE_TOLERANCE = 300, 1e-7
 
 
-def chained_fills(runners: DataFrame, encoding: DataFrame, sweeps: int = 10, penalty: float = 1.0) -> DataFrame:
+def chained_fills(
+    runners: DataFrame, encoding: DataFrame, sweeps: int = 10, penalty: float = 1.0, tune: bool = False
+) -> DataFrame:
     """Start from the splits' means, then regress each split on all others, gender and age class.
 
     A sweep visits the splits from the fewest gaps to the most. ``penalty`` weighs the squared
-    coefficients of the scaled paces and the indicators; the intercept is free.
+    coefficients of the scaled paces and the indicators; the intercept is free. With ``tune``, each
+    regression starts from that penalty and moves to the one with the greatest Bayesian evidence.
     """
     if penalty <= 0:
         raise ValueError("the penalty must be positive, because the indicators add up to the intercept")
@@ -43,7 +51,7 @@ def chained_fills(runners: DataFrame, encoding: DataFrame, sweeps: int = 10, pen
         .repartition(runners.sparkSession.sparkContext.defaultParallelism, "edition_id")
         .groupBy("edition_id")
         .applyInArrow(
-            lambda cohorts: _fit_edition(cohorts, sweeps, penalty),
+            lambda cohorts: _fit_edition(cohorts, sweeps, penalty, tune),
             "edition_id bigint, gender string, age_cat string, known int, split_no int, weights array<double>",
         )
     )
@@ -55,7 +63,7 @@ def chained_fills(runners: DataFrame, encoding: DataFrame, sweeps: int = 10, pen
     )
 
 
-def _fit_edition(cohorts: pa.Table, sweeps: int, penalty: float) -> pa.Table:
+def _fit_edition(cohorts: pa.Table, sweeps: int, penalty: float, tune: bool) -> pa.Table:
     """For each cohort and missing split, the weights of the terms that give the pace in s/km."""
     products = np.zeros((len(cohorts), _N_TERMS, _N_TERMS))
     a, b = np.triu_indices(_N_TERMS)
@@ -79,7 +87,8 @@ def _fit_edition(cohorts: pa.Table, sweeps: int, penalty: float) -> pa.Table:
     for split in order * sweeps:
         fit, gaps = stored[:, split], to_fill[:, split]
         moments = current[fit] @ products[fit] @ current[fit].transpose(0, 2, 1)
-        slopes, by_gender, by_age = _ridge(moments, split, genders, ages, fit, penalty)
+        ridge = _Ridge(moments, split, genders, ages, fit)
+        slopes, by_gender, by_age = ridge.coefficients(ridge.most_evident_penalty(penalty) if tune else penalty)
         current[gaps, split] = slopes @ current[gaps]
         current[gaps, split, 0] += by_gender[genders[gaps]] + by_age[ages[gaps]]
 
@@ -90,32 +99,59 @@ def _fit_edition(cohorts: pa.Table, sweeps: int, penalty: float) -> pa.Table:
     return result.append_column("split_no", pa.array(split, pa.int32())).append_column("weights", as_lists(weights))
 
 
-def _ridge(
-    moments: np.ndarray, target: int, genders: np.ndarray, ages: np.ndarray, fit: np.ndarray, penalty: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Coefficients of the terms, the genders and the age classes, from the ``fit`` cohorts' moments.
+class _Ridge:
+    """The regression of one term on the others, the genders and the age classes, from the ``fit`` cohorts' moments.
 
     No runner is in two age classes, so their block of the normal equations is diagonal and is
     eliminated first. The cost then grows only linearly with the number of classes.
     """
-    is_gender = np.eye(genders.max() + 1)[genders[fit]]
-    sums = np.hstack([moments[:, 0], is_gender * moments[:, 0, :1]])
-    gram = np.zeros((sums.shape[1], sums.shape[1]))
-    gram[:_N_TERMS, :_N_TERMS] = moments.sum(axis=0)
-    gram[_N_TERMS:] = is_gender.T @ sums
-    gram[:, _N_TERMS:] = gram[_N_TERMS:].T
-
-    age_sums = np.zeros((ages.max() + 1, len(gram)))
-    np.add.at(age_sums, ages[fit], sums)
-    shrunk_means = age_sums / (age_sums[:, :1] + penalty)
-    gram -= age_sums.T @ shrunk_means
-
-    inputs = np.delete(np.arange(len(gram)), target)
-    coefficients = np.zeros(len(gram))
-    ridge = np.diag(np.where(inputs == 0, 0.0, penalty))
-    coefficients[inputs] = np.linalg.solve(gram[np.ix_(inputs, inputs)] + ridge, gram[inputs, target])
-    by_age = shrunk_means[:, target] - shrunk_means @ coefficients
-    return coefficients[:_N_TERMS], coefficients[_N_TERMS:], by_age
+
+    def __init__(self, moments: np.ndarray, target: int, genders: np.ndarray, ages: np.ndarray, fit: np.ndarray):
+        is_gender = np.eye(genders.max() + 1)[genders[fit]]
+        sums = np.hstack([moments[:, 0], is_gender * moments[:, 0, :1]])
+        self._gram = np.zeros((sums.shape[1], sums.shape[1]))
+        self._gram[:_N_TERMS, :_N_TERMS] = moments.sum(axis=0)
+        self._gram[_N_TERMS:] = is_gender.T @ sums
+        self._gram[:, _N_TERMS:] = self._gram[_N_TERMS:].T
+        self._age_sums = np.zeros((ages.max() + 1, len(self._gram)))
+        np.add.at(self._age_sums, ages[fit], sums)
+        self._target, self._inputs = target, np.delete(np.arange(len(self._gram)), target)
+
+    def coefficients(self, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Those of the terms, the genders and the age classes."""
+        coefficients, by_age, *_ = self._solve(penalty)
+        return coefficients[:_N_TERMS], coefficients[_N_TERMS:], by_age
+
+    def most_evident_penalty(self, penalty: float) -> float:
+        """The ratio of the precisions of coefficients and noise, by MacKay's updates ("Bayesian interpolation", 1992).
+
+        Where the evidence is so flat that they haven't settled in time, the last one is as good as any.
+        """
+        n_rows = self._gram[0, 0]
+        for _ in range(_EVIDENCE_STEPS):
+            coefficients, by_age, loss, equations, shrunk_means = self._solve(penalty)
+            inverse = np.linalg.inv(equations)
+            age_variances = 1 / (self._age_sums[:, 0] + penalty) + (shrunk_means @ inverse * shrunk_means).sum(axis=1)
+            n_determined = np.sum(1 - penalty * np.r_[inverse.diagonal()[1:], age_variances]).clip(0, n_rows - 1)
+            squares = coefficients[1:] @ coefficients[1:] + by_age @ by_age
+            of_coefficients = (n_determined + 2 * _PRIOR) / (squares + 2 * _PRIOR)
+            of_noise = (n_rows - n_determined + 2 * _PRIOR) / (max(loss - penalty * squares, 0) + 2 * _PRIOR)
+            before, penalty = penalty, max(of_coefficients / of_noise, _LEAST_PENALTY)
+            if abs(penalty - before) <= _EVIDENCE_TOLERANCE * before:
+                break
+        return penalty
+
+    def _solve(self, penalty: float) -> tuple[np.ndarray, np.ndarray, float, np.ndarray, np.ndarray]:
+        """The coefficients, those of the age classes, the penalised loss, and the system that the classes left."""
+        inputs, target = self._inputs, self._target
+        shrunk_means = self._age_sums / (self._age_sums[:, :1] + penalty)
+        gram = self._gram - self._age_sums.T @ shrunk_means
+        equations = gram[np.ix_(inputs, inputs)] + np.diag(np.where(inputs == 0, 0.0, penalty))
+        coefficients = np.zeros(len(gram))
+        coefficients[inputs] = np.linalg.solve(equations, gram[inputs, target])
+        by_age = shrunk_means[:, target] - shrunk_means @ coefficients
+        loss = gram[target, target] - gram[target] @ coefficients
+        return coefficients, by_age, loss, equations, shrunk_means[:, inputs]
 
 
 send_with_tasks(__name__)

@@ -9,17 +9,21 @@ import pandas as pd
 from splitline.course import PACE_COLUMNS
 
 
+def robust(paces: pd.DataFrame) -> tuple[pd.Series, pd.Series]:
+    return paces.quantile(0.5), paces.quantile(0.75) - paces.quantile(0.25)
+
+
 class EditionMatrix:
     """One edition's runners in ``row_id`` order."""
 
-    def __init__(self, rows: list[dict]):
+    def __init__(self, rows: list[dict], scaler=robust):
         frame = pd.DataFrame(rows)
         self.ids = frame["row_id"].to_numpy()
         self.paces = frame[list(PACE_COLUMNS)].to_numpy(float)
         self.stored = ~np.isnan(self.paces)
         self.splits = np.flatnonzero(self.stored.any(axis=0))
-        low, self.centres, high = pd.DataFrame(self.paces).quantile([0.25, 0.5, 0.75]).to_numpy()
-        self.scales = np.where(high == low, 1, high - low)
+        self.centres, spreads = np.array(scaler(pd.DataFrame(self.paces)))
+        self.scales = np.where(spreads == 0, 1, spreads)
         self.indicators = pd.get_dummies(frame[["gender", "age_cat"]]).to_numpy(float)
 
     def gaps(self) -> Iterator[tuple[int, int]]:
@@ -38,9 +42,9 @@ class EditionMatrix:
         return order[self.stored[order, split]][:count]
 
 
-def editions_of(runners: list[dict]) -> Iterator[EditionMatrix]:
+def editions_of(runners: list[dict], scaler=robust) -> Iterator[EditionMatrix]:
     ordered = sorted(runners, key=lambda row: (row["edition_id"], row["row_id"]))
-    return (EditionMatrix(list(rows)) for _, rows in groupby(ordered, lambda row: row["edition_id"]))
+    return (EditionMatrix(list(rows), scaler) for _, rows in groupby(ordered, lambda row: row["edition_id"]))
 
 
 def resampled(runners: list[dict], count: int, edition_id: int) -> list[dict]:
@@ -58,16 +62,31 @@ def median_fills(runners: list[dict]) -> Iterator[dict]:
         yield from (edition.fill(row, split, edition.centres[split]) for row, split in edition.gaps())
 
 
-def neighbour_fills(runners: list[dict], count: int = 5) -> Iterator[dict]:
-    for edition in editions_of(runners):
+def neighbour_fills(runners: list[dict], count: int = 5, scaler=robust) -> Iterator[dict]:
+    for edition in editions_of(runners, scaler):
         for row, split in edition.gaps():
             donors = edition.nearest(row, split, count)
             listed = {"n_donors": len(donors), "donor_ids": sorted(edition.ids[donors].tolist())}
             yield edition.fill(row, split, edition.paces[donors, split].mean()) | listed
 
 
-def chained_fills(runners: list[dict]) -> Iterator[dict]:
-    for edition in editions_of(runners):
+def most_evident_penalty(inputs: np.ndarray, target: np.ndarray) -> float:
+    """Bayesian ridge regression as textbooks have it: centred rows, their singular values, and MacKay's updates."""
+    inputs, target, penalty = inputs - inputs.mean(axis=0), target - target.mean(), 1.0
+    left, singular, right = np.linalg.svd(inputs, full_matrices=False)
+    for _ in range(300):
+        weights = right.T @ (singular / (singular**2 + penalty) * (left.T @ target))
+        determined = np.sum(singular**2 / (singular**2 + penalty))
+        of_weights = (determined + 2e-6) / (weights @ weights + 2e-6)
+        of_noise = (len(target) - determined + 2e-6) / (np.sum((target - inputs @ weights) ** 2) + 2e-6)
+        before, penalty = penalty, max(of_weights / of_noise, 1e-6)
+        if abs(penalty / before - 1) < 1e-10:
+            break
+    return penalty
+
+
+def chained_fills(runners: list[dict], scaler=robust, choose_penalty=lambda inputs, target: 1.0) -> Iterator[dict]:
+    for edition in editions_of(runners, scaler):
         scaled = (edition.paces - edition.centres) / edition.scales
         for split in edition.splits:
             scaled[~edition.stored[:, split], split] = np.nanmean(scaled[:, split])
@@ -76,7 +95,7 @@ def chained_fills(runners: list[dict]) -> Iterator[dict]:
             others = scaled[:, edition.splits[edition.splits != split]]
             inputs = np.column_stack([np.ones(len(scaled)), others, edition.indicators])
             known = edition.stored[:, split]
-            penalty = np.eye(inputs.shape[1])[1:]
+            penalty = np.eye(inputs.shape[1])[1:] * np.sqrt(choose_penalty(inputs[known, 1:], scaled[known, split]))
             padded = np.concatenate([scaled[known, split], np.zeros(len(penalty))])
             scaled[~known, split] = inputs[~known] @ np.linalg.lstsq(np.vstack([inputs[known], penalty]), padded)[0]
         paces = scaled * edition.scales + edition.centres
