@@ -1,16 +1,11 @@
-"""Reading result feeds from whole CSV files whose fields and field order differ.
+"""Reading result feeds from a table of whole CSV files, and following the files as they are overwritten."""
 
-Spark's CSV reader maps fields by position and gives no reason for a bad line. These files need
-their own header to be understood, and their bad lines need to be explained.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from splitline.functions.conditions import first_that_holds
-from splitline.operators.hints import with_settled_column
 from splitline.operators.ranking import newest_per_key
+from splitline.operators.text_records import csv_fields, csv_records
 from splitline.sources.merged_table import MERGE_NO
 from splitline.sources.schemas import RESULT_FIELDS, RESULT_FILES, RESULT_ROWS
 
@@ -20,36 +15,17 @@ CONTENTS_SCHEMA = StructType(
     [*(RESULT_FILES[name] for name in WRITE_COLUMNS), *(RESULT_ROWS[name] for name in RECORD_FIELDS)]
 )
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'{_QUOTED}[^,]*+|(?!")[^,]*+'
-
 
 def parse_records(files: DataFrame) -> DataFrame:
     """One row per record of every file. ``reason`` is null for a good record; a bad one keeps its ``line``."""
-    line, fields, names = F.col("line"), F.col("fields"), F.col("names")
-
-    def value_of(name: str) -> Column:
-        value = F.get(fields, F.array_position(names, name).cast("int") - 1)
-        return F.when(value != "", value)
-
-    problems = {
-        "open_quote": line.contains('"') & ~line.rlike(rf"\A(?:(?:{_FIELD}),)*+(?:{_FIELD})\z"),
-        "field_count": F.size(fields) != F.size(names),
-        "no_idp": F.col("idp").isNull(),
-    }
-    records = (
+    lines = (
         files.withColumn("lines", F.split(F.regexp_replace("csv_text", r"\A\x{FEFF}", ""), r"\r?\n"))
         .withColumn("header", F.get("lines", 0))
-        .withColumn("names", _fields(F.col("header")))
-        # From the outer explode and the null-safe test Spark infers no filter that would split the file again.
+        .withColumn("names", csv_fields(F.col("header")))
+        # From an outer explode Spark infers no filter that would split the file again.
         .select(*WRITE_COLUMNS, "header", "names", F.explode_outer("lines").alias("line"))
-        .where((line != "") & ~line.eqNullSafe(F.col("header")))
-        .withColumn("fields", _fields(line))
-        .withColumns({name: value_of(name) for name in RECORD_FIELDS})
     )
-    screened = with_settled_column(records, "reason", first_that_holds(problems))
-    bad_line = F.when(F.col("reason").isNotNull(), line).alias("line")
-    return screened.select(*WRITE_COLUMNS, *RECORD_FIELDS, bad_line, "reason")
+    return csv_records(lines, RECORD_FIELDS).select(*WRITE_COLUMNS, *RECORD_FIELDS, "line", "reason")
 
 
 def increments(files: DataFrame, count: int) -> list[tuple[str, DataFrame]]:
@@ -85,12 +61,3 @@ def keep_latest_writes(contents: DataFrame) -> DataFrame:
 def _latest_writes(writes: DataFrame, *tie_breakers: str) -> DataFrame:
     recency = ["written_at", "file_id", *tie_breakers]
     return newest_per_key(writes.select("file_path", *recency), ["file_path"], recency).drop("written_at")
-
-
-def _fields(line: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field)
-
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(line.contains('"'), F.transform(with_quotes, unquoted)).otherwise(F.split(line, ","))

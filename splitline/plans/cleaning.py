@@ -161,10 +161,12 @@ def runner_segment_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return RaceTables(spark, data_dir).read("typed_runners").selectExpr("row_id", *validation.segment_times())
 
 
-def write_clean_runners(raw: DataFrame, editions: Sequence[Edition], output: Output, max_speed: float) -> DataFrame:
+def write_clean_runners(
+    raw: DataFrame, editions: Sequence[Edition], output: Output, max_speed: float, also_keep: Sequence[str] = ()
+) -> DataFrame:
     """Screen raw runners once; write the clean table, the quarantine and the funnel; return the clean rows."""
     screened = staged(cleaning.screen_runners(raw, max_speed))
-    clean = cleaning.kept_runners(screened, CLEAN_IDENTITY)
+    clean = cleaning.kept_runners(screened, (*CLEAN_IDENTITY, *also_keep))
     rejects = cleaning.rejected_runners(screened).withColumn("stage", F.lit("clean"))
     concurrently(
         output.spark,

@@ -1,4 +1,4 @@
-"""Jobs on the two scraped feeds: exchanging them as CSV, keeping them current, and joining them."""
+"""Jobs on the two scraped feeds: exchanging them as files, keeping them current, and joining them."""
 
 from collections.abc import Sequence
 
@@ -21,11 +21,13 @@ def export_result_feeds(
     output_dir: str | None = None,
     races: Sequence[str] | None = None,
     years: Sequence[int] | None = None,
+    file_format: str = "csv",
 ) -> DataFrame:
-    """Write the result feed as CSV with each race's own fields, and return what the files hold."""
+    """Write the result feed as CSV, JSON or Parquet with each race's own fields, and return what the files hold."""
     tables, output = RaceTables(spark, data_dir, races, years), Output(spark, output_dir)
-    RESULT_FEED.write(tables.with_race(tables.read("result_rows")), tables.selected, output)
-    return RESULT_FEED.read(tables.selected, output).select(*BY_RACE_AND_YEAR, "idp", *schemas.RESULT_FIELDS)
+    RESULT_FEED.write(tables.with_race(tables.read("result_rows")), tables.selected, output, file_format)
+    written = RESULT_FEED.read(tables.selected, output, file_format)
+    return written.select(*BY_RACE_AND_YEAR, "idp", *schemas.RESULT_FIELDS)
 
 
 def export_split_feeds(
@@ -34,11 +36,13 @@ def export_split_feeds(
     output_dir: str | None = None,
     races: Sequence[str] | None = None,
     years: Sequence[int] | None = None,
+    file_format: str = "csv",
 ) -> DataFrame:
-    """Write the split feed as CSV with each race's own fields and splits, and return what the files hold."""
+    """Write the split feed as CSV, JSON or Parquet with each race's own fields, and return what the files hold."""
     tables, output = RaceTables(spark, data_dir, races, years), Output(spark, output_dir)
-    SPLIT_FEED.write(tables.with_race(tables.read("split_rows")), tables.selected, output)
-    return SPLIT_FEED.read(tables.selected, output).select(*BY_RACE_AND_YEAR, "idp", *schemas.SPLIT_FIELDS)
+    SPLIT_FEED.write(tables.with_race(tables.read("split_rows")), tables.selected, output, file_format)
+    written = SPLIT_FEED.read(tables.selected, output, file_format)
+    return written.select(*BY_RACE_AND_YEAR, "idp", *schemas.SPLIT_FIELDS)
 
 
 def read_result_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

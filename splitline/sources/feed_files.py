@@ -1,4 +1,4 @@
-"""The two feeds as header CSV per race and year, each race with its own fields in its own order."""
+"""The two feeds as files per race and year, each race with its own fields in its own order."""
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -23,7 +23,7 @@ class FeedFiles:
     name: str
     fields_of: Callable[[Race], tuple[str, ...]]
 
-    def write(self, rows: DataFrame, editions: Sequence[Edition], output: Output) -> None:
+    def write(self, rows: DataFrame, editions: Sequence[Edition], output: Output, file_format: str = "csv") -> None:
         """Replace the editions' files. Races with the same fields are written together."""
         layouts = defaultdict(list)
         for race in RACES:
@@ -31,18 +31,19 @@ class FeedFiles:
 
         def write_layout(fields: tuple[str, ...], members: list[Edition]) -> None:
             feed = of_editions(rows, members).select(*fields, *BY_RACE_AND_YEAR)
-            output.write_editions(feed, self.name, members, file_format="csv")
+            output.write_editions(feed, self.name, members, file_format=file_format)
 
         writes = [partial(write_layout, fields, members) for fields, members in layouts.items() if members]
         concurrently(output.spark, writes)
 
-    def read(self, editions: Sequence[Edition], output: Output) -> DataFrame:
+    def read(self, editions: Sequence[Edition], output: Output, file_format: str = "csv") -> DataFrame:
         """The editions' rows as text. Fields that a race lacks, and empty ones, are null."""
 
         def read_race(race: Race) -> DataFrame:
             text = [StructField(field, StringType()) for field in self.fields_of(race)]
             schema = StructType([*text, schemas.EDITIONS["race_year"]])
-            return output.read(f"{self.name}/race={race.name}", schema, "csv").withColumn("race", F.lit(race.name))
+            rows = output.read(f"{self.name}/race={race.name}", schema, file_format)
+            return rows.replace("", None).withColumn("race", F.lit(race.name))
 
         united = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), map(read_race, RACES))
         return united.where(in_folders_of(editions))

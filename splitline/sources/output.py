@@ -117,7 +117,7 @@ class Output:
         """Read a table back; one that was never written has no rows."""
         if not self.holds(name):
             return no_rows(self.spark, schema)
-        reader = self.spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format])
+        reader = self.spark.read.format(file_format).options(**_options_of(file_format))
         return reader.schema(schema).load(self.path(name)).selectExpr(*schema.names)
 
     def read_editions(
@@ -152,5 +152,11 @@ def in_folders_of(editions: Sequence[Edition]) -> Column:
     return any_of([F.lit(False), *folders])
 
 
+def _options_of(file_format: str) -> dict:
+    if file_format not in _FORMAT_OPTIONS:
+        raise ValueError(f"unknown format {file_format!r}; choose from {list(_FORMAT_OPTIONS)}")
+    return _FORMAT_OPTIONS[file_format]
+
+
 def _overwriting(rows: DataFrame, file_format: str) -> DataFrameWriter:
-    return rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format]).mode("overwrite")
+    return rows.write.format(file_format).options(**_options_of(file_format)).mode("overwrite")
