@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
+import pkgutil
 import types
 import typing
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -92,6 +93,8 @@ def _option_for(parameter: inspect.Parameter) -> dict:
     kind = parameter.annotation
     if isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]
+    if typing.get_origin(kind) is Callable:
+        return {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
     if kind is bool:
         return {"action": "store_true"}
     option = {"type": typing.get_args(kind)[0], "nargs": "+"} if typing.get_origin(kind) is Sequence else {"type": kind}

@@ -1,7 +1,7 @@
 """Joining the result feed with the split feed."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from splitline.course import IMPUTERS, SPLIT_KEYS, SPLITS
 from splitline.functions.sql_text import array_of
 from splitline.operators.ranking import newest_per_key, with_places
-from splitline.sources.schemas import RUNNER_KEY
+from splitline.sources.fingerprints import row_hash
+from splitline.sources.schemas import RESULT_FIELDS, RUNNER_KEY, SPLIT_FIELDS
 
 MAX_HOURS_BETWEEN_HALVES = 7 * 24
 
@@ -20,7 +21,7 @@ _PLACE_BITS = 40
 
 def latest_scrapes(feed: DataFrame, **totals: Column) -> DataFrame:
     """Each runner's most recent row of a feed. Of equally recent ones, the first delivered."""
-    return newest_per_key(feed, RUNNER_KEY, ["scraped_at", -F.col("batch_no").cast("long")], **totals)
+    return newest_per_key(feed, RUNNER_KEY, _recency(), **totals)
 
 
 def join_feeds(results: DataFrame, splits: DataFrame, *extra: str) -> DataFrame:
@@ -36,21 +37,48 @@ def join_feeds(results: DataFrame, splits: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def with_row_ids(runners: DataFrame, edition_ids: Iterable[int]) -> DataFrame:
-    """Give distinct runners a ``row_id`` that follows ``idp`` and doesn't depend on other editions' runners.
+def current_hashes(results: DataFrame, splits: DataFrame) -> DataFrame:
+    """Per runner, ``result_hash`` and ``split_hash`` of what `latest_scrapes` would keep; null if a feed has no row.
 
-    ``edition_ids`` are all that the study may hold. Each has a range of its own, after its id where that is free.
-    Ids are spaced so that a runner can have a different one under each imputer.
+    When and with which delivery a row came is left out, and only the hashes are shuffled.
     """
+
+    def hashed(feed: DataFrame, name: str, fields: Sequence[str]) -> DataFrame:
+        return feed.select(*RUNNER_KEY, F.struct(*_recency(), row_hash(fields).alias("hash")).alias(name))
+
+    sides = hashed(results, "result", RESULT_FIELDS).unionByName(hashed(splits, "split", SPLIT_FIELDS), True)
+    return sides.groupBy(*RUNNER_KEY).agg(*(F.max(name)["hash"].alias(f"{name}_hash") for name in ("result", "split")))
+
+
+def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``n_changed`` per edition: the runners that are new, gone or different between two `current_hashes`."""
+    both = before.selectExpr(*after.columns).union(after).withColumn("hashes", F.struct("result_hash", "split_hash"))
+    differs = (F.count("*") == 1) | (F.min("hashes") != F.max("hashes"))
+    runners = both.groupBy(*RUNNER_KEY).agg(differs.alias("differs"))
+    return runners.groupBy("edition_id").agg(F.count_if("differs").alias("n_changed"))
+
+
+def first_row_ids(edition_ids: Iterable[int]) -> dict[int, int]:
+    """Where each edition's row ids begin. Each has a range of its own, after its id where that is free."""
     n_ranges, owners = 1 << (63 - _PLACE_BITS), {}
     for edition_id in sorted(edition_ids, key=lambda edition_id: (abs(edition_id), edition_id)):
         number = edition_id % n_ranges
         while number in owners:
             number = (number + 1) % n_ranges
         owners[number] = edition_id
-    first_ids = ", ".join(f"{edition_id}L, {number << _PLACE_BITS}L" for number, edition_id in owners.items())
-    placed = with_places(runners, ["edition_id"], ["idp"])
-    return placed.selectExpr(f"map({first_ids})[edition_id] + place * {len(IMPUTERS)} AS row_id", *runners.columns)
+    return {edition_id: number << _PLACE_BITS for number, edition_id in owners.items()}
+
+
+def with_row_ids(runners: DataFrame, edition_ids: Iterable[int]) -> DataFrame:
+    """Give runners a ``row_id`` that follows ``idp`` and doesn't depend on other editions' runners.
+
+    ``edition_ids`` are all that the study may hold. A repeated runner's rows go by their hashes. Ids are spaced so
+    that a runner can have a different one under each imputer.
+    """
+    first_ids = ", ".join(f"{edition_id}L, {first}L" for edition_id, first in first_row_ids(edition_ids).items())
+    placed = with_places(runners.withColumn("_hash", row_hash(runners.columns)), ["edition_id"], ["idp", "_hash"])
+    row_id = f"CAST(map({first_ids}) AS map<long, long>)[edition_id] + place * {len(IMPUTERS)} AS row_id"
+    return placed.selectExpr(row_id, *runners.columns)
 
 
 def expand_splits(rows: DataFrame) -> DataFrame:
@@ -80,10 +108,10 @@ def assemble_close_scrapes(results: DataFrame, splits: DataFrame) -> DataFrame:
     return expand_splits(pairs.where(apart <= MAX_HOURS_BETWEEN_HALVES * 3600 * 10**6))
 
 
-def unmatched_runners(results: DataFrame, splits: DataFrame) -> DataFrame:
-    """The runners that the join loses, with the feed that lacks them as ``reason``."""
-    lost = _rows_per_runner(results, splits).where("results = 0 OR splits = 0")
-    return lost.selectExpr(*RUNNER_KEY, "IF(results = 0, 'no_result_row', 'no_split_row') AS reason")
+def unmatched_runners(hashes: DataFrame) -> DataFrame:
+    """The runners of `current_hashes` that the join loses, with the feed that lacks them as ``reason``."""
+    lost = hashes.where("result_hash IS NULL OR split_hash IS NULL")
+    return lost.selectExpr(*RUNNER_KEY, "IF(result_hash IS NULL, 'no_result_row', 'no_split_row') AS reason")
 
 
 def audit_join(results: DataFrame, splits: DataFrame) -> DataFrame:
@@ -101,6 +129,10 @@ def audit_join(results: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
+def _recency() -> list[Column]:
+    return [F.col("scraped_at"), -F.col("batch_no").cast("long")]
+
+
 def _rows_per_runner(results: DataFrame, splits: DataFrame) -> DataFrame:
     sides = results.selectExpr(*RUNNER_KEY, "true AS is_result").union(splits.selectExpr(*RUNNER_KEY, "false"))
     return sides.groupBy(*RUNNER_KEY).agg(

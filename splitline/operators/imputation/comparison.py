@@ -9,7 +9,7 @@ from splitline.course import FINISH, IMPUTERS, SPLITS
 from splitline.functions.categories import dropped_out, runner_type
 from splitline.functions.conditions import all_of
 from splitline.operators.imputation.completion import METHODS, ImputerSettings
-from splitline.operators.imputation.encoding import IMPUTER_INPUTS, fit_editions
+from splitline.operators.imputation.encoding import IMPUTER_INPUTS
 from splitline.session import concurrently
 from splitline.sources.scratch import checkpoint
 
@@ -28,7 +28,7 @@ def holdout_errors(runners: DataFrame, settings: ImputerSettings, one_in: int =
     )
     blanked = {split.pace: F.when(held_out, None).otherwise(F.col(split.pace)) for split in _SECOND_HALF}
     masked = checkpoint(runners.withColumns(blanked).selectExpr(*IMPUTER_INPUTS))
-    encoding = fit_editions(masked)
+    encoding = settings.encoding(masked)
 
     def fills_of(method: str) -> DataFrame:
         fills = settings.fills(method, masked, encoding)

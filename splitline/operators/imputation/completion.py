@@ -1,5 +1,6 @@
 """From filled paces back to whole runners."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,30 +12,55 @@ from splitline.functions.sql_text import array_of
 from splitline.operators import split_arrays
 from splitline.operators.hints import with_settled_column
 from splitline.operators.imputation.chained import chained_fills
-from splitline.operators.imputation.encoding import has_pace_gap, median_fills
+from splitline.operators.imputation.encoding import PaceScaler, fit_editions, has_pace_gap, median_fills, robust_scaling
 from splitline.operators.imputation.neighbours import nearest_donor_fills
 from splitline.operators.validation import is_missing
 
-METHODS = ("median", "knn", "iter")
+_IMPUTERS = {"median": median_fills, "knn": nearest_donor_fills, "iter": chained_fills}
+METHODS = tuple(_IMPUTERS)
+
+# Turns runners and their `fit_editions` into fills.
+Imputer = Callable[[DataFrame, DataFrame], DataFrame]
 
 _ROW = ["edition_id", "row_id"]
 
 
 @dataclass(frozen=True)
 class ImputerSettings:
-    """The donors that "knn" averages, and the sweeps and ridge penalty of "iter"."""
+    """The donors that "knn" averages, the sweeps and ridge penalty of "iter", and how both scale paces.
+
+    With ``tune_penalty``, each regression chooses its penalty by Bayesian evidence. An imputer of the caller's own
+    takes the place of the one that it is named after.
+    """
 
     neighbours: int = 5
     sweeps: int = 10
     penalty: float = 1.0
+    tune_penalty: bool = False
+    scaler: PaceScaler | None = None
+    knn_imputer: Imputer | None = None
+    iter_imputer: Imputer | None = None
+
+    def encoding(self, runners: DataFrame) -> DataFrame:
+        return fit_editions(runners, self.scaler or robust_scaling)
 
     def fills(self, method: str, runners: DataFrame, encoding: DataFrame) -> DataFrame:
         """The paces that one of the `METHODS` puts into the gaps."""
-        if method == "knn":
-            return nearest_donor_fills(runners, encoding, self.neighbours)
-        if method == "iter":
-            return chained_fills(runners, encoding, self.sweeps, self.penalty)
-        return median_fills(runners, encoding)
+        own, options = self._of(method)
+        return (own or _IMPUTERS[method])(runners, encoding, **options)
+
+    def bearing_on(self, method: str) -> tuple:
+        """Those of the settings that one method's fills depend on."""
+        return self.scaler, *self._of(method)
+
+    def _of(self, method: str) -> tuple[Imputer | None, dict]:
+        chained = {"sweeps": self.sweeps, "penalty": float(self.penalty), "tune": self.tune_penalty}
+        own, options = {
+            "median": (None, {}),
+            "knn": (self.knn_imputer, {"neighbours": self.neighbours}),
+            "iter": (self.iter_imputer, chained),
+        }[method]
+        return own, {} if own else options
 
 
 def complete(runners: DataFrame, fills: DataFrame) -> DataFrame:

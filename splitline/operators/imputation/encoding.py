@@ -1,5 +1,7 @@
 """Per-edition scaling of paces and encoding of categories, which all imputers start from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +12,38 @@ from splitline.operators.hints import broadcast_if_small
 
 IMPUTER_INPUTS = ("edition_id", "row_id", "gender", "age_cat", *PACE_COLUMNS)
 
+# Turns the `quantiles.value_counts` of the paces into a ``centre`` and a ``scale`` per edition_id and column_name.
+PaceScaler = Callable[[DataFrame], DataFrame]
+
+_SERIES = ("edition_id", "column_name")
 _CATEGORY_LISTS = {"gender": "genders", "age_cat": "age_classes"}
 
 
-def fit_editions(runners: DataFrame) -> DataFrame:
+def robust_scaling(counts: DataFrame) -> DataFrame:
+    """The usual `PaceScaler`: the median and the interquartile range."""
+    return quantiles.quartiles(counts, ["edition_id"]).selectExpr(*_SERIES, "q2 AS centre", "q3 - q1 AS scale")
+
+
+def standard_scaling(counts: DataFrame) -> DataFrame:
+    """A `PaceScaler`: the mean and the population standard deviation. Paces are whole, so the sums are exact."""
+    whole = "CAST(value AS decimal(10, 0))"
+    n, total, squares = (F.expr(f"sum(weight{f' * {whole}' * power})") for power in range(3))
+    deviation = F.sqrt((n * squares - total * total).cast("double")) / n
+    return counts.groupBy(*_SERIES).agg((total.cast("double") / n).alias("centre"), deviation.alias("scale"))
+
+
+def min_max_scaling(counts: DataFrame) -> DataFrame:
+    """A `PaceScaler` that brings all paces between 0 and 1."""
+    return counts.groupBy(*_SERIES).agg(F.min("value").alias("centre"), F.expr("max(value) - min(value) AS scale"))
+
+
+def fit_editions(runners: DataFrame, scaler: PaceScaler = robust_scaling) -> DataFrame:
     """One row per edition, computed and ready to be joined to its runners.
 
-    ``centres`` and ``scales`` hold each split's median pace and interquartile range (1 if that is
-    0, both null without paces). ``genders`` and ``age_classes`` are in order of first appearance.
+    ``centres`` and ``scales`` hold what the scaler gives for each split, both null without paces. A scale that is
+    not a positive number becomes 1. ``genders`` and ``age_classes`` are in order of first appearance.
     """
-    spread = quantiles.quartiles(quantiles.value_counts(runners, ["edition_id"], PACE_COLUMNS), ["edition_id"])
+    spread = scaler(quantiles.value_counts(runners, ["edition_id"], PACE_COLUMNS))
 
     def per_split(statistic: str) -> Column:
         picks = (f"max(IF(column_name = '{name}', {statistic}, NULL))" for name in PACE_COLUMNS)
@@ -29,7 +53,8 @@ def fit_editions(runners: DataFrame) -> DataFrame:
         return F.expr(f"sort_array(collect_list(IF(category = '{category}', struct(first_row, value), NULL))).value")
 
     scaling = spread.groupBy("edition_id").agg(
-        per_split("q2").alias("centres"), per_split("IF(q3 = q1, 1D, q3 - q1)").alias("scales")
+        per_split("double(centre)").alias("centres"),
+        per_split("IF(scale > 0 AND scale < double('inf'), double(scale), 1D)").alias("scales"),
     )
     categories = (
         runners.unpivot(["edition_id", "row_id"], list(_CATEGORY_LISTS), "category", "value")
@@ -74,7 +99,7 @@ def has_pace_gap() -> Column:
 
 
 def median_fills(runners: DataFrame, encoding: DataFrame) -> DataFrame:
-    """The baseline imputer: the edition's median pace at that split."""
+    """The baseline imputer: the centre of the edition's paces at that split, by the usual scaler their median."""
     return (
         pace_profiles(runners.where(has_pace_gap()))
         .join(encoding, "edition_id")

@@ -1,7 +1,13 @@
-"""Jobs that chain several stages. Those that write record each stage per edition and resume after a stop."""
+"""Jobs that chain several stages.
 
+Those that write record each stage per edition with a fingerprint of all that went into it. Run again with the same
+output folder, they redo what a stop left undone and what has changed since, and touch no other file.
+"""
+
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +15,25 @@ from pyspark.sql.types import StructType
 
 from splitline.course import IMPUTERS
 from splitline.operators import cleaning, features, feeds, trends, validation
+from splitline.operators.features import UNPAIRED
 from splitline.operators.imputation.completion import ImputerSettings
 from splitline.operators.ranking import newest_per_key
 from splitline.plans.cleaning import write_clean_runners
-from splitline.plans.crawl import write_result_feed, write_split_feed
+from splitline.plans.crawl import ENTRY_RECENCY, PAGE_RECENCY, write_result_feed, write_split_feed
 from splitline.plans.imputation import completion_stage, write_completed
 from splitline.plans.publishing import publish
-from splitline.sources import schemas
+from splitline.session import concurrently
+from splitline.sources import fingerprints, schemas
+from splitline.sources.feed_folder import FeedFolder
 from splitline.sources.output import BY_EDITION_ID, BY_RACE_AND_YEAR, Output
-from splitline.sources.progress import Progress
-from splitline.sources.scratch import staged
+from splitline.sources.progress import Progress, Stage
+from splitline.sources.scratch import checkpoint, staged
 from splitline.sources.study import COMPLETED, Study
-from splitline.sources.tables import Edition, RaceTables, of_editions
+from splitline.sources.tables import Edition, RaceTables, ids_of, of_editions
+
+log = logging.getLogger(__name__)
+
+_HASHES = "runner_hashes"
 
 
 def feeds_to_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +54,11 @@ def pages_to_clean_runners(
 ) -> DataFrame:
     """From saved pages to clean runners, using each runner's most recently fetched entry and detail page.
 
-    Stages that an earlier run finished in the same output folder are skipped, unless ``redo`` is set.
+    Stages that an earlier run finished from the same pages and layouts are skipped, unless ``redo`` is set.
     """
     tables, output = RaceTables(spark, data_dir, races, years), Output(spark, output_dir)
 
-    def scrape(write_feed: Callable, recency: list[str], name: str, editions: list[Edition]) -> None:
+    def scrape(write_feed: Callable, recency: Sequence[str], name: str, editions: list[Edition]) -> None:
         feed = write_feed(tables.narrowed_to(editions), output)
         output.write_editions(newest_per_key(feed, schemas.RUNNER_KEY, recency), name, editions)
 
@@ -56,18 +69,60 @@ def pages_to_clean_runners(
         )
         _write_raw_runners(results, splits, tables, editions, output)
 
+    sources = map(tables.read, ("editions", "list_pages", "detail_pages"))
+    layouts, lists, details = concurrently(spark, [partial(fingerprints.of_rows, rows) for rows in sources])
+    scrape_lists = partial(scrape, write_result_feed, ENTRY_RECENCY, "latest_results")
+    scrape_details = partial(scrape, write_split_feed, PAGE_RECENCY, "latest_splits")
     steps = [
         {
-            "result_feed": partial(scrape, write_result_feed, ["fetched_at", "page_id", "entry_no"], "latest_results"),
-            "split_feed": partial(scrape, write_split_feed, ["fetched_at", "page_id"], "latest_splits"),
+            "result_feed": Stage(scrape_lists, inputs=[layouts, lists]),
+            "split_feed": Stage(scrape_details, inputs=[layouts, details]),
         },
-        {"raw_from_pages": assemble},
-        {"clean_from_pages": partial(_clean, output, cleaning.MAX_SPEED_KMH)},
+        {"raw": Stage(assemble, ["result_feed", "split_feed"], [feeds.first_row_ids(tables.all_edition_ids)])},
+        {"clean": Stage(partial(_clean, output, cleaning.MAX_SPEED_KMH), ["raw"])},
     ]
     Progress(output).run_all(steps, tables.selected, redo)
     return output.read_editions("clean", schemas.TYPED_RUNNERS, tables.selected).drop("row_id", *BY_RACE_AND_YEAR)
 
 
+def clean_feed_folder(
+    spark: SparkSession,
+    data_dir: str,
+    feed_dir: str,
+    output_dir: str | None = None,
+    races: Sequence[str] | None = None,
+    years: Sequence[int] | None = None,
+    file_format: str = "csv",
+    max_speed: float = cleaning.MAX_SPEED_KMH,
+) -> DataFrame:
+    """From a folder of result and split feed files, in CSV or JSON, to clean runners with their bibs.
+
+    The files are those of a `FeedFolder`, and the data folder needs to hold only ``editions``. Each pair of a
+    runner's result and split records gives a row, so repeats multiply. Bad records are quarantined with their
+    file and reason. An edition that lacks either file is reported and gives no rows.
+    """
+    tables, output = RaceTables(spark, data_dir, races, years), Output(spark, output_dir)
+    folder, editions = FeedFolder(spark, feed_dir, file_format), tables.selected
+
+    def load(feed: str) -> DataFrame:
+        records = staged(folder.read(feed, editions))
+        bad = records.where("reason IS NOT NULL").select("edition_id", "file_path", "written_at", "line", "reason")
+        output.write_editions(bad, f"quarantine/{feed}_records", editions, BY_EDITION_ID)
+        return records.where("reason IS NULL")
+
+    def report_lacking_files() -> None:
+        lacking = [(*edition, feed) for edition, feed in folder.lacking(editions)]
+        for _, race, year, feed in lacking:
+            log.warning("%s holds no %s file of %s %d", feed_dir, feed, race, year)
+        lines = spark.createDataFrame(lacking, "edition_id long, race string, race_year int, feed string")
+        output.report_editions(lines, "editions_without_file", ids_of(editions))
+
+    results, splits, _ = concurrently(spark, [partial(load, "result"), partial(load, "split"), report_lacking_files])
+    _write_raw_runners(results, splits, tables, editions, output)
+    raw = output.read_editions("raw", schemas.RAW_RUNNERS, editions)
+    return write_clean_runners(raw, editions, output, max_speed, also_keep=["run_no"]).drop("row_id")
+
+
 def rebuild_study_from_feeds(
     spark: SparkSession,
     data_dir: str,
@@ -81,20 +136,75 @@ def rebuild_study_from_feeds(
 ) -> DataFrame:
     """From the raw feeds to published extended runners, with each edition's rows after every stage.
 
-    Stages that an earlier run finished in the same output folder are skipped, whatever limit and settings
-    it had, unless ``redo`` is set. Finished editions are recorded ``editions_at_once``.
+    The study in the output folder is brought up to date as in `update_study`, or done over if ``redo`` is set.
     """
     tables, output = RaceTables(spark, data_dir, races, years), Output(spark, output_dir)
-    Study(output).begin()
+    _run_study_stages(tables, output, _current_hashes(tables), max_speed, settings, editions_at_once, redo)
+    return _account_for_editions(tables, output)
 
-    def both_feeds(editions: list[Edition]) -> list[DataFrame]:
-        return [of_editions(tables.read(name), editions) for name in ("result_rows", "split_rows")]
 
+def update_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    races: Sequence[str] | None = None,
+    years: Sequence[int] | None = None,
+    max_speed: float = cleaning.MAX_SPEED_KMH,
+    settings: ImputerSettings = ImputerSettings(),
+    editions_at_once: int | None = None,
+) -> DataFrame:
+    """Bring a study up to date with the feeds, the weather and the settings, and say what that changed.
+
+    An edition is redone from the first stage that something new bears on: the feeds on all, ``max_speed`` from
+    cleaning, an imputer's settings from its own completion, and the weather only on publishing. Rows that are
+    delivered again, and scrapes older than a runner's current one, change nothing. An edition that no longer
+    qualifies, or has left ``editions``, is withdrawn. Finished editions are recorded ``editions_at_once``.
+
+    Beside the columns of `rebuild_study_from_feeds`, each edition has ``n_changed`` runners, whether any of its
+    stages was ``redone``, and its ``status_before``.
+    """
+    tables, output = RaceTables(spark, data_dir, races, years), Output(spark, output_dir)
+    return update_study_from(tables, output, max_speed, settings, editions_at_once)
+
+
+def update_study_from(
+    tables: RaceTables,
+    output: Output,
+    max_speed: float = cleaning.MAX_SPEED_KMH,
+    settings: ImputerSettings = ImputerSettings(),
+    editions_at_once: int | None = None,
+) -> DataFrame:
+    """`update_study` for any tables."""
+    hashes = _current_hashes(tables)
+    changes = feeds.count_changes(output.read_editions(_HASHES, hashes.schema, tables.selected), hashes)
+    before = _with_status(tables, output).join(changes, "edition_id", "left")
+    before = checkpoint(before.selectExpr("edition_id", "coalesce(n_changed, 0) n_changed", "status AS status_before"))
+
+    taken = _run_study_stages(tables, output, hashes, max_speed, settings, editions_at_once)
+    redone = F.col("edition_id").isin(sorted(ids_of(chain(*taken.values())))).alias("redone")
+    before = before.select("edition_id", "n_changed", redone, "status_before")
+    return before.join(_account_for_editions(tables, output), "edition_id")
+
+
+def _current_hashes(tables: RaceTables) -> DataFrame:
+    return staged(feeds.current_hashes(tables.read("result_rows"), tables.read("split_rows")))
+
+
+def _run_study_stages(
+    tables: RaceTables,
+    output: Output,
+    hashes: DataFrame,
+    max_speed: float,
+    settings: ImputerSettings,
+    editions_at_once: int | None,
+    redo: bool = False,
+) -> dict[str, list[Edition]]:
     def assemble(editions: list[Edition]) -> None:
-        _write_raw_runners(*map(feeds.latest_scrapes, both_feeds(editions)), tables, editions, output)
+        results, splits = (of_editions(tables.read(name), editions) for name in ("result_rows", "split_rows"))
+        _write_raw_runners(feeds.latest_scrapes(results), feeds.latest_scrapes(splits), tables, editions, output)
 
     def quarantine_unmatched(editions: list[Edition]) -> None:
-        unmatched = feeds.unmatched_runners(*both_feeds(editions)).withColumn("stage", F.lit("raw"))
+        unmatched = feeds.unmatched_runners(of_editions(hashes, editions)).withColumn("stage", F.lit("raw"))
         output.write_editions(unmatched, "quarantine/raw", editions, BY_EDITION_ID)
 
     def check(editions: list[Edition]) -> None:
@@ -110,14 +220,31 @@ def rebuild_study_from_feeds(
         status = publish(Study(output).read(COMPLETED, editions), tables.narrowed_to(editions), output)
         output.write_editions(tables.with_race(status), "publication_status", editions)
 
+    def keep_hashes(editions: list[Edition]) -> None:
+        output.write_editions(tables.with_race(of_editions(hashes, editions)), _HASHES, editions)
+
+    sources = hashes, features.edition_weather(tables.weather, tables.editions)
+    runners, weather = concurrently(tables.spark, [partial(fingerprints.of_rows, rows) for rows in sources])
+    completions = {
+        completion_stage(imputer): Stage(partial(impute, imputer), ["clean"], settings=settings.bearing_on(imputer))
+        for imputer in IMPUTERS
+    }
     steps = [
-        {"raw": assemble, "unmatched": quarantine_unmatched},
-        {"clean": partial(_clean, output, max_speed)},
-        {"check": check, **{completion_stage(imputer): partial(impute, imputer) for imputer in IMPUTERS}},
-        {"extend": extend},
+        {
+            "raw": Stage(assemble, inputs=[runners, feeds.first_row_ids(tables.all_edition_ids)]),
+            "unmatched": Stage(quarantine_unmatched, inputs=[runners]),
+        },
+        {"clean": Stage(partial(_clean, output, max_speed), ["raw"], settings=float(max_speed))},
+        {"check": Stage(check, ["clean"]), **completions},
+        {"extend": Stage(extend, list(completions), [weather])},
+        # Last, so that an update that is stopped and run again still reports the runners that changed.
+        {"hashes": Stage(keep_hashes, inputs=[runners])},
     ]
-    Progress(output, editions_at_once).run_all(steps, tables.selected, redo)
-    return _account_for_editions(tables, output)
+    study, progress = Study(output), Progress(output, editions_at_once)
+    study.begin()
+    progress.forget("extend", progress.finished("extend").keys() - tables.all_edition_ids)
+    study.withdraw_all_but(tables.all_edition_ids)
+    return progress.run_all(steps, tables.selected, redo)
 
 
 def _write_raw_runners(
@@ -131,14 +258,19 @@ def _clean(output: Output, max_speed: float, editions: list[Edition]) -> None:
     write_clean_runners(output.read_editions("raw", schemas.RAW_RUNNERS, editions), editions, output, max_speed)
 
 
+def _with_status(tables: RaceTables, output: Output) -> DataFrame:
+    """Every selected edition with the stored verdict on its publication."""
+    stored = output.read_editions("publication_status", schemas.PUBLICATION_STATUS, tables.selected)
+    return tables.read("editions").select("edition_id").join(stored, "edition_id", "left").fillna({"status": UNPAIRED})
+
+
 def _account_for_editions(tables: RaceTables, output: Output) -> DataFrame:
     """Counts from what is stored, so that a resumed run reports the same as an unbroken one."""
 
     def count(name: str, schema: StructType, alias: str) -> DataFrame:
         return output.read_editions(name, schema, tables.selected).groupBy("edition_id").agg(F.count("*").alias(alias))
 
-    status = output.read_editions("publication_status", schemas.PUBLICATION_STATUS, tables.selected)
-    parts = (count("raw", schemas.RAW_RUNNERS, "n_assembled"), count("clean", schemas.TYPED_RUNNERS, "n_clean"), status)
-    joined = reduce(lambda left, right: left.join(right, "edition_id", "left"), parts, tables.read("editions"))
+    parts = count("raw", schemas.RAW_RUNNERS, "n_assembled"), count("clean", schemas.TYPED_RUNNERS, "n_clean")
+    joined = reduce(lambda left, right: left.join(right, "edition_id", "left"), parts, _with_status(tables, output))
     counts = (f"coalesce({name}, 0) AS {name}" for name in ("n_assembled", "n_clean", "knn_rows", "iter_rows"))
-    return joined.selectExpr("edition_id", *counts, f"coalesce(status, '{features.UNPAIRED}') AS status")
+    return joined.selectExpr("edition_id", *counts, "status")

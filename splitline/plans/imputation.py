@@ -14,9 +14,9 @@ from splitline.operators.imputation.encoding import IMPUTER_INPUTS, encode, fit_
 from splitline.operators.imputation.neighbours import PROBES, nearest_donor_fills
 from splitline.races import race_has
 from splitline.session import concurrently
-from splitline.sources import schemas
+from splitline.sources import fingerprints, schemas
 from splitline.sources.output import BY_EDITION_ID, Output
-from splitline.sources.progress import Progress
+from splitline.sources.progress import Progress, Stage
 from splitline.sources.scratch import checkpoint, staged
 from splitline.sources.study import COMPLETED, Study
 from splitline.sources.tables import Edition, RaceTables, ids_of, of_editions
@@ -71,6 +71,12 @@ def iterative_impute_paces(spark: SparkSession, data_dir: str, sweeps: int = 10)
     return chained_fills(runners, fit_editions(runners), sweeps).drop("edition_id")
 
 
+def bayesian_impute_paces(spark: SparkSession, data_dir: str, sweeps: int = 10) -> DataFrame:
+    """Fill missing paces by chained regressions that each choose their penalty by Bayesian evidence."""
+    runners = RaceTables(spark, data_dir).read("typed_runners")
+    return chained_fills(runners, fit_editions(runners), sweeps, tune=True).drop("edition_id")
+
+
 def complete_splits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -97,9 +103,9 @@ def complete_runners_knn(
 ) -> DataFrame:
     """Repair runners, complete them from their nearest neighbours, and write the "knn" data set.
 
-    Editions already written to the output folder are skipped, or overwritten with ``redo``; they are
-    recorded ``editions_at_once``. In strict mode an invalid split or a remaining null raises a
-    `DataQualityError`, also in an edition that is skipped.
+    Editions already written to the output folder from the same rows and settings are skipped, unless ``redo``
+    is set; they are recorded ``editions_at_once``. In strict mode an invalid split or a remaining null raises
+    a `DataQualityError`, also in an edition that is skipped.
     """
     tables, output = RaceTables(spark, data_dir, races, years), Output(spark, output_dir)
     return _complete_runners(tables, output, "knn", settings, strict, redo, editions_at_once)
@@ -178,7 +184,9 @@ def _complete_runners(
         write_completed(runners, imputer, settings, editions, output, strict)
 
     stage = completion_stage(imputer)
-    Progress(output, editions_at_once).run_all([{stage: work}], tables.selected, redo)
+    inputs = [fingerprints.of_rows(tables.read("typed_runners"))]
+    steps = [{stage: Stage(work, inputs=inputs, settings=settings.bearing_on(imputer))}]
+    Progress(output, editions_at_once).run_all(steps, tables.selected, redo)
     if strict:
         losses = output.read(f"reports/{stage}", schemas.LOSSES_BY_STATE, "json")
         validation.require_no_losses(of_editions(losses, tables.selected))
@@ -188,7 +196,7 @@ def _complete_runners(
 
 def _complete_and_check(runners: DataFrame, imputer: str, settings: ImputerSettings, strict: bool) -> DataFrame:
     paces = checkpoint(runners.selectExpr(*IMPUTER_INPUTS))
-    fills = settings.fills(imputer, paces, fit_editions(paces))
+    fills = settings.fills(imputer, paces, settings.encoding(paces))
     checked = staged(validation.with_validity(complete(runners, fills)))
     if strict:
         validation.require_no_losses(validation.losses_by_state(checked))

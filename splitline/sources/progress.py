@@ -1,18 +1,32 @@
-"""Which editions have finished which stage, so that a restarted job does only the rest."""
+"""Which editions have finished which stage, and from what, so that a rerun does only what is missing or stale."""
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
 from splitline.session import concurrently
+from splitline.sources import fingerprints
 from splitline.sources.files import Journal
 from splitline.sources.output import Output
 from splitline.sources.tables import Edition, ids_of
 
 log = logging.getLogger(__name__)
 
-Work = Callable[[list[Edition]], object]
+
+class Stage(NamedTuple):
+    """Work that is done edition by edition, and all that its output depends on.
+
+    ``work`` is called with the editions that need it. It must overwrite what it writes, because a stop repeats it.
+    ``after`` names the earlier stages whose output it reads. ``inputs`` has, by edition_id, whatever else it reads
+    of an edition or a fingerprint of that, and ``settings`` hold for all editions.
+    """
+
+    work: Callable[[list[Edition]], object]
+    after: Sequence[str] = ()
+    inputs: Sequence[Mapping[int, object]] = ()
+    settings: object = None
 
 
 class Progress:
@@ -25,40 +39,58 @@ class Progress:
         self._output = output
         self._editions_at_once = editions_at_once
 
-    def finished(self, stage: str) -> set[int]:
-        """Ids of the editions that have been through the stage."""
-        return set(self._journal(stage).read() or ())
+    def finished(self, stage: str) -> dict[int, str | None]:
+        """Ids of the editions that have been through the stage, with the fingerprint that each had, if any."""
+        recorded = self._journal(stage).read() or {}
+        return {int(key): recorded[key] if isinstance(recorded, dict) else None for key in recorded}
 
-    def record(self, stage: str, editions: Iterable[Edition]) -> None:
-        """Mark the editions as having been through the stage."""
-        self._journal(stage).write(sorted(self.finished(stage) | ids_of(editions)))
+    def record(self, stage: str, finished: Mapping[int, str | None]) -> None:
+        """Mark editions as having been through the stage."""
+        self._journal(stage).write(self.finished(stage) | dict(finished))
 
-    def forget(self, stages: Iterable[str], editions: Sequence[Edition]) -> None:
-        """Mark the editions as not having been through the stages."""
-        for stage in stages:
-            finished = self.finished(stage)
-            if finished & ids_of(editions):
-                self._journal(stage).write(sorted(finished - ids_of(editions)))
+    def forget(self, stage: str, edition_ids: Iterable[int]) -> None:
+        """Mark editions as not having been through the stage."""
+        finished = self.finished(stage)
+        if (kept := finished.keys() - set(edition_ids)) != finished.keys():
+            self._journal(stage).write({edition_id: finished[edition_id] for edition_id in sorted(kept)})
 
-    def run_all(self, steps: Sequence[Mapping[str, Work]], editions: Sequence[Edition], redo: bool = False) -> None:
-        """Run the steps in order, and the named stages within a step side by side.
+    def run_all(
+        self, steps: Sequence[Mapping[str, Stage]], editions: Sequence[Edition], redo: bool = False
+    ) -> dict[str, list[Edition]]:
+        """Run the steps in order, and the stages within a step side by side. Returns the editions that each took.
 
-        A stage is called with the editions that still need it, and they are recorded once it
-        returns. It must overwrite what it writes, because a stop before that repeats it.
+        An edition's fingerprint at a stage covers that stage's settings and inputs, and its fingerprints at the
+        stages before. The edition is taken unless that very fingerprint has been recorded, or if ``redo`` is set.
         """
-        if redo:
-            # Last stage first, so that a stop right here leaves no stage ahead of its input.
-            self.forget((stage for step in reversed(steps) for stage in step), editions)
+        wanted: dict[str, dict[int, str]] = {}
+        for name, stage in (named for step in steps for named in step.items()):
+            wanted[name] = _fingerprints(editions, stage.settings, [*stage.inputs, *(wanted[s] for s in stage.after)])
+            if redo:
+                self.forget(name, ids_of(editions))
+        taken = {}
         for step in steps:
-            concurrently(self._output.spark, [partial(self._run, *stage, editions) for stage in step.items()])
+            runs = [partial(self._run, name, stage, editions, wanted[name]) for name, stage in step.items()]
+            taken |= zip(step, concurrently(self._output.spark, runs))
+        return taken
 
-    def _run(self, stage: str, work: Work, editions: Sequence[Edition]) -> None:
-        finished = self.finished(stage)
-        pending = [edition for edition in editions if edition.edition_id not in finished]
-        log.info("stage %s: %d of %d editions to do", stage, len(pending), len(editions))
+    def _run(self, name: str, stage: Stage, editions: Sequence[Edition], wanted: Mapping[int, str]) -> list[Edition]:
+        finished = self.finished(name)
+        pending = [edition for edition in editions if finished.get(edition.edition_id) != wanted[edition.edition_id]]
+        log.info("stage %s: %d of %d editions to do", name, len(pending), len(editions))
         for some in batched(pending, self._editions_at_once or len(editions) or 1):
-            work(list(some))
-            self.record(stage, some)
+            # Half-written files must not pass for the old ones, should the input be changed back after a stop.
+            self.forget(name, ids_of(some))
+            stage.work(list(some))
+            self.record(name, {edition_id: wanted[edition_id] for edition_id in sorted(ids_of(some))})
+        return pending
 
     def _journal(self, stage: str) -> Journal:
         return Journal(self._output.spark, self._output.path(f"_progress/{stage}"))
+
+
+def _fingerprints(editions: Sequence[Edition], settings: object, sources: list[Mapping[int, object]]) -> dict[int, str]:
+    shared = fingerprints.of_settings(settings)
+    return {
+        edition.edition_id: fingerprints.of_settings(edition, shared, [own.get(edition.edition_id) for own in sources])
+        for edition in editions
+    }

@@ -11,7 +11,7 @@ from splitline.sources import schemas
 from splitline.sources.files import Journal
 from splitline.sources.output import BY_RACE_AND_YEAR, Output
 from splitline.sources.progress import Progress
-from splitline.sources.tables import Edition, of_editions
+from splitline.sources.tables import Edition, ids_of, of_editions
 
 log = logging.getLogger(__name__)
 
@@ -49,11 +49,15 @@ class Study:
         The editions are withdrawn before their files change and shown again only when all are
         written. Wherever the job stops, `load` gives both of an edition's sets or neither.
         """
-        self._progress.forget([_VISIBLE], editions)
+        self._progress.forget(_VISIBLE, ids_of(editions))
         self._replace(rows, EXTENDED, editions, IMPUTERS)
         by_id = {edition[0]: list(edition) for edition in (*(self._submitted.read() or ()), *editions)}
         self._submitted.write(sorted(by_id.values()))
-        self._progress.record(_VISIBLE, accepted)
+        self._progress.record(_VISIBLE, dict.fromkeys(sorted(ids_of(accepted))))
+
+    def withdraw_all_but(self, edition_ids: Sequence[int]) -> None:
+        """Stop showing the other editions. Their files stay."""
+        self._progress.forget(_VISIBLE, self._progress.finished(_VISIBLE).keys() - edition_ids)
 
     def published(
         self,

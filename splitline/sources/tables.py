@@ -1,7 +1,7 @@
 """The input tables of a data folder, optionally narrowed to some races and years."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -50,7 +50,10 @@ def finite_or_null(rows: DataFrame) -> DataFrame:
 
 
 class RaceTables:
-    """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with the declared schema."""
+    """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with the declared schema.
+
+    A table that comes from elsewhere can be ``given`` by its name instead.
+    """
 
     def __init__(
         self,
@@ -59,9 +62,11 @@ class RaceTables:
         races: Sequence[str] | None = None,
         years: Sequence[int] | None = None,
         edition_ids: Sequence[int] | None = None,
+        given: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self._folder = folder
+        self._given = dict(given or {})
         self._selection = {
             column: list(values)
             for column, values in (("race", races), ("race_year", years), ("edition_id", edition_ids))
@@ -97,7 +102,7 @@ class RaceTables:
         """The same tables with only some of the selected editions."""
         if list(editions) == self.selected:
             return self
-        return RaceTables(self.spark, self._folder, edition_ids=[edition.edition_id for edition in editions])
+        return RaceTables(self.spark, self._folder, edition_ids=sorted(ids_of(editions)), given=self._given)
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. With a selection, only those of the selected editions."""
@@ -111,6 +116,8 @@ class RaceTables:
         are not shuffled.
         """
         rows, path = self.read(name), self.path(name)
+        if name in self._given:
+            return rows
         cores = self.spark.sparkContext.defaultParallelism
         least, most = (cores * size // 2 for size in _BYTES_PER_SCAN_TASK)
         leaves_cores_idle = files.is_smaller_than(self.spark, path, least) or (
@@ -138,4 +145,6 @@ class RaceTables:
         return F.broadcast(rows) if is_small else rows
 
     def _scan(self, name: str) -> DataFrame:
+        if name in self._given:
+            return finite_or_null(self._given[name].to(schemas.TABLES[name]))
         return finite_or_null(self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name)))

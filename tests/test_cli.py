@@ -3,10 +3,12 @@
 import pytest
 
 from splitline import cli
+from splitline.operators.imputation.encoding import standard_scaling
 
 
 def test_options_follow_the_jobs_signatures():
     argv = ["complete_runners_knn", "data", "--races", "aldmere", "corvik", "--years", "2021", "--strict"]
+    argv += ["--scaler", "splitline.operators.imputation.encoding:standard_scaling"]
     assert vars(cli.build_parser().parse_args(argv)) == {
         "job": "complete_runners_knn",
         "data_dir": "data",
@@ -18,6 +20,10 @@ def test_options_follow_the_jobs_signatures():
         "neighbours": 5,
         "sweeps": 10,
         "penalty": 1.0,
+        "tune_penalty": False,
+        "scaler": standard_scaling,
+        "knn_imputer": None,
+        "iter_imputer": None,
         "editions_at_once": None,
         "result_dir": None,
     }

@@ -1,5 +1,7 @@
 """The imputers against plain NumPy versions that compare all pairs and refit on all rows."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -88,6 +90,14 @@ def test_chained_regression_matches_refitting_on_the_rows(spark, damaged_dir, ma
         assert_same_rows(imputation.iterative_impute_paces(spark, data_dir), expected, tolerance=1e-7)
 
 
+def test_penalties_chosen_by_evidence_match_the_textbook(spark, sample_dir, make_tables, awkward_runners):
+    sampled = [row for row in read_table(sample_dir, "typed_runners") if 10 <= row["edition_id"] < 20]
+    runners = sampled + [row for row in awkward_runners if row["row_id"] != 2000]
+    expected = list(numeric.chained_fills(runners, choose_penalty=numeric.most_evident_penalty))
+    assert_same_rows(imputation.bayesian_impute_paces(spark, make_tables(typed_runners=runners)), expected, 1e-5)
+    assert max(abs(a["pace"] - b["pace"]) for a, b in zip(expected, numeric.chained_fills(runners))) > 1
+
+
 def test_holdout_errors(spark, damaged_dir):
     runners, truth = read_table(damaged_dir, "typed_runners"), {}
     for row in runners:
@@ -141,15 +151,20 @@ def test_iterative_completion_keeps_stored_values_and_uses_the_fills(spark, samp
     assert any(row["race_state"] == "Started" and all(row[name] for name in SPLIT_COLUMNS) for row in completed)
 
 
-def test_a_restart_skips_editions_already_written(spark, make_tables, out):
+def test_a_restart_skips_editions_already_written_from_the_same_rows(spark, make_tables, out):
     def row_ids(runners, **options):
         completed = imputation.complete_runners_iterative(spark, make_tables(typed_runners=runners), out, **options)
         return sorted(row.row_id for row in completed.collect())
 
+    def aldmere_files():
+        return sorted(Path(out, "completed", "race=aldmere").rglob("*.parquet"))
+
     changed = [typed_runner(11, edition_id=ALDMERE), typed_runner(12, edition_id=CORVIK)]
     assert row_ids([typed_runner(1)], races=["aldmere"]) == [1]
-    assert row_ids(changed) == [1, 12]
-    assert row_ids(changed, redo=True) == [11, 12]
+    written = aldmere_files()
+    assert row_ids([typed_runner(1), changed[1]]) == [1, 12] and aldmere_files() == written
+    assert row_ids(changed) == [11, 12] and (rewritten := aldmere_files()) != written
+    assert row_ids(changed, redo=True) == [11, 12] and aldmere_files() != rewritten
     with pytest.raises(DataQualityError, match="invalid splits"):
         row_ids([typed_runner(1, k_10_time=1)], redo=True, strict=True)
 

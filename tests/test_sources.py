@@ -7,10 +7,11 @@ import pytest
 
 from splitline.models.scaling import OneHot, Scaler
 from splitline.operators.feeds import expand_splits, with_row_ids
-from splitline.sources import scratch
+from splitline.sources import merged_table, scratch
+from splitline.sources.clustering import Clustering
 from splitline.sources.merged_table import MergedTable, last_merged
 from splitline.sources.output import Output
-from splitline.sources.progress import Progress
+from splitline.sources.progress import Progress, Stage
 from splitline.sources.tables import Edition
 
 
@@ -36,6 +37,44 @@ def test_merges_keep_snapshots_and_compact_only_small_parts(spark, out):
     assert spark.read.parquet(f"{out}/v00000010").count() == 2
 
 
+def test_a_lookup_reads_in_proportion_to_its_keys_and_not_to_the_history(spark, out):
+    def rows(start, stop, step=1, text="old"):
+        made = ("id % 3 AS edition_id", "string(id) AS idp", f"'{text}' AS text", "sha2(string(id), 256) AS filler")
+        return spark.range(start, stop, step, numPartitions=4).selectExpr(*made)
+
+    def looked_up(n_keys):
+        found = table.read(rows(0, 997 * n_keys, 997).select(*keys))
+        sizes = [Path(file.removeprefix("file://")).stat().st_size for file in found.inputFiles()]
+        assert len(sizes) <= n_keys * len(table.applied()) and max(sizes, default=0) < 80 * 1000
+        return dict(found.groupBy("text").count().collect()), sum(sizes)
+
+    keys = ("edition_id", "idp")
+    table = MergedTable(spark, out, rows(0, 0).schema, last_merged(*keys), clustering=Clustering(keys, 1000))
+    table.merge("first", rows(0, 20_000))
+    (_, for_few), (texts, for_many) = looked_up(2), looked_up(20)
+    assert texts == {"old": 20} and 4 * for_few < for_many
+
+    table.merge("nine times as much", rows(20_000, 200_000))
+    history = sum(file.stat().st_size for file in Path(out).glob("v*/*.parquet"))
+    assert looked_up(2)[1] < history / 40 and looked_up(0) == ({}, 0)
+    table.merge("correction", rows(997, 998, text="new"))
+    assert looked_up(2)[0] == {"old": 1, "new": 1} and looked_up(300)[0] == {"old": 200, "new": 1}
+
+
+def test_lookups_find_every_row_through_compaction_and_in_parts_without_an_index(spark, out, monkeypatch):
+    def rows(start, stop):
+        return spark.range(start, stop).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+
+    monkeypatch.setattr(merged_table, "_PARTS_BEFORE_COMPACTING", 2)
+    MergedTable(spark, out, rows(0, 0).schema, lambda rows: rows).merge("plain", rows(0, 60))
+    table = MergedTable(spark, out, rows(0, 0).schema, lambda rows: rows, clustering=Clustering(["key"], 7))
+    keys = spark.range(0, 200, 5).selectExpr("int(id) AS key")
+    for name, start, stop in (("empty", 60, 60), ("compacted", 60, 120), ("added", 120, 150)):
+        table.merge(name, rows(start, stop))
+        assert sorted(row.id for row in table.read(keys).collect()) == [n for n in range(stop) if n % 3 * (n % 5) == 0]
+    assert table.superseded_folders()
+
+
 def test_a_stop_undoes_only_the_editions_at_work(spark, out):
     editions, worked = [Edition(number, "aldmere", 2000 + number) for number in range(5)], []
 
@@ -46,8 +85,8 @@ def test_a_stop_undoes_only_the_editions_at_work(spark, out):
 
     progress = Progress(Output(spark, out), editions_at_once=2)
     with pytest.raises(InterruptedError):
-        progress.run_all([{"stage": work}], editions)
-    progress.run_all([{"stage": work}], editions)
+        progress.run_all([{"stage": Stage(work)}], editions)
+    progress.run_all([{"stage": Stage(work)}], editions)
     assert worked == [[0, 1], [2, 3], [2, 3], [4]]
 
 
