@@ -11,6 +11,7 @@ from splitline.models.odds import odds_ratios
 from splitline.operators import distributions, dropouts, features, trends
 from splitline.operators.correlations import pairwise_correlations
 from splitline.operators.hints import broadcast_if_small
+from splitline.operators.standings import standings
 from splitline.sources.selection import Selection
 from splitline.sources.tables import RaceTables
 
@@ -129,5 +130,10 @@ def dropout_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(effects, "term string, odds_ratio double, std_error double, n_rows long")
 
 
+def runner_standings_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank every runner at every split overall, by gender and by age class, with the places won and lost."""
+    return standings(_typed(spark, data_dir))
+
+
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return RaceTables(spark, data_dir).read("typed_runners")

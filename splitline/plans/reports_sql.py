@@ -108,3 +108,14 @@ SELECT weather_column, outcome, count(x) AS n_editions,
 FROM (SELECT * FROM unnest({list(WEATHER_COLUMNS)}) w(weather_column),
                     unnest(['dropout_pct', 'median_finish']) o(outcome))
 LEFT JOIN pairs USING (weather_column, outcome) GROUP BY ALL"""
+
+STANDINGS = f"""
+WITH once AS (FROM typed_runners QUALIFY row_number() OVER (PARTITION BY edition_id, idp ORDER BY row_id) = 1),
+ranked AS (
+    SELECT edition_id, idp, split_no, time AS split_time,
+           rank() OVER (PARTITION BY edition_id, split_no ORDER BY time) AS place,
+           rank() OVER (PARTITION BY edition_id, split_no, gender ORDER BY time) AS gender_place,
+           rank() OVER (PARTITION BY edition_id, split_no, gender, age_cat ORDER BY time) AS class_place,
+           count(*) OVER (PARTITION BY edition_id, split_no) AS n_ranked
+    FROM {by_split("once")} WHERE time > 0)
+SELECT *, lag(place) OVER (PARTITION BY edition_id, idp ORDER BY split_no) - place AS places_gained FROM ranked"""

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitline.course import FINISH, FINISHED, INTERMEDIATE_SPLITS, SPLIT_BY_KEY, WEATHER_COLUMNS, columns_known_after
@@ -81,6 +81,35 @@ def finish_time_by_horizon(
     return forecasts
 
 
+def cross_validate_by_race(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = Selection()
+) -> DataFrame:
+    """Predict drop-out and finish time at halfway for each race, with models that have seen only the other races.
+
+    ``score`` is null if there is no other race, and ``y_pred`` if the others have no finisher. Each held-out race's
+    ROC area and mean absolute error are reported.
+    """
+    runners = RaceTables(spark, data_dir).with_race(selection.model_rows(spark, data_dir))
+    rows, has_finished = _for_training(runners, [HALFWAY], "race"), F.col("race_state") == FINISHED
+    races = sorted(race for (race,) in rows.select("race").distinct().collect())
+
+    def held_out(race: str, kind: type[Forecast], teachers: DataFrame) -> Column:
+        others = teachers.where(F.col("race") != race).withColumn("fold", F.lit(TRAIN))
+        prediction = None if others.isEmpty() else kind.fit(others, [HALFWAY], _UNTUNED)[0].prediction()
+        return F.when(F.col("race") == race, prediction)
+
+    tasks = ((DropoutModel, rows), (FinishTimeModel, rows.where(has_finished)))
+    by_race = concurrently(spark, [partial(held_out, race, *task) for race in races for task in tasks])
+    score, y_pred = (F.coalesce(*by_race[task :: len(tasks)], F.lit(None).cast("double")) for task in range(len(tasks)))
+    columns = {"label": dropout_label(), "score": score, "y_true": F.when(has_finished, F.col(FINISH.time))}
+    scored = checkpoint(rows.withColumns(columns | {"y_pred": y_pred}).select("row_id", "race", *columns, "y_pred"))
+
+    areas = evaluation.ranking_quality(scored.dropna(subset="score"), ["race"]).select("race", "n_rows", "roc_area")
+    errors = evaluation.regression_errors(scored.dropna(subset=["y_true", "y_pred"]), ["race"]).select("race", "mae")
+    Output(spark, output_dir).report(areas.join(errors, "race", "left"), "held_out_races")
+    return scored
+
+
 def score_with_saved_model(
     spark: SparkSession,
     data_dir: str,
@@ -178,10 +207,10 @@ def _finish_forecasts(
     return checkpoint(scored.selectExpr("row_id", "horizon", "fold", f"{FINISH.time} y_true", "prediction y_pred"))
 
 
-def _for_training(rows: DataFrame, horizons: Sequence[int]) -> DataFrame:
+def _for_training(rows: DataFrame, horizons: Sequence[int], *also: str) -> DataFrame:
     """Fitting makes many passes, so the joined and filtered rows are kept, with only the columns it may use."""
     inputs = (*CATEGORY_COLUMNS, *WEATHER_COLUMNS, *columns_known_after(max(horizons)))
-    return checkpoint(rows.selectExpr("row_id", "race_state", FINISH.time, *inputs))
+    return checkpoint(rows.selectExpr("row_id", "race_state", FINISH.time, *inputs, *also))
 
 
 def _save_and_score(models: Sequence[Forecast], name: str, rows: DataFrame, output: Output) -> DataFrame:

@@ -30,6 +30,8 @@ from tests.support.compare import assert_same_rows, run_sql
         (reports.weather_effects, 12),
         (training.train_dropout_classifier, 0),
         (training.score_with_saved_model, 0),
+        (training.cross_validate_by_race, 0),
+        (reports.runner_standings_by_split, 0),
         (training.train_network_with_history, 0),
         (jobs.stream_dnf_shares, 0),
     ],
