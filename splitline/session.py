@@ -17,7 +17,10 @@ _STARTUP_SETTINGS = {
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Remove a query's shuffle files when it ends. Spark would otherwise keep them until a garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SQL_DEFAULTS = {
+    **RELEASE_SHUFFLES,
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -34,13 +37,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or get a session. The SQL defaults give way to ``settings`` and to those of ``spark-submit``."""
     builder = SparkSession.builder.appName("splitline").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    chosen = spark.conf.getAll
-    for name, value in _SQL_DEFAULTS.items():
-        if name not in chosen:
-            spark.conf.set(name, value)
+    set_defaults(spark, _SQL_DEFAULTS)
     return spark
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the SQL settings for which the session has no value of its own."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that the tail of one doesn't idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
