@@ -1,25 +1,26 @@
 """The intermediate tables of an operator that takes several steps."""
 
 import itertools
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from splitline.operators.hints import hinted_by_size
+from splitline.session import RELEASE_SHUFFLES, set_defaults
 from splitline.sources.scratch import new_run_folder, staged
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 class Workspace:
     """A new folder within the cluster's shared one, removed again when the ``with`` block ends.
 
     Every step is written there, so losing an executor repeats only tasks of the running step.
     What is to outlive the block must go through `result`.
+
+    Nothing reads a written step's shuffle files again. So a session that was built elsewhere, and hasn't chosen
+    otherwise, gets `build_session`'s setting for releasing them, once and for good.
     """
 
     def __init__(self, spark: SparkSession):
+        set_defaults(spark, RELEASE_SHUFFLES)
         self._spark = spark
         self._folder = new_run_folder(spark)
         self._steps = itertools.count(1)
@@ -32,23 +33,11 @@ class Workspace:
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        with self._releasing_shuffles():
-            return staged(rows, f"{self._folder}/step-{next(self._steps)}")
+        return staged(rows, f"{self._folder}/step-{next(self._steps)}")
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """Stage one side of a join. It is broadcast if it proves small; if not, Spark can split hot keys."""
         return hinted_by_size(self.stage(rows))
 
     def result(self, rows: DataFrame) -> DataFrame:
-        with self._releasing_shuffles():
-            return staged(rows)
-
-    @contextmanager
-    def _releasing_shuffles(self) -> Iterator[None]:
-        """Nothing reads a written step's shuffle files, but Spark would keep them until a garbage collection."""
-        before = self._spark.conf.get(_RELEASE_SHUFFLES)
-        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
-        try:
-            yield
-        finally:
-            self._spark.conf.set(_RELEASE_SHUFFLES, before)
+        return staged(rows)
