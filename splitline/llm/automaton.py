@@ -22,7 +22,7 @@ _REPEATS = {"*": "{0,}", "+": "{1,}", "?": "{0,1}"}
 
 
 class Automaton(NamedTuple):
-    """Transition arrays. State 0 is the start, and bit i of ``accepts`` stands for pattern i."""
+    """Transition arrays. State 0 is the start, and ``accepts`` has a row per state and a column per pattern."""
 
     byte_class: np.ndarray
     transitions: np.ndarray
@@ -58,7 +58,7 @@ class Matcher:
     def __init__(self, pattern: str):
         automaton = compile_patterns([pattern])
         self._next = automaton.transitions[:, automaton.byte_class].tolist()
-        self._accepts = automaton.accepts.tolist()
+        self._accepts = automaton.accepts[:, 0].tolist()
         self._dead = self._next[0][SEPARATOR[0]]
 
     def ends(self, text: bytes, start: int) -> Iterator[int]:
@@ -72,8 +72,6 @@ class Matcher:
 
 def compile_patterns(patterns: Sequence[str], anywhere: bool = False, backwards: bool = False) -> Automaton:
     """One automaton for all patterns. It lets matches begin ``anywhere``, or reads them ``backwards``, if asked to."""
-    if len(patterns) > 64:
-        raise ValueError("one automaton tells at most 64 patterns apart")
     graph = _PositionGraph(backwards)
     wholes = [graph.add(pattern) for pattern in patterns]
     classes = {positions: number for number, positions in enumerate(dict.fromkeys(graph.matching))}
@@ -81,19 +79,25 @@ def compile_patterns(patterns: Sequence[str], anywhere: bool = False, backwards:
     follow = [*graph.follow, reduce(or_, (whole.first for whole in wholes), 0)]
     finals = [whole.last | beginning * whole.may_be_empty for whole in wholes]
 
+    # Most positions are followed by their neighbour alone, and one shift moves all of these.
+    def neighbours(positions: int) -> int:
+        return positions >> 1 if backwards else positions << 1
+
+    in_line = sum(1 << position for position, following in enumerate(follow) if following == neighbours(1 << position))
+
     # Subset construction: a state is the set of positions that the last byte may have matched.
     subsets, numbers, transitions = [beginning], {beginning: 0}, []
     for subset in subsets:
-        reachable = reduce(or_, (follow[position] for position in _members(subset)), 0)
+        reachable = reduce(or_, (follow[each] for each in _members(subset & ~in_line)), neighbours(subset & in_line))
         successors = [reachable & positions | beginning * anywhere for positions in classes]
         for successor in successors:
             if successor not in numbers:
                 numbers[successor] = len(subsets)
                 subsets.append(successor)
         transitions.append([numbers[successor] for successor in successors])
-    accepts = [sum(1 << number for number, final in enumerate(finals) if subset & final) for subset in subsets]
+    accepts = [[bool(subset & final) for final in finals] for subset in subsets]
     byte_class = np.array([classes[positions] for positions in graph.matching], np.uint8)
-    return Automaton(byte_class, *_minimised(np.array(transitions), np.array(accepts, np.uint64)))
+    return Automaton(byte_class, *_minimised(np.array(transitions), np.array(accepts, bool)))
 
 
 def _minimised(transitions: np.ndarray, accepts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

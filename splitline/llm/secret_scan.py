@@ -50,6 +50,9 @@ def find_secrets(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
 
     Each rule's matches are leftmost, longest and apart from each other; those that are too short are then
     dropped. Secrets of different rules may overlap. They are ordered by start, and then like the rules.
+
+    There may be any number of rules. A text of any length is scanned whole and on its own, so repeated rows
+    get the same secrets, and no other column or row plays a part.
     """
     return per_slice(_Scanner(rules).scan, "array<struct<kind: string, start: long, end: long>>", 2 << 20)(utf8(text))
 
@@ -66,12 +69,12 @@ class _Scanner:
     def scan(self, texts: pa.Array) -> pa.Array:
         data, offsets = joined(texts.to_pylist(), SEPARATOR)
         states = self._combined.states(data[::-1])[::-1]
-        places = np.flatnonzero((self._combined.accepts > 0)[states])
-        rules_at, content = self._combined.accepts[states[places]], data.tobytes()
+        places = np.flatnonzero(self._combined.accepts.any(axis=1)[states])
+        accepting, content = states[places], data.tobytes()
         found = sorted(
             (start, number, end)
-            for number in range(len(self._rules))
-            for start, end in self._secrets(content, places[rules_at >> number & 1 > 0], *self._matchers[number])
+            for number, accepts in enumerate(self._combined.accepts.T)
+            for start, end in self._secrets(content, places[accepts[accepting]], *self._matchers[number])
         )
         starts, numbers, ends = np.array(found, np.int64).reshape(-1, 3).T
 

@@ -75,7 +75,20 @@ def test_random_patterns_accept_what_regular_expressions_do(rng):
             ends = [end for end in range(len(text) + 1) if re.fullmatch(pattern, text[:end])]
             assert list(Matcher(pattern).ends(text.encode(), 0)) == ends
             begins = [bool(re.match(pattern, text[at:])) for at in range(len(text))]
-            assert [rules >> number & 1 for rules in beginning] == begins
+            assert [rules[number] for rules in beginning] == begins
+
+
+def test_two_hundred_rules_scan_in_one_pass_like_regular_expressions(spark, rng):
+    bodies = ["[A-Za-z0-9]+", "[0-9a-f]{16}", r"[\w-]{10,}", "[A-Z]{4,9}"]
+    prefixes = ["".join(rng.choices("abcdxyz", k=rng.randint(2, 5))) + rng.choice("_-") for _ in range(200)]
+    rules = [Rule(f"rule {n}", prefix + bodies[n % len(bodies)]) for n, prefix in enumerate(prefixes)]
+    pieces = [*prefixes, *["0a1b2c3d", "ABCDE", "é", " "] * 100]
+    texts = ["".join(rng.choices(pieces, k=300)) for _ in range(60)]
+    found = dict(documents(spark, list(enumerate(texts))).select("doc_id", find_secrets("text", rules)).collect())
+    for doc_id, text in enumerate(texts):
+        spans = ((m.start(), n, m.end()) for n, rule in enumerate(rules) for m in re.finditer(rule.pattern, text, re.A))
+        assert found[doc_id] == [(f"rule {n}", start, end) for start, n, end in sorted(spans)]
+    assert len({span.kind for spans in found.values() for span in spans}) > 150
 
 
 def test_automata_are_minimal():
