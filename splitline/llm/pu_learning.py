@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from splitline.functions.sql_text import sql_double
 from splitline.tasks import as_matrix, sum_over_tasks
 
-_MAX_PASSES = 40
+_MAX_PASSES = 300
 _TOLERANCE = 1e-6
 _SCORE_BINS = 1000
 
@@ -51,7 +51,7 @@ def estimate_prior(rows: DataFrame, n_features: int, penalty: float) -> float:
     with the least upper confidence bound of that ratio is taken.
     """
 
-    def confusion(losses: Losses, ridge: Expansion) -> Expansion:
+    def confusion(losses: Losses, ridge: Expansion, _: np.ndarray) -> Expansion:
         return _sum((0.5, losses.positive_as_positive), (0.5, losses.unlabelled_as_negative), (1, ridge))
 
     weights = _minimise(rows, np.zeros(n_features), confusion, penalty)
@@ -64,14 +64,16 @@ def estimate_prior(rows: DataFrame, n_features: int, penalty: float) -> float:
     return float(np.clip(unlabelled[best] / positive[best], 0.01, 0.99))
 
 
-def fit(rows: DataFrame, n_features: int, prior: float, penalty: float) -> np.ndarray:
+def fit(rows: DataFrame, n_features: int, prior: float, penalty: float, presumed: np.ndarray | float = 0) -> np.ndarray:
     """The weights with the least non-negative risk (Kiryo et al., 2017).
 
     The risk on negatives is estimated without bias as that of the unlabelled rows less the positives' part
-    in it, and counts as zero where that estimate falls below zero.
+    in it, and counts as zero where that estimate falls below zero. The penalty draws the weights towards
+    those ``presumed``, and one that is presumed negative can't rise above zero. Raises an `ArithmeticError` if
+    they don't settle.
     """
 
-    def risk(losses: Losses, ridge: Expansion) -> Expansion:
+    def risk(losses: Losses, ridge: Expansion, room: np.ndarray) -> Expansion:
         on_positives = _sum((prior, losses.positive_as_positive), (1, ridge))
         on_negatives = _sum((1, losses.unlabelled_as_negative), (-prior, losses.positive_as_negative))
 
@@ -80,41 +82,66 @@ def fit(rows: DataFrame, n_features: int, prior: float, penalty: float) -> np.nd
         low, high = 0.0, 1.0
         for _ in range(30):
             blend = _sum((1, on_positives), (middle := (low + high) / 2, on_negatives))
-            stays_above_zero = on_negatives.value + on_negatives.gradient @ _newton_step(blend) > 0
+            stays_above_zero = on_negatives.value + on_negatives.gradient @ _newton_step(blend, room) > 0
             low, high = (middle, high) if stays_above_zero else (low, middle)
         return blend._replace(value=on_positives.value + max(on_negatives.value, 0))
 
-    start = np.zeros(n_features)
+    start = np.zeros(n_features) + presumed
     start[0] = math.log(prior / (1 - prior))
-    return _minimise(rows, start, risk, penalty)
+    return _minimise(rows, start, risk, penalty, presumed)
 
 
 def _sum(*terms: tuple[float, Expansion]) -> Expansion:
     return Expansion(*(sum(factor * term[part] for factor, term in terms) for part in range(3)))
 
 
-def _newton_step(at: Expansion) -> np.ndarray:
-    return -np.linalg.solve(at.hessian, at.gradient)
+def _newton_step(at: Expansion, room: np.ndarray) -> np.ndarray:
+    """The step to the least value of the expansion that raises no weight by more than its ``room``.
+
+    A weight that meets its limit on the way is held there, and released if the others then pull it back.
+    """
+    step, is_held = np.zeros(len(room)), np.zeros(len(room), bool)
+    for _ in range(10 * len(room)):
+        free, move = np.flatnonzero(~is_held), np.zeros(len(room))
+        move[free] = -np.linalg.solve(at.hessian[np.ix_(free, free)], (at.gradient + at.hessian @ step)[free])
+        shares = np.divide(room - step, move, out=np.full(len(room), np.inf), where=move > 0)
+        step += min(shares.min(), 1) * move
+        pulls = (at.gradient + at.hessian @ step) * is_held
+        if shares.min() < 1:
+            is_held[shares.argmin()] = True
+        elif pulls.max() > _TOLERANCE**2:
+            is_held[pulls.argmax()] = False
+        else:
+            break
+    return step
 
 
 def _minimise(
-    rows: DataFrame, weights: np.ndarray, objective: Callable[[Losses, Expansion], Expansion], penalty: float
+    rows: DataFrame,
+    weights: np.ndarray,
+    objective: Callable[[Losses, Expansion, np.ndarray], Expansion],
+    penalty: float,
+    presumed: np.ndarray | float = 0,
 ) -> np.ndarray:
+    ceiling = np.where(np.less(presumed, 0), 0, np.inf)
+
     def evaluate(at: np.ndarray) -> Expansion:
-        return objective(_losses(rows, at), Expansion(penalty * at @ at / 2, penalty * at, penalty * np.eye(len(at))))
+        off = at - presumed
+        ridge = Expansion(penalty * off @ off / 2, penalty * off, penalty * np.eye(len(at)))
+        return objective(_losses(rows, at), ridge, ceiling - at)
 
     best = evaluate(weights)
-    step = _newton_step(best)
+    step = _newton_step(best, ceiling - weights)
     for _ in range(_MAX_PASSES):
         trial = evaluate(weights + step)
         gain = best.value - trial.value
         if gain > 0:
-            weights, best, step = weights + step, trial, _newton_step(trial)
+            weights, best, step = weights + step, trial, _newton_step(trial, ceiling - weights - step)
         else:
             step = step / 4
         if abs(gain) < _TOLERANCE:
-            break
-    return weights
+            return weights
+    raise ArithmeticError(f"the classifier did not settle in {_MAX_PASSES} passes")
 
 
 def _losses(rows: DataFrame, weights: np.ndarray) -> Losses:

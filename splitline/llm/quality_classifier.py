@@ -1,35 +1,29 @@
 """Scoring quality from trusted documents and unlabelled text, with no example of bad text.
 
-Each text is described by shares of kinds of characters, words and lines. The model sees how far each
-share lies above or below what is usual for trusted documents, and learns which departures matter.
+Each text is described by its `text_features`. The model sees how far each measure lies above or below what is
+usual for trusted documents. It starts out distrusting every such departure, and learns which of them matter.
 """
 
-import string
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitline.functions.sql_text import array_of, sql_double
-from splitline.llm import pu_learning
-from splitline.llm.batches import distinct, joined, per_slice
+from splitline.llm import pu_learning, text_features
+from splitline.llm.batches import per_slice
 from splitline.llm.corpus import utf8
-from splitline.llm.hashing import NOT_BLANK, window_hashes, word_hashes
+from splitline.llm.text_features import N_MEASURES, N_OF_FORM
 from splitline.llm.workspace import Workspace
-from splitline.tasks import as_lists
-
-_CHARACTER_KINDS = (string.ascii_uppercase, string.digits, "\n", ".", ",;:", "!?", "#*$%&", "|", "<>{}[]=\\/_^~@")
-# Kind 0 is everything else, which is mostly small letters and blanks.
-_KIND_OF_BYTE = np.array(
-    [next((n for n, kind in enumerate(_CHARACTER_KINDS, 1) if chr(byte) in kind), 0) for byte in range(256)]
-)
-_WORD_LENGTH_EDGES = (2, 4, 7, 11, 21)
-_N_SHARES = len(_CHARACTER_KINDS) + len(_WORD_LENGTH_EDGES) + 5
-_N_FEATURES = 1 + 2 * _N_SHARES
-# The least spread of a share's square root, for those that hardly ever differ among trusted documents.
+from splitline.tasks import as_lists, as_matrix
+
+# The least spread of a measure, for those that hardly ever differ among trusted documents.
 _LEAST_SPREAD = 0.01
+# The weight of a departure of which the corpus has no example. A few of them together reject a text.
+_DISTRUST = -3.0
 
 
 def score_quality(
@@ -37,68 +31,69 @@ def score_quality(
     trusted: DataFrame,
     learn_from: Column | None = None,
     prior: float | None = None,
-    penalty: float = 1e-4,
+    penalty: float = 1e-3,
 ) -> DataFrame:
     """For every row: doc_id, ``score`` from 0 to 1 that it is like the trusted ones, and the ``prior`` used.
 
     ``trusted`` lists the doc_id of good documents. All rows that meet ``learn_from`` serve as unlabelled
     text, the trusted among them as positives too, and repeated rows count again. ``prior`` is the share of
-    good documents among them; it is estimated unless given. A null text is scored as an empty one. With no
-    trusted row to learn from, every score is the prior, or one half.
+    good documents among them; it is estimated unless given. With no trusted row to learn from, every score
+    is the prior, or one half.
+
+    A score depends on the whole text, of any length, and on no other column. A null text is scored as an empty
+    one, which has no familiar word and so scores low. An empty table gives no rows.
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
     is_unlabelled = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
-    shares = per_slice(_root_shares, "array<double>")(utf8("text"))
     with Workspace(docs.sparkSession) as work:
-        rows = work.stage(
-            docs.select("doc_id", shares.alias("shares"), is_unlabelled.alias("is_unlabelled"))
-            .join(trusted.select("doc_id", F.lit(True).alias("is_positive")).distinct(), "doc_id", "left")
+        rows = (
+            docs.select("doc_id", "text", is_unlabelled.alias("is_unlabelled"))
+            .join(work.lookup(trusted.select("doc_id", F.lit(True).alias("is_positive")).distinct()), "doc_id", "left")
             .withColumn("is_positive", F.col("is_positive").isNotNull() & F.col("is_unlabelled"))
         )
-        each_share = [F.col("shares")[place] for place in range(_N_SHARES)]
-        usual = rows.where("is_positive").agg(*(F.array(*map(of, each_share)) for of in (F.avg, F.stddev_pop)))
+        counts = docs.sparkSession.sparkContext.broadcast(text_features.count_grams(rows.where("is_positive")))
+        measure = per_slice(partial(_measures, counts=counts), "struct<scored: array<double>, left_out: array<double>>")
+        rows = work.stage(rows.withColumn("text", measure(utf8("text"))))
+
+        # While learning, a trusted text must not find its wording familiar only because it was counted itself.
+        learned = F.when(F.col("is_positive"), F.col("text.left_out")).otherwise(F.col("text.scored"))
+        each_measure = [learned[place] for place in range(N_MEASURES)]
+        usual = rows.where("is_positive").agg(*(F.array(*map(of, each_measure)) for of in (F.avg, F.stddev_pop)))
         means, spreads = usual.first()
         if means[0] is None:
             guess = F.lit(prior or 0.5)
             return docs.select("doc_id", guess.alias("score"), guess.alias("prior"))
 
-        described = work.stage(rows.withColumn("features", _departures(means, spreads)).drop("shares"))
-        training = described.where("is_unlabelled").drop("doc_id")
-        prior = prior or pu_learning.estimate_prior(training, _N_FEATURES, penalty)
-        score = pu_learning.probability(pu_learning.fit(training, _N_FEATURES, prior, penalty))
-        return work.result(described.select("doc_id", score.alias("score"), F.lit(prior).alias("prior")))
+        def features(measures: pa.Array) -> pa.Array:
+            return as_lists(_departures(as_matrix(measures), means, spreads))
+
+        described = F.arrow_udf(features, "array<double>")(learned).alias("features")
+        training = work.stage(rows.where("is_unlabelled").select("is_positive", "is_unlabelled", described))
+        presumed = np.r_[0, np.full(N_OF_FORM + N_MEASURES, _DISTRUST)]
+        prior = prior or pu_learning.estimate_prior(training, len(presumed), penalty)
+        weights = pu_learning.fit(training, len(presumed), prior, penalty, presumed)
 
+        def score(measures: pa.Array) -> pa.Array:
+            margins = (_departures(as_matrix(measures), means, spreads) * weights).sum(axis=1)
+            return pa.array(np.exp(-np.logaddexp(0, -margins)))
 
-def _departures(means: Sequence[float], spreads: Sequence[float]) -> Column:
-    """A constant, and per share and direction a value that is 0 within three spreads of the mean and tends to 1."""
-    standardised = [
-        f"(shares[{place}] - {sql_double(mean)}) / {sql_double(max(spread, _LEAST_SPREAD))}"
-        for place, (mean, spread) in enumerate(zip(means, spreads))
-    ]
-    return array_of(["1D", *(f"tanh(greatest({sign}{z} - 3, 0) / 4)" for z in standardised for sign in "+-")])
+        scored = F.arrow_udf(score, "double")("text.scored").alias("score")
+        return work.result(rows.select("doc_id", scored, F.lit(prior).alias("prior")))
 
 
-def _root_shares(column: pa.Array) -> pa.Array:
-    """Square roots, because they vary about as much for rare things as for common ones."""
+def _measures(column: pa.Array, counts: Broadcast) -> pa.Array:
     texts = column.to_pylist()
-    data, offsets = joined(texts, b" ")
-    owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    edges = np.flatnonzero(np.diff(NOT_BLANK[data], prepend=False))
-    word_kinds = np.digitize(edges[1::2] - edges[::2], _WORD_LENGTH_EDGES)
-
-    def shares(owner: np.ndarray, kind: np.ndarray, n_kinds: int) -> np.ndarray:
-        counts = np.bincount(owner * n_kinds + kind, minlength=len(texts) * n_kinds).reshape(-1, n_kinds)
-        return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-
-    words = word_hashes(texts)
-    windows = (window_hashes(own, 3) for own in words)
-    lines = (list(filter(bytes.strip, text.split(b"\n"))) for text in texts)
-    columns = [
-        shares(owners, _KIND_OF_BYTE[data], len(_CHARACTER_KINDS) + 1),
-        shares(owners[edges[::2]], word_kinds, len(_WORD_LENGTH_EDGES) + 1),
-        [np.count_nonzero(own[1:] == own[:-1]) / max(len(own), 1) for own in words],
-        [(len(own) - len(distinct(own))) / max(len(own), 1) for own in windows],
-        [(len(own) - len(set(own))) / max(len(own), 1) for own in lines],
-    ]
-    return as_lists(np.sqrt(np.column_stack(columns)))
+    form = text_features.form(texts)
+    views = [as_lists(np.hstack([form, own])) for own in text_features.wording(texts, counts.value)]
+    return pa.StructArray.from_arrays(views, ["scored", "left_out"])
+
+
+def _departures(measures: np.ndarray, means: Sequence[float], spreads: Sequence[float]) -> np.ndarray:
+    """A constant, and per direction and measure a value that is near 0 within three spreads and then grows slowly.
+
+    Wording can't be too familiar, so only the measures of form also count upwards.
+    """
+    standardised = (measures - means) / np.maximum(spreads, _LEAST_SPREAD)
+    beyond = np.logaddexp(0, 2 * (np.hstack([standardised[:, :N_OF_FORM], -standardised]) - 3)) / 2
+    return np.column_stack([np.ones(len(measures)), np.log1p(beyond / 4)])

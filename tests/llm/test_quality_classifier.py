@@ -1,8 +1,11 @@
+import re
+import string
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from splitline.llm import jobs, pu_learning
 from splitline.llm.quality_classifier import score_quality
@@ -58,6 +61,71 @@ def test_the_risk_on_negatives_is_not_driven_below_zero(spark):
     assert losses[~is_positive].mean() - 0.5 * losses[is_positive].mean() > -5
 
 
+def descended(gradient, n_weights):
+    """Plain gradient descent with shrinking steps, which also copes with the kink of the non-negative risk."""
+    weights = np.zeros(n_weights)
+    for step in range(20_000):
+        weights -= gradient(weights) * 300 / (300 + step)
+    return weights
+
+
+def test_prior_risk_and_scores_match_an_independent_fit(spark):
+    random, penalty = np.random.default_rng(5), 1e-2
+    is_good, is_positive = np.r_[np.ones(300, bool), random.random(900) < 0.6], np.arange(1200) < 300
+    features = random.normal(size=(1200, 2)) + np.where(is_good, 1.5, -1.5)[:, None] * [1, 0.5]
+    x = np.insert(features, 0, 1, axis=1)
+
+    def loss(weights, among, sign):
+        margins = sign * x[among] @ weights
+        return np.logaddexp(0, margins).mean(), sign * x[among].T @ (1 / (1 + np.exp(-margins))) / among.sum()
+
+    def risk(weights, prior):
+        on_positives, as_negative = loss(weights, is_positive, -1), loss(weights, is_positive, 1)
+        on_negatives = [of_all - prior * own for of_all, own in zip(loss(weights, ~is_positive, 1), as_negative)]
+        ridge = penalty * weights @ weights / 2, penalty * weights
+        return [prior * a + (on_negatives[0] > 0) * b + c for a, b, c in zip(on_positives, on_negatives, ridge)]
+
+    apart = x @ descended(lambda w: (loss(w, is_positive, -1)[1] + loss(w, ~is_positive, 1)[1]) / 2 + penalty * w, 3)
+    tops = [(np.mean(apart[~is_positive] >= cut), np.mean(apart[is_positive] >= cut)) for cut in apart[is_positive]]
+    margin = np.sqrt(np.log(40) / 600) + np.sqrt(np.log(40) / 1800)
+    unlabelled, positive = min(tops, key=lambda top: (top[0] + margin) / top[1])
+
+    rows = training_rows(spark, features, is_positive)
+    assert pu_learning.estimate_prior(rows, 3, penalty) == pytest.approx(unlabelled / positive, abs=0.005)
+    # With a prior that is too high, the risk on negatives would fall below zero.
+    for prior in (0.55, 0.75):
+        found, plain = pu_learning.fit(rows, 3, prior, penalty), descended(lambda w: risk(w, prior)[1], 3)
+        assert risk(found, prior)[0] == pytest.approx(risk(plain, prior)[0], abs=2e-4)
+        scores = sorted(score for (score,) in rows.select(pu_learning.probability(found)).collect())
+        np.testing.assert_allclose(scores, np.sort(1 / (1 + np.exp(-x @ plain))), atol=0.01)
+
+
+def test_a_fit_that_does_not_settle_raises(spark, monkeypatch):
+    monkeypatch.setattr(pu_learning, "_MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        pu_learning.fit(training_rows(spark, np.arange(20.0)[:, None], np.arange(20) < 5), 2, 0.3, 1e-4)
+
+
+def test_scores_fall_as_more_of_a_texts_words_are_scrambled(spark, rng, sample_dir):
+    def scrambled(text, share):
+        """Deliberately corrupted text that keeps its form: so many of its words get random letters."""
+
+        def random_letters(word):
+            return "".join(rng.choices(string.ascii_lowercase, k=len(word[0]))) if rng.random() < share else word[0]
+
+        return re.sub("[a-z]+", random_letters, text)
+
+    texts = {row["doc_id"]: row["text"] for row in stored(sample_dir, "documents")}
+    good = [label["doc_id"] for label in stored(sample_dir, "labels") if label["quality"]]
+    unseen = [scrambled(texts[n], share) for share in (0, 0.25, 1) for n in good[:50]] + ["", None]
+    rows = [*((n, text) for n, text in texts.items() if n not in good[:50]), *enumerate(unseen, -len(unseen))]
+    found = score_quality(documents(spark, rows), table(spark, "labels", list(zip(good[50:]))), F.col("doc_id") >= 0)
+    *scores, empty, null = [row.score for row in found.where("doc_id < 0").orderBy("doc_id").collect()]
+    intact, spotted, gibberish = np.reshape(scores, (3, -1))
+    assert np.mean(intact >= 0.3) >= 0.95 and gibberish.max() < 0.3 and empty == null < 0.3
+    assert np.mean(intact > spotted) >= 0.9 and (spotted > gibberish).all() and len(set(intact)) >= 45
+
+
 def test_odd_rows_get_scores(spark, rng):
     rows = [*enumerate([*(prose(rng, 50) for _ in range(30)), *ODD_TEXTS, prose(rng, 80_000)]), (None, "a"), (3, "b")]
     docs, trusted = documents(spark, rows), table(spark, "labels", [(n // 2,) for n in range(40)] + [(None,), (999,)])
