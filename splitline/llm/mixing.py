@@ -5,6 +5,7 @@ rest is drawn with inclusion probabilities that rise with a document's size, and
 probability reaches one is certain too. The others are ranked by random odds over inclusion odds, and a
 fixed number with the least ranks is taken (Rosén, "On sampling with probability proportional to size",
 1997). That number is fixed for each octave of sizes, so that it also settles the words that are drawn.
+Octaves are planned from long texts to short ones, each for what the longer ones have left to be taken.
 """
 
 from collections.abc import Sequence
@@ -20,13 +21,17 @@ from splitline.operators.hints import hinted_by_size
 from splitline.operators.ranking import running_totals, with_places
 from splitline.sources.scratch import staged
 
+# An octave with no more documents than this is planned from their random numbers, and so to the word.
+_FEW_DOCUMENTS = 256
+
 
 class Mixer:
     """Mixes the rows of ``docs`` by their ``source``; null is a source like any other.
 
     A document's size is its number of words, and one without words is never taken. Its random number
     comes from its id, its text and the seed, so reruns agree however the rows are partitioned. Rows that
-    are equal in id, text and source all count, and are taken or left together.
+    are equal in id, text and source all count, and are taken or left together. A text of any length is
+    taken whole or not at all, further columns play no part, and an empty table gives an empty mix.
     """
 
     def __init__(self, docs: DataFrame, seed: int = 0):
@@ -52,10 +57,10 @@ class Mixer:
         with Workspace(self._docs.sparkSession) as work:
             sizes = work.stage(self._sized.groupBy("source", "size").agg(F.count("*").alias("n_docs")))
             targets = work.lookup(_targets(sizes, weights, budget, max_copies, work))
-            aimed = _by_source(sizes, targets)
-            added = "certain long, inclusion double, octave long, n_drawn long"
+            aimed = _by_source(self._with_few_draws(sizes, work), targets)
+            schema = f"{aimed.drop('draw').schema.toDDL()}, certain long, inclusion double, n_drawn long"
             allocated = aimed.groupBy("source_no").applyInPandas(
-                lambda source: _allocate(source, size_exponent), f"{aimed.schema.toDDL()}, {added}"
+                lambda source: _allocate(source, max_copies, size_exponent), schema
             )
             allocated = work.lookup(allocated)
 
@@ -68,10 +73,14 @@ class Mixer:
             return hinted_by_size(work.result(plan.select(*columns)))
 
     def decisions(self, plan: DataFrame) -> DataFrame:
-        """For every row: doc_id, size, source_size, target, taken (words, repeats counted), copies and source."""
+        """For every row: doc_id, size, source_size, target, taken (words, repeats counted), copies and source.
+
+        ``inclusion`` is its probability of one copy beyond the certain ones, and ``draw`` its random number.
+        """
         planned = _by_source(self._sized, plan, "size")
         taken = (_copies() * F.col("size")).alias("taken")
-        return planned.select("doc_id", "size", "source_size", "target", taken, _copies().alias("copies"), "source")
+        reasons = (_copies().alias("copies"), "source", "inclusion", "draw")
+        return planned.select("doc_id", "size", "source_size", "target", taken, *reasons)
 
     def documents(self, plan: DataFrame) -> DataFrame:
         """The rows with all their columns, each as often as it is taken."""
@@ -81,6 +90,15 @@ class Mixer:
         each_copy = F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))
         return planned.select("row", each_copy).select("row.*")
 
+    def _with_few_draws(self, sizes: DataFrame, work: Workspace) -> DataFrame:
+        """``n_docs`` per source, ``octave`` and size, and in octaves of few documents also per ``draw``."""
+        octave = F.length(F.bin("size")).cast("long")
+        octaves = sizes.groupBy("source", octave.alias("octave")).agg(F.sum("n_docs").alias("n_in_octave"))
+        few = work.lookup(octaves.where(F.col("n_in_octave") <= _FEW_DOCUMENTS))
+        draw = F.when(F.isnotnull("n_in_octave"), F.col("draw")).alias("draw")
+        rows = _by_source(self._sized.withColumn("octave", octave), few, "octave")
+        return rows.groupBy("source", "octave", "size", draw).agg(F.count("*").alias("n_docs"))
+
     def _size(self) -> Column:
         return F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long")
 
@@ -125,28 +143,43 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_copies: in
     return sources.select("source", "source_no", "source_size", target.alias("target"))
 
 
-def _allocate(source: pd.DataFrame, size_exponent: float) -> pd.DataFrame:
+def _allocate(source: pd.DataFrame, max_copies: int, size_exponent: float) -> pd.DataFrame:
     """Plans one source from its counts per size, of which there are no more than its longest document has words."""
-    source = source.sort_values("size", ascending=False, ignore_index=True)
-    size, n_docs = source["size"].to_numpy(), source["n_docs"].to_numpy()
-    has_words = size > 0
-    whole, rest = divmod(source["target"][0], max(source["source_size"][0], 1))
-
-    inclusion = np.zeros(len(source))
-    inclusion[has_words] = _capped_shares(size[has_words] ** float(size_exponent), (size * n_docs)[has_words], rest)
-    certain = has_words * int(whole) + (inclusion >= 1)
-    inclusion[inclusion >= 1] = 0
-
-    # From long to short documents, each octave makes up for the rounding of those before it.
-    octave, n_drawn, owed = np.frexp(size)[1].astype(np.int64), np.zeros(len(source), np.int64), 0.0
-    for each in np.unique(octave[inclusion > 0])[::-1]:
-        among = (octave == each) & (inclusion > 0)
-        expected = (n_docs * inclusion)[among]
-        mean_size = np.average(size[among], weights=expected)
-        owed += expected @ size[among]
-        n_drawn[among] = count = np.clip(round(owed / mean_size), 0, n_docs[among].sum())
-        owed -= count * mean_size
-    return source.assign(certain=certain, inclusion=inclusion, octave=octave, n_drawn=n_drawn)
+    source = source.sort_values(["size", "draw"], ascending=False, ignore_index=True)
+    size, n_docs, octave, draw = (source[name].to_numpy() for name in ("size", "n_docs", "octave", "draw"))
+    words, owed = size * n_docs, source["target"][0]
+    certain, inclusion, n_drawn = np.zeros_like(size), np.zeros(len(source)), np.zeros_like(size)
+
+    for each in np.unique(octave[size > 0])[::-1]:
+        left = (octave <= each) & (size > 0)
+        own, available = left & (octave == each), words[left].sum()
+        whole, rest = divmod(np.clip(owed, 0, max_copies * available), available)
+        inclusion[left] = _capped_shares(size[left] ** float(size_exponent), words[left], rest)
+        certain[own] = int(whole) + (inclusion[own] >= 1)
+        inclusion[inclusion >= 1] = 0
+        owed -= certain[own] @ words[own]
+
+        if (among := own & (inclusion > 0)).any():
+            counts, drawn = _sample_sizes(size[among], n_docs[among], inclusion[among], draw[among])
+            # The shorter texts must be able to supply the rest, if possible without losing a whole copy.
+            after, shorter = owed - drawn, available - words[own].sum()
+            limits = ((whole, whole + 1), (0, max_copies))
+            misses = [np.abs(after - np.clip(after, least * shorter, most * shorter)) for least, most in limits]
+            best = np.lexsort((np.abs(counts - n_docs[among] @ inclusion[among]), *misses))[0]
+            n_drawn[among], owed = counts[best], after[best]
+    planned = source.drop(columns="draw").assign(certain=certain, inclusion=inclusion, n_drawn=n_drawn)
+    return planned.drop_duplicates("size")
+
+
+def _sample_sizes(
+    size: np.ndarray, n_docs: np.ndarray, inclusion: np.ndarray, draw: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of documents that might be drawn from an octave, with their words: exact if the draws are known."""
+    if np.isnan(draw[0]):
+        counts = np.array([np.floor(n_docs @ inclusion), np.ceil(n_docs @ inclusion)], np.int64)
+        return counts, counts * np.average(size, weights=n_docs * inclusion)
+    order = np.argsort(draw / (1 - draw) / (inclusion / (1 - inclusion)))
+    return np.r_[0, np.cumsum(n_docs[order])], np.r_[0, np.cumsum((size * n_docs)[order])]
 
 
 def _capped_shares(measure: np.ndarray, words: np.ndarray, wanted: float) -> np.ndarray:

@@ -65,3 +65,30 @@ def test_samples_have_a_fixed_size_and_follow_the_probabilities(spark):
         assert sum(row.size == 8 for row in drawn) / 2000 == pytest.approx(0.191, abs=0.025)
         samples.append({row.doc_id for row in drawn})
     assert samples[0] != samples[1]
+
+
+def test_the_documents_are_those_of_a_plain_pareto_sampler(spark, rng):
+    rows = [(n, "w " * rng.randint(1, 63), None, "only") for n in range(3000)]
+    mixer, by_octave = Mixer(documents(spark, rows)), defaultdict(list)
+    for row in mixer.decisions(mixer.plan(mixer.cycling_weights([1]), 1.6, 2, size_exponent=1)).collect():
+        by_octave[row.size.bit_length()].append(row)
+    sizes = [len(text) // 2 for _, text, *_ in rows]
+    per_word = 0.6 * sum(sizes) / sum(size * size for size in sizes)
+    assert all(row.inclusion == pytest.approx(per_word * row.size) for row in by_octave[6])
+
+    def odds(probability):
+        return probability / (1 - probability)
+
+    for own in by_octave.values():
+        drawn = {row.doc_id for row in own if row.copies == 2}
+        in_order = sorted(own, key=lambda row: odds(row.draw) / odds(row.inclusion) if row.inclusion else 0)
+        assert drawn == {row.doc_id for row in in_order[: len(drawn)]} and all(row.copies for row in own)
+        assert abs(len(drawn) - sum(row.inclusion for row in own)) <= 1
+
+
+@pytest.mark.parametrize("target", [46_250, 29_000, 53_000])
+def test_short_texts_make_up_for_a_very_long_one(spark, target):
+    rows = [(n, "w " * size, None, "skewed") for n, size in enumerate([20_000, *[100] * 150])]
+    mixer = Mixer(documents(spark, rows))
+    found = mixer.decisions(mixer.plan(mixer.cycling_weights([1]), target / 35_000, 2)).collect()
+    assert abs(sum(row.taken for row in found) - target) <= 50 and max(row.copies for row in found) <= 2
