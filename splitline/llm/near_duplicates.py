@@ -12,11 +12,12 @@ levels, so Spark first deals the sets into small buckets, in steps that lose no
 3. Every shared shingle names a bucket, after the first set that has it. With shingles ordered from rare
    to common, two similar sets both have their first common one near the front. So a set enters only
    the buckets named there, and near copies meet in a few buckets instead of once per shingle.
-4. Large buckets are cut into tiles, and a task joins one tile or two at a time.
+4. Large buckets are cut into tiles, and a task joins one tile or two at a time. Small tiles come first and
+   connect the near copies. Only what they leave apart goes on into large ones, of which there are few to pair.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -43,15 +44,16 @@ _UNIT = ("bucket", "tile", "other_tile")
 
 @dataclass(frozen=True)
 class Similarity:
-    """When documents are linked, and how many sets and shingles a tile holds. Tiles don't change results."""
+    """When documents are linked, and how much a small and a large tile hold. Tiles don't change results."""
 
     shingle_words: int = 5
     percent: int = 80
     tile_sets: int = 128
     tile_shingles: int = 1 << 21
+    large_tile_sets: int = 8192
 
     def __post_init__(self):
-        if min(self.shingle_words, self.tile_sets, self.tile_shingles) < 1 or not 0 < self.percent <= 100:
+        if min(astuple(self)) < 1 or self.percent > 100:
             raise ValueError(f"not a usable similarity: {self}")
 
 
@@ -76,7 +78,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Sim
 def groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row, repeated ones too: doc_id, n_shingles and component_id, the least doc_id that links reach.
 
-    A null doc_id links like any other, and is the component_id only of a group that has no other.
+    A null doc_id links like any other, and is the component_id only of a group that has no other. Texts of any
+    length are shingled whole, further columns are ignored, and an empty table gives no rows.
     """
     with Workspace(docs.sparkSession) as work:
         rows = _Join(docs, similarity, work).rows_with_first()
@@ -117,13 +120,12 @@ class _Join:
             .agg(F.min("row_no").alias("set_no"), F.min(_precedence()).alias("first"))
         )
         self._shingled = work.stage(self._shingle(docs, work.lookup(self._sets_not_isolated())))
-        self._members = work.stage(self._in_tiles(work.stage(self._in_buckets())))
+        self._members = work.stage(self._in_buckets())
 
     def links(self) -> DataFrame:
         """All links between distinct sets."""
-        members = self._members.withColumn("group", F.col("set_no"))
-        units = _alone(members).unionByName(self._tile_pairs(members, members, F.col("tile") < F.col("other_tile")))
-        found = self._search(units, spanning=False)
+        members = self._in_tiles(self._members, self._similarity.large_tile_sets).withColumn("group", F.col("set_no"))
+        found = self._search(_alone(members).unionByName(self._tile_pairs(members, members)), spanning=False)
         return found.select(F.least("a", "b").alias("set_a"), F.greatest("a", "b").alias("set_b"), "overlap").distinct()
 
     def rows_with_first(self) -> DataFrame:
@@ -166,24 +168,25 @@ class _Join:
     def _can_reach(self, overlap: Column) -> Column:
         return 100 * overlap >= self._similarity.percent * F.col("size")
 
-    def _in_tiles(self, members: DataFrame) -> DataFrame:
+    def _in_tiles(self, members: DataFrame, n_sets: int, *apart_by: str) -> DataFrame:
         """Cut each bucket, in order of size, into tiles; ``is_split`` tells whether that may give several."""
         limit = self._similarity.tile_shingles
-        load = F.least(F.lit(limit), F.greatest("size", F.lit(limit // self._similarity.tile_sets)))
-        loaded = running_totals(members, ["bucket"], ["size", "set_no"], load=load)
+        load = F.least(F.lit(limit), F.greatest("size", F.lit(limit // n_sets)))
+        loaded = running_totals(members, ["bucket", *apart_by], ["size", "set_no"], load=load)
         tiled = loaded.withColumns({"tile": F.expr(f"(load - 1) div {limit}"), "is_split": F.col("load_total") > limit})
-        return tiled.drop("load", "load_total")
+        return self._work.stage(tiled.drop("load", "load_total"))
 
     def _components(self) -> DataFrame:
         """Join each tile on its own, together with its bucket's most typical set, which connects most of a bucket.
 
-        Only the sets that this leaves apart from the typical one are then compared with the other tiles.
+        Only the sets that this leaves apart from the typical one are then compared with each other and the rest.
         """
-        split = self._members.where("is_split")
+        members = self._in_tiles(self._members, self._similarity.tile_sets)
+        split = members.where("is_split")
         typical = F.max_by(F.struct("set_no", "reach"), F.struct(F.col("reach") / F.col("size"), -F.col("set_no")))
         centres = self._work.stage(split.groupBy("bucket").agg(typical.alias("set")).select("bucket", "set.*"))
         guests = split.select("bucket", "tile").distinct().join(centres, "bucket")
-        tiles = self._members.select(*guests.columns).unionByName(guests).withColumn("group", F.col("set_no"))
+        tiles = members.select(*guests.columns).unionByName(guests).withColumn("group", F.col("set_no"))
         known = components(self._search(_alone(tiles), spanning=True), self._work)
 
         grouped = _with_group(split, known)
@@ -191,11 +194,16 @@ class _Join:
         apart = self._work.stage(grouped.join(main, ["bucket", "group"], "left_anti"))
         if apart.isEmpty():
             return known
-        more = self._search(self._tile_pairs(self._work.stage(self._in_tiles(apart)), grouped), spanning=True)
+        rest = grouped.join(main, ["bucket", "group"], "left_semi").join(apart.select("bucket").distinct(), "bucket")
+        sides = apart.withColumn("is_apart", F.lit(True)).unionByName(rest.withColumn("is_apart", F.lit(False)))
+        # Numbered below zero, the tiles of the rest are paired with all tiles that are apart.
+        tiled = self._in_tiles(sides, self._similarity.large_tile_sets, "is_apart")
+        apart, both = tiled.where("is_apart"), tiled.withColumn("tile", F.expr("IF(is_apart, tile, -1 - tile)"))
+        more = self._search(_alone(apart).unionByName(self._tile_pairs(apart, both)), spanning=True)
         return known if more.isEmpty() else components(more.select("a", "b").union(known), self._work)
 
-    def _tile_pairs(self, left: DataFrame, right: DataFrame, wanted: Column | str = "true") -> DataFrame:
-        """Units of a left and a right tile. Pairs that their roots' sizes rule out are never shipped."""
+    def _tile_pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Units of a left tile and an earlier right one. Pairs that their roots' sizes rule out are never shipped."""
 
         def roots(members: DataFrame, prefix: str) -> DataFrame:
             summary = members.groupBy("bucket", "tile").agg(F.min("size"), F.max("reach"))
@@ -203,7 +211,7 @@ class _Join:
 
         percent = self._similarity.percent
         may_link = (100 + percent) * F.least("reach", "other_reach") >= percent * F.expr("least + other_least")
-        pairs = roots(left, "").join(roots(right, "other_"), "bucket").where(may_link).where(wanted)
+        pairs = roots(left, "").join(roots(right, "other_"), "bucket").where(may_link).where("other_tile < tile")
         pairs = self._work.lookup(pairs.select(*_UNIT))
         lefts = left.join(pairs, ["bucket", "tile"]).withColumn("is_right", F.lit(False))
         rights = right.withColumnRenamed("tile", "other_tile").join(pairs, ["bucket", "other_tile"])

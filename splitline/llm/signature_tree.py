@@ -1,16 +1,22 @@
-"""Signature trees: the Jaccard join of the few hundred sets that a task sees at a time.
+"""Signature trees: the Jaccard join of the bounded number of sets that a task sees at a time.
 
 A leaf is one set with a bitmap of its hashed tokens. An inner node holds the OR of its children's
 bitmaps and the range of their sizes, which bound the overlap of any two sets beneath two nodes.
+Leaves are ordered by size and then by content, so that the sets beneath a node have much in common.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
+from splitline.llm.batches import distinct
+
 BITS_PER_TOKEN = 16
+# Between nodes with no more leaves than this, the bound of each pair of leaves is cheaper than going further down.
+_FEW_LEAVES = 32
 
 
 class Member(NamedTuple):
@@ -38,10 +44,14 @@ class Node:
     children: tuple["Node", ...] = ()
     is_connected: bool = False
 
+    @cached_property
+    def leaves(self) -> list["Node"]:
+        return [leaf for child in self.children for leaf in child.leaves or [child]]
+
 
 def build_tree(members: Sequence[Member], n_bits: int) -> Node:
-    """A balanced tree whose leaves are in order of size."""
-    level = [_leaf(member, n_bits) for member in sorted(members, key=lambda member: len(member.tokens))]
+    """A balanced tree."""
+    level = sorted((_leaf(member, n_bits) for member in members), key=lambda leaf: (leaf.least, leaf.bitmap))
     while len(level) > 1:
         level = [_parent(*level[at : at + 2]) if at + 1 < len(level) else level[at] for at in range(0, len(level), 2)]
     return level[0]
@@ -68,6 +78,10 @@ class TreeJoin:
         """The links between two lists of sets, or within the first if there is no second."""
         sizes = [len(member.tokens) for member in (*left, *right)]
         n_bits = 1 << (BITS_PER_TOKEN * sum(sizes) // len(sizes)).bit_length()
+        # Sets that meet here often draw on a few tokens. Numbered anew, these give short bitmaps without collisions.
+        tokens = distinct(np.concatenate([member.tokens for member in (*left, *right)]))
+        if len(tokens) <= n_bits:
+            left, right = ([m._replace(tokens=tokens.searchsorted(m.tokens)) for m in side] for side in (left, right))
         tree = build_tree(left, n_bits)
         return self._across(tree, build_tree(right, n_bits)) if right else self._within(tree)
 
@@ -78,19 +92,35 @@ class TreeJoin:
             yield from self._across(*node.children)
 
     def _across(self, a: Node, b: Node) -> Iterator[Link]:
-        if self._spanning and self._group(a) == self._group(b) and self._is_connected(a) and self._is_connected(b):
-            return
-        if not self._suffices(most_overlap(a, b), a.least, b.least):
+        if self._are_connected(a, b) or not self._suffices(most_overlap(a, b), a.least, b.least):
             return
         if a.count < b.count:
             a, b = b, a
-        for child in a.children:
-            yield from self._across(child, b)
-        if not a.children:
+        if a.count > _FEW_LEAVES:
+            for child in a.children:
+                yield from self._across(child, b)
+        elif b.children:
+            for leaf in b.leaves:
+                yield from self._across(a, leaf)
+        else:
+            yield from self._to_leaves(b, a)
+
+    def _to_leaves(self, a: Node, node: Node) -> Iterator[Link]:
+        bitmap, hidden, size, percent = a.bitmap, a.hidden, a.least, self._percent
+        for b in node.leaves or [node]:
+            if (100 + percent) * ((bitmap & b.bitmap).bit_count() + hidden) < percent * (size + b.least):
+                continue
+            if self._are_connected(a, b) or not self._suffices(most_overlap(a, b), size, b.least):
+                continue
             overlap = len(np.intersect1d(a.first.tokens, b.first.tokens, assume_unique=True))
-            if self._suffices(overlap, a.least, b.least):
+            if self._suffices(overlap, size, b.least):
                 self._merged_into[self._group(a)] = self._group(b)
                 yield Link(a.first.set_no, b.first.set_no, overlap)
+                if self._are_connected(a, node):
+                    return
+
+    def _are_connected(self, a: Node, b: Node) -> bool:
+        return self._spanning and self._group(a) == self._group(b) and self._is_connected(a) and self._is_connected(b)
 
     def _suffices(self, overlap: int, size_a: int, size_b: int) -> bool:
         return 100 * overlap >= self._percent * max(size_a + size_b - overlap, size_a, size_b)
@@ -112,7 +142,7 @@ class TreeJoin:
 def _leaf(member: Member, n_bits: int) -> Node:
     bits = np.zeros(n_bits, bool)
     bits[member.tokens & (n_bits - 1)] = True
-    bitmap, size = int.from_bytes(np.packbits(bits)), len(member.tokens)
+    bitmap, size = int.from_bytes(np.packbits(bits, bitorder="little"), "little"), len(member.tokens)
     return Node(bitmap, size - bitmap.bit_count(), size, size, member.reach, 1, member, is_connected=True)
 
 

@@ -1,10 +1,11 @@
 from collections import defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from splitline.llm import jobs
+from splitline.llm import jobs, near_duplicates
 from splitline.llm.components import components
 from splitline.llm.hashing import word_hashes
 from splitline.llm.near_duplicates import Similarity, drop_near_duplicates, groups, similar_pairs
@@ -61,12 +62,12 @@ def test_groups_of_the_sample_match_brute_force(spark, sample_dir):
 
 
 def test_small_tiles_lose_no_link(spark, crowded_texts, nothing_is_small):
-    found = groups(documents(spark, list(crowded_texts.items())), Similarity(4, 85, tile_sets=4))
+    found = groups(documents(spark, list(crowded_texts.items())), Similarity(4, 85, tile_sets=4, large_tile_sets=6))
     assert sorted(map(tuple, found.collect())) == expected_groups(crowded_texts, 4, 85)
 
 
 def test_every_similar_pair_is_listed_once(spark, crowded_texts):
-    members, links = similar_pairs(documents(spark, list(crowded_texts.items())), Similarity(5, 80, tile_sets=16))
+    members, links = similar_pairs(documents(spark, list(crowded_texts.items())), Similarity(5, 80, large_tile_sets=16))
     docs_of = defaultdict(list)
     for row in members.where("set_no IS NOT NULL").collect():
         docs_of[row.set_no].append(row.doc_id)
@@ -76,6 +77,28 @@ def test_every_similar_pair_is_listed_once(spark, crowded_texts):
     assert sorted(map(tuple, links.collect())) == sorted((*pair, n) for pair, n in all_links(sets, 80).items())
 
 
+def test_pages_from_one_template_are_shipped_in_proportion_to_their_number(spark, rng):
+    def filled():
+        return " ".join(f"slot{at}value{rng.randrange(4)}" if at % 10 == 5 else f"word{at}" for at in range(200))
+
+    def grouped(texts):
+        with patch.object(near_duplicates._Join, "_search", autospec=True, side_effect=search) as spy:
+            n_shipped.append(0)
+            found = groups(documents(spark, list(enumerate(texts))), Similarity(4, 85)).collect()
+        assert spy.call_count == 2
+        return sorted(map(tuple, found))
+
+    def search(join, units, spanning, plain=near_duplicates._Join._search):
+        n_shipped[-1] += units.count()
+        return plain(join, units, spanning)
+
+    texts, n_shipped = [filled() for _ in range(990)], []
+    texts += [text.replace("slot45value", "slot45other") for text in texts[:10]]
+    assert grouped(texts) == expected_groups(dict(enumerate(texts)), 4, 85)
+    grouped([*texts, *(filled() for _ in range(1000))])
+    assert n_shipped[1] <= 2.5 * n_shipped[0] < 2.5 * 20 * len(texts)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark, rng):
     a, b, c = (prose(rng, 200) for _ in range(3))
     rows = [(5, a), (3, edited(rng, a, 1)), (None, a), (7, b), (7, b), (None, c), (8, None), (9, None), (3, "other")]
