@@ -1,6 +1,7 @@
 """Finding documents that hold most of a benchmark item, even in pieces and in another order.
 
-Words are runs of letters and digits in lower case, and a *seed* is ``min_tile`` words in a row. A tile
+Words are runs of letters and digits in lower case; in scripts that are written without spaces, each character
+is a word. A *seed* is ``min_tile`` words in a row, or the whole of an item that has fewer. A tile
 consists of seeds that document and item share. So one scan reduces each document to its *trace*, the places
 of seeds that the benchmark may have, and the texts are never shuffled. Traces and items are joined on
 seeds, and each pair that meets is tiled from the seeds that it shares. A page that quotes a whole benchmark
@@ -30,6 +31,7 @@ _FILTER_BITS_PER_SEED = 256
 _MAX_FILTER_BITS = 1 << 27
 _PROBE_SHIFTS = (0, 32)
 _GAP = 0
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
 _TILE = pa.struct(dict.fromkeys(("item_at", "doc_at", "length"), pa.int64()))
 
 
@@ -37,14 +39,16 @@ _TILE = pa.struct(dict.fromkeys(("item_at", "doc_at", "length"), pa.int64()))
 class Overlap:
     """An item has leaked if tiles of ``min_tile`` words or more cover ``percent`` of its words.
 
-    An item that is null or shorter than one tile never has.
+    An item that is shorter than one tile must appear whole. One with fewer than ``min_item_words``, such as a
+    null one, never has leaked; raise that to ignore items as common as "yes".
     """
 
     min_tile: int = 4
     percent: int = 50
+    min_item_words: int = 1
 
     def __post_init__(self):
-        if self.min_tile < 1 or not 0 < self.percent <= 100:
+        if min(self.min_tile, self.min_item_words) < 1 or not 0 < self.percent <= 100:
             raise ValueError(f"not a usable overlap: {self}")
 
 
@@ -62,7 +66,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     """For every row: doc_id, ``contaminated``, n_items, and item_id and coverage of the most covered leaked item.
 
     Ties go to the least item_id, and repeated benchmark rows count once. A clean document, as every null
-    or empty one is, has no item_id and a coverage of 0.
+    or empty one is, has no item_id and a coverage of 0. Texts of any length are searched whole, further columns
+    are ignored, and an empty benchmark leaves all documents clean.
     """
     with Workspace(docs.sparkSession) as work:
         per_text = _leaks(docs, benchmark, overlap, work).groupBy("key")
@@ -85,13 +90,15 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, work: Workspace) -> DataFrame:
-    text, width = F.make_valid_utf8(or_empty("text")).alias("text"), overlap.min_tile
+    text = F.make_valid_utf8(or_empty("text")).alias("text")
     items = benchmark.select(F.col("item_id").cast("long"), text).distinct()
-    items = items.mapInArrow(partial(_read_items, width=width), "item_id long, item array<long>, seeds array<long>")
-    items = work.stage(items.withColumn("item_no", F.monotonically_increasing_id()))
+    items = items.mapInArrow(partial(_read_items, overlap=overlap), "item_id long, item array<long>, seeds array<long>")
+    items = items.where(F.size("item") >= overlap.min_item_words).withColumn("item_no", F.monotonically_increasing_id())
+    items = work.stage(items)
     item_seeds = items.select("item_no", F.size("item").alias("n_words"), F.posexplode("seeds").alias("at", "seed"))
 
-    trace = partial(_trace, seed_filter=_seed_filter(item_seeds), width=width)
+    n_seeds, widths = item_seeds.agg(F.count("*"), F.collect_set(_width(overlap))).first()
+    trace = partial(_trace, seed_filter=_seed_filter(item_seeds, n_seeds), widths=sorted(widths) or [overlap.min_tile])
     traces = docs.select(content_key(utf8("text")).alias("key"), text)
     traces = traces.mapInArrow(trace, "key binary, seeds array<long>, places array<array<long>>")
     traces = work.stage(traces.dropDuplicates(["key"]))
@@ -121,7 +128,7 @@ def _telling_seeds(item_seeds: DataFrame, in_corpus: DataFrame, overlap: Overlap
     pair all the documents that have it with all the items that do.
     """
     seen = item_seeds.join(in_corpus, "seed")
-    covered = seen.withColumn("word", F.explode(F.sequence("at", F.col("at") + overlap.min_tile - 1)))
+    covered = seen.withColumn("word", F.explode(F.sequence("at", F.col("at") + _width(overlap) - 1)))
     per_word = covered.groupBy("item_no", "n_words", "word").agg(F.max("count").alias("count"))
     n_covered = F.count("*").over(Window.partitionBy("item_no").orderBy(F.desc("count")))
     enough = per_word.withColumn("n_covered", n_covered).where(_suffices(F.col("n_covered"), F.col("n_words"), overlap))
@@ -129,12 +136,17 @@ def _telling_seeds(item_seeds: DataFrame, in_corpus: DataFrame, overlap: Overlap
     return seen.join(limits, "item_no").where("count <= commonest").select("seed", "item_no").distinct()
 
 
+def _width(overlap: Overlap) -> Column:
+    """The words in each of an item's seeds."""
+    return F.least("n_words", F.lit(overlap.min_tile))
+
+
 def _suffices(n_covered: Column | int, n_words: Column | int, overlap: Overlap) -> Column | bool:
     return 100 * n_covered >= overlap.percent * n_words
 
 
-def _seed_filter(item_seeds: DataFrame) -> Broadcast:
-    n_bits = min(1 << (_FILTER_BITS_PER_SEED * (item_seeds.count() + 1)).bit_length(), _MAX_FILTER_BITS)
+def _seed_filter(item_seeds: DataFrame, n_seeds: int) -> Broadcast:
+    n_bits = min(1 << (_FILTER_BITS_PER_SEED * (n_seeds + 1)).bit_length(), _MAX_FILTER_BITS)
     probes = F.array(*(F.shiftright("seed", shift).bitwiseAND(n_bits - 1) for shift in _PROBE_SHIFTS))
     bits = item_seeds.select(F.explode(probes).alias("bit"))
     filled = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
@@ -144,48 +156,50 @@ def _seed_filter(item_seeds: DataFrame) -> Broadcast:
 
 
 def _words(texts: pa.Array) -> list[np.ndarray]:
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), rf"[^\x00-\x7f\pL\pM\pN]|([{_UNSPACED}])", r" \1 ")
     return word_hashes(plain.cast(pa.large_binary()).to_pylist(), ALPHANUMERIC_OR_WIDE)
 
 
-def _read_items(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _read_items(batches: Iterator[pa.RecordBatch], overlap: Overlap) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "text"):
         items = _words(batch["text"])
-        seeds = list_column([window_hashes(words, width) for words in items])
+        seeds = list_column([window_hashes(words, min(overlap.min_tile, len(words) or 1)) for words in items])
         yield pa.record_batch({"item_id": batch["item_id"], "item": list_column(items), "seeds": seeds})
 
 
-def _trace(batches: Iterator[pa.RecordBatch], seed_filter: Broadcast, width: int) -> Iterator[pa.RecordBatch]:
-    bloom = seed_filter.value
+def _trace(batches: Iterator[pa.RecordBatch], seed_filter: Broadcast, widths: list[int]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "text"):
         words = _words(batch["text"])
-        seeds, offsets = window_hashes(np.concatenate(words), width), offsets_of(list(map(len, words)))
-        hits = np.arange(len(seeds))
-        for shift in _PROBE_SHIFTS:
-            bits = (seeds[hits] >> shift) & (64 * len(bloom) - 1)
-            hits = hits[(bloom[bits >> 6] >> (bits & 63)) & 1 > 0]
-        owners = np.searchsorted(offsets, hits, "right") - 1
-        is_within = hits + width <= offsets[owners + 1]
-        hits, owners = hits[is_within], owners[is_within]
-        order = np.lexsort((seeds[hits], owners))
-        hits, owners = hits[order], owners[order]
-
-        per_seed = run_starts(owners, seeds[hits])
+        found = np.hstack([_possible_seeds(words, width, seed_filter.value) for width in widths])
+        owners, seeds, places = found[:, np.lexsort((found[1], found[0]))]
+
+        per_seed = run_starts(owners, seeds)
         per_text = run_starts(owners[per_seed])
         yield pa.record_batch(
             {
                 "key": batch["key"].take(owners[per_seed[per_text]]),
-                "seeds": _cut_at(per_text, seeds[hits[per_seed]]),
-                "places": _cut_at(per_text, _cut_at(per_seed, hits - offsets[owners])),
+                "seeds": _cut_at(per_text, seeds[per_seed]),
+                "places": _cut_at(per_text, _cut_at(per_seed, places)),
             }
         )
 
 
+def _possible_seeds(words: list[np.ndarray], width: int, bloom: np.ndarray) -> np.ndarray:
+    """Three rows: the text, the hash and the place of each run of so many words that passes the filter."""
+    seeds, offsets = window_hashes(np.concatenate(words), width), offsets_of(list(map(len, words)))
+    hits = np.arange(len(seeds))
+    for shift in _PROBE_SHIFTS:
+        bits = (seeds[hits] >> shift) & (64 * len(bloom) - 1)
+        hits = hits[(bloom[bits >> 6] >> (bits & 63)) & 1 > 0]
+    owners = np.searchsorted(offsets, hits, "right") - 1
+    return np.stack([owners, seeds[hits], hits - offsets[owners]])[:, hits + width <= offsets[owners + 1]]
+
+
 def _cut_at(starts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
 
 
-def _excerpt(item: np.ndarray, shared: pa.StructArray, width: int) -> tuple[list[int], list[int]]:
+def _excerpt(item: np.ndarray, shared: pa.StructArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The document's words within the shared seeds, with a gap between two runs, and the places of these words."""
     seeds, first_in_item = np.unique(window_hashes(item, width), return_index=True)
     in_item = first_in_item[seeds.searchsorted(shared.field("seed").to_numpy())]
@@ -194,7 +208,7 @@ def _excerpt(item: np.ndarray, shared: pa.StructArray, width: int) -> tuple[list
     places, chosen = np.unique(np.add.outer(in_document, shifts), return_index=True)
     words = item[np.add.outer(in_item, shifts).ravel()[chosen]]
     gaps = np.flatnonzero(np.diff(places) > 1) + 1
-    return np.insert(words, gaps, _GAP).tolist(), np.insert(places, gaps, -1).tolist()
+    return np.insert(words, gaps, _GAP), np.insert(places, gaps, -1)
 
 
 def _tile_pairs(batches: Iterator[pa.RecordBatch], overlap: Overlap) -> Iterator[pa.RecordBatch]:
@@ -202,8 +216,9 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch], overlap: Overlap) -> Iterator
         rows, coverages, tilings = [], [], []
         for row in range(len(batch)):
             item = batch["item"][row].values.to_numpy()
-            words, places = _excerpt(item, batch["shared"][row].values, overlap.min_tile)
-            tiles = greedy_tiles(item.tolist(), words, overlap.min_tile)
+            width = min(overlap.min_tile, len(item))
+            words, places = _excerpt(item, batch["shared"][row].values, width)
+            tiles = greedy_tiles(item, words, width)
             n_covered = sum(tile.length for tile in tiles)
             if _suffices(n_covered, len(item), overlap):
                 rows.append(row)

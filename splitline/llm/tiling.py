@@ -1,12 +1,19 @@
-"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993)."""
+"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993).
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+The search length is bisected to that of the longest match, so only longest matches are ever listed. A length costs a
+few passes over the tokens, however often their runs recur.
+"""
+
+from bisect import bisect_left
+from collections import defaultdict, deque
+from collections.abc import Sequence
 from typing import NamedTuple
 
-_MODULUS = (1 << 61) - 1
-_BASE = 1_000_003
+import numpy as np
+
+from splitline.llm.hashing import GOLDEN
+
+_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
 
 class Tile(NamedTuple):
@@ -15,68 +22,65 @@ class Tile(NamedTuple):
     length: int
 
 
+class _Side:
+    """The pattern or the text, with the tokens that tiles have marked."""
+
+    def __init__(self, tokens: Sequence[int]):
+        self.tokens = np.asarray(tokens, np.int64)
+        self.marks = np.zeros(len(tokens), bool)
+        powers, self._inverse_powers = (np.cumprod(np.full(len(tokens), base)) for base in (GOLDEN, _INVERSE))
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.tokens.view(np.uint64) * powers)])
+
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and Karp-Rabin hash of every window of unmarked tokens."""
+        n_marked = np.concatenate([[0], np.cumsum(self.marks)])
+        starts = np.flatnonzero(n_marked[length:] == n_marked[:-length])
+        return starts, (self._sums[starts + length] - self._sums[starts]) * self._inverse_powers[starts]
+
+    def is_free(self, start: int, length: int) -> bool:
+        """No tile so far is shorter, so one that overlaps the window covers one of its ends."""
+        return not (self.marks[start] or self.marks[start + length - 1])
+
+
 def greedy_tiles(pattern: Sequence[int], text: Sequence[int], min_length: int) -> list[Tile]:
     """Mark the longest run of unmarked tokens that both have, again and again, down to ``min_length``.
 
     Runs are found in any order and no token is used twice. Of equally long runs, the first in the pattern
     is marked, at its first place in the text.
     """
-    pattern_marks, text_marks = bytearray(len(pattern)), bytearray(len(text))
+    sides, tiles, length = (_Side(pattern), _Side(text)), [], min(len(pattern), len(text))
 
-    def run_length(p: int, t: int) -> int:
-        length, most = 0, min(len(pattern) - p, len(text) - t)
-        while length < most and pattern[p + length] == text[t + length]:
-            if pattern_marks[p + length] or text_marks[t + length]:
-                break
-            length += 1
-        return length
-
-    def begins_run(p: int, t: int) -> bool:
-        return not (p and t) or pattern[p - 1] != text[t - 1] or bool(pattern_marks[p - 1] or text_marks[t - 1])
-
-    tiles = []
-    for search_length in _search_lengths(min(len(pattern), len(text)), min_length):
-        places = defaultdict(list)
-        for t, value in _running_hashes(text, text_marks, search_length):
-            places[value].append(t)
-        matches = [
-            (-run_length(p, t), p, t)
-            for p, value in _running_hashes(pattern, pattern_marks, search_length)
-            for t in places.get(value, ())
-            if begins_run(p, t)
-        ]
-        heapq.heapify(matches)
-        while matches and -matches[0][0] >= search_length:
-            negated, p, t = heapq.heappop(matches)
-            length = -negated
-            if run_length(p, t) == length:
-                pattern_marks[p : p + length] = text_marks[t : t + length] = b"\1" * length
-                tiles.append(Tile(p, t, length))
-                continue
-            # A longer tile has taken part of this match. What is left of it competes again.
-            skipped = 0
-            while skipped + search_length <= length:
-                rest = run_length(p + skipped, t + skipped)
-                if rest >= search_length:
-                    heapq.heappush(matches, (-rest, p + skipped, t + skipped))
-                skipped += rest + 1
+    def share_no_window(length: int) -> bool:
+        return not _among(sides[1].windows(length)[1], sides[0].windows(length)[1]).any()
+
+    while length >= min_length:
+        if share_no_window(length):
+            length = min_length + bisect_left(range(min_length, length), True, key=share_no_window) - 1
+        if length >= min_length:
+            tiles += _marked(*sides, length)
+        length = min(length - 1, *(int(np.count_nonzero(~side.marks)) for side in sides))
     return tiles
 
 
-def _search_lengths(longest: int, shortest: int) -> Iterator[int]:
-    while (longest := longest // 2) > shortest:
-        yield longest
-    yield shortest
+def _marked(pattern: _Side, text: _Side, length: int) -> list[Tile]:
+    """Mark the matches of one length. Tokens are compared before that, so hashes that collide do no harm."""
+    (pattern_starts, sought), (text_starts, offered) = pattern.windows(length), text.windows(length)
+    places, tiles, is_shared = defaultdict(deque), [], _among(offered, sought)
+    for t, value in zip(text_starts[is_shared].tolist(), offered[is_shared].tolist()):
+        places[value].append(t)
+    for p, value in zip(pattern_starts.tolist(), sought.tolist()):
+        if not (waiting := places.get(value)) or not pattern.is_free(p, length):
+            continue
+        while waiting and not text.is_free(waiting[0], length):
+            waiting.popleft()
+        for t in waiting:
+            if text.is_free(t, length) and np.array_equal(pattern.tokens[p : p + length], text.tokens[t : t + length]):
+                pattern.marks[p : p + length] = text.marks[t : t + length] = True
+                tiles.append(Tile(p, t, length))
+                break
+    return tiles
 
 
-def _running_hashes(tokens: Sequence[int], marks: bytearray, width: int) -> Iterator[tuple[int, int]]:
-    """The start and hash of every window of unmarked tokens, each hash from the one before."""
-    leaving, value, filled = pow(_BASE, width, _MODULUS), 0, 0
-    for at, token in enumerate(tokens):
-        if marks[at]:
-            value = filled = 0
-            continue
-        filled += 1
-        value = (value * _BASE + token - (tokens[at - width] * leaving if filled > width else 0)) % _MODULUS
-        if filled >= width:
-            yield at - width + 1, value
+def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    others = np.sort(others)
+    return others.searchsorted(values) < others.searchsorted(values, "right")
