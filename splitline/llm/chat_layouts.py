@@ -9,16 +9,23 @@ from collections.abc import Mapping, Sequence
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from splitline.functions.conditions import first_that_holds, with_value
 from splitline.llm.corpus import or_empty
 from splitline.operators.hints import broadcast_if_small
-from splitline.operators.ranking import with_places
+from splitline.operators.ranking import running_totals
 from splitline.sources.scratch import checkpoint
 
+TURNS_PER_PART = 1024
+
 # One step through the text that `schema_of_variant` gives: maybe a field's name and then a type, or a closing bracket.
 _SCHEMA_STEP = r"(?:(`(?:[^`]|``)*+`|\w+): )?(OBJECT<|ARRAY<|[A-Z_]+(?:\([0-9,]+\))?)|>"
+# The most that one of Spark's variants holds.
+_VARIANT_BYTES = 128 << 20
+# Towards the length of a part, a turn counts once more for every so many bytes.
+_BYTES_PER_TURN = 32 << 10
 
 
 class Said(NamedTuple):
@@ -115,45 +122,78 @@ def catalogue(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFr
 
 
 def turns_of_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Replaces the JSON in ``record`` by ``layout`` and ``turns`` (role, text), overwriting columns of these names.
+    """Replaces the JSON in ``record`` by ``layout``, ``turns`` (role, text) and ``reason``, overwriting such columns.
 
-    Every row stays. Both are null for a record that is null, is not JSON, is too large for a variant or
-    fits no layout. A role or text that is missing or null is empty.
+    Every row stays, repeated ones too. One without turns has the ``reason`` "no_layout", "not_json", which includes
+    null, or "too_large", which takes over 128 MB. A role or text that is missing or null is empty, and the parts of
+    a text that hold none, such as images, are passed over.
     """
     schemas = checkpoint(_fingerprinted_schemas(records))
     known = schemas.join(_kinds(schemas, layouts).where("layout IS NOT NULL"), "fingerprint")
     known = broadcast_if_small(known.select("schema_key", "layout"))
-    parsed, record = records.withColumn("record", F.try_parse_json("record")).drop("layout"), F.col("record")
+    record = F.col("record")
+    unless_parsed = first_that_holds({"too_large": F.octet_length(record) > _VARIANT_BYTES}, "not_json")
+    parsed = records.withColumns({"record": _parsed(record), "reason": unless_parsed}).drop("layout")
     matched = parsed.join(known, F.xxhash64(F.schema_of_variant(record)) == known["schema_key"], "left")
 
     def read_as(layout: Layout) -> Column:
         return F.when(F.col("layout") == layout.name, F.concat(*(part.turns(record) for part in layout.parts)))
 
-    return matched.drop(known["schema_key"]).withColumn("turns", F.coalesce(*map(read_as, layouts))).drop("record")
+    reason = F.when(record.isNull(), F.col("reason")).when(F.isnull("layout"), "no_layout")
+    turns = F.coalesce(*map(read_as, layouts))
+    return matched.drop(known["schema_key"]).withColumns({"turns": turns, "reason": reason}).drop("record")
+
 
+def turns_of_rows(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """conv_id, part and ``turns`` from a table that has a row per turn.
 
-def turns_of_rows(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
-    """conv_id, part, piece and ``turns`` from a table that has a row per turn.
+    Turn numbers only give the order. Rows without one come last, and rows with equal ones all stay, ordered by role
+    and text. A null conv_id is a conversation like any other, and further columns are ignored.
 
-    A long conversation becomes several parts, by its turn numbers, so that no task gathers all of it. Rows
-    without a number come last, in part null. Rows with equal numbers all stay, ordered by role and text.
-    A part that such rows overfill is cut into pieces, numbered from 0, so no row has over ``turns_per_part``.
+    A conversation is the single part 0, unless it is longer than ``turns_per_part``, where a very long text counts
+    as several turns. Then, so that no task gathers all of it, it is cut into parts with rising numbers: between an
+    answer and the next question, wherever half a part has such a place.
     """
-    part = F.expr(f"(turn - pmod(turn, {turns_per_part})) div {turns_per_part}").alias("part")
-    turn = F.struct("turn", _turn(F.col("role"), F.col("text")).alias("said")).alias("turn")
-    turns = rows.select(F.struct("conv_id", part).alias("within"), F.lit(0).cast("long").alias("piece"), turn)
-    overfull = broadcast_if_small(turns.groupBy("within").count().where(F.col("count") > turns_per_part))
-    if not overfull.isEmpty():
-        placed = with_places(turns.join(overfull, "within", "left_semi"), ["within"], ["turn"])
-        cut = placed.selectExpr("within", f"(place - 1) div {turns_per_part} AS piece", "turn")
-        turns = turns.join(overfull, "within", "left_anti").unionByName(cut)
-    pieces = turns.select("within.*", "piece", "turn").groupBy("conv_id", "part", "piece")
-    return pieces.agg(F.sort_array(F.collect_list("turn"))["said"].alias("turns"))
+    said = _turn(F.col("role"), F.col("text")).alias("said")
+    turns = rows.select(
+        F.struct("conv_id").alias("chat"),
+        F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", said).alias("turn"),
+        F.expr(f"1 + coalesce(octet_length(text), 0) DIV {_BYTES_PER_TURN} AS length"),
+        F.lit(0).cast("long").alias("part"),
+    )
+    lengths = turns.groupBy("chat").agg(F.sum("length").alias("total"))
+    too_long = broadcast_if_small(lengths.where(F.col("total") > turns_per_part))
+    if not too_long.isEmpty():
+        cut = _in_parts(turns.join(too_long, "chat", "left_semi"), max(turns_per_part // 2, 1))
+        turns = turns.join(too_long, "chat", "left_anti").union(cut.select(*turns.columns))
+    parts = turns.select("chat.conv_id", "part", "turn").groupBy("conv_id", "part")
+    return parts.agg(F.sort_array(F.collect_list("turn"))["said"].alias("turns"))
+
+
+def _in_parts(turns: DataFrame, stretch_length: int) -> DataFrame:
+    """Cut conversations into even stretches, and give the turns before each one's first question to the one before."""
+    placed = running_totals(turns, ["chat"], ["turn"], end=F.col("length"))
+    stretch, role = Window.partitionBy("chat", "stretch"), F.col("turn.said.role")
+    is_question = (role == "user") & (F.lag(role, 1, "assistant").over(stretch.orderBy("end")) == "assistant")
+    return (
+        placed.withColumn("stretch", F.expr(f"(end - length) DIV {stretch_length}"))
+        .withColumn("question", F.when(is_question, F.col("end")))
+        # The end of the conversation is as good a place for a cut.
+        .withColumn("question", F.expr("min(coalesce(question, IF(end = end_total, end + 1, NULL)))").over(stretch))
+        .withColumn("part", F.expr("IF(stretch > 0 AND end < question, stretch - 1, stretch)"))
+    )
+
+
+def _parsed(record: Column) -> Column:
+    """JSON as a variant, or null. Only within an array is it read by the parser whose limit on strings can be lifted."""
+    options = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), record, F.lit("]")), "array<variant>", options)
+    return with_value(listed, lambda values: F.when(F.size(values) == 1, F.get(values, 0)))
 
 
 def _fingerprinted_schemas(records: DataFrame) -> DataFrame:
     """Walking a schema costs far more than printing it, so it is done once for all records that share one."""
-    schema = F.schema_of_variant(F.try_parse_json("record")).alias("schema")
+    schema = F.schema_of_variant(_parsed(F.col("record"))).alias("schema")
     counted = records.groupBy(schema).agg(F.count("*").alias("n_records"))
     walked = counted.withColumns({"schema_key": F.xxhash64("schema"), "paths": _paths_in(F.col("schema"))})
     return walked.withColumn("fingerprint", F.xxhash64("paths")).drop("schema")
@@ -170,9 +210,13 @@ def _turn(role: Column, text: Column) -> Column:
 
 
 def _text_at(value: Column, path: str) -> Column:
-    """The text at a path. Where the path leads through a list, the elements' texts are joined as lines."""
+    """The text at a path. Where that leads through a list, its strings and its objects' texts are joined as lines."""
     head, is_list, rest = path.partition("[].")
     if not is_list:
         return F.try_variant_get(value, f"$.{head}", "string")
-    elements = F.try_variant_get(value, f"$.{head}", "array<variant>")
-    return F.array_join(F.transform(elements, lambda element: _text_at(element, rest)), "\n")
+
+    def text_of(element: Column) -> Column:
+        itself = F.when(F.schema_of_variant(element) == "STRING", element.cast("string"))
+        return F.coalesce(_text_at(element, rest), itself)
+
+    return F.array_join(F.transform(F.try_variant_get(value, f"$.{head}", "array<variant>"), text_of), "\n")

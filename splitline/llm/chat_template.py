@@ -7,11 +7,13 @@ already has backslashes there gets one more, so escaping can be undone, and all
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitline.functions.conditions import with_value
+from splitline.llm.chat_layouts import LAYOUTS, Layout, turns_of_records
 from splitline.llm.corpus import or_empty
 
 MARKERS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
@@ -41,7 +43,8 @@ def format_chats(chats: DataFrame) -> DataFrame:
     """Adds ``formatted`` and ``loss_spans`` from the column ``turns``, overwriting columns of these names.
 
     The spans, as start and exclusive end in code points, are the assistant's texts without their markers.
-    A null role or text is empty. No turns give an empty text, and null turns give null.
+    A null role or text is empty. No turns give an empty text, and null turns give null. Texts of any length
+    are kept whole, and each row is formatted on its own, with its other columns.
     """
 
     def framed(turn: Column) -> Column:
@@ -71,6 +74,11 @@ def format_chats(chats: DataFrame) -> DataFrame:
     )
 
 
+def format_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """From the JSON in ``record``, in any of the layouts, to a training text: `turns_of_records`, `format_chats`."""
+    return format_chats(turns_of_records(records, layouts)).drop("turns")
+
+
 def parse_turns(formatted: Column) -> Column:
     """The turns (role, text) that a formatted text was made from."""
 
@@ -92,23 +100,23 @@ def trained_texts(formatted: Column, loss_spans: Column) -> Column:
 
 
 def read_back(chats: DataFrame) -> DataFrame:
-    """Digests of what a trainer will find in formatted chats (conv_id, part, piece), to hold against their source.
+    """Digests of what a trainer will find in formatted chats (conv_id, part), to hold against their source.
 
     Per conversation: n_turns; turns_sha256 of role, newline, text, newline for each turn; loss_chars and
-    loss_sha256 of the text under the mask; and formatted_chars. SHA-256 can't be put together from parts,
-    so here, unlike in formatting, a conversation has to fit in one row.
+    loss_sha256 of the text under the mask; formatted_chars; and n_parts, the training texts that it became.
+    SHA-256 can't be put together from parts, so here, unlike in formatting, a conversation has to fit in one row.
+    A part that has no formatted text fails the job.
     """
-    formatted = F.col("formatted")
+    formatted, lost = F.col("formatted"), F.format_string("conversation %s was not formatted", "conv_id")
     parts = chats.select(
         "conv_id",
         "part",
-        "piece",
         parse_turns(formatted).alias("turns"),
         F.array_join(trained_texts(formatted, F.col("loss_spans")), "").alias("loss"),
-        F.length(formatted).alias("n_chars"),
+        F.coalesce(F.length(formatted), F.raise_error(lost).cast("int")).alias("n_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    texts = F.struct(F.col("part").isNull(), "part", "piece", F.array_join(lines, "").alias("lines"), "loss")
+    texts = F.struct("part", F.array_join(lines, "").alias("lines"), "loss")
     whole = parts.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sort_array(F.collect_list(texts)).alias("texts"),
@@ -122,4 +130,5 @@ def read_back(chats: DataFrame) -> DataFrame:
         F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"),
         "formatted_chars",
+        F.size("texts").cast("long").alias("n_parts"),
     )

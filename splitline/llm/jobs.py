@@ -18,8 +18,8 @@ from splitline.llm import (
     token_files,
     web_archive,
 )
-from splitline.llm.chat_layouts import turns_of_rows
-from splitline.llm.chat_template import format_chats
+from splitline.llm.chat_layouts import TURNS_PER_PART, turns_of_rows
+from splitline.llm.chat_template import format_chats, format_records
 from splitline.llm.corpus import in_fold, read_table
 from splitline.llm.mixing import Mixer
 from splitline.llm.quality_classifier import score_quality
@@ -114,7 +114,12 @@ def pack_documents(
     folder = output_dir or new_run_folder(docs.sparkSession)
     token_files.write_tokens(docs, folder, tokenizer_file or default_tokenizer_file(), end_id)
     log.info("wrote token ids to %s", folder)
-    stored = token_files.read_tokens(docs.sparkSession, folder)
+    return list_packed_documents(docs.sparkSession, folder)
+
+
+def list_packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read a folder of token files, and give each document's place in the stream and the checksum of its ids."""
+    stored = token_files.read_tokens(spark, data_dir)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -140,15 +145,23 @@ def remove_repeated_strings(spark: SparkSession, data_dir: str, min_bytes: int =
     )
 
 
-def format_conversations(spark: SparkSession, data_dir: str, turns_per_part: int = 256) -> DataFrame:
+def format_conversations(spark: SparkSession, data_dir: str, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Turn all conversations into training texts with the spans that the loss is taken on."""
     return format_chats(turns_of_rows(read_table(spark, data_dir, "conversations"), turns_per_part)).drop("turns")
 
 
-def find_contamination(spark: SparkSession, data_dir: str, min_tile: int = 4, percent: int = 50) -> DataFrame:
+def format_chat_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every line of a folder's ``*.jsonl`` files, in whatever layout, into a training text, or say why not."""
+    lines = spark.read.text(data_dir, pathGlobFilter="*.{jsonl,jsonl.gz}", recursiveFileLookup=True)
+    return format_records(lines.where(F.col("value").rlike(r"\S")).selectExpr("_metadata.file_path", "value AS record"))
+
+
+def find_contamination(
+    spark: SparkSession, data_dir: str, overlap: decontamination.Overlap = decontamination.Overlap()
+) -> DataFrame:
     """Flag the documents that hold so many percent of a benchmark item, in pieces of any order."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.flag_contaminated(docs, benchmark, decontamination.Overlap(min_tile, percent))
+    return decontamination.flag_contaminated(docs, benchmark, overlap)
 
 
 def archive_pages(

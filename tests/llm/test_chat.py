@@ -28,10 +28,11 @@ def digests(turns):
 def test_every_layout_gives_the_same_turns(spark):
     in_pieces = [{"type": "text", "text": "Q"}, {"type": "image"}]
     answer, question = {"role": "assistant", "content": "A"}, {"role": "user", "parts": [{"text": "Q"}]}
-    unreadable = ({"meta": {"prompt": "Q", "completion": "A"}}, {}, [1], "{broken", "", None)
+    unreadable = ({"meta": {"prompt": "Q", "completion": "A"}}, {}, [1], "{broken", "{}, {}", "", None)
     cases = [
         ({"messages": [{"role": "user", "content": "Q"}, answer], "prompt": "x"}, EXCHANGE),
         ({"messages": [{"role": "user", "content": in_pieces}, answer]}, EXCHANGE),
+        ({"messages": [{"role": "user", "content": ["Q1", {"text": "Q2"}, "Q3"]}]}, [("user", "Q1\nQ2\nQ3")]),
         ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, EXCHANGE),
         ({"contents": [question, {"role": "model", "parts": [{"text": "A"}]}]}, EXCHANGE),
         ({"instruction": "Q", "input": "", "output": "A"}, EXCHANGE),
@@ -46,6 +47,34 @@ def test_every_layout_gives_the_same_turns(spark):
     found = turns_of_records(given).orderBy("conv_id").collect()
     assert [row.turns and list(map(tuple, row.turns)) for row in found] == [turns for _, turns in cases]
     assert all((row.layout is None) == (row.turns is None) and (row.fingerprint, row.row) == (1, 2) for row in found)
+    assert [row.reason for row in found] == [None] * 10 + ["no_layout"] * 3 + ["not_json"] * 4
+
+
+def test_files_of_records_are_formatted_natively_whatever_their_size(spark, tmp_path, capsys):
+    long_text = "é" + "word " * 5_000_000
+    lines = [json.dumps({"prompt": "Q", "completion": long_text}), "", json.dumps({"question": "Q", "answer": "A"}), "{"]
+    (tmp_path / "chats.jsonl").write_text("\n".join(lines))
+    found = jobs.format_chat_files(spark, str(tmp_path))
+    assert set(found.select("layout", "reason", F.sha2("formatted", 256)).collect()) == {
+        ("prompt_completion", None, sha256(f"[INST]Q[/INST]<s>{long_text}</s>".encode()).hexdigest()),
+        ("question_answer", None, sha256(b"[INST]Q[/INST]<s>A</s>").hexdigest()),
+        (None, "not_json", None),
+    }
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan text" in plan and not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+
+
+def test_only_very_long_conversations_are_cut_and_no_answer_loses_its_question(spark):
+    def exchanges(conv_id, turns, text="text"):
+        return [(conv_id, turn, ("user", "assistant")[place % 2], text) for place, turn in enumerate(turns)]
+
+    rows = [*exchanges(1, (255, 256, 1023, 10**12)), (2, -1, "system", "text"), *exchanges(2, range(100))]
+    found = turns_of_rows(table(spark, "conversations", [*rows, *exchanges(3, range(12), "x" * 40_000)]), 14).collect()
+    short, long_one, heavy = (sorted(row[1:] for row in found if row.conv_id == conv_id) for conv_id in (1, 2, 3))
+    assert [(part, len(turns)) for part, turns in short] == [(0, 4)] and len(heavy) > 1
+    assert sum(len(turns) for _, turns in long_one) == 101 and max(len(turns) for _, turns in long_one) <= 14
+    assert all(turns[0].role != "assistant" and turns[-1].role == "assistant" for _, turns in long_one + heavy)
 
 
 def test_fingerprints_go_by_paths_alone(spark):
@@ -94,7 +123,7 @@ def test_odd_rows_and_long_conversations_read_back_in_order(spark, capsys):
     odd = [(2, 0, None, None), *[(2, 1, "assistant", "a")] * 2, (2, 1, "user", ""), (2, None, "user", "z")]
     rows = table(spark, "conversations", [*long_one, *odd, (None, 0, "user", "x")]).withColumn("part", F.lit("theirs"))
     chats = format_chats(turns_of_rows(rows, turns_per_part=8))
-    assert chats.agg(F.max(F.size("turns"))).first()[0] == 8
+    assert chats.agg(F.max(F.size("turns"))).first()[0] <= 8 and chats.where("conv_id = 2").count() == 1
     assert {row.conv_id: row[1:5] for row in read_back(chats).collect()} == {
         1: digests([row[2:] for row in long_one]),
         2: digests([(role or "", text or "") for _, _, role, text in odd]),
@@ -117,8 +146,9 @@ def test_turns_with_equal_or_no_numbers_are_cut_into_bounded_pieces_in_order(spa
     crowded = [(None, turn, "user", f"text {n // 3:02}") for turn in (1, None) for n in range(50)]
     rows = table(spark, "conversations", [*crowded, (7, 0, "user", "alone")])
     found = turns_of_rows(rows, turns_per_part=8)
-    pieces = found.orderBy(F.asc_nulls_first("conv_id"), F.asc_nulls_last("part"), "piece").collect()
-    assert max(len(piece.turns) for piece in pieces) == 8
+    pieces = found.orderBy(F.asc_nulls_first("conv_id"), "part").collect()
+    assert max(len(piece.turns) for piece in pieces) <= 8 and len(pieces) == 26
     assert [turn.text for piece in pieces for turn in piece.turns] == [*(row[3] for row in crowded), "alone"]
     in_pieces, whole = (read_back(format_chats(chats)).collect() for chats in (found, turns_of_rows(rows)))
-    assert set(in_pieces) == set(whole)
+    assert {row[:-1] for row in in_pieces} == {row[:-1] for row in whole}
+    assert {row.conv_id: row.n_parts for row in in_pieces} == {None: 25, 7: 1}
