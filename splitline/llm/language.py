@@ -19,6 +19,8 @@ from splitline.llm.batches import in_slices, per_slice, ranges, run_starts
 from splitline.llm.corpus import or_empty
 
 UNDETERMINED = "und"
+# Room for ten thousand languages of the usual size.
+MAX_ENTRIES = 4_000_000
 
 # Every letter's code point fits in 18 bits, so three of them and the number of a text make one sortable integer.
 _LETTER_BITS = 18
@@ -39,13 +41,19 @@ class Profiles(NamedTuple):
 
 
 def learn_profiles(docs: DataFrame, size: int = 400) -> Profiles:
-    """Count the n-grams of every row that has a ``lang``, repeated rows again. Ties rank by n-gram."""
+    """Count the n-grams of every row that has a ``lang``, repeated rows again. Ties rank by n-gram.
+
+    Texts of any length count whole, further columns are ignored, and an empty table teaches no language. Profiles
+    travel with every task, so more than `MAX_ENTRIES` n-grams in all raise a `ValueError`.
+    """
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", _valid("text").alias("text"))
     counts = labelled.mapInArrow(partial(_count_by_language, letters=_letters()), "lang string, gram long, n long")
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     ranked = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     ranked = ranked.withColumn("rank", F.row_number().over(by_frequency)).where(F.col("rank") <= size)
-    entries = ranked.select("gram", "rank", "lang").toArrow().sort_by("gram")
+    entries = ranked.select("gram", "rank", "lang").limit(MAX_ENTRIES + 1).toArrow().sort_by("gram")
+    if len(entries) > MAX_ENTRIES:
+        raise ValueError(f"lang has too many values for profiles of {size} n-grams")
     names, languages = np.unique(np.array(entries["lang"].to_pylist(), object), return_inverse=True)
     return Profiles(size, names.tolist(), entries["gram"].to_numpy(), entries["rank"].to_numpy() - 1, languages)
 
@@ -54,7 +62,7 @@ def identify(text: Column | str, profiles: Profiles) -> Column:
     """A struct of ``lang`` and ``score``, which is 1 for equal profiles and 0 if no n-gram is the language's.
 
     A null text, a text without a letter, and any text if no language was learned give `UNDETERMINED` and 0.
-    Of equally near languages the first by name is taken.
+    Of equally near languages the first by name is taken. A text of any length is read whole.
     """
     nearest = partial(_nearest_languages, profiles=profiles, letters=_letters())
     return per_slice(nearest, "struct<lang: string, score: double>")(_valid(text))

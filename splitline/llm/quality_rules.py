@@ -50,6 +50,7 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
 
     A null text counts as empty. The base rules, which no cutoff relaxes, fail a text that has under
     `MIN_WORDS` words or over `MAX_REPEATED_PERCENT` of them in three-word windows that it holds twice.
+    Texts of any length are measured whole, further columns are ignored, and an empty table gives no rows.
     """
     text = or_empty("text")
 

@@ -39,7 +39,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, segments_per_anchor: i
     A byte of a text's UTF-8 is removed if it lies in a string of ``min_bytes`` that also starts at another
     place, in the same row or any other. No occurrence is spared, so repeated rows remove each other. Null
     and shorter texts lose nothing. ``removed`` lists the maximal runs as start and exclusive end. ``kept``
-    is the other bytes; it is binary because a run may end within a character.
+    is the other bytes; it is binary because a run may end within a character. Texts of any length are searched
+    whole, further columns are ignored, and an empty table gives no rows.
 
     ``segments_per_anchor`` is the size from which an anchor's segments are dealt anew.
     """

@@ -36,6 +36,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
     A null or empty text gives the end id alone. Repeated rows are written as often as they come. Null ids
     come last, and rows with equal ids go by a hash of their text. A file is closed once it has passed
     ``shard_tokens``, and never divides a document. The folder must be one that PyArrow can write to.
+    Texts of any length are encoded whole, further columns are ignored, and an empty table gives an empty stream.
     """
     spark = docs.sparkSession
     if files.exists(spark, f"{folder}/manifest"):

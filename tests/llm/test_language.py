@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from splitline.llm import jobs
+from splitline.llm import jobs, language
 from splitline.llm.language import identify, keep_identified, learn_profiles
 from tests.llm.support import ODD_TEXTS, documents, prose, stored, write_tables
 
@@ -68,3 +68,18 @@ def test_only_texts_like_no_language_are_rejected(spark, labelled):
 def test_without_labels_nothing_is_determined(spark):
     docs = documents(spark, [(1, "some text")])
     assert tuple(docs.select(identify("text", learn_profiles(docs))).first()[0]) == ("und", 0.0)
+
+
+def test_repeated_rows_count_again_and_tied_languages_go_by_name(spark):
+    def named(rows):
+        profiles = learn_profiles(documents(spark, rows), size=2)
+        return documents(spark, [(1, "b")]).select(identify("text", profiles)).first()[0].lang
+
+    rows = [(1, "a a", "first"), (2, "b", "first"), (3, "b", "second")]
+    assert (named(rows), named([*rows, rows[1], rows[1]])) == ("second", "first")
+
+
+def test_a_column_of_countless_languages_is_refused(spark, labelled, monkeypatch):
+    monkeypatch.setattr(language, "MAX_ENTRIES", 1000)
+    with pytest.raises(ValueError, match="too many values"):
+        learn_profiles(documents(spark, [(n, text, str(n)) for n, text, _ in labelled]))

@@ -57,7 +57,8 @@ def test_no_python_runs_in_tasks(spark, capsys):
     cutoffs = calibrate(measured, table(spark, "labels", []))
     for rows in (cutoffs, apply_cutoffs(measured, cutoffs)):
         rows.explain()
-    assert not any(word in capsys.readouterr().out for word in ("Python", "Arrow", "Pandas"))
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 2 and not any(word in plans for word in ("Python", "Arrow", "Pandas"))
 
 
 @pytest.mark.parametrize("chance", [Fraction(1, 20), Fraction(7, 10)])
