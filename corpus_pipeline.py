@@ -1,21 +1,24 @@
 """From raw documents to a stream of token ids: identify, deduplicate, decontaminate, mix and pack.
 
 Every stage takes the rows that the one before kept. All but the last return them with the columns that they
-came with, whatever those are, and an empty table passes through all of them.
+came with, whatever those are, and an empty table passes through all of them. Every stage reads texts of any
+length whole.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from splitline.llm import decontamination, jobs, language, near_duplicates
+from splitline.llm import decontamination, jobs, language, near_duplicates, staging, token_files
 from splitline.llm.corpus import read_table
 from splitline.llm.mixing import Mixer
-from splitline.llm.workspace import Workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter, or resemble none of the languages that ``lang`` names.
 
-    If ``lang`` is null throughout, every document with a letter stays.
+    If ``lang`` is null throughout, every document with a letter stays. Repeated rows share one fate, and a text
+    that is equally near to two languages stays like any other.
     """
     return language.keep_identified(docs, language.learn_profiles(docs))
 
@@ -59,11 +62,23 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result as Parquet and reading it again.
 
-    The token files go to ``output_dir``, or else to a new folder within the cluster's shared one.
+    The token files go to ``output_dir``, and the stages' results to its subfolder ``stages``, so that a stopped
+    run goes on from there. Token files are never replaced: other documents need another folder. Without one, the
+    token files go to a new folder within the cluster's shared one, and nothing else is kept.
     """
-    *filters, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    with Workspace(spark) as work:
-        for _, stage in filters:
-            docs = work.stage(stage(spark, docs, sf_dir))
-        return work.result(last(spark, docs, sf_dir, output_dir))
+    docs, stages = read_table(spark, sf_dir, "documents"), [(name, _bound(stage, sf_dir)) for name, stage in STAGES]
+    if output_dir is None:
+        return staging.run_once(docs, stages)
+    last_name, pack = STAGES[-1]
+
+    def write_token_files(docs: DataFrame) -> DataFrame:
+        pack(docs.sparkSession, docs, sf_dir, output_dir)
+        return token_files.read_manifest(docs.sparkSession, output_dir)
+
+    stages[-1] = last_name, write_token_files
+    staging.run_resumably(docs, stages, f"{output_dir}/stages", read_table(spark, sf_dir, "benchmark"))
+    return jobs.list_packed_documents(spark, output_dir)
+
+
+def _bound(stage: Callable[..., DataFrame], sf_dir: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda docs: stage(docs.sparkSession, docs, sf_dir)
