@@ -3,10 +3,12 @@ import os
 import pytest
 
 import corpus_pipeline
-from splitline.llm import jobs
+from splitline.llm import decontamination, jobs, near_duplicates, staging
+from splitline.llm.corpus import read_table
 from splitline.llm.workspace import Workspace
+from splitline.session import RELEASE_SHUFFLES
 from splitline.sources.scratch import staged
-from tests.llm.support import documents, edited, prose, write_tables
+from tests.llm.support import documents, edited, in_any_order, prose, write_tables
 
 JOBS = [
     jobs.mix_sources,
@@ -18,6 +20,7 @@ JOBS = [
     jobs.classify_quality,
     jobs.remove_repeated_strings,
     jobs.format_conversations,
+    jobs.format_chat_files,
     jobs.find_contamination,
     jobs.archive_pages,
     jobs.repair_conversations,
@@ -63,11 +66,64 @@ def test_a_corpus_without_language_labels_loses_only_texts_without_letters(spark
 
 
 def test_a_workspace_leaves_only_its_results(spark):
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
     with Workspace(spark) as work:
         step = work.stage(spark.range(5).repartition(2))
         [step_file, *_] = step.inputFiles()
         result = work.result(step)
     assert not os.path.exists(step_file.removeprefix("file://"))
-    assert result.count() == 5 and spark.conf.get(setting) == before
+    assert result.count() == 5
+
+
+def test_a_workspace_releases_shuffles_unless_the_session_has_chosen_otherwise(spark):
+    [setting], undecided, decided = RELEASE_SHUFFLES, spark.newSession(), spark.newSession()
+    decided.conf.set(setting, "false")
+    with Workspace(undecided), Workspace(decided):
+        assert (undecided.conf.get(setting), decided.conf.get(setting)) == ("true", "false")
+
+
+def test_every_stage_takes_null_repeated_and_very_long_texts(spark, rng, tmp_path):
+    long_text = prose(rng, 150_000)
+    rows = [(1, long_text, "en", "a"), (2, None, None, None), (2, None, None, None), (3, "", "en", "a")]
+    docs, folder = documents(spark, rows), write_tables(tmp_path, benchmark=[(0, long_text[-200:]), (1, None)])
+    after = [sorted(row.doc_id for row in stage(spark, docs, folder).collect()) for _, stage in corpus_pipeline.STAGES]
+    assert after == [[1], [1, 2, 3], [2, 2, 3], [1], [1, 2, 2, 3]]
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, tiny_dir, out, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(decontamination, "drop_contaminated", stop)
+        corpus_pipeline.run(spark, tiny_dir, out)
+    with monkeypatch.context() as patch:
+        patch.setattr(near_duplicates, "drop_near_duplicates", stop)
+        resumed = in_any_order(corpus_pipeline.run(spark, tiny_dir, out).collect())
+        patch.setattr(jobs, "pack_documents", stop)
+        assert in_any_order(corpus_pipeline.run(spark, tiny_dir, out).collect()) == resumed
+    assert resumed and resumed == in_any_order(corpus_pipeline.run(spark, tiny_dir).collect())
+
+
+def test_stored_stages_count_only_for_the_same_files_and_code(spark, tmp_path, out):
+    def run(least):
+        stages = [("first", lambda docs: docs.where("doc_id > 0")), ("second", lambda docs: docs.where(docs[0] >= least))]
+        kept = staging.run_resumably(read_table(spark, str(tmp_path), "documents"), stages, out)
+        return kept.count(), sum(not name.startswith("_") for name in os.listdir(out))
+
+    write_tables(tmp_path, documents=[(n, "text") for n in range(5)])
+    assert [run(2), run(2), run(3)] == [(3, 2), (3, 2), (2, 3)]
+    write_tables(tmp_path, documents=[(n, "text") for n in range(9)])
+    assert run(3) == (6, 5)
+
+
+def test_a_run_without_a_folder_keeps_two_copies_of_the_corpus_at_most(spark):
+    read, still_there = [], []
+
+    def stage(docs):
+        read.extend(docs.inputFiles()[:1])
+        still_there.append(sum(os.path.exists(file.removeprefix("file://")) for file in read))
+        return docs
+
+    assert staging.run_once(spark.range(3), [("stage", stage)] * 4).count() == 3
+    stage(spark.range(1))
+    assert still_there == [0, 1, 1, 1, 0]
