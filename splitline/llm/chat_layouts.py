@@ -185,7 +185,7 @@ def _in_parts(turns: DataFrame, stretch_length: int) -> DataFrame:
 
 
 def _parsed(record: Column) -> Column:
-    """JSON as a variant, or null. Only within an array is it read by the parser whose limit on strings can be lifted."""
+    """JSON as a variant, or null. Only in an array is it read by the parser whose limit on strings can be lifted."""
     options = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false"}
     listed = F.from_json(F.concat(F.lit("["), record, F.lit("]")), "array<variant>", options)
     return with_value(listed, lambda values: F.when(F.size(values) == 1, F.get(values, 0)))

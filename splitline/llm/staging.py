@@ -31,13 +31,13 @@ def run_once(docs: DataFrame, stages: Sequence[NamedStage]) -> DataFrame:
 def run_resumably(docs: DataFrame, stages: Sequence[NamedStage], folder: str, *also_read: DataFrame) -> DataFrame:
     """Like `run_once`, but keep the results in a folder, and skip the stages that it already holds.
 
-    A result counts only for the same stages, as `fingerprints.of_settings` sees them, and the same files of ``docs``
-    and of the tables that the stages ``also_read``. Every attempt writes a new subfolder, and none is removed.
+    A result counts only after stages of the same names, and for the same files of ``docs`` and of the tables that the
+    stages ``also_read``. Every attempt writes a new subfolder, and none is removed.
     """
     journal = Journal(docs.sparkSession, f"{folder}/_finished")
     finished, fingerprint = journal.read() or {}, [_of_files(table) for table in (docs, *also_read)]
     for name, stage in stages:
-        fingerprint = fingerprints.of_settings(fingerprint, name, stage)
+        fingerprint = fingerprints.of_settings(fingerprint, name)
         if fingerprint in finished:
             log.info("stage %s is already finished", name)
             docs = docs.sparkSession.read.parquet(f"{folder}/{finished[fingerprint]}")

@@ -52,7 +52,7 @@ def test_every_layout_gives_the_same_turns(spark):
 
 def test_files_of_records_are_formatted_natively_whatever_their_size(spark, tmp_path, capsys):
     long_text = "é" + "word " * 5_000_000
-    lines = [json.dumps({"prompt": "Q", "completion": long_text}), "", json.dumps({"question": "Q", "answer": "A"}), "{"]
+    lines = [*map(json.dumps, [{"prompt": "Q", "completion": long_text}, {"question": "Q", "answer": "A"}]), "", "{"]
     (tmp_path / "chats.jsonl").write_text("\n".join(lines))
     found = jobs.format_chat_files(spark, str(tmp_path))
     assert set(found.select("layout", "reason", F.sha2("formatted", 256)).collect()) == {

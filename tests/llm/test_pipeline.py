@@ -104,9 +104,9 @@ def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, tiny_di
     assert resumed and resumed == in_any_order(corpus_pipeline.run(spark, tiny_dir).collect())
 
 
-def test_stored_stages_count_only_for_the_same_files_and_code(spark, tmp_path, out):
+def test_stored_stages_count_only_for_the_same_files_and_names(spark, tmp_path, out):
     def run(least):
-        stages = [("first", lambda docs: docs.where("doc_id > 0")), ("second", lambda docs: docs.where(docs[0] >= least))]
+        stages = [(f"from {n}", lambda docs, n=n: docs.where(f"doc_id >= {n}")) for n in (1, least)]
         kept = staging.run_resumably(read_table(spark, str(tmp_path), "documents"), stages, out)
         return kept.count(), sum(not name.startswith("_") for name in os.listdir(out))
 

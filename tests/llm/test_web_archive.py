@@ -88,7 +88,8 @@ def test_other_tools_can_open_a_package_and_leftovers_are_not_read(spark, out):
 def test_packages_that_others_wrote(spark, tmp_path):
     (tmp_path / "a crawl 100%.wacz").write_bytes(foreign_package())
     index = read_index(packages_in(spark, str(tmp_path)))
-    assert sorted(row.payload for row in read_records(index).collect()) == [b"first\r\n\r\nWARC/1.0"] * 2 + [b"second"] * 2
+    payloads = sorted(row.payload for row in read_records(index).collect())
+    assert payloads == [b"first\r\n\r\nWARC/1.0"] * 2 + [b"second"] * 2
     [chosen] = read_records(index.where("url LIKE '%b.warc.gz/1'")).collect()
     assert (chosen.url, chosen.payload, chosen.page_id) == ("http://example.org/b.warc.gz/1", b"second", None)
 
