@@ -1,6 +1,7 @@
 """From model rows to the matrices that classifiers and regressors are trained on."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 
 from splitline.course import DNF_COLUMNS, FINISH, SPLIT_COLUMNS, WEATHER_COLUMNS, columns_known_after
 from splitline.functions.categories import dropout_label
-from splitline.functions.sql_text import array_of
+from splitline.models.categories import CategoryTable, FeatureLayout
 from splitline.models.power import PowerTransform, SkewLimits
-from splitline.models.scaling import OneHot, Scaler, describe
+from splitline.models.scaling import Scaler, describe
 from splitline.operators.folds import TRAIN, Folds
 from splitline.operators.quantiles import value_counts
 from splitline.session import concurrently
@@ -19,6 +20,8 @@ from splitline.sources.scratch import checkpoint
 # The columns that describe a runner's edition, for each kind of model.
 EDITION_FEATURES = {"classification": (*WEATHER_COLUMNS, *DNF_COLUMNS), "regression": WEATHER_COLUMNS}
 CATEGORY_COLUMNS = ("age_cat", "gender", "runner_type")
+# With two genders, the indicator for men only repeats the one for women.
+REDUNDANT_CATEGORY = ("gender", "M")
 
 FitOn = Literal["all", "train"]
 
@@ -29,7 +32,7 @@ class ColumnTransform:
 
     power: PowerTransform
     scaler: Scaler
-    one_hot: OneHot
+    categories: CategoryTable
 
     @classmethod
     def fit(cls, rows: DataFrame, mode: str = "classification", skew: SkewLimits | None = None) -> "ColumnTransform":
@@ -47,14 +50,18 @@ class ColumnTransform:
             power = power_for(counts := value_counts(rows, [], SPLIT_COLUMNS))
             return power, Scaler.robust(counts, SPLIT_COLUMNS, through=power.of_long_form)
 
+        def fit_editions(cohorts: DataFrame) -> tuple[PowerTransform, Scaler]:
+            power = power_for(counts := value_counts(cohorts, [], columns := EDITION_FEATURES[mode], weight="count"))
+            return power, Scaler.standard(counts.withColumn("value", power.of_long_form("value")), columns)
+
         def fit_rest() -> ColumnTransform:
             cohorts = checkpoint(rows.groupBy(*EDITION_FEATURES[mode], *CATEGORY_COLUMNS).count())
-            power = power_for(counts := value_counts(cohorts, [], EDITION_FEATURES[mode], weight="count"))
-            scaler = Scaler.standard(counts.withColumn("value", power.of_long_form("value")), EDITION_FEATURES[mode])
-            return cls(power, scaler, OneHot.fit(cohorts, CATEGORY_COLUMNS))
+            fits = [partial(fit_editions, cohorts), partial(CategoryTable.fit, cohorts, CATEGORY_COLUMNS)]
+            numeric, categories = concurrently(rows.sparkSession, fits)
+            return cls(*numeric, categories)
 
         (power, robust), rest = concurrently(rows.sparkSession, [fit_splits, fit_rest])
-        return cls(PowerTransform(power.powers | rest.power.powers), robust | rest.scaler, rest.one_hot)
+        return cls(PowerTransform(power.powers | rest.power.powers), robust | rest.scaler, rest.categories)
 
     def scale(self, rows: DataFrame) -> DataFrame:
         """Transform the numeric columns in place."""
@@ -90,7 +97,7 @@ class Matrix(NamedTuple):
     """``rows`` holds ``row_id``, the label or target, ``fold`` and ``features``."""
 
     rows: DataFrame
-    feature_names: list[str]
+    feature_names: DataFrame
     columns: ColumnTransform
     target: TargetTransform | None = None
 
@@ -101,31 +108,35 @@ def classification_matrix(
     folds: Folds = Folds(),
     fit_on: FitOn = "all",
     skew: SkewLimits = SkewLimits(),
+    sparse: bool = False,
 ) -> Matrix:
     """Features up to ``last_split`` (None for all) and the ``label`` 1 for drop-outs, in stratified folds.
 
-    ``fit_on="train"`` keeps the held-out folds from influencing the transforms.
+    ``fit_on="train"`` keeps the held-out folds from influencing the transforms. ``sparse`` gives vectors of
+    Spark ML instead of arrays.
     """
-    last_split = _checked(last_split, FINISH.number)
+    last_split = checked_split(last_split, FINISH.number)
     folded = _with_folds(rows.withColumn("label", dropout_label()), folds, "label")
     columns = ColumnTransform.fit(_fitting_rows(folded, fit_on), "classification", skew)
-    return _assemble(folded, "label", columns, "classification", last_split)
+    return _assemble(folded, "label", columns, "classification", last_split, sparse)
 
 
 def regression_matrix(
-    rows: DataFrame, last_split: int | None = None, folds: Folds = Folds(), fit_on: FitOn = "all"
+    rows: DataFrame, last_split: int | None = None, folds: Folds = Folds(), fit_on: FitOn = "all", sparse: bool = False
 ) -> Matrix:
     """Features up to ``last_split`` (None for all before the finish) and finish time as ``target``."""
-    last_split = _checked(last_split, FINISH.number - 1)
+    last_split = checked_split(last_split, FINISH.number - 1)
     folded = _with_folds(rows, folds)
     fitting = _fitting_rows(folded, fit_on)
     columns, target = concurrently(
         rows.sparkSession, [lambda: ColumnTransform.fit(fitting, "regression"), lambda: TargetTransform.fit(fitting)]
     )
-    return _assemble(target.with_target(folded), "target", columns, "regression", last_split)._replace(target=target)
+    matrix = _assemble(target.with_target(folded), "target", columns, "regression", last_split, sparse)
+    return matrix._replace(target=target)
 
 
-def _checked(last_split: int | None, latest: int) -> int:
+def checked_split(last_split: int | None, latest: int) -> int:
+    """The number of the last split that a model may see; ``latest`` for None."""
     if last_split is not None and not 1 <= last_split <= latest:
         raise ValueError(f"last_split must be between 1 and {latest}, not {last_split}")
     return last_split or latest
@@ -142,10 +153,10 @@ def _fitting_rows(folded: DataFrame, fit_on: FitOn) -> DataFrame:
     return folded if fit_on == "all" else folded.where(F.col("fold") == TRAIN)
 
 
-def _assemble(rows: DataFrame, outcome: str, columns: ColumnTransform, mode: str, last_split: int) -> Matrix:
-    # With two genders, the indicator for men only repeats the one for women.
-    one_hot = columns.one_hot.without("gender", "M")
-    of_edition, of_splits = EDITION_FEATURES[mode], columns_known_after(last_split)
-    features = F.concat(array_of(of_edition), one_hot.indicators().cast("array<double>"), array_of(of_splits))
-    matrix = columns.scale(rows).select("row_id", outcome, "fold", features.alias("features"))
-    return Matrix(matrix, [*of_edition, *one_hot.names, *of_splits], columns)
+def _assemble(
+    rows: DataFrame, outcome: str, columns: ColumnTransform, mode: str, last_split: int, sparse: bool
+) -> Matrix:
+    categories = columns.categories.without(*REDUNDANT_CATEGORY)
+    layout = FeatureLayout(list(EDITION_FEATURES[mode]), categories, list(columns_known_after(last_split)))
+    matrix = layout.with_features(columns.scale(rows), sparse).select("row_id", outcome, "fold", "features")
+    return Matrix(matrix, layout.names(), columns)

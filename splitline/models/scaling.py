@@ -15,6 +15,9 @@ from splitline.functions.sql_text import sql_double, sql_per_column
 from splitline.operators import quantiles
 from splitline.operators.distributions import sample_skewness
 
+# The most features that Spark's generalised linear regression accepts.
+MAX_LISTED_VALUES = 4096
+
 
 def only_columns(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = ", ".join(f"'{name}'" for name in columns)
@@ -88,14 +91,19 @@ class Scaler:
 
 @dataclass(frozen=True)
 class OneHot:
-    """One indicator per listed value of each column. A value that isn't listed sets none."""
+    """One indicator per listed value of each column. A value that isn't listed sets none.
+
+    This is for linear models, which hold a coefficient per value anyway. Matrices use a `CategoryTable`.
+    """
 
     categories: dict[str, list[str]]
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "OneHot":
-        """List each column's values by code point. They are as many as one encoded row has indicators."""
-        found = rows.unpivot([], list(columns), "column_name", "value").dropna().distinct().collect()
+        """List each column's values by code point. Raises a `ValueError` if they are over `MAX_LISTED_VALUES`."""
+        values = rows.unpivot([], list(columns), "column_name", "value").dropna().distinct()
+        if len(found := values.head(MAX_LISTED_VALUES + 1)) > MAX_LISTED_VALUES:
+            raise ValueError(f"{list(columns)} have more values than a linear model can take")
         return cls({name: sorted(row.value for row in found if row.column_name == name) for name in columns})
 
     @property

@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,12 @@ from splitline.models import matrices
 from splitline.models.matrices import EDITION_FEATURES, ColumnTransform, Matrix, TargetTransform
 from splitline.models.power import PowerTransform, SkewLimits
 from splitline.models.scaling import Scaler, describe
+from splitline.models.stages import classification_pipeline
 from splitline.operators.folds import Folds
 from splitline.operators.quantiles import value_counts
 from splitline.session import concurrently
 from splitline.sources.output import Output
+from splitline.sources.scratch import staged
 from splitline.sources.selection import Selection
 
 
@@ -33,6 +37,22 @@ def apply_saved_scaler(
     return models.load(name, Scaler).transform(completed.select("row_id", "imputer", *PACE_COLUMNS))
 
 
+def apply_saved_pipeline(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    name: str = "dropout_features",
+    last_split: int = 10,
+    skew: SkewLimits = SkewLimits(),
+    selection: Selection = Selection(),
+) -> DataFrame:
+    """Fit the drop-out features as a pipeline of Spark ML, save it, and encode all runners with the reloaded one."""
+    rows, models = staged(selection.model_rows(spark, data_dir)), Output(spark, output_dir).models
+    models.save(name, classification_pipeline(last_split, skew).fit(rows))
+    encoded = models.load(name, PipelineModel).transform(rows)
+    return encoded.select("row_id", dropout_label().alias("label"), vector_to_array("features").alias("features"))
+
+
 def yeo_johnson_skewed(
     spark: SparkSession,
     data_dir: str,
@@ -94,9 +114,9 @@ def transform_columns(
     """
     rows = selection.model_rows(spark, data_dir)
     transform = ColumnTransform.fit(rows, mode)
-    Output(spark, output_dir).write_names(transform.one_hot.names, "indicator_names")
-    encoded = transform.scale(rows).withColumn("indicators", transform.one_hot.indicators())
-    return encoded.selectExpr("row_id", *transform.scaler.centres, "indicators")
+    Output(spark, output_dir).write(transform.categories.names(), "indicator_names")
+    encoded = transform.categories.with_positions(rows).withColumn("indicators", transform.categories.indicators())
+    return transform.scale(encoded).selectExpr("row_id", *transform.scaler.centres, "indicators")
 
 
 def stratified_split(
@@ -136,10 +156,11 @@ def classification_dataset(
     fit_on: str = "all",
     skew: SkewLimits = SkewLimits(),
     selection: Selection = Selection(),
+    sparse: bool = False,
 ) -> DataFrame:
     """Write the folds, feature names and fitted transforms for learning who drops out."""
-    folds = Folds(test_share, validation_share, seed)
-    matrix = matrices.classification_matrix(selection.model_rows(spark, data_dir), last_split, folds, fit_on, skew)
+    rows, folds = selection.model_rows(spark, data_dir), Folds(test_share, validation_share, seed)
+    matrix = matrices.classification_matrix(rows, last_split, folds, fit_on, skew, sparse)
     return write_matrix(matrix, "classification", Output(spark, output_dir))
 
 
@@ -153,10 +174,11 @@ def regression_dataset(
     seed: int = 17,
     fit_on: str = "all",
     selection: Selection = Selection(),
+    sparse: bool = False,
 ) -> DataFrame:
     """Write the folds, feature names and fitted transforms for learning finish time from earlier splits."""
     folds = Folds(test_share, validation_share, seed)
-    matrix = matrices.regression_matrix(selection.model_rows(spark, data_dir), last_split, folds, fit_on)
+    matrix = matrices.regression_matrix(selection.model_rows(spark, data_dir), last_split, folds, fit_on, sparse)
     return write_matrix(matrix, "regression", Output(spark, output_dir))
 
 
@@ -166,7 +188,7 @@ def write_matrix(matrix: Matrix, name: str, output: Output) -> DataFrame:
         output.spark,
         [
             lambda: output.write(matrix.rows, f"{name}/folds", ["fold"]),
-            lambda: output.write_names(matrix.feature_names, f"{name}/feature_names"),
+            lambda: output.write(matrix.feature_names, f"{name}/feature_names"),
         ],
     )
     output.models.save(f"{name}_columns", matrix.columns)

@@ -1,11 +1,14 @@
-"""Fitted objects saved under a name, as JSON that any tool can read."""
+"""Fitted objects saved under a name, as JSON that any tool can read, with their tables as Parquet beside it."""
 
 import dataclasses
 import logging
+import uuid
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 
+from splitline.operators.hints import hinted_by_size
 from splitline.sources.files import Journal
 
 log = logging.getLogger(__name__)
@@ -14,15 +17,15 @@ Model = TypeVar("Model")
 
 
 class ModelStore:
-    """Saves and loads dataclasses whose fields are JSON values or other such dataclasses."""
+    """Saves and loads a `PipelineModel`, or a dataclass of JSON values, lookup tables and other such dataclasses."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
 
     def save(self, name: str, model: object) -> None:
-        """Save the model, creating the folder. It takes the place of an earlier one of that name."""
-        self._journal(name).write({"kind": type(model).__name__, "fields": dataclasses.asdict(model)})
+        """Save the model, creating the folder. Once all of it is written, it takes the place of an earlier one."""
+        self._journal(name).write({"kind": type(model).__name__, "fields": self._stored(name, model)})
         log.info("saved model %r in %s", name, self._folder)
 
     def load(self, name: str, kind: type[Model]) -> Model | None:
@@ -33,13 +36,24 @@ class ModelStore:
             return None
         if saved["kind"] != kind.__name__:
             raise TypeError(f"model {name!r} is a {saved['kind']}, not a {kind.__name__}")
-        return _rebuild(kind, saved["fields"])
+        return self._rebuilt(kind, saved["fields"])
+
+    def _stored(self, name: str, value: object) -> object:
+        """The value as JSON. What isn't JSON goes to a new subfolder, whose path stands for it."""
+        if dataclasses.is_dataclass(value):
+            return {field.name: self._stored(name, getattr(value, field.name)) for field in dataclasses.fields(value)}
+        if not isinstance(value, DataFrame | PipelineModel):
+            return value
+        path = f"{name}/part-{uuid.uuid4().hex}"
+        (value.write.parquet if isinstance(value, DataFrame) else value.save)(f"{self._folder}/{path}")
+        return path
+
+    def _rebuilt(self, kind: type[Model], value: object) -> Model:
+        if dataclasses.is_dataclass(kind):
+            return kind(*(self._rebuilt(field.type, value[field.name]) for field in dataclasses.fields(kind)))
+        if kind is DataFrame:
+            return hinted_by_size(self._spark.read.parquet(f"{self._folder}/{value}"))
+        return PipelineModel.load(f"{self._folder}/{value}") if kind is PipelineModel else value
 
     def _journal(self, name: str) -> Journal:
         return Journal(self._spark, f"{self._folder}/{name}")
-
-
-def _rebuild(kind: type[Model], value: object) -> Model:
-    if not dataclasses.is_dataclass(kind):
-        return value
-    return kind(**{field.name: _rebuild(field.type, value[field.name]) for field in dataclasses.fields(kind)})

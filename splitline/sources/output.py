@@ -64,11 +64,6 @@ class Output:
         scope = [{"edition_id": edition_id} for edition_id in edition_ids]
         self.replace_partitions(summary, f"reports/{name}", BY_EDITION_ID, scope, "json")
 
-    def write_names(self, names: Sequence[str], name: str) -> None:
-        """Write the names of an array column's elements as a table of ``position`` and ``name``."""
-        numbered = F.posexplode(F.lit(list(names)).cast("array<string>")).alias("position", "name")
-        self.write(self.spark.range(1, numPartitions=1).select(numbered), name)
-
     def write_editions(
         self,
         rows: DataFrame,

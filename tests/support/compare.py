@@ -31,6 +31,10 @@ def rows_of(table: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
     return table.to_pylist() if isinstance(table, pa.Table) else list(table)
 
 
+def by_row_id(rows: DataFrame):
+    return rows.toPandas().set_index("row_id").sort_index()
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Equal columns in equal order and equal rows in any order. Doubles may differ by the tolerance."""
     actual, expected = (sorted(rows_of(table), key=_sort_key) for table in (actual, expected))

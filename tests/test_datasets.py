@@ -17,7 +17,7 @@ from splitline.sources.output import Output
 from splitline.sources.tables import RaceTables
 from tests.support import numeric
 from tests.support.builders import typed_runner
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_rows, by_row_id, run_sql
 from tests.support.matrices import expected_features, expected_sizes
 
 NUMERIC = (*SPLIT_COLUMNS, *WEATHER_COLUMNS, *DNF_COLUMNS)
@@ -28,10 +28,6 @@ def model_rows(sample_dir):
     return run_sql(MODEL_ROWS, sample_dir).to_pandas().set_index("row_id").sort_index()
 
 
-def by_row_id(rows):
-    return rows.toPandas().set_index("row_id").sort_index()
-
-
 def feature_names(spark, folder):
     return [row.name for row in spark.read.parquet(folder).orderBy("position").collect()]
 
