@@ -44,7 +44,8 @@ class FeedFolder:
 
     def read(self, feed: str, editions: Sequence[Edition]) -> DataFrame:
         """The `records` of these editions' files of one of the `FEEDS`, each with its ``edition_id``."""
-        ids = ", ".join(f"'{_name_in_paths(edition)}', {edition.edition_id}L" for edition in editions)
+        by_name = {_name_in_paths(edition): edition.edition_id for edition in reversed(editions)}
+        ids = ", ".join(f"'{name}', {edition_id}L" for name, edition_id in by_name.items())
 
         def edition_at(path: str) -> Column:
             name = F.concat(*(F.regexp_extract(path, self._path_pattern(feed), group) for group in (1, 2, 3)))
