@@ -87,7 +87,7 @@ class _Leaves:
         self._members = list(parts(np.column_stack([*labels, np.nan_to_num(places[:, :-2])]), leaf_rows))
         self._offered = np.array([has_pace[members].any(axis=0) for members in self._members])
         # An axis that any of the donors lacks is NaN here, and then bounds nothing.
-        low, high = (np.array([side(places[members], axis=0) for members in self._members]) for side in (np.min, np.max))
+        low, high = (np.array([side(places[own], axis=0) for own in self._members]) for side in (np.min, np.max))
         self._low, self._high = (low - np.abs(low) * BOUND_SLACK).T.copy(), (high + np.abs(high) * BOUND_SLACK).T.copy()
 
     def nearest(self, seekers: _Runners, limits: np.ndarray, neighbours: int) -> _Matches:

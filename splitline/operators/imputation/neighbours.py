@@ -26,7 +26,8 @@ from splitline.operators.imputation.encoding import has_pace_gap, pace_profiles
 from splitline.session import concurrently
 from splitline.sources.scratch import checkpoint, checkpoint_with_total
 
-BLOCK_ROWS = 32_768
+# About 15 MB for a task. Within a task, passing over donors is far cheaper than a visit to another block.
+BLOCK_ROWS = 131_072
 PROBES = 4
 _VISITORS_PER_TASK = 16_384
 
