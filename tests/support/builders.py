@@ -74,6 +74,17 @@ def feed_row(idp: str, hours: float = 0, batch_no: int = 1, **fields) -> dict:
     return {"edition_id": ALDMERE, "idp": idp, "scraped_at": at(hours), "batch_no": batch_no} | fields
 
 
+def feeds_of(*runners: dict, hours: float = 0, batch_no: int = 1) -> dict[str, list[dict]]:
+    """One delivery of both feeds for some of `raw_runner`."""
+    rows = [
+        runner
+        | {split.key: ",".join(runner[name] for name in split.columns) for split in SPLITS}
+        | feed_row(runner["idp"], hours, batch_no, edition_id=runner["edition_id"])
+        for runner in runners
+    ]
+    return {"result_rows": rows, "split_rows": rows}
+
+
 def page(page_id: int, url: str, body: str, **changes) -> dict:
     html = f"<html><head><meta charset=\"utf-8\"></head><body>{body}</body></html>"
     row = {"page_id": page_id, "edition_id": ALDMERE, "url": url, "fetched_at": at(page_id), "http_status": 200}

@@ -4,22 +4,12 @@ from collections import Counter
 
 import pytest
 
-from splitline.plans import cleaning_sql, end_to_end, feeds_sql, imputation_sql, publishing_sql
+from splitline.plans import end_to_end, imputation_sql, publishing_sql
 from splitline.sources import schemas
-from tests.support import pages
+from tests.support.chains import assemble_and_clean, latest_on_pages, latest_scrapes
 from tests.support.compare import assert_same_rows, read_table, rows_of, run_sql
 
 
-def latest(rows, recency):
-    return list({(row["edition_id"], row["idp"]): row for row in sorted(rows, key=recency)}.values())
-
-
-def assemble_and_clean(make_tables, editions, results, splits):
-    raw = rows_of(run_sql(feeds_sql.RAW_RUNNERS, make_tables(result_rows=results, split_rows=splits)))
-    raw = [row | {"row_id": row_id} for row_id, row in enumerate(sorted(raw, key=lambda row: row["idp"]))]
-    return raw, run_sql(cleaning_sql.CLEAN_RUNNERS, make_tables(editions=editions, raw_runners=raw))
-
-
 def rows_per_edition(rows):
     return Counter(row["edition_id"] for row in rows_of(rows))
 
@@ -29,10 +19,7 @@ def stop(*arguments):
 
 
 def test_pages_become_clean_runners_and_a_restart_skips_the_scraping(spark, sample_dir, make_tables, out, monkeypatch):
-    fetched = {row["page_id"]: row["fetched_at"] for row in read_table(sample_dir, "list_pages")}
-    entries, details = pages.result_feed(sample_dir), (row for row in pages.details(sample_dir) if row["idp"])
-    results = latest(entries, lambda row: (fetched[row["page_id"]], row["page_id"], row["entry_no"]))
-    splits = latest(details, lambda row: (row["fetched_at"], row["page_id"]))
+    results, splits = (rows.values() for rows in latest_on_pages(sample_dir))
     _, clean = assemble_and_clean(make_tables, read_table(sample_dir, "editions"), results, splits)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -47,10 +34,7 @@ def test_pages_become_clean_runners_and_a_restart_skips_the_scraping(spark, samp
 
 def test_a_stopped_study_resumes_and_accounts_for_every_row(spark, sample_dir, make_tables, out, monkeypatch):
     editions, weather = read_table(sample_dir, "editions"), read_table(sample_dir, "race_weather")
-    results, splits = (
-        latest(read_table(sample_dir, name), lambda row: (row["scraped_at"], -row["batch_no"]))
-        for name in ("result_rows", "split_rows")
-    )
+    results, splits = (latest_scrapes(read_table(sample_dir, name)).values() for name in ("result_rows", "split_rows"))
     raw, clean = assemble_and_clean(make_tables, editions, results, splits)
     typed = make_tables(editions=editions, typed_runners=rows_of(clean))
     by_neighbours = run_sql(imputation_sql.COMPLETED_BY_NEIGHBOURS, typed)

@@ -16,10 +16,9 @@ from splitline.races import RACES
 from splitline.sources.feed_folder import FeedFolder
 from splitline.sources.schemas import RESULT_FIELDS, SPLIT_FIELDS
 from splitline.sources.tables import Edition
-from tests.support.builders import ALDMERE, CORVIK, raw_runner
+from tests.support.builders import ALDMERE, CORVIK, feeds_of, raw_runner
+from tests.support.chains import assemble_and_clean
 from tests.support.compare import assert_same_rows, read_table, rows_of
-from tests.test_end_to_end import assemble_and_clean
-from tests.test_study_updates import feeds_of
 
 
 def write_files(folder: Path, texts: dict[str, str]) -> str:
@@ -58,14 +57,15 @@ def test_files_with_mixed_headers_give_the_rows_of_the_same_files_in_a_table(spa
 
 
 def test_quoted_line_breaks_survive_being_read_in_many_blocks(small_blocks, tmp_path):
-    chance = random.Random(3)
+    chance, pieces = random.Random(3), ['"', '"', ",", "\n", "\n", "\r\n", " ", "é", "007", "idp,note"]
 
     def hostile():
-        return "".join(chance.choices(['"', '"', ",", "\n", "\n", "\r\n", " ", "é", "007", "idp,note"], k=chance.randrange(7)))
+        return "".join(chance.choices(pieces, k=chance.randrange(7)))
 
     rows = [{"idp": f"{hostile()}{number}", "note": hostile()} for number in range(400)]
     rows.append({"idp": "long", "note": "many lines\n" * 150})
-    texts = {"a.csv": "\N{BOM}" + as_csv(["idp", "note"], rows[:200]), "b/c.csv": as_csv(["note", "idp"], rows[200:], "\n")}
+    texts = {"a.csv": "\N{BOM}" + as_csv(["idp", "note"], rows[:200])}
+    texts["b/c.csv"] = as_csv(["note", "idp"], rows[200:], "\n")
     expected = sorted(((row["idp"], row["note"] or None) for row in rows), key=repr)
     assert records_in(small_blocks, write_files(tmp_path, texts)) == (expected, [])
 
@@ -73,20 +73,23 @@ def test_quoted_line_breaks_survive_being_read_in_many_blocks(small_blocks, tmp_
 def test_a_bad_line_costs_only_itself(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(text_records, "MAX_RECORD_BYTES", 60)
     texts = {
-        "stray.csv": '\n\nidp,note\nA,"open\nB,plain\nC,"x,y"\n\N{BOM}idp,note\nidp,note\n\r\nD,5\'10"\nE\n,nobody\nF,"two\nlines"',
+        "stray.csv": '\n\nidp,note\nA,"open\nB,plain\nC,"x,y"\n\N{BOM}idp,note\nidp,note\n\r\n'
+        'D,5\'10"\nE\n,nobody\nF,"two\nlines"',
         "endless.csv.gz": 'note,idp\n"open,G\n' + "z,H\n" * 30,
         "empty.csv": "",
         "notes.txt": "idp\nnot a feed",
     }
     good, bad = records_in(spark, write_files(tmp_path, texts))
-    assert set(good) == {("B", "plain"), ("C", "x,y"), ("D", "5'10\""), ("F", "two\nlines"), ("H", "z")} and len(good) == 34
+    assert set(good) == {("B", "plain"), ("C", "x,y"), ("D", "5'10\""), ("F", "two\nlines"), ("H", "z")}
+    assert good.count(("H", "z")) == len(good) - 4 == 30
     assert bad == [('"open,G', "open_quote"), (",nobody", "no_idp"), ('A,"open', "open_quote"), ("E", "field_count")]
 
 
 def test_json_comes_as_lines_or_as_an_array(spark, tmp_path):
     texts = {
         "lines.jsonl": '{"idp": 7, "note": ["a", "b"], "more": {}}\r\n\n{"note": "x"}\n{"idp": "cut',
-        "array.json": '[\n{"note": ["a", null], "idp": "007"},\n{"idp": "B", "note": "[\\"a\\"]"},\n{"idp": "C", "note": ""}\n]',
+        "array.json": '[\n{"note": ["a", null], "idp": "007"},\n{"idp": "B", "note": "[\\"a\\"]"},\n'
+        '{"idp": "C", "note": ""}\n]',
     }
     good, bad = records_in(spark, write_files(tmp_path, texts), file_format="json")
     assert good == [("007", "['a', None]"), ("7", "a,b"), ("B", '["a"]'), ("C", None)]
@@ -96,14 +99,13 @@ def test_json_comes_as_lines_or_as_an_array(spark, tmp_path):
 def test_files_of_other_editions_are_not_opened(spark, tmp_path):
     folder = write_files(tmp_path, {"aldmere2021_res.csv": "idp\nA"})
     Path(folder, "aldmere2022_res.csv.gz").write_text("not what its name says")
-    assert FeedFolder(spark, folder).read("result", [Edition(4, "aldmere", 2021)]).select("edition_id", "idp").collect() == [
-        (4, "A")
-    ]
+    records = FeedFolder(spark, folder).read("result", [Edition(4, "aldmere", 2021)])
+    assert records.select("edition_id", "idp").collect() == [(4, "A")]
 
 
 def test_a_folder_becomes_clean_runners_and_every_loss_is_explained(spark, make_tables, tmp_path, out):
-    runners = [raw_runner(1, ALDMERE, run_no='0,"1"\n'), raw_runner(2, ALDMERE, gender=None), raw_runner(3, ALDMERE, idp="")]
-    rows = feeds_of(*runners)["split_rows"]
+    runners = [raw_runner(1, ALDMERE, run_no='0,"1"\n'), raw_runner(2, ALDMERE, gender=None)]
+    rows = feeds_of(*runners, raw_runner(3, ALDMERE, idp=""))["split_rows"]
     texts = {
         "aldmere/aldmere2021/aldmere2021_res.csv": as_csv([*RESULT_FIELDS, "idp"], [*rows, rows[0]]),
         "elsewhere/aldmere2021_splits.csv": as_csv(["idp", *SPLIT_FIELDS[::-1]], rows),
@@ -135,5 +137,6 @@ def test_exported_feeds_load_again(spark, tiny_dir, make_tables, out, file_forma
         assert not export(spark, tiny_dir, out, ["corvik", "fenwarra"], file_format=file_format).isEmpty()
     exported = as_exported("result_rows", "result_fields"), as_exported("split_rows", "split_fields")
     expected = rows_of(assemble_and_clean(make_tables, editions, *exported)[1].drop_columns("row_id"))
+    loaded = end_to_end.clean_feed_folder(spark, tiny_dir, out, file_format=file_format)
     assert expected
-    assert_same_rows(end_to_end.clean_feed_folder(spark, tiny_dir, out, file_format=file_format).drop("run_no"), expected)
+    assert_same_rows(loaded.drop("run_no"), expected)

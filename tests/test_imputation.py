@@ -1,6 +1,7 @@
 """The imputers against plain NumPy versions that compare all pairs and refit on all rows."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ import pytest
 
 from splitline.course import PACE_COLUMNS, SPLIT_COLUMNS
 from splitline.errors import DataQualityError
+from splitline.operators.imputation import neighbours
 from splitline.operators.imputation.encoding import decode, fit_editions
 from splitline.operators.imputation.neighbours import nearest_donor_fills
 from splitline.plans import imputation
@@ -79,6 +81,17 @@ def test_a_large_edition_gets_near_donors_and_affects_no_other(spark, large_dir,
     assert share_of_near_donors([fill for fill in together if fill["row_id"] not in small_ids], large) >= 0.95
 
 
+def test_an_edition_of_many_blocks_takes_few_visits(spark, large_dir, make_tables):
+    sample = [row for row in read_table(large_dir, "typed_runners") if row["edition_id"] <= 10]
+    runners = numeric.resampled(sample, 8000, edition_id=1)
+    data_dir = make_tables(typed_runners=runners)
+    with patch.object(neighbours, "_visit", wraps=neighbours._visit) as visit:
+        exact = rows_of(search(spark, data_dir, block_rows=256))
+    assert_same_rows(exact, numeric.neighbour_fills(runners))
+    assert sum(call.args[0].count() for call in visit.call_args_list) < 4 * len({fill["row_id"] for fill in exact})
+    assert share_of_near_donors(rows_of(search(spark, data_dir, block_rows=256, exact=False)), runners) >= 0.95
+
+
 def test_approximate_search_is_exact_for_small_editions(spark, tiny_dir):
     expected = numeric.neighbour_fills(read_table(tiny_dir, "typed_runners"))
     assert_same_rows(imputation.approx_knn_impute(spark, tiny_dir), expected)

@@ -9,7 +9,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from splitline.course import PACE_COLUMNS, SPLITS
 from splitline.operators.imputation import encoding
 from splitline.operators.imputation.completion import ImputerSettings
 from splitline.plans import end_to_end, studies
@@ -18,34 +17,23 @@ from splitline.sources.output import Output
 from splitline.sources.progress import Progress, Stage
 from splitline.sources.tables import Edition, RaceTables
 from tests.support import numeric
-from tests.support.builders import ALDMERE, BRUNHAVEN, CORVIK, EDITIONS, WEATHER, feed_row, raw_runner, typed_runner
+from tests.support.builders import ALDMERE, BRUNHAVEN, CORVIK, EDITIONS, WEATHER, feeds_of, raw_runner, typed_runner
 from tests.support.compare import assert_same_rows, read_table, rows_of
 
+# Two finishers and a drop-out in each of three editions.
+FIRST = feeds_of(*(raw_runner(n, key, (10, 10, 7)[n]) for key in (ALDMERE, BRUNHAVEN, CORVIK) for n in range(3)))
 THREE = [Edition(number, "aldmere", 2020 + number) for number in range(3)]
 STUDY_TABLES = ("raw", "clean", "completed", "extended", "edition_checks", "quarantine/raw", "quarantine/clean")
 
 
-def feeds_of(*runners: dict, hours: float = 0, batch_no: int = 1) -> dict[str, list[dict]]:
-    rows = [
-        runner
-        | {split.key: ",".join(runner[name] for name in split.columns) for split in SPLITS}
-        | feed_row(runner["idp"], hours, batch_no, edition_id=runner["edition_id"])
-        for runner in runners
-    ]
-    return {"result_rows": rows, "split_rows": rows}
-
-
 def together(*deliveries: dict[str, list[dict]]) -> dict[str, list[dict]]:
-    return {name: [row for feeds in deliveries for row in feeds.get(name, [])] for name in ("result_rows", "split_rows")}
+    return {name: [row for feeds in deliveries for row in feeds.get(name, [])] for name in FIRST}
 
 
 def steady_pace(runners, fitted, pace):
     return encoding.median_fills(runners, fitted).withColumn("pace", F.lit(float(pace)))
 
 
-FIRST = feeds_of(*(raw_runner(n, edition, 10 - n // 2 * 3) for edition in (ALDMERE, BRUNHAVEN, CORVIK) for n in range(3)))
-
-
 @pytest.fixture
 def update(spark, make_tables, out, monkeypatch):
     """Updates one study, and gives its account by edition and the editions that each stage took, if any."""
@@ -131,8 +119,8 @@ def test_a_stage_is_redone_after_any_change_above_it(spark, out):
 
 
 def test_fingerprints_of_rows_see_values_nulls_and_repeats_but_not_order(spark):
-    editions = [[("a", None), ("b", "c")], [("b", "c"), ("a", None)], [(None, "a"), ("b", "c")], [("a", ""), ("b", "c")]]
-    editions += [[("b", "c")], [("b", "c")] * 3, [("bc", "")]]
+    editions = [[("a", None), ("b", "c")], [("b", "c"), ("a", None)], [(None, "a"), ("b", "c")]]
+    editions += [[("a", ""), ("b", "c")], [("b", "c")], [("b", "c")] * 3, [("bc", "")]]
     rows = [(key, *row) for key, own in enumerate(editions) for row in own]
     found = fingerprints.of_rows(spark.createDataFrame(rows, "edition_id long, x string, y string"))
     assert found[0] == found[1] and len(set(found.values())) == len(editions) - 1
@@ -154,7 +142,8 @@ def test_fingerprints_of_settings_follow_code_and_values():
         helped = "def helper(): return LIMIT + {}\nLIMIT = {}\ndef own(): return [helper() or own() for _ in 'a']"
         enclosing = [(lambda by: lambda pace: pace + by)(by) for by in (1, 2)]
         edited = [defined(helped.format(*numbers)) for numbers in ((1, 1), (1, 2), (2, 1))]
-        return [None, 1, 1.0, "1", *enclosing, *edited, Shifted(1), Shifted(2), partial(max, 1), partial(max, 2), {1, 2}]
+        plain = [None, 1, 1.0, "1", {1, 2}]
+        return [*plain, *enclosing, *edited, Shifted(1), Shifted(2), partial(max, 1), partial(max, 2)]
 
     found = list(map(fingerprints.of_settings, variants()))
     assert found == list(map(fingerprints.of_settings, variants())) and len(set(found)) == len(found)
@@ -177,7 +166,8 @@ print(fingerprints.of_settings(encoding.standard_scaling, {"a", "b", "c"}))"""
 )
 def test_both_imputers_work_with_another_scaler(spark, tiny_dir, make_tables, scaler, centre, scale):
     rows = [*read_table(tiny_dir, "typed_runners"), *(typed_runner(-n, 300, n, edition_id=99) for n in (3, 4, 5))]
-    runners, settings = RaceTables(spark, make_tables(typed_runners=rows)).read("typed_runners"), ImputerSettings(scaler=scaler)
+    runners = RaceTables(spark, make_tables(typed_runners=rows)).read("typed_runners")
+    settings = ImputerSettings(scaler=scaler)
     fitted = settings.encoding(runners)
     for method, plain in (("knn", numeric.neighbour_fills), ("iter", numeric.chained_fills)):
         expected = plain(rows, scaler=lambda paces: (centre(paces), scale(paces)))
