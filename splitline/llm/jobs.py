@@ -185,6 +185,14 @@ def list_archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.selectExpr("page_id", *measures, "record_type", "original_page_id AS refers_to", "url", "problem")
 
 
+def restore_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn a folder of packages into page_id, url and html. What is damaged gives a row with its ``problem``."""
+    records = web_archive.read_records(web_archive.read_index(web_archive.packages_in(spark, data_dir), strict=False))
+    captures = records.where("record_type IN ('response', 'revisit') OR problem IS NOT NULL")
+    html = F.make_valid_utf8(F.col("payload").cast("string")).alias("html")
+    return web_archive.with_originals(captures, "payload").select("page_id", "url", html, "problem")
+
+
 def repair_conversations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, costs: Costs = Costs()
 ) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import base64
 import hashlib
+import io
 import json
 import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import quote
@@ -16,8 +17,11 @@ NO_URL = "about:invalid"
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
+_GZIP_OR_ZLIB = 32 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
 _COMPRESSION_LEVEL = 3
+# A small response may unzip to any size.
+_MAX_UNZIPPED_BYTES = 256 << 20
 
 
 class Capture(NamedTuple):
@@ -74,28 +78,23 @@ def written(capture: Capture, moment: datetime, filename: str, offset: int) -> t
 
 
 def parsed(data: bytes) -> Record:
-    """One record, gzipped or plain. The payload is as it was sent, and is checked against a declared digest."""
+    """One record, gzipped or plain. Its payload is checked against a declared digest, then unchunked and unzipped."""
     try:
         return _parsed(zlib.decompress(data, GZIP) if data.startswith(b"\x1f\x8b") else data)
-    except (ValueError, zlib.error) as error:
+    except (ValueError, OverflowError, zlib.error) as error:
         return Record(problem=str(error))
 
 
 def _parsed(data: bytes) -> Record:
-    head, _, rest = data.partition(_BLANK_LINE)
-    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
-    fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    version, fields, rest = _message(data)
     if not version.startswith("WARC/") or "content-length" not in fields:
         raise ValueError("not a WARC record")
     if len(rest) < (length := int(fields["content-length"])):
         raise ValueError("the record is cut short")
-    payload, record_type = rest[:length], fields.get("warc-type")
+    payload, record_type, http = rest[:length], fields.get("warc-type"), {}
     if fields.get("content-type", "").startswith("application/http"):
-        payload = payload.partition(_BLANK_LINE)[2]
-    if record_type == "revisit":
-        payload = None
-    elif not _has_digest(payload, fields.get("warc-payload-digest", "")):
-        raise ValueError("the payload does not have its declared digest")
+        _, http, payload = _message(payload)
+    payload = None if record_type == "revisit" else _content(payload, http, fields.get("warc-payload-digest", ""))
 
     def uri(name: str) -> str | None:
         return None if fields.get(name, NO_URL) == NO_URL else fields[name].strip("<>")
@@ -106,6 +105,36 @@ def _parsed(data: bytes) -> Record:
     return Record(page_id, uri("warc-target-uri"), fields.get("warc-date"), record_type, *ids, payload)
 
 
+def _message(data: bytes) -> tuple[str, dict[str, str], bytes]:
+    """The first line, the fields by their names in lower case, and what follows them."""
+    head, _, rest = data.partition(_BLANK_LINE)
+    first_line, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
+    return first_line, {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}, rest
+
+
+def _content(sent: bytes, http: Mapping[str, str], declared_digest: str) -> bytes:
+    """Some crawlers take the digest before they put the chunks together, and some after."""
+    whole = b"".join(_chunks(sent)) if http.get("transfer-encoding", "").lower() == "chunked" else sent
+    if not (_has_digest(whole, declared_digest) or _has_digest(sent, declared_digest)):
+        raise ValueError("the payload does not have its declared digest")
+    if not whole or (encoding := http.get("content-encoding", "").lower()) in ("", "identity"):
+        return whole
+    if encoding not in ("gzip", "x-gzip", "deflate"):
+        raise ValueError(f"the payload has the unknown encoding {encoding}")
+    stream = zlib.decompressobj(_GZIP_OR_ZLIB)
+    content = stream.decompress(whole, _MAX_UNZIPPED_BYTES)
+    if not stream.eof:
+        raise ValueError("the zipped payload is cut short or too large")
+    return content
+
+
+def _chunks(sent: bytes) -> Iterator[bytes]:
+    source = io.BytesIO(sent)
+    while sent and (size := int(source.readline().partition(b";")[0], 16)) > 0:
+        yield source.read(size)
+        source.readline()
+
+
 def _has_digest(payload: bytes, declared: str) -> bool:
     algorithm, _, value = declared.lower().partition(":")
     if algorithm not in ("md5", "sha1", "sha256"):

@@ -9,8 +9,10 @@ Packages must lie in a folder that PyArrow can open.
 
 import hashlib
 import json
+import struct
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
@@ -20,7 +22,7 @@ from posixpath import basename
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -42,7 +44,11 @@ _BYTES_PER_TASK = 32 << 20
 _BYTES_PER_READ = 2 << 20
 # Records nearer than this are fetched in one read.
 _MAX_GAP_BYTES = 16 << 10
-_PLACE = pa.schema({"package": pa.string(), "url": pa.string(), "offset": pa.int64(), "length": pa.int64()})
+# The copies of one payload are spread over so many join keys, since they may be a third of all pages.
+_SALTS = 4096
+_PLACE = pa.schema(
+    {"package": pa.string(), "url": pa.string(), "offset": pa.int64(), "length": pa.int64(), "problem": pa.string()}
+)
 _RECORD = pa.schema(dict.fromkeys(warc.Record._fields, pa.string()) | {"page_id": pa.int64(), "payload": pa.binary()})
 
 
@@ -66,9 +72,14 @@ def write_archive(
     if files.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds an archive")
     page = F.struct(F.col("page_id").cast("long").alias("page_id"), F.make_valid_utf8("url").alias("url"))
-    keyed = pages.select(page.alias("page"), utf8("html").alias("payload")).withColumn("key", content_key("payload"))
-    large = keyed.where(F.length("payload") >= min_revisit_bytes)
-    originals = large.groupBy("key").agg(F.max("page").alias("original"), F.count("*").alias("n")).where("n > 1")
+    keyed = pages.select(page.alias("page"), utf8("html").alias("payload"))
+    keyed, copies = keyed.withColumns({"key": content_key("payload"), "salt": _salt("page")}), Window.partitionBy("key")
+    originals = (
+        keyed.where(F.length("payload") >= min_revisit_bytes)
+        .groupBy("key", "salt")
+        .agg(F.max(F.max("page")).over(copies).alias("original"), F.sum(F.count("*")).over(copies).alias("n"))
+        .where("n > 1")
+    )
     write = partial(
         _write_packages,
         folder=files.qualified(spark, folder),
@@ -76,7 +87,7 @@ def write_archive(
         moment=(captured_at or datetime.now(UTC)).astimezone(UTC),
     )
     with Workspace(spark) as work:
-        planned = keyed.join(work.lookup(originals.drop("n")), "key", "left")
+        planned = keyed.join(work.lookup(originals.drop("n")), ["key", "salt"], "left")
         planned.mapInArrow(write, "file string, n_records long").write.parquet(f"{folder}/manifest")
 
 
@@ -89,22 +100,25 @@ def packages_in(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(F.col("_metadata.file_path").alias("package"))
 
 
-def read_index(packages: DataFrame) -> DataFrame:
+def read_index(packages: DataFrame, strict: bool = True) -> DataFrame:
     """package, url, offset and length of every indexed record, read from the directories and indexes alone.
 
-    A package that is damaged, lacks an index, or has compressed its WARC files fails the job with its name.
+    A package that is damaged, lacks an index, or has compressed its WARC files fails the job with its name. Unless
+    ``strict``, it gives the places that could be read instead, and one more row that has only its ``problem``.
     """
     # A row is tiny but stands for a whole index, so Spark must not size the tasks by it.
     spread = packages.repartition(max(packages.count(), 1))
-    return staged(spread.mapInArrow(_read_indexes, from_arrow_schema(_PLACE)))
+    return staged(spread.mapInArrow(partial(_read_indexes, strict=strict), from_arrow_schema(_PLACE)))
 
 
 def read_records(index: DataFrame) -> DataFrame:
     """The `warc.Record` at each place of `read_index`. Revisits have no payload, and damaged records a ``problem``."""
     n_bytes = index.agg(F.sum("length")).first()[0] or 0
     n_tasks = max(n_bytes // _BYTES_PER_TASK, index.sparkSession.sparkContext.defaultParallelism)
-    places = index.select("package", "offset", "length").repartitionByRange(n_tasks, "package", "offset")
-    return places.sortWithinPartitions("package", "offset").mapInArrow(_read_places, from_arrow_schema(_RECORD))
+    places = index.select("package", "offset", "length").dropna().repartitionByRange(n_tasks, "package", "offset")
+    records = places.sortWithinPartitions("package", "offset").mapInArrow(_read_places, from_arrow_schema(_RECORD))
+    unread = index.where("problem IS NOT NULL").select(F.concat_ws(": ", "package", "problem").alias("problem"))
+    return records.unionByName(unread, allowMissingColumns=True)
 
 
 def with_originals(records: DataFrame, *columns: str) -> DataFrame:
@@ -113,14 +127,20 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     Payloads can be filled in, or, far more cheaply, whatever was computed from them. A revisit whose original is
     not among the records stays as it is.
     """
-    records = staged(records)
-    originals = records.join(records.select(F.col("refers_to").alias("record_id")).distinct(), "record_id", "left_semi")
-    originals = originals.groupBy(F.col("record_id").alias("refers_to")).agg(
-        F.first(F.struct("page_id", *columns)).alias("_original")
+    records, link = staged(records), ["refers_to", "_salt"]
+    revisits = records.where("refers_to IS NOT NULL").withColumn("_salt", _salt("record_id"))
+    offered = records.select(F.col("record_id").alias("refers_to"), F.struct("page_id", *columns).alias("_original"))
+    originals = offered.join(revisits.select(*link).distinct(), "refers_to").dropDuplicates(link)
+    filled = (
+        revisits.join(hinted_by_size(staged(originals)), link, "left")
+        .withColumns({name: F.coalesce(f"_original.{name}", name) for name in columns})
+        .select(*records.columns, F.col("_original.page_id").alias("original_page_id"))
     )
-    filled = {name: F.coalesce(f"_original.{name}", name) for name in columns}
-    joined = records.join(hinted_by_size(staged(originals)), "refers_to", "left").withColumns(filled)
-    return joined.select(*records.columns, F.col("_original.page_id").alias("original_page_id"))
+    return filled.unionByName(records.where("refers_to IS NULL"), allowMissingColumns=True)
+
+
+def _salt(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(_SALTS))
 
 
 def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[warc.Capture]:
@@ -178,14 +198,19 @@ def _as_batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(map(list, zip(*rows))), schema=schema)
 
 
-def _read_indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for package in chain.from_iterable(batch["package"].to_pylist() for batch in batches):
-        try:
-            with _open(package) as source:
-                for places in batched(_places(source), 10_000):
-                    yield _as_batch(((package, *place) for place in places), _PLACE)
-        except ValueError as error:
-            raise ValueError(f"{package}: {error}") from error
+def _read_indexes(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:
+    def rows_of(package: str) -> Iterator[tuple]:
+        with _open(package) as source:
+            try:
+                yield from ((package, *place, None) for place in _places(source))
+            except (ValueError, LookupError, TypeError, struct.error, zlib.error) as error:
+                if strict:
+                    raise ValueError(f"{package}: {error}") from error
+                yield package, None, None, None, str(error)
+
+    packages = chain.from_iterable(batch["package"].to_pylist() for batch in batches)
+    for rows in batched(chain.from_iterable(map(rows_of, packages)), 10_000):
+        yield _as_batch(rows, _PLACE)
 
 
 def _places(source: pa.NativeFile) -> Iterator[tuple[str | None, int, int]]:

@@ -98,6 +98,34 @@ def test_packages_that_others_wrote(spark, tmp_path):
         read_index(packages_in(spark, str(tmp_path)))
 
 
+def test_pages_are_restored_and_a_damaged_package_costs_only_itself(spark, rng, out, tmp_path_factory):
+    rows = [(n, f"http://example.org/{n}", html) for n, html in enumerate([prose(rng, 300)] * 3 + ["é", ""])]
+    write_archive(table(spark, "pages", rows), out)
+    folder = shutil.copytree(f"{out}/packages", tmp_path_factory.mktemp("crawl") / "packages")
+    (folder / "cut.wacz").write_bytes(foreign_package()[:-30])
+    (folder / "vague.wacz").write_bytes(zipped({"index.cdxj": (b"key 2020 {}", zipfile.ZIP_DEFLATED)}))
+    found = jobs.restore_pages(spark, str(folder)).collect()
+    assert sorted(row[:3] for row in found if not row.problem) == rows
+    problems = sorted(row.problem.rpartition("/")[2] for row in found if row.problem)
+    assert problems == ["cut.wacz: not a complete ZIP file", "vague.wacz: 'filename'"]
+
+
+def test_chunked_and_zipped_responses_give_their_content():
+    def content(fields, sent):
+        block = f"HTTP/1.1 200 OK\r\n{fields}\r\n\r\n".encode() + sent
+        head = f"WARC/1.0\r\nContent-Type: application/http\r\nWARC-Payload-Digest: sha1:{sha1(sent).hexdigest()}"
+        record = warc.parsed(f"{head}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block)
+        return record.problem or record.payload
+
+    packed = gzip.compress(b"<p>page</p>")
+    chunked = b"a;note\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (packed[:10], len(packed) - 10, packed[10:])
+    assert content("Transfer-Encoding: Chunked\r\nContent-Encoding: gzip", chunked) == b"<p>page</p>"
+    assert content("Content-Encoding: gzip", packed[:-9]) == "the zipped payload is cut short or too large"
+    assert content("Content-Encoding: br", packed) == "the payload has the unknown encoding br"
+    assert content("Transfer-Encoding: chunked", b"") == b""
+    assert isinstance(content("Transfer-Encoding: chunked", chunked[:20]), str)
+
+
 def test_only_the_wanted_ranges_are_read(spark, rng, out, monkeypatch):
     write_archive(table(spark, "pages", [(n, f"u{n}", prose(rng, 900)) for n in range(90)]).coalesce(1), out)
     places, reads = read_index(packages_in(spark, out)).toArrow().sort_by("offset").take([3, 4, 80]), []
