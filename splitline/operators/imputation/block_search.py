@@ -4,6 +4,7 @@ The block is cut further into *leaves*. A seeker is compared with the donors of
 only with those of leaves whose bounds still leave room for a nearer one.
 """
 
+from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +26,11 @@ DISTANCE_DECIMALS = 9
 BOUND_SLACK = 1e-12
 LEAF_ROWS = 512
 
-_SEEKERS_AT_ONCE = 4096
-_FIRST_LEAVES, _GROWTH = 2, 4
+_SEEKERS_AT_ONCE = 1024
+# Each round, a seeker may visit so many times the leaves of the round before.
+_GROWTH = 8
+# Leaves of runners with gaps have wide boxes and few donors, so a seeker without limits ranks them a little lower.
+_WEIGHT_OF_GAPS = 0.01
 
 
 class _Runners(NamedTuple):
@@ -85,23 +89,26 @@ class _Leaves:
         has_pace, places = ~np.isnan(donors.paces), self._places(donors)
         labels = donors.genders * (donors.ages.max() + 1.0) + donors.ages, has_pace @ (1 << np.arange(N_SPLITS))
         self._members = list(parts(np.column_stack([*labels, np.nan_to_num(places[:, :-2])]), leaf_rows))
-        self._offered = np.array([has_pace[members].any(axis=0) for members in self._members])
+        self._lacking = np.array([np.mean(~has_pace[members], axis=0) for members in self._members])
+        self._offered = self._lacking < 1
         # An axis that any of the donors lacks is NaN here, and then bounds nothing.
         low, high = (np.array([side(places[own], axis=0) for own in self._members]) for side in (np.min, np.max))
         self._low, self._high = (low - np.abs(low) * BOUND_SLACK).T.copy(), (high + np.abs(high) * BOUND_SLACK).T.copy()
 
     def nearest(self, seekers: _Runners, limits: np.ndarray, neighbours: int) -> _Matches:
         """Search the leaves in rounds of rising bounds. Each round tightens the ``limits``, in place, for the next."""
-        bounds, best, width = self._least_distances(seekers), _Matches.joined([]), _FIRST_LEAVES
+        bounds, best, width = self._least_distances(seekers), _Matches.joined([]), 1
         offers, offer_of_leaf = np.unique(self._offered, axis=0, return_inverse=True)
         while True:
             reach = np.column_stack([np.fmax.reduce(limits[:, offer], axis=1, initial=-1) for offer in offers])
-            seeker, leaf = np.nonzero(bounds <= reach[:, offer_of_leaf.ravel()] + 10.0**-DISTANCE_DECIMALS)
+            bounds[bounds > reach[:, offer_of_leaf.ravel()] + 10.0**-DISTANCE_DECIMALS] = np.inf
+            promise = bounds + _WEIGHT_OF_GAPS * np.isinf(limits) @ self._lacking.T
+            due = np.argpartition(promise, min(width, len(self._members)) - 1, axis=1)[:, :width]
+            seeker, place = np.nonzero(np.isfinite(np.take_along_axis(bounds, due, axis=1)))
+            leaf = due[seeker, place]
             if not len(seeker):
                 return best
-            due = np.lexsort((bounds[seeker, leaf], seeker))[_places_within(seeker) < width]
-            seeker, leaf = seeker[due], leaf[due]
-            bounds[seeker, leaf], width = np.nan, width * _GROWTH
+            bounds[seeker, leaf], width = np.inf, width * _GROWTH
 
             more = [self._compare(seekers, seeker[leaf == one], one, limits, neighbours) for one in np.unique(leaf)]
             best = _Matches.joined([best, *more])
@@ -186,14 +193,15 @@ def _shortlist(
     estimates: np.ndarray, error: float, limits: np.ndarray, offered: np.ndarray, neighbours: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that may be among the nearest for some split, allowing for the estimates' error."""
-    near = estimates <= np.fmax.reduce(limits, axis=1)[:, None] + error
-    # Nobody beyond the k nearest of the donors who have every wanted split can be needed.
-    crowded = np.flatnonzero(np.count_nonzero(near, axis=1) > 4 * neighbours)
-    serve_all = np.flatnonzero(offered[:, ~np.isnan(limits).all(axis=0)].all(axis=1))
-    if len(crowded) and len(serve_all) >= neighbours:
-        rows = estimates[crowded]
-        reach = np.partition(rows[:, serve_all], neighbours - 1, axis=1)[:, neighbours - 1]
-        near[crowded] &= rows <= reach[:, None] + 2 * error
+    near, by_donors, last = np.zeros(estimates.shape, bool), defaultdict(list), min(neighbours, len(offered)) - 1
+    for split in np.flatnonzero(~np.isnan(limits).all(axis=0)):
+        by_donors[offered[:, split].tobytes()].append(split)
+    for splits in by_donors.values():
+        reach, offers = np.fmax.reduce(limits[:, splits], axis=1), offered[:, splits[0]]
+        asking = np.flatnonzero(~np.isnan(reach))
+        rows = np.where(offers, estimates[asking], np.inf)
+        reach = np.minimum(reach[asking], np.partition(rows, last, axis=1)[:, last] + error)
+        near[asking] |= offers & (rows <= reach[:, None] + error)
     return np.divmod(np.flatnonzero(near), near.shape[1])
 
 
