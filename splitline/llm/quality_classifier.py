@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from splitline.llm import pu_learning, text_features
 from splitline.llm.batches import per_slice
-from splitline.llm.corpus import utf8
+from splitline.llm.corpus import WORD, or_empty, utf8
 from splitline.llm.text_features import N_MEASURES, N_OF_FORM
 from splitline.llm.workspace import Workspace
 from splitline.tasks import as_lists, as_matrix
@@ -40,17 +40,18 @@ def score_quality(
     good documents among them; it is estimated unless given. With no trusted row to learn from, every score
     is the prior, or one half.
 
-    A score depends on the whole text, of any length, and on no other column. A null text is scored as an empty
-    one, which has no familiar word and so scores low. An empty table gives no rows.
+    A score depends on the whole text, of any length, and on no other column. A null, empty or blank text is
+    never trusted, and a fitted model gives it 0. An empty table gives no rows.
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
     is_unlabelled = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
+    flags = is_unlabelled.alias("is_unlabelled"), or_empty("text").rlike(WORD).alias("has_word")
     with Workspace(docs.sparkSession) as work:
         rows = (
-            docs.select("doc_id", "text", is_unlabelled.alias("is_unlabelled"))
+            docs.select("doc_id", "text", *flags)
             .join(work.lookup(trusted.select("doc_id", F.lit(True).alias("is_positive")).distinct()), "doc_id", "left")
-            .withColumn("is_positive", F.col("is_positive").isNotNull() & F.col("is_unlabelled"))
+            .withColumn("is_positive", F.expr("is_positive IS NOT NULL AND is_unlabelled AND has_word"))
         )
         counts = docs.sparkSession.sparkContext.broadcast(text_features.count_grams(rows.where("is_positive")))
         measure = per_slice(partial(_measures, counts=counts), "struct<scored: array<double>, left_out: array<double>>")
@@ -78,7 +79,7 @@ def score_quality(
             margins = (_departures(as_matrix(measures), means, spreads) * weights).sum(axis=1)
             return pa.array(np.exp(-np.logaddexp(0, -margins)))
 
-        scored = F.arrow_udf(score, "double")("text.scored").alias("score")
+        scored = F.when(F.col("has_word"), F.arrow_udf(score, "double")("text.scored")).otherwise(0.0).alias("score")
         return work.result(rows.select("doc_id", scored, F.lit(prior).alias("prior")))
 
 

@@ -128,7 +128,8 @@ def test_scores_fall_as_more_of_a_texts_words_are_scrambled(spark, rng, sample_d
 
 def test_odd_rows_get_scores(spark, rng):
     rows = [*enumerate([*(prose(rng, 50) for _ in range(30)), *ODD_TEXTS, prose(rng, 80_000)]), (None, "a"), (3, "b")]
-    docs, trusted = documents(spark, rows), table(spark, "labels", [(n // 2,) for n in range(40)] + [(None,), (999,)])
-    scores = [row.score for row in score_quality(docs, trusted, prior=0.8).collect()]
-    assert len(scores) == len(rows) and all(0 <= score <= 1 for score in scores)
+    docs, trusted = documents(spark, rows), table(spark, "labels", list(zip([*range(20)] * 2 + [None, 30, 31, 999])))
+    found = score_quality(docs, trusted, prior=0.8).collect()
+    assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found)
+    assert all(row.score < 0.3 for row in found if row.doc_id in (30, 31))
     assert {row.score for row in score_quality(docs, trusted.limit(0)).collect()} == {0.5}
