@@ -21,6 +21,7 @@ from splitline.sources.scratch import checkpoint, checkpoint_with_total
 from splitline.tasks import as_matrix
 
 BLOCK = ["edition_id", "block"]
+REQUEST = ["edition_id", "row_id"]
 
 # A round makes up to 256 blocks of one, and adds two hexadecimal digits to their names.
 _CUTS_PER_ROUND, _DIGITS_PER_ROUND = 8, 2
@@ -79,27 +80,32 @@ class BoxTree(NamedTuple):
     def within_reach(self, requests: DataFrame, most: int | None = None) -> DataFrame:
         """Each request with every ``block`` not yet ``visited`` that may hold a donor within its limits.
 
-        With ``most``, it follows only so many boxes of each level, which bounds its work even if it has no limits
-        yet. The best boxes offer most of the splits for which it still lacks donors, and then are the nearest.
+        With ``most``, it follows only the nearest so many boxes of each level for each of its gaps, which bounds its
+        work even if it has no limits yet. Unless a split is rare, these are the same boxes for all gaps.
         """
-        limit = f"greatest({', '.join(f'IF(getbit(offered, {i}) = 1, limits[{i}], NULL)' for i in _POSITIONS)})"
-        n_unmet = " + ".join(f"IF(getbit(offered, {i}) = 0 AND limits[{i}] = double('inf'), 1, 0)" for i in _POSITIONS)
+        # Equally near donors count too, since ties go to the smaller row_id.
+        limits = [f"IF(getbit(offered, {i}) = 1, limits[{i}] + 1e-{DISTANCE_DECIMALS}, NULL)" for i in _POSITIONS]
         to_mean = _per_term(" + ".join(f"coalesce(pow(mean_{i} - at_{i}, 2), 0D)" for i in _POSITIONS))
-        promise = (f"{n_unmet} AS n_unmet", f"{_least_distance()} + {_WEIGHT_OF_MEAN}D * {to_mean} AS remoteness")
-        place = F.row_number().over(Window.partitionBy("edition_id", "row_id").orderBy("n_unmet", "remoteness", "box"))
+        promise = f"{_least_distance()} AS bound", f"{to_mean} AS to_mean", f"array({', '.join(limits)}) AS reaches"
+        by_promise = Window.partitionBy(*REQUEST, "gap").orderBy(F.expr(f"bound + {_WEIGHT_OF_MEAN}D * to_mean"), "box")
 
         near = with_settled_column(requests, "box", F.lit(""))
         for boxes in reversed(self.levels):
             near = (
-                _with_coordinates(near.withColumnRenamed("box", "parent"))
+                _with_coordinates(near.select(*requests.columns, F.col("box").alias("parent")))
                 .join(boxes, ["edition_id", "parent"])
-                # Equally near donors count too, since ties go to the smaller row_id.
-                .where(f"{_least_distance()} <= {limit} + 1e-{DISTANCE_DECIMALS} AND NOT array_contains(visited, box)")
-                .selectExpr(*requests.columns, "box", *(promise if most else ()))
+                .where(f"{_least_distance()} <= greatest({', '.join(limits)}) AND NOT array_contains(visited, box)")
             )
             if most:
-                near = near.withColumn("place", place).where(f"place <= {most}").select(*requests.columns, "box")
-        return near.withColumnRenamed("box", "block")
+                near = (
+                    near.selectExpr(*requests.columns, "box", *promise)
+                    .select("*", F.posexplode("reaches").alias("gap", "reach"))
+                    .where("bound <= reach")
+                    .withColumn("place", F.row_number().over(by_promise))
+                    .where(F.col("place") <= most)
+                    .dropDuplicates([*REQUEST, "box"])
+                )
+        return near.select(*requests.columns, F.col("box").alias("block"))
 
 
 def _with_coordinates(runners: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from splitline.course import SPLITS
 from splitline.functions.sql_text import array_of
 from splitline.operators.hints import broadcast_if_small
 from splitline.operators.imputation.block_search import DONOR_COLUMNS, FOUND, SEEKER_COLUMNS, search_block
-from splitline.operators.imputation.blocks import BLOCK, Layout
+from splitline.operators.imputation.blocks import BLOCK, REQUEST, Layout
 from splitline.operators.imputation.encoding import has_pace_gap, pace_profiles
 from splitline.session import concurrently
 from splitline.sources.scratch import checkpoint, checkpoint_with_total
@@ -33,7 +33,6 @@ _VISITORS_PER_TASK = 16_384
 
 _POSITIONS = range(len(SPLITS))
 _PROFILE = ["edition_id", "gender", "age_cat", "paces"]
-_REQUEST = ["edition_id", "row_id"]
 _FOUND = StructField("found", from_arrow_type(FOUND))
 
 
@@ -50,7 +49,7 @@ def nearest_donor_fills(
     The squared distance of two runners is the mean squared difference over their shared scaled
     paces and the indicators of gender and age class. Ties go to the smaller ``row_id``.
 
-    Unless it is ``exact``, the search stops after ``probes`` blocks for every request that has found enough donors.
+    Unless it is ``exact``, a request that has found enough donors stops after ``probes`` other blocks per gap.
     """
     if neighbours < 1 or probes < 1:
         raise ValueError("neighbours and probes must be at least 1")
@@ -120,11 +119,11 @@ def _after_visits(requests: DataFrame, visits: DataFrame, donors: DataFrame, nei
         return requests
     gathered = (
         _visit(visits, donors, neighbours)
-        .groupBy(*_REQUEST)
+        .groupBy(*REQUEST)
         .agg(F.flatten(F.collect_list("found")).alias("more_found"), F.collect_list("block").alias("more_visited"))
     )
     extended = {name: F.coalesce(F.concat(name, f"more_{name}"), name) for name in ("found", "visited")}
-    merged = requests.join(gathered, _REQUEST, "left").withColumns(extended).select(*requests.columns)
+    merged = requests.join(gathered, REQUEST, "left").withColumns(extended).select(*requests.columns)
     return checkpoint(_settled(merged, neighbours))
 
 
@@ -133,7 +132,7 @@ def _visit(visits: DataFrame, donors: DataFrame, neighbours: int) -> DataFrame:
     demand = broadcast_if_small(visits.groupBy(*BLOCK).agg(F.ceil(F.count("*") / _VISITORS_PER_TASK).alias("copies")))
     visitors = visits.join(demand, BLOCK).withColumn("copy", F.pmod(F.xxhash64("row_id"), "copies"))
     hosts = donors.join(demand, BLOCK).withColumn("copy", F.explode(F.expr("sequence(0L, copies - 1)")))
-    keys, answer = [*BLOCK, "copy"], [*_REQUEST, "block"]
+    keys, answer = [*BLOCK, "copy"], [*REQUEST, "block"]
 
     def grouped(rows: DataFrame, *columns: str):
         # Both sides come from one table, and only fresh aliases let Spark tell their columns apart.

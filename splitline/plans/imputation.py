@@ -59,7 +59,7 @@ def knn_impute_paces(spark: SparkSession, data_dir: str, neighbours: int = 5) ->
 def approx_knn_impute(spark: SparkSession, data_dir: str, neighbours: int = 5, probes: int = PROBES) -> DataFrame:
     """Fill each missing pace from nearly nearest runners, at a cost in proportion to the number of runners.
 
-    A runner searches its own block of similar runners and the ``probes`` most promising others.
+    A runner searches its own block of similar runners and, for each gap, the ``probes`` most promising others.
     """
     runners = RaceTables(spark, data_dir).read("typed_runners")
     return nearest_donor_fills(runners, fit_editions(runners), neighbours, probes, exact=False).drop("edition_id")
