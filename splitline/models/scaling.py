@@ -106,15 +106,8 @@ class OneHot:
             raise ValueError(f"{list(columns)} have more values than a linear model can take")
         return cls({name: sorted(row.value for row in found if row.column_name == name) for name in columns})
 
-    @property
-    def names(self) -> list[str]:
-        return [f"{column}_{value}" for column, values in self.categories.items() for value in values]
-
-    def without(self, column: str, value: str) -> "OneHot":
-        return OneHot(self.categories | {column: [other for other in self.categories[column] if other != value]})
-
     def indicators(self) -> Column:
-        """An array of 0 and 1 in the order of ``names``."""
+        """An array of 0 and 1 in the order of the ``categories``."""
 
         def flags(column: str) -> Column:
             # As one constant, the values add nothing to the size of the plan or of its generated code.

@@ -130,8 +130,9 @@ def test_exported_feeds_load_again(spark, tiny_dir, make_tables, out, file_forma
     race_of = {edition["edition_id"]: race for edition in editions for race in RACES if race.name == edition["race"]}
 
     def as_exported(table, fields):
-        rows = (row for row in read_table(tiny_dir, table) if race_of[row["edition_id"]].name in ("corvik", "fenwarra"))
-        return [{n: row[n] or None for n in ("edition_id", *getattr(race_of[row["edition_id"]], fields))} for row in rows]
+        for row in read_table(tiny_dir, table):
+            if (race := race_of[row["edition_id"]]).name in ("corvik", "fenwarra"):
+                yield {name: row[name] or None for name in ("edition_id", *getattr(race, fields))}
 
     for export in (feeds.export_result_feeds, feeds.export_split_feeds):
         assert not export(spark, tiny_dir, out, ["corvik", "fenwarra"], file_format=file_format).isEmpty()
