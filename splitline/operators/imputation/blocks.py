@@ -97,14 +97,16 @@ class BoxTree(NamedTuple):
                 .where(f"{_least_distance()} <= greatest({', '.join(limits)}) AND NOT array_contains(visited, box)")
             )
             if most:
-                near = (
-                    near.selectExpr(*requests.columns, "box", *promise)
+                chosen = (
+                    near.selectExpr(*REQUEST, "box", *promise)
                     .select("*", F.posexplode("reaches").alias("gap", "reach"))
                     .where("bound <= reach")
-                    .withColumn("place", F.row_number().over(by_promise))
+                    .select(*REQUEST, "box", F.row_number().over(by_promise).alias("place"))
                     .where(F.col("place") <= most)
-                    .dropDuplicates([*REQUEST, "box"])
+                    .groupBy(*REQUEST)
+                    .agg(F.collect_set("box").alias("box"))
                 )
+                near = requests.join(chosen, REQUEST).withColumn("box", F.explode("box"))
         return near.select(*requests.columns, F.col("box").alias("block"))
 
 
