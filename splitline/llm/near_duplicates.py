@@ -168,10 +168,10 @@ class _Join:
     def _can_reach(self, overlap: Column) -> Column:
         return 100 * overlap >= self._similarity.percent * F.col("size")
 
-    def _in_tiles(self, members: DataFrame, n_sets: int, *apart_by: str) -> DataFrame:
+    def _in_tiles(self, members: DataFrame, n_sets: Column | int, *apart_by: str) -> DataFrame:
         """Cut each bucket, in order of size, into tiles; ``is_split`` tells whether that may give several."""
         limit = self._similarity.tile_shingles
-        load = F.least(F.lit(limit), F.greatest("size", F.lit(limit // n_sets)))
+        load = F.least(F.lit(limit), F.greatest("size", F.floor(F.lit(limit) / n_sets)))
         loaded = running_totals(members, ["bucket", *apart_by], ["size", "set_no"], load=load)
         tiled = loaded.withColumns({"tile": F.expr(f"(load - 1) div {limit}"), "is_split": F.col("load_total") > limit})
         return self._work.stage(tiled.drop("load", "load_total"))
@@ -194,13 +194,22 @@ class _Join:
         apart = self._work.stage(grouped.join(main, ["bucket", "group"], "left_anti"))
         if apart.isEmpty():
             return known
-        rest = grouped.join(main, ["bucket", "group"], "left_semi").join(apart.select("bucket").distinct(), "bucket")
-        sides = apart.withColumn("is_apart", F.lit(True)).unionByName(rest.withColumn("is_apart", F.lit(False)))
+        more = self._search(self._units_of(apart, grouped.join(main, ["bucket", "group"], "left_semi")), spanning=True)
+        return known if more.isEmpty() else components(more.select("a", "b").union(known), self._work)
+
+    def _units_of(self, apart: DataFrame, rest: DataFrame) -> DataFrame:
+        """Units in which the sets that are apart meet each other, and the rest of their buckets.
+
+        They are copied to each tile of the rest, so such a tile holds as many sets as they are, and no more.
+        """
+        small, large = self._similarity.tile_sets, self._similarity.large_tile_sets
+        rest = rest.join(apart.groupBy("bucket").agg(F.count("*").alias("n_apart")), "bucket")
+        sides = apart.unionByName(rest, allowMissingColumns=True).withColumn("is_apart", F.isnull("n_apart"))
+        n_sets = F.expr(f"IF(is_apart, {large}, least(greatest(n_apart, {small}), {large}))")
+        tiled = self._in_tiles(sides, n_sets, "is_apart")
         # Numbered below zero, the tiles of the rest are paired with all tiles that are apart.
-        tiled = self._in_tiles(sides, self._similarity.large_tile_sets, "is_apart")
         apart, both = tiled.where("is_apart"), tiled.withColumn("tile", F.expr("IF(is_apart, tile, -1 - tile)"))
-        more = self._search(_alone(apart).unionByName(self._tile_pairs(apart, both)), spanning=True)
-        return known if more.isEmpty() else components(more.select("a", "b").union(known), self._work)
+        return _alone(apart).unionByName(self._tile_pairs(apart, both))
 
     def _tile_pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Units of a left tile and an earlier right one. Pairs that their roots' sizes rule out are never shipped."""
