@@ -5,6 +5,7 @@ in a single task. Feed files need their own header to be understood, and one fil
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from splitline.functions.conditions import first_that_holds
 from splitline.operators.hints import broadcast_if_small, with_settled_column
 from splitline.sources.scratch import staged
 
-# A quote that is still open after so many bytes is taken for a stray one, and its lines are judged one by one.
+# A quote or brace that is still open after so many bytes is taken for a stray one, and its lines are judged one by one.
 MAX_RECORD_BYTES = 16 << 20
 
 _WITHIN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
@@ -23,6 +24,12 @@ _FIELD = rf'{_QUOTED}[^,]*+|(?!")[^,]*+'
 _PROPER_FIELD = rf'{_QUOTED}|(?!")[^,\n]*+'
 _STATES = ("outside", "inside")
 
+_MAX_JSON_DEPTH = 32
+_STRING = r'"[^"\\\n]*+(?:\\.[^"\\\n]*+)*+"'
+_OBJECT = reduce(lambda inner, _: rf'\{{(?:[^{{}}"]++|{_STRING}|{inner})*+\}}', range(_MAX_JSON_DEPTH), "(?!)")
+# A brace begins a record unless it is within a string or is a field's value.
+_UP_TO_NEXT_RECORD = rf"(?:{_STRING}|:\s*+\{{|[^{{])*+"
+
 
 def csv_records(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """Replace ``header`` and its ``names`` by the ``wanted`` fields of each ``line``, and ``reason``.
@@ -39,12 +46,14 @@ def csv_records(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
 
 
 def json_records(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """Like `csv_records`, for one object per ``line``. The objects may be the elements of one array.
+    """Like `csv_records`, for any number of objects per ``line``. They may be the elements of an array.
 
-    Numbers become text, and a list of cells becomes the text that a CSV feed has in its place.
+    Numbers become text, and a list of cells becomes the text that a CSV feed has in its place. Whatever lies between
+    the whole objects is a bad record, and only that part is kept as its ``line``.
     """
-    text, record = F.regexp_replace("line", r"\A[\s\[,]++|(?<=\})[\s\],]++\z", ""), F.col("record")
-    records = lines.where(F.col("line").rlike(r"[^\s\[\],]")).withColumn("record", F.try_parse_json(text))
+    texts = F.regexp_extract_all("line", F.lit(rf"{_OBJECT}|(?=[^\s\[\],])\{{?+{_UP_TO_NEXT_RECORD}"), 0)
+    records = lines.withColumn("line", F.explode(texts)).withColumn("record", F.try_parse_json("line"))
+    record = F.col("record")
 
     def value_of(name: str) -> Column:
         cells, plain = (F.try_variant_get(record, f"$.{name}", kind) for kind in ("array<string>", "string"))
@@ -87,6 +96,33 @@ def rejoined_lines(lines: DataFrame) -> DataFrame:
     return numbered.join(parted, record, "left_anti").select(*of_file, "line").union(rejoined)
 
 
+def closes_earlier_object(line: Column) -> Column:
+    return line.rlike(rf'\A(?:[^{{}}"]++|{_STRING})*+\}}')
+
+
+def rejoined_objects(lines: DataFrame) -> DataFrame:
+    """Like `rejoined_lines`, for indented JSON: one ``line`` from the beginning of each record to that of the next.
+
+    No JSON string holds a line break, so each line shows by itself where records begin, and one that is cut off
+    doesn't affect the others. The price is that a list of objects within an indented record makes it a bad one.
+    """
+    of_file = [name for name in lines.columns if name not in ("block", "place", "line")]
+    block, record, order = ["file_path", "block"], ["file_path", "record_no"], ["block", "place", "part"]
+    parts = F.regexp_extract_all("line", F.lit(rf"(?!\z)(?:{_OBJECT}|\{{)?+{_UP_TO_NEXT_RECORD}"), 0)
+    begun = F.count_if(F.col("line").startswith("{")).over(_so_far(Window.partitionBy(*block).orderBy(*order)))
+    counted = lines.select(*of_file, "block", "place", F.posexplode(parts).alias("part", "line"))
+    counted = staged(counted.withColumn("begun", begun))
+
+    before = F.sum(F.max("begun")).over(_so_far(Window.partitionBy("file_path").orderBy("block"))) - F.max("begun")
+    offsets = broadcast_if_small(counted.groupBy(*block).agg(before.alias("before")))
+    numbered = counted.join(offsets, block).withColumn("record_no", F.col("before") + F.col("begun"))
+    sizes = numbered.groupBy(*record).agg(F.sum(F.octet_length("line") + 1).alias("n_bytes"))
+    endless = broadcast_if_small(sizes.where(F.col("n_bytes") > MAX_RECORD_BYTES))
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct(*order, "line")))["line"], "\n").alias("line")
+    gathered = numbered.join(endless, record, "left_anti").groupBy(*of_file, "record_no").agg(whole)
+    return gathered.drop("record_no").union(numbered.join(endless, record, "left_semi").select(*of_file, "line"))
+
+
 def _with_record_numbers(lines: DataFrame) -> DataFrame:
     """Add whether a quote ``is_open`` after each line, and ``record_no``: how many of the file's records end before.
 

@@ -1,7 +1,7 @@
 """A folder of feed files that others wrote, read where they lie. Nothing in the folder is changed."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,8 +75,14 @@ class FeedFolder:
         )
         if self._format == "csv":
             return text_records.csv_records(_under_headers(lines, of_file), fields)
-        files = broadcast_if_small(lines.select("file_path").distinct().select("*", *of_file))
-        return text_records.json_records(lines.drop("block", "place").join(files, "file_path"), fields)
+        return text_records.json_records(_with_whole_objects(lines, of_file), fields)
+
+
+def _with_whole_objects(lines: DataFrame, of_file: Sequence[Column]) -> DataFrame:
+    """Lines that part no record. Only the files with objects over several lines are shuffled."""
+    is_parted = F.bool_or(text_records.closes_earlier_object(F.col("line"))).alias("is_parted")
+    files = broadcast_if_small(lines.groupBy("file_path").agg(is_parted).select("*", *of_file))
+    return _rejoined(lines, files, text_records.rejoined_objects)
 
 
 def _under_headers(lines: DataFrame, of_file: Sequence[Column]) -> DataFrame:
@@ -88,10 +94,16 @@ def _under_headers(lines: DataFrame, of_file: Sequence[Column]) -> DataFrame:
         F.bool_or(text_records.leaves_quote_open(line)).alias("is_parted"),
     )
     files = broadcast_if_small(files.select("*", text_records.csv_fields(F.col("header")).alias("names"), *of_file))
+    records = _rejoined(lines, files, text_records.rejoined_lines)
+    return records.withColumn("line", bare).where(line != F.concat(F.lit(_BYTE_ORDER_MARK), "header"))
+
+
+def _rejoined(lines: DataFrame, files: DataFrame, rejoin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The lines with their files' columns, after ``rejoin`` if the file ``is_parted``."""
     records = lines.drop("block", "place").join(files.where("NOT is_parted"), "file_path")
     if not (parted := files.where("is_parted")).isEmpty():
-        records = records.unionByName(text_records.rejoined_lines(lines.join(parted, "file_path")))
-    return records.drop("is_parted").withColumn("line", bare).where(line != F.concat(F.lit(_BYTE_ORDER_MARK), "header"))
+        records = records.unionByName(rejoin(lines.join(parted, "file_path")))
+    return records.drop("is_parted")
 
 
 def _name_in_paths(edition: Edition) -> str:

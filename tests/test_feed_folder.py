@@ -96,6 +96,33 @@ def test_json_comes_as_lines_or_as_an_array(spark, tmp_path):
     assert bad == [('{"idp": "cut', "not_json"), ('{"note": "x"}', "no_idp")]
 
 
+def test_json_gives_the_same_records_however_it_is_laid_out(small_blocks, tmp_path):
+    chance, pieces = random.Random(6), ['"', "{", "}", "}, {", ": {", "\\", "\n", "[", "],", "é", '{"idp": "no"}']
+    rows = [{"idp": str(number), "note": "".join(chance.choices(pieces, k=4))} for number in range(40)]
+    rows += [{"more": {"idp": "inner", "still": {}}, "idp": "nested", "note": "x" * 900}, rows[0]]
+    texts = {
+        "one_line.json": json.dumps(rows),
+        "end_to_end.json": "".join(map(json.dumps, rows)),
+        "indented.json": "\N{BOM}" + json.dumps(rows, indent=4, ensure_ascii=False).replace("\n", "\r\n"),
+        "cuddled.json.gz": json.dumps(rows, indent=0).replace("},\n{", "}, {"),
+        "streamed.json": "\n".join(json.dumps(row, indent=chance.choice([None, 2])) for row in rows),
+    }
+    expected = sorted([(row["idp"], row["note"]) for row in rows] * len(texts), key=repr)
+    folder = write_files(tmp_path, texts | {"nobody.json": "[]"})
+    assert records_in(small_blocks, folder, file_format="json") == (expected, [])
+
+
+def test_a_bad_object_costs_only_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_records, "MAX_RECORD_BYTES", 60)
+    texts = {
+        "one_line.json": '[{"idp": "A"}, {"idp": }, oops {"idp": "B", "laps": [{"idp": 1}]}, {"idp": "cut',
+        "resumed.json": '[\n{\n"idp": "C"\n},\n{\n"idp": "stop\n{\n"idp": "D"\n}\n{\n' + "endless\n" * 10,
+    }
+    good, bad = records_in(spark, write_files(tmp_path, texts), ["idp"], "json")
+    lines = ['{"idp": }', "oops ", '{"idp": "cut', '{\n"idp": "stop', "{", *["endless"] * 10]
+    assert good == [(idp,) for idp in "ABCD"] and bad == [(line, "not_json") for line in sorted(lines)]
+
+
 def test_files_of_other_editions_are_not_opened(spark, tmp_path):
     folder = write_files(tmp_path, {"aldmere2021_res.csv": "idp\nA"})
     Path(folder, "aldmere2022_res.csv.gz").write_text("not what its name says")
