@@ -1,17 +1,26 @@
 """Short texts that change when rows or settings do, so that stored results can be told from stale ones."""
 
-import dataclasses
+import copyreg
 import hashlib
-import pickle
+import logging
+import sys
 import types
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from pathlib import PurePath
 
-from pyspark.sql import Column, DataFrame
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 _PLAIN = (type(None), bool, int, float, complex, str, bytes)
-_CONTAINERS = (tuple, list, set, frozenset, dict)
+# The lists and dictionaries of installed modules are mostly caches and registries, which differ between processes.
+_CONSTANTS = (*_PLAIN, tuple, frozenset)
+_METHODS = (types.FunctionType, staticmethod, classmethod, property)
+_LIBRARIES = {*sys.stdlib_module_names, "pyspark", "py4j", __name__.partition(".")[0]}
+_INSTALL_FOLDERS = {"site-packages", "dist-packages"}
 
 
 def row_hash(columns: Iterable[str]) -> Column:
@@ -26,57 +35,112 @@ def of_rows(rows: DataFrame, by: str = "edition_id") -> dict[int, str]:
 
 
 def of_settings(*settings: object) -> str:
-    """A fingerprint of plain values, dataclasses and callables, which is the same in every process.
+    """A fingerprint of values, objects and callables, which is the same in every process.
 
-    A function counts by its name, code, defaults and enclosed values, and by the constants and functions of its own
-    module that it uses. What it reaches in other modules or reads from files is not seen.
+    A function counts by its name, code, defaults and enclosed values. Of the caller's own code, all that it names
+    counts too: functions, classes and objects, in whichever of the caller's modules they are. Of installed code,
+    only the constants and functions of the same module do. An object counts by its class and state, a DataFrame by
+    its rows, and a Column by its expression. What a function reads from files, or imports as it runs, is not seen.
     """
-    return hashlib.sha256(repr(_described(settings, ())).encode()).hexdigest()[:32]
-
-
-def _described(value: object, within: tuple[int, ...]) -> object:
-    """The value as nested lists of plain values. ``within`` holds those being described, to end cycles."""
-    if isinstance(value, _PLAIN):
-        return value
-    if id(value) in within:
-        return "..."
-    inner = partial(_described, within=(*within, id(value)))
-    if isinstance(value, tuple | list):
-        return list(map(inner, value))
-    if isinstance(value, Mapping | set | frozenset):
-        return sorted(map(inner, value.items() if isinstance(value, Mapping) else value), key=repr)
-    return inner(_parts(value))
-
-
-def _parts(value: object) -> object:
-    match value:
-        case types.ModuleType() | type():
-            return getattr(value, "__module__", None), value.__name__
-        case types.CodeType():
-            return value.co_code, value.co_consts, value.co_names
-        case types.FunctionType():
-            enclosed = [cell.cell_contents for cell in value.__closure__ or ()]
-            return value.__qualname__, value.__code__, value.__defaults__, value.__kwdefaults__, enclosed, _used(value)
-        case types.MethodType():
-            return value.__func__, value.__self__
-        case partial():
-            return value.func, value.args, value.keywords
-    methods = {name: own for name, own in vars(type(value)).items() if isinstance(own, types.FunctionType)}
-    if dataclasses.is_dataclass(value):
-        written = {name: own for name, own in methods.items() if name == "__call__" or not name.startswith("__")}
-        return type(value), [getattr(value, field.name) for field in dataclasses.fields(value)], written
-    return (type(value), vars(value), methods) if "__call__" in methods else pickle.dumps(value)
-
-
-def _used(function: types.FunctionType) -> dict[str, object]:
-    """The constants and functions of its own module that a function names."""
-    names, codes = set(), [function.__code__]
-    for code in codes:
-        names.update(code.co_names)
-        codes += [constant for constant in code.co_consts if isinstance(constant, types.CodeType)]
-    return {
-        name: value
-        for name, value in function.__globals__.items()
-        if name in names
-        and (isinstance(value, _PLAIN + _CONTAINERS) or getattr(value, "__globals__", None) is function.__globals__)
-    }
+    return hashlib.sha256(repr(_Description().whole(settings)).encode()).hexdigest()[:32]
+
+
+class _Description:
+    """Values as nested lists of plain ones. What has a name is described once, however many others use it."""
+
+    def __init__(self):
+        self._named: list[tuple[str, object]] = []
+        self._seen: set[tuple[int, str]] = set()
+
+    def whole(self, value: object) -> object:
+        # Describing a named value may append further ones, which the same loop then reaches.
+        return self._of(value), sorted(repr((name, self._of(own))) for name, own in self._named)
+
+    def _of(self, value: object, within: tuple[int, ...] = ()) -> object:
+        """``within`` holds the values that are being described, to end cycles."""
+        if isinstance(value, _PLAIN):
+            return value
+        if id(value) in within:
+            return "..."
+        inner = partial(self._of, within=(*within, id(value)))
+        if isinstance(value, tuple | list):
+            return list(map(inner, value))
+        if isinstance(value, Mapping | set | frozenset):
+            return sorted(map(inner, value.items() if isinstance(value, Mapping) else value), key=repr)
+        return inner(self._parts(value))
+
+    def _parts(self, value: object) -> object:
+        match value:
+            case types.ModuleType():
+                return value.__name__
+            case type():
+                self._follow_members(value)
+                return value.__module__, value.__qualname__
+            case types.CodeType():
+                return value.co_code, value.co_consts, value.co_names
+            case types.FunctionType():
+                self._follow_globals(value)
+                enclosed = [cell.cell_contents for cell in value.__closure__ or ()]
+                return value.__qualname__, value.__code__, value.__defaults__, value.__kwdefaults__, enclosed
+            case types.MethodType():
+                return value.__func__, value.__self__
+            case property():
+                return value.fget
+            case DataFrame():
+                rows = value.select(F.lit(0).alias("part"), F.to_json(F.struct("*")).alias("content"))
+                return value.schema.simpleString(), of_rows(rows, "part")
+            case Column():
+                return str(value)
+            case SparkSession() | SparkContext():
+                return type(value)
+        return getattr(value, "__wrapped__", None) or _state(value)
+
+    def _follow_members(self, kind: type) -> None:
+        for owner in (each for each in kind.__mro__ if not _is_installed(each.__module__)):
+            for name, member in vars(owner).items():
+                if isinstance(member, _METHODS) or not (name.endswith("_") or name.startswith("_abc_")):
+                    self._follow(owner, f"{owner.__qualname__}.{name}", member)
+
+    def _follow_globals(self, function: types.FunctionType) -> None:
+        names, spaces = _names_in(function.__code__), [function.__globals__]
+        is_installed = _is_installed(function.__globals__.get("__name__"))
+        for space in spaces:
+            for name in names & space.keys():
+                value = space[name]
+                is_near = isinstance(value, _CONSTANTS) or _is_defined_in(space, value)
+                if is_near or not is_installed:
+                    self._follow(space, f"{space.get('__name__')}.{name}", value)
+                if isinstance(value, types.ModuleType) and not _is_installed(value.__name__):
+                    if all(vars(value) is not other for other in spaces):
+                        spaces.append(vars(value))
+
+    def _follow(self, owner: object, name: str, value: object) -> None:
+        if (id(owner), name) not in self._seen:
+            self._seen.add((id(owner), name))
+            self._named.append((name, value))
+
+
+def _state(value: object) -> object:
+    """What pickle would keep of an object. Taken apart like this, the order within its sets doesn't count."""
+    try:
+        reduced = copyreg.dispatch_table.get(type(value), lambda own: own.__reduce_ex__(4))(value)
+    except TypeError:
+        log.warning("a %s has no state to record, so a change to it will redo nothing", type(value).__name__)
+        return type(value)
+    if isinstance(reduced, str):
+        return reduced
+    return type(value), [list(part) if isinstance(part, Iterator) else part for part in reduced[1:]]
+
+
+def _names_in(code: types.CodeType) -> set[str]:
+    inner = (_names_in(constant) for constant in code.co_consts if isinstance(constant, types.CodeType))
+    return set(code.co_names).union(*inner)
+
+
+def _is_defined_in(space: dict[str, object], value: object) -> bool:
+    return isinstance(value, types.FunctionType) and value.__globals__ is space
+
+
+def _is_installed(module: str | None) -> bool:
+    folders = PurePath(getattr(sys.modules.get(module), "__file__", None) or "").parts
+    return (module or "").partition(".")[0] in _LIBRARIES or not _INSTALL_FOLDERS.isdisjoint(folders)
