@@ -20,6 +20,7 @@ _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _GZIP_OR_ZLIB = 32 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
 _COMPRESSION_LEVEL = 3
+_HEX_DIGITS = {"md5": 32, "sha1": 40, "sha256": 64}
 # A small response may unzip to any size.
 _MAX_UNZIPPED_BYTES = 256 << 20
 
@@ -36,7 +37,10 @@ class Capture(NamedTuple):
 
 
 class Record(NamedTuple):
-    """What is read from a record. One that can't be trusted has nothing but a ``problem``."""
+    """What is read from a record. One that can't be trusted has nothing but a ``problem``.
+
+    The ``declared_digest`` of the payload is the algorithm, a colon and the value in hex.
+    """
 
     page_id: int | None = None
     url: str | None = None
@@ -44,6 +48,7 @@ class Record(NamedTuple):
     record_type: str | None = None
     record_id: str | None = None
     refers_to: str | None = None
+    declared_digest: str | None = None
     payload: bytes | None = None
     problem: str | None = None
 
@@ -94,14 +99,15 @@ def _parsed(data: bytes) -> Record:
     payload, record_type, http = rest[:length], fields.get("warc-type"), {}
     if fields.get("content-type", "").startswith("application/http"):
         _, http, payload = _message(payload)
-    payload = None if record_type == "revisit" else _content(payload, http, fields.get("warc-payload-digest", ""))
+    digest = _in_hex(fields.get("warc-payload-digest", ""))
+    payload = None if record_type == "revisit" else _content(payload, http, digest)
 
     def uri(name: str) -> str | None:
         return None if fields.get(name, NO_URL) == NO_URL else fields[name].strip("<>")
 
     page_id = fields.get("warc-page-id", "")
     page_id = int(page_id) if re.fullmatch(r"-?\d+", page_id) and -(1 << 63) <= int(page_id) < 1 << 63 else None
-    ids = uri("warc-record-id"), uri("warc-refers-to")
+    ids = uri("warc-record-id"), uri("warc-refers-to"), digest or None
     return Record(page_id, uri("warc-target-uri"), fields.get("warc-date"), record_type, *ids, payload)
 
 
@@ -135,12 +141,19 @@ def _chunks(sent: bytes) -> Iterator[bytes]:
         source.readline()
 
 
+def _in_hex(declared: str) -> str:
+    """Crawlers write a digest in hex or in base 32. One of an unknown algorithm stays as it is."""
+    algorithm, _, value = declared.lower().rstrip("=").partition(":")
+    if algorithm not in _HEX_DIGITS:
+        return declared
+    if len(value) != _HEX_DIGITS[algorithm]:
+        value = base64.b32decode(value + "=" * (-len(value) % 8), casefold=True).hex()
+    return f"{algorithm}:{value}"
+
+
 def _has_digest(payload: bytes, declared: str) -> bool:
-    algorithm, _, value = declared.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256"):
-        return True
-    digest = hashlib.new(algorithm, payload).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    algorithm, _, value = declared.partition(":")
+    return algorithm not in _HEX_DIGITS or value == hashlib.new(algorithm, payload).hexdigest()
 
 
 def _head(first_line: str, fields: Mapping[str, object]) -> bytes:

@@ -124,11 +124,11 @@ def read_records(index: DataFrame) -> DataFrame:
 def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     """Fill these columns of every revisit from the record it refers to, and add that one's ``original_page_id``.
 
-    Payloads can be filled in, or, far more cheaply, whatever was computed from them. A revisit whose original is
-    not among the records stays as it is.
+    Payloads can be filled in, or, far more cheaply, whatever was computed from them. A revisit that names no record
+    refers to the earliest with its declared digest. One whose original is not among the records stays as it is.
     """
-    records, link = staged(records), ["refers_to", "_salt"]
-    revisits = records.where("refers_to IS NOT NULL").withColumn("_salt", _salt("record_id"))
+    records, link, is_revisit = staged(records), ["refers_to", "_salt"], F.col("record_type").eqNullSafe("revisit")
+    revisits = _with_references(records.where(is_revisit).withColumn("_salt", _salt("record_id")), records)
     offered = records.select(F.col("record_id").alias("refers_to"), F.struct("page_id", *columns).alias("_original"))
     originals = offered.join(revisits.select(*link).distinct(), "refers_to").dropDuplicates(link)
     filled = (
@@ -136,7 +136,17 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
         .withColumns({name: F.coalesce(f"_original.{name}", name) for name in columns})
         .select(*records.columns, F.col("_original.page_id").alias("original_page_id"))
     )
-    return filled.unionByName(records.where("refers_to IS NULL"), allowMissingColumns=True)
+    return filled.unionByName(records.where(~is_revisit), allowMissingColumns=True)
+
+
+def _with_references(revisits: DataFrame, records: DataFrame) -> DataFrame:
+    vague, link = revisits.where("refers_to IS NULL").drop("refers_to"), ["declared_digest", "_salt"]
+    if vague.isEmpty():
+        return revisits
+    earliest = F.min(F.struct("date", "record_id"))["record_id"].alias("refers_to")
+    holders = records.where("record_type IN ('response', 'resource')").groupBy("declared_digest").agg(earliest)
+    wanted = hinted_by_size(staged(holders.join(vague.select(*link).distinct(), "declared_digest")))
+    return revisits.where("refers_to IS NOT NULL").unionByName(vague.join(wanted, link, "left"))
 
 
 def _salt(column: str) -> Column:
@@ -216,7 +226,7 @@ def _read_indexes(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[p
 def _places(source: pa.NativeFile) -> Iterator[tuple[str | None, int, int]]:
     members = zip_directory.members(source)
     archives = {
-        basename(member.name): (zip_directory.data_offset(source, member), member.size)
+        basename(member.name): (zip_directory.data_offset(source, member), member.stored_size)
         for member in members
         if member.name.endswith((".warc", ".warc.gz")) and member.method == zip_directory.STORED
     }

@@ -34,7 +34,7 @@ class Member(NamedTuple):
 def members(source: pa.NativeFile) -> list[Member]:
     """The central directory. Raises a `ValueError` for a file that is no ZIP file, is cut short or is encrypted."""
     size, offset = _directory_range(source)
-    directory, at, found = source.read_at(size, offset), 0, []
+    directory, at, found = _read(source, size, offset), 0, []
     while at < size:
         flags, method, crc, stored, plain, n_name, n_extra, n_comment, header = _fields(_DIRECTORY_ENTRY, directory, at)
         extra_at = at + _ENTRY_BYTES + n_name
@@ -49,8 +49,11 @@ def members(source: pa.NativeFile) -> list[Member]:
 
 def data_offset(source: pa.NativeFile, member: Member) -> int:
     """Where a member's bytes begin. Its local header may have other extra fields than its directory entry."""
-    n_name, n_extra = _fields(_LOCAL_HEADER, source.read_at(_LOCAL_HEADER_BYTES, member.header_at))
-    return member.header_at + _LOCAL_HEADER_BYTES + n_name + n_extra
+    n_name, n_extra = _fields(_LOCAL_HEADER, _read(source, _LOCAL_HEADER_BYTES, member.header_at))
+    start = member.header_at + _LOCAL_HEADER_BYTES + n_name + n_extra
+    if start + member.stored_size > source.size():
+        raise ValueError(f"{member.name} ends beyond the file")
+    return start
 
 
 def content(source: pa.NativeFile, member: Member) -> Iterator[bytes]:
@@ -79,6 +82,13 @@ def inflated(chunks: Iterator[bytes], wbits: int) -> Iterator[bytes]:
     yield stream.flush()
 
 
+def _read(source: pa.NativeFile, size: int, offset: int) -> bytes:
+    """A damaged directory may name any range, and memory for it would be taken before the read fails."""
+    if offset + size > source.size():
+        raise ValueError("a ZIP directory points beyond the file")
+    return source.read_at(size, offset)
+
+
 def _fields(record: tuple[bytes, str], data: bytes, at: int = 0) -> tuple[int, ...]:
     signature, layout = record
     if not data.startswith(signature, at) or at + len(signature) + struct.calcsize(layout) > len(data):
@@ -99,7 +109,7 @@ def _directory_range(source: pa.NativeFile) -> tuple[int, int]:
     if at < _LOCATOR_BYTES or not tail.startswith(_ZIP64_LOCATOR[0], at - _LOCATOR_BYTES):
         return _fields(_END, tail, at)[:2]
     [end_at] = _fields(_ZIP64_LOCATOR, tail, at - _LOCATOR_BYTES)
-    return _fields(_ZIP64_END, source.read_at(_ZIP64_END_BYTES, end_at))
+    return _fields(_ZIP64_END, _read(source, _ZIP64_END_BYTES, end_at))
 
 
 def _widened(numbers: list[int], extra: bytes) -> list[int]:

@@ -1,5 +1,6 @@
 """Round trips, and packages that the standard library writes or reads. All pages are made up for the tests."""
 
+import base64
 import gzip
 import io
 import json
@@ -110,6 +111,51 @@ def test_pages_are_restored_and_a_damaged_package_costs_only_itself(spark, rng,
     assert problems == ["cut.wacz: not a complete ZIP file", "vague.wacz: 'filename'"]
 
 
+def test_a_revisit_that_names_only_a_digest_finds_the_earliest_holder(spark, tmp_path, nothing_is_small):
+    digest = sha1(b"shared").digest()
+    in_hex, in_base32 = (f"WARC-Payload-Digest: sha1:{own}" for own in (digest.hex(), base64.b32encode(digest).decode()))
+    captures = {
+        2: ("response", in_hex, "shared"),
+        1: ("response", in_hex, "shared"),
+        3: ("revisit", in_base32, ""),
+        4: ("revisit", f"WARC-Payload-Digest: sha1:{'0' * 40}", ""),
+        5: ("revisit", "WARC-Refers-To: <urn:2>", ""),
+        6: ("conversion", "WARC-Refers-To: <urn:2>", "its own"),
+    }
+    for number, (kind, field, body) in captures.items():
+        head = f"WARC/1.1\nWARC-Type: {kind}\nWARC-Record-ID: <urn:{number}>\nWARC-Page-ID: {number}\n{field}\n"
+        record = f"{head}WARC-Date: 202{number}\nContent-Length: {len(body)}\n\n{body}".replace("\n", "\r\n")
+        line = "key 2020 " + json.dumps({"filename": "a.warc", "offset": 0, "length": len(record)})
+        (tmp_path / f"{number}.wacz").write_bytes(zipped({"a.warc": (record, 0), "index.cdxj": (line, 0)}))
+    records = with_originals(read_records(read_index(packages_in(spark, str(tmp_path)))), "payload")
+    found = records.orderBy("page_id").select("payload", "original_page_id").collect()
+    assert found == [*[(b"shared", None)] * 2, (b"shared", 1), (None, None), (b"shared", 2), (b"its own", None)]
+
+
+def test_records_beyond_four_gibibytes_are_found(spark, tmp_path):
+    # The skipped bytes are a hole in the file, and take no room.
+    with open(tmp_path / "large.wacz", "wb") as sink, zipfile.ZipFile(io.BytesIO(foreign_package())) as small:
+        sink.seek(1 << 32)
+        with zipfile.ZipFile(sink, "w") as large:
+            for name in small.namelist():
+                large.writestr(name, small.read(name))
+    index = read_index(packages_in(spark, str(tmp_path)))
+    assert [row.offset >> 32 for row in index.collect()] == [1] * 4
+    assert sorted(row.payload[:5] for row in read_records(index).collect()) == [b"first"] * 2 + [b"secon"] * 2
+
+
+@pytest.mark.parametrize("limit", [zipfile.ZIP64_LIMIT, 100], ids=["plain", "zip64"])
+def test_no_damaged_byte_fails_a_lenient_reader(monkeypatch, limit):
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", limit)
+    data = foreign_package()
+    damaged = {str(at): data[:at] + bytes([data[at] ^ 0xF1]) + data[at + 1 :] for at in range(len(data))}
+    monkeypatch.setattr(web_archive, "_open", lambda name: pa.BufferReader(damaged[name]))
+    places = pa.Table.from_batches(web_archive._read_indexes([pa.record_batch({"package": [*damaged]})], strict=False))
+    assert set(places["package"].to_pylist()) == set(damaged)
+    records = pa.Table.from_batches(web_archive._read_places(places.filter(places["problem"].is_null()).to_batches()))
+    assert len(records) == places["problem"].null_count
+
+
 def test_chunked_and_zipped_responses_give_their_content():
     def content(fields, sent):
         block = f"HTTP/1.1 200 OK\r\n{fields}\r\n\r\n".encode() + sent
