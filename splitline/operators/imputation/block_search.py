@@ -26,7 +26,8 @@ DISTANCE_DECIMALS = 9
 BOUND_SLACK = 1e-12
 LEAF_ROWS = 512
 
-_SEEKERS_AT_ONCE = 1024
+_SEEKERS_AT_ONCE = 4096
+_OPENING_SPLITS = 3
 # Each round, a seeker may visit so many times the leaves of the round before.
 _GROWTH = 8
 # Leaves of runners with gaps have wide boxes and few donors, so a seeker without limits ranks them a little lower.
@@ -68,8 +69,9 @@ def search_block(seekers: pa.Table, donors: pa.Table, neighbours: int, leaf_rows
     asking, offering = everyone.take(slice(len(seekers))), everyone.take(slice(len(seekers), None))
     leaves = _Leaves(offering, as_matrix(seekers["scales"][:1])[0], seekers["n_categories"][0].as_py(), leaf_rows)
 
-    # Seekers of one category need the same leaves, so they search together.
-    order, limits, several = np.lexsort((asking.ages, asking.genders)), as_matrix(seekers["limits"]), []
+    # Seekers of one category and of similar opening paces need the same leaves, so they search together.
+    order = np.lexsort((asking.paces[:, :_OPENING_SPLITS].sum(axis=1), asking.ages, asking.genders))
+    limits, several = as_matrix(seekers["limits"]), []
     for some in np.array_split(order, len(order) // _SEEKERS_AT_ONCE + 1):
         matches = leaves.nearest(asking.take(some), limits[some], neighbours)
         several.append(matches._replace(seeker=some[matches.seeker]))

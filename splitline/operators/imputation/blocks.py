@@ -86,8 +86,8 @@ class BoxTree(NamedTuple):
         # Equally near donors count too, since ties go to the smaller row_id.
         limits = [f"IF(getbit(offered, {i}) = 1, limits[{i}] + 1e-{DISTANCE_DECIMALS}, NULL)" for i in _POSITIONS]
         to_mean = _per_term(" + ".join(f"coalesce(pow(mean_{i} - at_{i}, 2), 0D)" for i in _POSITIONS))
-        promise = f"{_least_distance()} AS bound", f"{to_mean} AS to_mean", f"array({', '.join(limits)}) AS reaches"
-        by_promise = Window.partitionBy(*REQUEST, "gap").orderBy(F.expr(f"bound + {_WEIGHT_OF_MEAN}D * to_mean"), "box")
+        promise = f"bound + {_WEIGHT_OF_MEAN}D * {to_mean} AS promise"
+        gaps = " + ".join(f"IF(bound <= {limit}, {1 << i}, 0)" for i, limit in enumerate(limits)) + " AS gaps"
 
         near = with_settled_column(requests, "box", F.lit(""))
         for boxes in reversed(self.levels):
@@ -97,19 +97,27 @@ class BoxTree(NamedTuple):
                 .where(f"{_least_distance()} <= greatest({', '.join(limits)}) AND NOT array_contains(visited, box)")
             )
             if most:
-                chosen = (
-                    near.selectExpr(*REQUEST, "box", *promise)
-                    .select("*", F.posexplode("reaches").alias("gap", "reach"))
-                    .where("bound <= reach")
-                    .select(*REQUEST, "box", F.row_number().over(by_promise).alias("place"))
-                    .where(F.col("place") <= most)
-                    .groupBy(*REQUEST)
-                    .agg(F.collect_set("box").alias("box"))
-                )
+                bounded = near.withColumn("bound", F.expr(_least_distance()))
+                chosen = _most_promising(bounded.selectExpr(*REQUEST, "box", promise, gaps), most)
                 near = requests.join(chosen, REQUEST).withColumn("box", F.explode("box"))
         return near.select(*requests.columns, F.col("box").alias("block"))
 
 
+def _most_promising(candidates: DataFrame, most: int) -> DataFrame:
+    """Each request's best boxes for any of its gaps. ``gaps`` has a bit for each that a box may fill.
+
+    Boxes for the same gaps compete first, so that only a few of them are copied to be ranked gap by gap.
+    """
+
+    def best_per(boxes: DataFrame, column: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*REQUEST, column).orderBy("promise", "box"))
+        return boxes.withColumn("place", place).where(F.col("place") <= most)
+
+    per_gap = best_per(candidates, "gaps").withColumn("gap", F.explode(F.lit(list(_POSITIONS))))
+    best = best_per(per_gap.where("getbit(gaps, gap) = 1"), "gap")
+    return best.groupBy(*REQUEST).agg(F.collect_set("box").alias("box"))
+
+
 def _with_coordinates(runners: DataFrame) -> DataFrame:
     """Add the number of the ``category``, and `median_cuts.coordinates` as ``at_0`` and so on, with null for NaN."""
     scaled = (f"IF(scales[{i}] IS NULL, 0D, paces[{i}] / scales[{i}]) AS at_{i}" for i in _POSITIONS)

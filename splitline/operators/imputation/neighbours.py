@@ -12,6 +12,7 @@ Editions of all sizes take the same steps, no task holds more than one block, an
 """
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -78,18 +79,22 @@ def _search_at_home(placed: DataFrame, neighbours: int) -> DataFrame:
     """The requests with what they find in their own block. ``limits`` are null, but for the gaps that have donors."""
 
     def search(rows: pa.Table) -> pa.Table:
-        asking = rows.filter(rows["limits"].is_valid())
+        asking = rows.filter(pc.greater(pc.list_value_length(rows["limits"]), 0))
         return asking.append_column("found", search_block(asking, rows, neighbours))
 
     limits = array_of(f"IF(paces[{i}] IS NULL AND scales[{i}] IS NOT NULL, double('inf'), NULL)" for i in _POSITIONS)
     is_asking = (F.col("copy_no") == 1) & F.array_max(limits).isNotNull()
-    rows = placed.withColumns({"limits": F.when(is_asking, limits), "scales": F.when(is_asking, F.col("scales"))})
+    # Mere donors get empty arrays. A run of null ones would cost Spark's Arrow writer the square of its length.
+    request = {"limits": limits, "scales": F.col("scales")}
+    rows = placed.withColumns({name: F.when(is_asking, own).otherwise(F.array()) for name, own in request.items()})
     searched = rows.groupBy(*BLOCK).applyInArrow(search, StructType([*rows.schema, _FOUND]))
     return searched.withColumn("visited", F.array("block")).drop("block", "copy_no")
 
 
 def _search_other_blocks(at_home: DataFrame, layout: Layout, neighbours: int, probes: int, exact: bool) -> DataFrame:
-    requests, boxes = concurrently(at_home.sparkSession, [lambda: checkpoint(at_home), layout.boxes])
+    # Runners with gaps are at home in a few blocks, and would leave all later work to these blocks' tasks.
+    spread = at_home.repartition(*REQUEST)
+    requests, boxes = concurrently(at_home.sparkSession, [lambda: checkpoint(spread), layout.boxes])
 
     def search_on(requests: DataFrame, which: str = "true", most: int | None = None) -> DataFrame:
         seekers = requests.where(which).select("edition_id", "known", "visited", *SEEKER_COLUMNS)
