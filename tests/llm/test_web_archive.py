@@ -112,8 +112,8 @@ def test_pages_are_restored_and_a_damaged_package_costs_only_itself(spark, rng,
 
 
 def test_a_revisit_that_names_only_a_digest_finds_the_earliest_holder(spark, tmp_path, nothing_is_small):
-    digest = sha1(b"shared").digest()
-    in_hex, in_base32 = (f"WARC-Payload-Digest: sha1:{own}" for own in (digest.hex(), base64.b32encode(digest).decode()))
+    digest, declared = sha1(b"shared").digest(), "WARC-Payload-Digest: sha1:"
+    in_hex, in_base32 = declared + digest.hex(), declared + base64.b32encode(digest).decode()
     captures = {
         2: ("response", in_hex, "shared"),
         1: ("response", in_hex, "shared"),
