@@ -18,16 +18,21 @@ from splitline.llm.corpus import utf8
 
 
 class Rule(NamedTuple):
-    """A secret is what matches ``pattern`` straight after ``lead``, if it has ``min_length`` characters."""
+    """A secret is what matches ``pattern`` straight after ``lead``, if it has ``min_length`` characters.
+
+    Its span begins with the lead if the rule ``spans_lead``. The lead never counts towards the length.
+    """
 
     kind: str
     pattern: str
     min_length: int = 1
     lead: str = ""
+    spans_lead: bool = False
 
 
+_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
 BASE_RULES = (
-    Rule("assign", r"[A-Za-z0-9+/_.=-]+", 6, lead=r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""),
+    Rule("assign", r"[A-Za-z0-9+/_.=-]+", 6, lead=_ASSIGNMENT, spans_lead=True),
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -72,25 +77,28 @@ class _Scanner:
         places = np.flatnonzero(self._combined.accepts.any(axis=1)[states])
         accepting, content = states[places], data.tobytes()
         found = sorted(
-            (start, number, end)
+            (lead if self._rules[number].spans_lead else secret, number, secret, end)
             for number, accepts in enumerate(self._combined.accepts.T)
-            for start, end in self._secrets(content, places[accepts[accepting]], *self._matchers[number])
+            for lead, secret, end in self._secrets(content, places[accepts[accepting]], *self._matchers[number])
         )
-        starts, numbers, ends = np.array(found, np.int64).reshape(-1, 3).T
+        starts, numbers, secrets, ends = np.array(found, np.int64).reshape(-1, 4).T
 
         owners = np.searchsorted(offsets, starts, "right") - 1
         continuations = np.flatnonzero(data >> 6 == 0b10)
-        origins, starts, ends = (at - np.searchsorted(continuations, at) for at in (offsets[owners], starts, ends))
-        is_long = ends - starts >= np.array([rule.min_length for rule in self._rules], np.int64)[numbers]
+        in_bytes = offsets[owners], starts, secrets, ends
+        origins, starts, secrets, ends = (at - np.searchsorted(continuations, at) for at in in_bytes)
+        is_long = ends - secrets >= np.array([rule.min_length for rule in self._rules], np.int64)[numbers]
         kinds = pa.array([rule.kind for rule in self._rules], pa.string()).take(numbers)
         spans = pa.StructArray.from_arrays([kinds, starts - origins, ends - origins], ["kind", "start", "end"])
         bounds = np.searchsorted(owners[is_long], np.arange(len(texts) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, spans.filter(is_long))
 
     @staticmethod
-    def _secrets(content: bytes, beginnings: np.ndarray, lead: Matcher, secret: Matcher) -> Iterator[tuple[int, int]]:
+    def _secrets(content: bytes, beginnings: np.ndarray, lead: Matcher, secret: Matcher) -> Iterator[tuple[int, ...]]:
+        """For each match, where its lead starts, where its secret starts, and where it ends."""
         end = 0
         while (following := beginnings.searchsorted(end)) < len(beginnings):
-            starts = lead.ends(content, int(beginnings[following]))
+            beginning = int(beginnings[following])
+            starts = lead.ends(content, beginning)
             end, start = max((stop, start) for start in starts for stop in secret.ends(content, start))
-            yield start, end
+            yield beginning, start, end

@@ -17,7 +17,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']
 def base_spans(text):
     """By Python's regular expressions."""
     found = [
-        *((m.start(2), 0, "assign", m.end(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6),
+        *((m.start(), 0, "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6),
         *((m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20),
         *((m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24),
     ]
@@ -49,6 +49,18 @@ def test_base_rules_match_regular_expressions(spark, rng, sample_dir, tmp_path):
     assert min(sum(row[column] for row in found) for column in (1, 2, 3)) > 5
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    spans = {
+        "é Token = 'abcdef'": "assign:2:17",
+        "password=abcde": "",
+        "api_key:" + "0a" * 12: "assign:0:32,hex:8:32",
+        "AKIA" + "X" * 11 + "TOKEN=zzzzzz": "access:0:20,assign:15:27",
+    }
+    found = jobs.scan_secrets(spark, write_tables(tmp_path, documents=list(enumerate(spans)))).orderBy("doc_id")
+    expected = [(listed, sha256(listed.encode()).hexdigest()) for listed in spans.values()]
+    assert found.select("spans", "base_sha256").collect() == expected
+
+
 def test_each_further_rule_finds_its_secret(spark):
     examples = {
         "github": ("", "ghp_" + "Zz" * 18),
