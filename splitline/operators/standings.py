@@ -1,12 +1,11 @@
 """Every runner's place at every split."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitline.course import TIME_COLUMNS
 from splitline.functions.sql_text import array_of
 from splitline.operators.hints import broadcast_if_small
-from splitline.operators.ranking import running_totals
 from splitline.sources.schemas import RUNNER_KEY
 from splitline.sources.scratch import checkpoint
 
@@ -21,7 +20,7 @@ def standings(runners: DataFrame) -> DataFrame:
     A repeated runner counts once, by the least row_id. Equal times share a place and leave a gap, and places are
     gained since the runner's last ranked split. A null gender or age class is a label like any other.
 
-    No edition is sorted in one task: runners are counted per time, and the counts are added up in even ranges.
+    No edition is sorted in one task: runners are counted per time, and the counts are added up minute by minute.
     """
     row = F.struct(F.struct("gender", "age_cat").alias("labels"), array_of(TIME_COLUMNS).alias("times"))
     timed = (
@@ -30,22 +29,31 @@ def standings(runners: DataFrame) -> DataFrame:
         .where("split_time > 0")
         .withColumn("split_no", F.col("position") + 1)
     )
-    tie = [*_MAT, "labels", "split_time"]
-    placed = timed.join(broadcast_if_small(_places(checkpoint(timed.groupBy(*tie).count()))), tie)
-    before = F.lag("place").over(Window.partitionBy(*RUNNER_KEY).orderBy("split_no"))
+    tie = ["split_time", *_MAT, "labels"]
+    # Spark's size estimates overlook that a runner became ten rows, so unhinted it may broadcast either side.
+    placed = timed.join(_places(checkpoint(timed.groupBy(*tie).count())).hint("merge"), tie)
+    before = F.lag("place").over(Window.partitionBy("idp", "edition_id").orderBy("split_no"))
     gained = (before - F.col("place")).alias("places_gained")
     return placed.select(*RUNNER_KEY, "split_no", "split_time", *_PLACES, "n_ranked", gained)
 
 
 def _places(ties: DataFrame) -> DataFrame:
-    """The places of each set of runners with equal labels and times, from their ``count``."""
-    rivals = (
-        F.struct(F.lit(name).alias("kind"), array_of(f"labels.{label}" for label in shared).alias("shared"))
-        for name, shared in _PLACES.items()
+    """The places of each set of runners with equal labels and times, from their ``count``.
+
+    Ahead of a runner are the rivals of all earlier minutes, and the faster ones of the same minute.
+    """
+
+    def ahead(name: str, within: list[str], by: str) -> Column:
+        rivals = Window.partitionBy(*within, *_PLACES[name]).orderBy(by).rangeBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("count").over(rivals), F.lit(0))
+
+    ties, cohort = ties.withColumn("minute", F.expr("split_time DIV 60")), ["minute", *_MAT, "labels"]
+    per_minute = ties.groupBy(*cohort).agg(F.sum("count").alias("count"))
+    earlier = per_minute.select("*", "labels.*").select(
+        *cohort,
+        *(ahead(name, _MAT, "minute").alias(name) for name in _PLACES),
+        F.sum("count").over(Window.partitionBy(*_MAT)).alias("n_ranked"),
     )
-    entered, step = ties.withColumn("rivals", F.explode(F.array(*rivals))), [*_MAT, "rivals", "split_time"]
-    steps = entered.groupBy(*step).agg(F.sum("count").alias("n_tied"))
-    counted = running_totals(steps, step[:-1], ["split_time"], arrived=F.col("n_tied"))
-    places = (F.expr(f"max(IF(rivals.kind = '{name}', arrived - n_tied + 1, NULL)) AS {name}") for name in _PLACES)
-    by_tie = entered.join(counted, step).groupBy(*_MAT, "labels", "split_time")
-    return by_tie.agg(*places, F.max("arrived_total").alias("n_ranked"))
+    places = ((F.col(name) + ahead(name, ["minute", *_MAT], "split_time") + 1).alias(name) for name in _PLACES)
+    with_earlier = ties.join(broadcast_if_small(earlier), cohort).select("*", "labels.*")
+    return with_earlier.select(*_MAT, "labels", "split_time", *places, "n_ranked")

@@ -1,10 +1,12 @@
 """What keeps the jobs fast on large tables: pruned scans, no needless shuffle, and text parsed once."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from splitline.operators import cleaning, detail_pages, fetches, list_pages
+from splitline.operators import cleaning, detail_pages, fetches, hints, list_pages
 from splitline.operators.hints import broadcast_if_small
-from splitline.plans import crawl, datasets, evaluation, publishing
+from splitline.operators.ranking import running_totals
+from splitline.plans import crawl, datasets, evaluation, publishing, reports
 from splitline.plans import cleaning as cleaning_jobs
 from splitline.sources.tables import RaceTables
 
@@ -63,3 +65,13 @@ def test_only_a_summary_of_few_bytes_is_broadcast(spark, plan_of):
         assert "broadcast" in plan_of(broadcast_if_small(small), "extended")
     for large in (spark.range(2_000_000), long_arrays):
         assert "broadcast" not in plan_of(broadcast_if_small(large), "extended")
+
+
+def test_standings_broadcast_nothing_of_unchecked_size(spark, tiny_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(hints, "MAX_BROADCAST_BYTES", 0)
+    assert "Broadcast" not in plan_of(reports.runner_standings_by_split(spark, tiny_dir))
+
+
+def test_running_totals_broadcast_nothing_that_merely_looks_small(spark, plan_of):
+    rows = spark.range(2).selectExpr("id AS grp", "explode(sequence(1, 5000)) AS n")
+    assert "Broadcast" not in plan_of(running_totals(rows, ["grp"], ["n"], so_far=F.col("n")))
