@@ -5,6 +5,7 @@ only with those of leaves whose bounds still leave room for a nearer one.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,9 @@ DISTANCE_DECIMALS = 9
 BOUND_SLACK = 1e-12
 LEAF_ROWS = 512
 
-_SEEKERS_AT_ONCE = 4096
+# Several matrices of so many seekers by all leaves, or by a leaf's donors, are held at one time.
+_SEEKERS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 8192
 _OPENING_SPLITS = 3
 # Each round, a seeker may visit so many times the leaves of the round before.
 _GROWTH = 8
@@ -64,23 +67,45 @@ def search_block(seekers: pa.Table, donors: pa.Table, neighbours: int, leaf_rows
     """For each seeker, its nearest donors of each split in this block that are within its limit for that split."""
     if len(seekers) == 0 or len(donors) == 0:
         return pa.array([[]] * len(seekers), FOUND)
+    positions, _, found = zip(*search_in_batches(seekers, donors, neighbours, leaf_rows))
+    return pa.concat_arrays(found).take(np.argsort(np.concatenate(positions)))
+
+
+def search_in_batches(
+    seekers: pa.Table, donors: pa.Table, neighbours: int, leaf_rows: int = LEAF_ROWS
+) -> Iterator[tuple[np.ndarray, pa.Array, pa.Array]]:
+    """`search_block` for a few seekers at a time: their positions, their tightened limits, and what they found.
+
+    Neither table may be empty. A seeker's donors are ordered by split, distance and id.
+    """
     ids, genders, ages, paces = (pa.chunked_array(seekers[name].chunks + donors[name].chunks) for name in DONOR_COLUMNS)
-    everyone = _Runners(ids.to_numpy(), as_codes(genders), as_codes(ages), as_matrix(paces))
+    everyone = _Runners(ids.to_numpy(), as_codes(genders), as_codes(ages), _pace_matrix(paces))
     asking, offering = everyone.take(slice(len(seekers))), everyone.take(slice(len(seekers), None))
     leaves = _Leaves(offering, as_matrix(seekers["scales"][:1])[0], seekers["n_categories"][0].as_py(), leaf_rows)
 
     # Seekers of one category and of similar opening paces need the same leaves, so they search together.
     order = np.lexsort((asking.paces[:, :_OPENING_SPLITS].sum(axis=1), asking.ages, asking.genders))
-    limits, several = as_matrix(seekers["limits"]), []
+    all_limits = seekers["limits"].combine_chunks()
     for some in np.array_split(order, len(order) // _SEEKERS_AT_ONCE + 1):
-        matches = leaves.nearest(asking.take(some), limits[some], neighbours)
-        several.append(matches._replace(seeker=some[matches.seeker]))
-    matches = _Matches.joined(several)
-    seeker, donor, split, distance = matches.take(np.argsort(matches.seeker, kind="stable"))
+        limits = as_matrix(all_limits.take(some))
+        seeker, donor, split, distance = leaves.nearest(asking.take(some), limits, neighbours)
+        fields = [split.astype(np.int32) + 1, distance, offering.ids[donor], offering.paces[donor, split]]
+        rows = np.arange(len(some) + 1, dtype=np.int32)
+        bounds = np.searchsorted(seeker, rows).astype(np.int32)
+        found = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, type=FOUND.value_type))
+        yield some, pa.ListArray.from_arrays(rows * N_SPLITS, pa.array(limits.ravel(), from_pandas=True)), found
+
 
-    fields = [split.astype(np.int32) + 1, distance, offering.ids[donor], offering.paces[donor, split]]
-    bounds = np.searchsorted(seeker, np.arange(len(seekers) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, type=FOUND.value_type))
+def _pace_matrix(paces: pa.ChunkedArray) -> np.ndarray:
+    """`as_matrix`, without whole copies on the way."""
+    matrix = np.empty((len(paces), N_SPLITS))
+    for some in _slices(len(paces)):
+        matrix[some] = as_matrix(paces[some])
+    return matrix
+
+
+def _slices(n_rows: int) -> Iterator[slice]:
+    return (slice(start, start + _ROWS_AT_ONCE) for start in range(0, n_rows, _ROWS_AT_ONCE))
 
 
 class _Leaves:
@@ -88,15 +113,26 @@ class _Leaves:
 
     def __init__(self, donors: _Runners, scales: np.ndarray, n_categories: int, leaf_rows: int):
         self._donors, self._scales, self._n_categories = donors, scales, n_categories
-        has_pace, places = ~np.isnan(donors.paces), self._places(donors)
-        labels = donors.genders * (donors.ages.max() + 1.0) + donors.ages, has_pace @ (1 << np.arange(N_SPLITS))
-        self._members = list(parts(np.column_stack([*labels, np.nan_to_num(places[:, :-2])]), leaf_rows))
-        self._lacking = np.array([np.mean(~has_pace[members], axis=0) for members in self._members])
+        self._members = list(self._cut(leaf_rows))
+        self._lacking = np.array([np.isnan(donors.paces[members]).mean(axis=0) for members in self._members])
         self._offered = self._lacking < 1
         # An axis that any of the donors lacks is NaN here, and then bounds nothing.
-        low, high = (np.array([side(places[own], axis=0) for own in self._members]) for side in (np.min, np.max))
+        per_leaf = (self._places(donors.take(members)) for members in self._members)
+        low, high = np.array([(places.min(axis=0), places.max(axis=0)) for places in per_leaf]).swapaxes(0, 1)
         self._low, self._high = (low - np.abs(low) * BOUND_SLACK).T.copy(), (high + np.abs(high) * BOUND_SLACK).T.copy()
 
+    def _cut(self, leaf_rows: int) -> Iterator[np.ndarray]:
+        """Each leaf's donors. Labels are cut first, so only donors with equal ones need coordinates at one time."""
+        donors = self._donors
+        known = sum(~np.isnan(donors.paces[:, split]) * (1 << split) for split in range(N_SPLITS))
+        labels = np.column_stack([donors.genders * (donors.ages.max() + 1.0) + donors.ages, known])
+        for alike in parts(labels, leaf_rows):
+            points = np.empty((len(alike), labels.shape[1] + 2 * N_SPLITS))
+            for some in _slices(len(alike)):
+                own = alike[some]
+                points[some] = np.hstack([labels[own], np.nan_to_num(coordinates(donors.paces[own], self._scales))])
+            yield from (alike[members] for members in parts(points, leaf_rows))
+
     def nearest(self, seekers: _Runners, limits: np.ndarray, neighbours: int) -> _Matches:
         """Search the leaves in rounds of rising bounds. Each round tightens the ``limits``, in place, for the next."""
         bounds, best, width = self._least_distances(seekers), _Matches.joined([]), 1

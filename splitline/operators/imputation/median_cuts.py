@@ -62,7 +62,8 @@ def parts(points: np.ndarray, max_points: int) -> Iterator[np.ndarray]:
     pending = [np.arange(len(points))]
     while pending:
         members = pending.pop()
-        if len(members) > max_points and (cut := median_cut(own := points[members])):
+        own = points if len(members) == len(points) else points[members]
+        if len(members) > max_points and (cut := median_cut(own)):
             pending += [members[side] for side in cut.sides(own)]
         else:
             yield members

@@ -11,6 +11,8 @@ Every runner is a *donor* of the paces that it has, and makes a *request* for th
 Editions of all sizes take the same steps, no task holds more than one block, and no edition affects another.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -21,7 +23,13 @@ from pyspark.sql.types import StructField, StructType
 from splitline.course import SPLITS
 from splitline.functions.sql_text import array_of
 from splitline.operators.hints import broadcast_if_small
-from splitline.operators.imputation.block_search import DONOR_COLUMNS, FOUND, SEEKER_COLUMNS, search_block
+from splitline.operators.imputation.block_search import (
+    DONOR_COLUMNS,
+    FOUND,
+    SEEKER_COLUMNS,
+    search_block,
+    search_in_batches,
+)
 from splitline.operators.imputation.blocks import BLOCK, REQUEST, Layout
 from splitline.operators.imputation.encoding import has_pace_gap, pace_profiles
 from splitline.session import concurrently
@@ -58,7 +66,7 @@ def nearest_donor_fills(
     metric = encoding.selectExpr("edition_id", "scales", "size(genders) + size(age_classes) AS n_categories")
     profiles = pace_profiles(runners).withColumn("copy_no", copy_no).where(F.col("copy_no") <= neighbours)
     layout = Layout(profiles.join(metric, "edition_id"), max(block_rows, neighbours))
-    requests = _settled(_search_at_home(layout.rows, neighbours), neighbours)
+    requests = _search_at_home(layout.rows, neighbours)
     if layout.rounds:
         requests = _search_other_blocks(requests, layout, neighbours, probes, exact)
 
@@ -78,9 +86,23 @@ def nearest_donor_fills(
 def _search_at_home(placed: DataFrame, neighbours: int) -> DataFrame:
     """The requests with what they find in their own block. ``limits`` are null, but for the gaps that have donors."""
 
-    def search(rows: pa.Table) -> pa.Table:
-        asking = rows.filter(pc.greater(pc.list_value_length(rows["limits"]), 0))
-        return asking.append_column("found", search_block(asking, rows, neighbours))
+    def parted(batches: Iterator[pa.RecordBatch]) -> tuple[pa.RecordBatch, pa.Table]:
+        """Seekers and donors. A column keeps its whole batch in memory, so those of the donors are copied."""
+        asking, offering = [], []
+        for batch in batches:
+            asking.append(batch.filter(pc.greater(pc.list_value_length(batch["limits"]), 0)))
+            offering.append(pa.record_batch({name: pa.concat_arrays([batch[name]]) for name in DONOR_COLUMNS}))
+        return pa.concat_batches(asking), pa.Table.from_batches(offering)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asking, offering = parted(batches)
+        if len(asking):
+            for some, limits, found in search_in_batches(pa.table(asking), offering, neighbours):
+                answered = asking.take(some).set_column(asking.column_names.index("limits"), "limits", limits)
+                yield answered.append_column("found", found)
+        # A worker outlives its task, and would hold its peak while it idles.
+        del asking, offering
+        pa.default_memory_pool().release_unused()
 
     limits = array_of(f"IF(paces[{i}] IS NULL AND scales[{i}] IS NOT NULL, double('inf'), NULL)" for i in _POSITIONS)
     is_asking = (F.col("copy_no") == 1) & F.array_max(limits).isNotNull()
