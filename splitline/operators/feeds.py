@@ -47,13 +47,20 @@ def current_hashes(results: DataFrame, splits: DataFrame) -> DataFrame:
         return feed.select(*RUNNER_KEY, F.struct(*_recency(), row_hash(fields).alias("hash")).alias(name))
 
     sides = hashed(results, "result", RESULT_FIELDS).unionByName(hashed(splits, "split", SPLIT_FIELDS), True)
-    return sides.groupBy(*RUNNER_KEY).agg(*(F.max(name)["hash"].alias(f"{name}_hash") for name in ("result", "split")))
+    current = (F.max(name)["hash"].alias(f"{name}_hash") for name in ("result", "split"))
+    # Spark sorts for this aggregate, which is fastest if the first key seldom ties.
+    return sides.groupBy(*reversed(RUNNER_KEY)).agg(*current).select(*RUNNER_KEY, "result_hash", "split_hash")
 
 
 def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """``n_changed`` per edition: the runners that are new, gone or different between two `current_hashes`."""
-    both = before.selectExpr(*after.columns).union(after).withColumn("hashes", F.struct("result_hash", "split_hash"))
-    differs = (F.count("*") == 1) | (F.min("hashes") != F.max("hashes"))
+
+    def varies(name: str) -> Column:
+        """Aggregates of plain numbers, unlike those of a struct, need no sort."""
+        return (F.count(name) > 0) & ((F.count(name) < F.count("*")) | (F.min(name) != F.max(name)))
+
+    both = before.selectExpr(*after.columns).union(after)
+    differs = (F.count("*") == 1) | varies("result_hash") | varies("split_hash")
     runners = both.groupBy(*RUNNER_KEY).agg(differs.alias("differs"))
     return runners.groupBy("edition_id").agg(F.count_if("differs").alias("n_changed"))
 

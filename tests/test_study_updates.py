@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from splitline.operators.feeds import count_changes
 from splitline.operators.imputation import encoding
 from splitline.operators.imputation.completion import ImputerSettings
 from splitline.plans import end_to_end, studies
@@ -172,3 +173,17 @@ def test_both_imputers_work_with_another_scaler(spark, tiny_dir, make_tables, sc
     for method, plain in (("knn", numeric.neighbour_fills), ("iter", numeric.chained_fills)):
         expected = plain(rows, scaler=lambda paces: (centre(paces), scale(paces)))
         assert_same_rows(settings.fills(method, runners, fitted).drop("edition_id"), expected, tolerance=1e-7)
+
+
+def test_changes_are_counted_without_sorting_the_runners(spark, capsys):
+    states = [None, (1, None), (None, 1), (1, 1), (1, 2), (2, 1)]
+    cases = dict(enumerate((old, new) for old in states for new in states if old or new))
+    schema = "edition_id long, idp string, result_hash long, split_hash long"
+    before, after = (
+        spark.createDataFrame([(key, "A", *case[side]) for key, case in cases.items() if case[side]], schema)
+        for side in (0, 1)
+    )
+    changes = count_changes(before, after)
+    changes.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert dict(changes.collect()) == {key: int(old != new) for key, (old, new) in cases.items()}
