@@ -214,10 +214,10 @@ def _run_study_stages(
     def impute(imputer: str, editions: list[Edition]) -> None:
         clean = output.read_editions("clean", schemas.TYPED_RUNNERS, editions)
         renumbered = clean.withColumn("row_id", F.col("row_id") + IMPUTERS.index(imputer))
-        write_completed(renumbered, imputer, settings, editions, output)
+        write_completed(renumbered, imputer, settings, editions, _clustered(output))
 
     def extend(editions: list[Edition]) -> None:
-        status = publish(Study(output).read(COMPLETED, editions), tables.narrowed_to(editions), output)
+        status = publish(Study(output).read(COMPLETED, editions), tables.narrowed_to(editions), _clustered(output))
         output.write_editions(tables.with_race(status), "publication_status", editions)
 
     def keep_hashes(editions: list[Edition]) -> None:
@@ -250,12 +250,18 @@ def _run_study_stages(
 def _write_raw_runners(
     results: DataFrame, splits: DataFrame, tables: RaceTables, editions: list[Edition], output: Output
 ) -> None:
-    numbered = feeds.with_row_ids(staged(feeds.join_feeds(results, splits)), tables.all_edition_ids)
-    output.write_editions(tables.with_race(feeds.expand_splits(numbered)), "raw", editions)
+    numbered = feeds.with_row_ids(feeds.join_feeds(results, splits), tables.all_edition_ids)
+    _clustered(output).write_editions(tables.with_race(feeds.expand_splits(numbered)), "raw", editions)
 
 
 def _clean(output: Output, max_speed: float, editions: list[Edition]) -> None:
-    write_clean_runners(output.read_editions("raw", schemas.RAW_RUNNERS, editions), editions, output, max_speed)
+    raw = output.read_editions("raw", schemas.RAW_RUNNERS, editions)
+    write_clean_runners(raw, editions, _clustered(output), max_speed)
+
+
+def _clustered(output: Output) -> Output:
+    """Numbering sorts the runners by edition, and each later stage reads them from the editions' own files."""
+    return Output(output.spark, output.folder, clustered=True)
 
 
 def _with_status(tables: RaceTables, output: Output) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from splitline.operators import cleaning, detail_pages, fetches, hints, list_pages
 from splitline.operators.hints import broadcast_if_small
-from splitline.operators.ranking import running_totals
+from splitline.operators.ranking import running_totals, with_places
 from splitline.plans import crawl, datasets, evaluation, publishing, reports
 from splitline.plans import cleaning as cleaning_jobs
 from splitline.sources.tables import RaceTables
@@ -75,3 +75,9 @@ def test_standings_broadcast_nothing_of_unchecked_size(spark, tiny_dir, plan_of,
 def test_running_totals_broadcast_nothing_that_merely_looks_small(spark, plan_of):
     rows = spark.range(2).selectExpr("id AS grp", "explode(sequence(1, 5000)) AS n")
     assert "Broadcast" not in plan_of(running_totals(rows, ["grp"], ["n"], so_far=F.col("n")))
+
+
+def test_rows_are_not_shuffled_again_to_be_numbered(spark, plan_of):
+    placed = with_places(spark.range(3000).selectExpr("id % 3 AS grp", "id"), ["grp"], [F.desc("id")])
+    assert is_narrow(plan_of(placed))
+    assert sorted(placed.collect()) == sorted((n % 3, n, 1000 - n // 3, 1000) for n in range(3000))
