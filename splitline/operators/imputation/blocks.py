@@ -21,7 +21,8 @@ from splitline.sources.scratch import checkpoint, checkpoint_with_total
 from splitline.tasks import as_matrix
 
 BLOCK = ["edition_id", "block"]
-REQUEST = ["edition_id", "row_id"]
+# Sorting is fastest if the first key seldom ties.
+REQUEST = ["row_id", "edition_id"]
 
 # A round makes up to 256 blocks of one, and adds two hexadecimal digits to their names.
 _CUTS_PER_ROUND, _DIGITS_PER_ROUND = 8, 2
@@ -30,7 +31,8 @@ _SAMPLE_ROWS = 16_384
 _PLANNED_FILL = 0.8
 
 _POSITIONS, _AXES = range(N_SPLITS), range(2 * N_SPLITS)
-_CATEGORIES = ("gender", "age_cat", "category")
+# Labels as numbers. The least and greatest of texts could only be found by sorting all runners.
+_CATEGORIES = {"gender_no": "gender", "age_no": "age_cat", "category": "gender, age_cat"}
 _SIDES = {"min": "-", "max": "+"}
 # Blocks are ranked by the distance to their box. Many boxes touch a runner, so that to their mean breaks ties.
 _WEIGHT_OF_MEAN = 0.001
@@ -119,11 +121,12 @@ def _most_promising(candidates: DataFrame, most: int) -> DataFrame:
 
 
 def _with_coordinates(runners: DataFrame) -> DataFrame:
-    """Add the number of the ``category``, and `median_cuts.coordinates` as ``at_0`` and so on, with null for NaN."""
+    """Add the ``_CATEGORIES``, and `median_cuts.coordinates` as ``at_0`` and so on, with null for NaN."""
     scaled = (f"IF(scales[{i}] IS NULL, 0D, paces[{i}] / scales[{i}]) AS at_{i}" for i in _POSITIONS)
     squares = [f"at_{i} * at_{i}" for i in _POSITIONS]
     radii = (f"sqrt({' + '.join(squares[: i + 1])}) AS at_{N_SPLITS + i}" for i in _POSITIONS)
-    return runners.selectExpr("*", "double(xxhash64(gender, age_cat)) AS category", *scaled).selectExpr("*", *radii)
+    numbers = (f"double(xxhash64({labels})) AS {name}" for name, labels in _CATEGORIES.items())
+    return runners.selectExpr("*", *numbers, *scaled).selectExpr("*", *radii)
 
 
 def _with_points(runners: DataFrame) -> DataFrame:

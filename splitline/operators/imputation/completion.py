@@ -22,7 +22,7 @@ METHODS = tuple(_IMPUTERS)
 # Turns runners and their `fit_editions` into fills.
 Imputer = Callable[[DataFrame, DataFrame], DataFrame]
 
-_ROW = ["edition_id", "row_id"]
+_ROW = ["row_id", "edition_id"]
 
 
 @dataclass(frozen=True)

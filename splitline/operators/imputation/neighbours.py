@@ -32,7 +32,7 @@ from splitline.operators.imputation.block_search import (
 )
 from splitline.operators.imputation.blocks import BLOCK, REQUEST, Layout
 from splitline.operators.imputation.encoding import has_pace_gap, pace_profiles
-from splitline.session import concurrently
+from splitline.session import COMPILED_METHODS, concurrently, set_defaults
 from splitline.sources.scratch import checkpoint, checkpoint_with_total
 
 # About 15 MB for a task. Within a task, passing over donors is far cheaper than a visit to another block.
@@ -62,7 +62,9 @@ def nearest_donor_fills(
     """
     if neighbours < 1 or probes < 1:
         raise ValueError("neighbours and probes must be at least 1")
-    copy_no = F.row_number().over(Window.partitionBy(*_PROFILE).orderBy("row_id"))
+    set_defaults(runners.sparkSession, COMPILED_METHODS)
+    # A sort compares whole rows only where its first key ties, which a hash seldom does.
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64(*_PROFILE), *_PROFILE).orderBy("row_id"))
     metric = encoding.selectExpr("edition_id", "scales", "size(genders) + size(age_classes) AS n_categories")
     profiles = pace_profiles(runners).withColumn("copy_no", copy_no).where(F.col("copy_no") <= neighbours)
     layout = Layout(profiles.join(metric, "edition_id"), max(block_rows, neighbours))
@@ -129,13 +131,20 @@ def _search_other_blocks(at_home: DataFrame, layout: Layout, neighbours: int, pr
 
 
 def _settled(requests: DataFrame, neighbours: int) -> DataFrame:
-    """Keep the k nearest donors ``found`` for each split, and make the k-th distance its limit."""
+    """Keep the k nearest donors of ``found`` and ``more_found`` for each split, and make the k-th distance its limit.
+
+    Most requests have found nothing more, and stay as they are.
+    """
+
+    def renewed(rows: DataFrame, name: str, value: str) -> DataFrame:
+        return rows.withColumn(name, F.expr(f"IF(size(more_found) > 0, {value}, {name})"))
+
     is_among_nearest = f"get(found, i - {neighbours}).split_no IS DISTINCT FROM donor.split_no"
     last_distance = f"get(filter(found, donor -> donor.split_no = i + 1), {neighbours - 1}).distance"
     return (
-        requests.withColumn("found", F.sort_array("found"))
-        .withColumn("found", F.expr(f"filter(found, (donor, i) -> {is_among_nearest})"))
-        .withColumn("limits", F.expr(f"transform(limits, (before, i) -> coalesce({last_distance}, before))"))
+        requests.transform(renewed, "found", "sort_array(concat(found, more_found))")
+        .transform(renewed, "found", f"filter(found, (donor, i) -> {is_among_nearest})")
+        .transform(renewed, "limits", f"transform(limits, (old, i) -> nvl2(old, coalesce({last_distance}, old), NULL))")
     )
 
 
@@ -149,9 +158,9 @@ def _after_visits(requests: DataFrame, visits: DataFrame, donors: DataFrame, nei
         .groupBy(*REQUEST)
         .agg(F.flatten(F.collect_list("found")).alias("more_found"), F.collect_list("block").alias("more_visited"))
     )
-    extended = {name: F.coalesce(F.concat(name, f"more_{name}"), name) for name in ("found", "visited")}
-    merged = requests.join(gathered, REQUEST, "left").withColumns(extended).select(*requests.columns)
-    return checkpoint(_settled(merged, neighbours))
+    visited = F.coalesce(F.concat("visited", "more_visited"), "visited")
+    merged = requests.join(gathered, REQUEST, "left").withColumn("visited", visited)
+    return checkpoint(_settled(merged, neighbours).select(*requests.columns))
 
 
 def _visit(visits: DataFrame, donors: DataFrame, neighbours: int) -> DataFrame:
